@@ -40,3 +40,11 @@ def batch_of(position: Column, first_batch: Column, size: int = BATCH_SIZE) -> C
 def slot_of(position: Column, size: int = BATCH_SIZE) -> Column:
     """The place, from 1, of that row within its batch."""
     return ((position - 1) % size + 1).cast("int")
+
+
+def resume_point(last_batch: Column, its_rows: Column, size: int = BATCH_SIZE) -> list[Column]:
+    """``next_batch`` and its ``carried_rows``, given the highest batch or null for none."""
+    is_short = its_rows < size
+    next_batch = F.coalesce(last_batch + F.when(is_short, 0).otherwise(1), F.lit(1))
+    carried_rows = F.when(is_short, its_rows.cast("int")).otherwise(0)
+    return [next_batch.alias("next_batch"), carried_rows.alias("carried_rows")]

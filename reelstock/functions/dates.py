@@ -58,6 +58,11 @@ def calendar_date(key: Column) -> Column:
     return key.try_cast("date")
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as the zoneless UTC timestamp that the tables use."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def seconds_between(start: Column, end: Column, decimals: int = 2) -> Column:
     """Seconds from ``start`` to ``end`` as a decimal, halves away from zero."""
     return (end - start).cast("decimal(18,6)").cast(f"decimal(18,{decimals})")

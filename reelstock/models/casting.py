@@ -27,12 +27,15 @@ _EVERYONE = ""
 
 
 def _majority(votes: DataFrame, voter: str) -> DataFrame:
-    """The ``circle`` with the most credits for each ``voter``."""
+    """For each ``voter``, the ``circle`` with the most credits and the number of ``partners``."""
     return (
         votes.groupBy(voter, "circle")
-        .agg(F.sum("credits").alias("credits"))
+        .agg(F.sum("credits").alias("credits"), F.count("*").alias("partners"))
         .groupBy(voter)
-        .agg(F.max(F.struct("credits", "circle"))["circle"].alias("circle"))
+        .agg(
+            F.max(F.struct("credits", "circle"))["circle"].alias("circle"),
+            F.sum("partners").alias("partners"),
+        )
     )
 
 
@@ -40,7 +43,9 @@ def _circles(castings: DataFrame, hot_directors: HotKeys, hot_actors: HotKeys) -
     """Actors join the circle that casts them most, directors that of most of their actors."""
     by_director = castings.withColumn("circle", F.col("director"))
     for _ in range(_PROPAGATION_PASSES):
-        by_actor = salted_join(castings, _majority(by_director, "actor"), "actor", hot=hot_actors)
+        # An actor with a single director would only hold that director in place.
+        shared_actors = _majority(by_director, "actor").where(F.col("partners") > 1)
+        by_actor = salted_join(castings, shared_actors, "actor", hot=hot_actors)
         circles = _majority(by_actor, "director")
         by_director = salted_join(castings, circles, "director", hot=hot_directors)
     return materialize(circles, "circles")

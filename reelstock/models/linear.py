@@ -1,14 +1,12 @@
-"""Linear models over a few numbers and any number of hashed tokens.
+"""Linear models over hashed tokens.
 
 Hashing fixes a model's size in advance, so no vocabulary of names or words is ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstock.workspace import materialize_measured
 
 HASH_BUCKETS = 1 << 16
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 # Each token's weight is pulled towards 0 as if by this many neutral examples, so a name seen once
 # counts for little and one seen often counts in full.
@@ -45,21 +43,20 @@ def clamped(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
-def with_features(rows: DataFrame, tokens: Column, measures: Sequence[Column] = ()) -> DataFrame:
-    """Add the vector ``features``. A null measure counts as 0 and raises a flag of its own."""
-    hasher = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=HASH_BUCKETS, binary=True)
-    hashed = hasher.transform(rows.withColumn("_tokens", tokens))
-    numbers = {}
-    for index, measure in enumerate(measures):
-        numbers[f"_measure_{index}"] = F.coalesce(measure, F.lit(0.0))
-        numbers[f"_missing_{index}"] = measure.isNull().cast("double")
-    assembler = VectorAssembler(inputCols=["_hashed", *numbers], outputCol="features")
-    if numbers:
-        # The assembler would otherwise describe each of the buckets in the column's metadata.
-        hashed = assembler.transform(hashed.withColumns(numbers))
-    else:
-        hashed = hashed.withColumnRenamed("_hashed", "features")
-    return hashed.select(*rows.columns, F.col("features").alias("features", metadata={}))
+def graded(tag: str, measure: Column) -> Column:
+    """A measure of about unit spread as one token for each half step from 0 to its value.
+
+    Near values share most of their tokens, so the model learns a smooth curve, and null is a token
+    like any other.
+    """
+    steps = F.round(2 * clamped(measure, -4, 4)).cast("int")
+    return tagged(tag, F.coalesce(F.sequence(F.lit(0), steps), F.array(F.lit(None))))
+
+
+def with_features(rows: DataFrame, tokens: Column) -> DataFrame:
+    """Add ``features``, the vector that tells which of the ``tokens`` occur."""
+    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    return hasher.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
 
 
 def _prepared(training: DataFrame) -> tuple[DataFrame, dict]:

@@ -10,7 +10,7 @@ from reelstock.functions.dates import date_key
 from reelstock.functions.names import split_names
 from reelstock.functions.numbers import positive_number
 from reelstock.models.linear import (
-    clamped,
+    graded,
     held_out,
     predict_chance,
     predict_value,
@@ -27,22 +27,21 @@ FIRST_FORECAST_YEAR = 2018
 MAX_GENRE_CLASSES = 32
 
 
-def _log_ratio(column: str, typical: float) -> Column:
-    """How far a positive field lies from a typical value, on a scale of about 1."""
-    return clamped(F.log(positive_number(F.col(column)) / typical), -5, 5)
-
-
-def _production_measures() -> list[Column]:
-    """The numbers that are known before a release."""
-    runtime = clamped((positive_number(F.col("runtime")) - 100) / 20, -5, 5)
-    return [_log_ratio("budget", 1e7), runtime, (terms.movie_year() - 2000) / 25]
+def _magnitude(column: str, typical: float) -> Column:
+    """Tokens for how many times a positive field exceeds, or falls short of, a typical value."""
+    return graded(column, F.log(positive_number(F.col(column)) / typical))
 
 
 def _production_tokens() -> Column:
-    """The names, and the month, that are known before a release."""
-    month = F.array(F.substring(date_key(F.col("release_date")), 6, 2))
+    """What is known before a release."""
     lists = ("genres", "director", "cast_list", "companies")
-    return F.concat(tagged("month", month), *(tagged(name, split_names(F.col(name))) for name in lists))
+    return F.concat(
+        _magnitude("budget", 1e7),
+        graded("runtime", (positive_number(F.col("runtime")) - 100) / 20),
+        graded("year", (terms.movie_year() - 2000) / 25),
+        tagged("month", F.array(F.substring(date_key(F.col("release_date")), 6, 2))),
+        *(tagged(name, split_names(F.col(name))) for name in lists),
+    )
 
 
 def forecast_revenue(movies: DataFrame, first_year: int = FIRST_FORECAST_YEAR) -> DataFrame:
@@ -51,7 +50,7 @@ def forecast_revenue(movies: DataFrame, first_year: int = FIRST_FORECAST_YEAR) -
     known = movies.withColumns(
         {"amount": terms.revenue(), "cost": terms.budget(), "movie_year": terms.movie_year()}
     ).dropna(subset=["amount", "cost", "movie_year"])
-    examples = with_features(known, _production_tokens(), _production_measures())
+    examples = with_features(known, _production_tokens())
     training = examples.where(year < first_year).withColumn("label", F.log(amount) - F.log(cost))
     return predict_value(training, examples.where(year >= first_year), outlier_share=0.1).select(
         "movie_id",
@@ -63,11 +62,13 @@ def forecast_revenue(movies: DataFrame, first_year: int = FIRST_FORECAST_YEAR) -
 
 def score_high_ratings(movies: DataFrame) -> DataFrame:
     """The chance of a high rating for the unrated movies and for a held-out fifth of the rest."""
-    measures = [*_production_measures(), _log_ratio("popularity", 0.5), _log_ratio("vote_count", 50)]
-    tokens = F.concat(_production_tokens(), tagged("keyword", split_names(F.col("keywords"))))
-    examples = with_features(movies, tokens, measures).withColumn(
-        "label", terms.rating() > terms.HIGH_RATING
+    tokens = F.concat(
+        _production_tokens(),
+        _magnitude("popularity", 0.5),
+        _magnitude("vote_count", 50),
+        tagged("keyword", split_names(F.col("keywords"))),
     )
+    examples = with_features(movies, tokens).withColumn("label", terms.rating() > terms.HIGH_RATING)
     trains = F.col("label").isNotNull() & ~held_out("movie_id")
     return predict_chance(examples.where(trains), examples.where(~trains)).select(
         "movie_id", F.col("label").alias("is_high"), "score"

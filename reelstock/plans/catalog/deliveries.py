@@ -9,14 +9,11 @@ from reelstock.functions.dates import date_key, short_date_position
 from reelstock.functions.delimited import join_fields, physical_lines, split_fields
 from reelstock.operators.selection import latest_per_key
 from reelstock.operators.skew import salted_join
-from reelstock.sources.catalog import load_records, parse_deliveries
+from reelstock.sources.catalog import DELIVERY_ORDER, load_records, parse_deliveries
 from reelstock.sources.delimited import transcode, write_csv
 from reelstock.sources.tables import MOVIE_COLUMNS, load_table
 from reelstock.workspace import materialize, scratch_path
 
-# Of several delivered versions of a movie, the last in this order is current.
-DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
-
 
 def split_lines(deliveries: DataFrame, separator: str = ",") -> DataFrame:
     """Each physical line after a file's first, cut into ``fields`` regardless of quotes."""

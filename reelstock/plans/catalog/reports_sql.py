@@ -36,6 +36,7 @@ genre_counts AS (
     FROM (SELECT unnest(genre_list) AS genre FROM facts) GROUP BY genre)"""
 
 CATALOG_REPORTS = f"{FACTS}, {_REPORTS}"
+DELIVERY_REPORTS = f"{RECORDS}, {facts_of('delivered')}, {_REPORTS}"
 
 RELEASE_ORDER_SQL = f"WITH {CATALOG_REPORTS} SELECT * FROM release_order"
 HIGH_RATED_EXPORT_SQL = f"WITH {CATALOG_REPORTS} SELECT {AS_READ_FROM_CSV} FROM high_rated"
@@ -45,7 +46,7 @@ TOP_PROFIT_SQL = f"WITH {CATALOG_REPORTS} SELECT * FROM top_profit"
 TOP_PEOPLE_SQL = f"WITH {CATALOG_REPORTS} SELECT * FROM top_people"
 GENRE_COUNTS_SQL = f"WITH {CATALOG_REPORTS} SELECT * FROM genre_counts"
 
-REPORT_DIGEST_SQL = f"""WITH {RECORDS}, {facts_of('delivered')}, {_REPORTS}
+REPORT_DIGEST_SQL = f"""WITH {DELIVERY_REPORTS}
 SELECT 'sorted' AS section, 1 AS rank_no, max(date_key) AS label, count(*) AS amount
 FROM release_order
 UNION ALL SELECT 'high_rated', 1, NULL, count(*) FROM high_rated

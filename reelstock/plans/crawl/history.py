@@ -160,11 +160,17 @@ def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(batch_summaries(*_runs_and_log(spark, data_dir)), "batch-summaries")
 
 
-def ingest_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of run reports as the last run left it."""
+def full_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of run reports as the last run left it, and read all totals back."""
     reports = finished_run_reports(*_runs_and_log(spark, data_dir))
     history = store_history(reports, scratch_path(spark, "run-history"))
-    return history.select("run_id", "entry_no", "write_mode", "processed", "ok")
+    totals = ("processed", "ok", "not_found", "failed")
+    return history.select("run_id", "entry_no", "write_mode", *totals)
+
+
+def ingest_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of run reports and list each entry's IDs and successes."""
+    return full_run_history(spark, data_dir).drop("not_found", "failed")
 
 
 def crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,15 @@ SELECT run_id, batch, ok_new + CASE WHEN batch = start_batch THEN carried_rows E
 FROM (SELECT * EXCLUDE (fetched_at), count(*) AS ok_new, max(fetched_at) AS closed_at
     FROM placed GROUP BY ALL)"""
 
-RUN_HISTORY_SQL = f"""WITH {_RUN_TOTALS}
+FULL_RUN_HISTORY_SQL = f"""WITH {_RUN_TOTALS}
 SELECT run_id, row_number() OVER (ORDER BY run_no) AS entry_no,
-    CASE WHEN start_batch > 1 THEN 'APPEND' ELSE 'OVERWRITE' END AS write_mode, processed, ok
+    CASE WHEN start_batch > 1 THEN 'APPEND' ELSE 'OVERWRITE' END AS write_mode,
+    processed, ok, not_found, failed
 FROM totals WHERE exit_code = 0
     AND run_no >= (SELECT coalesce(max(run_no), 0) FROM runs WHERE exit_code = 0 AND start_batch <= 1)"""
 
+RUN_HISTORY_SQL = f"SELECT * EXCLUDE (not_found, failed) FROM ({FULL_RUN_HISTORY_SQL})"
+
 CRASH_LOOPS_SQL = """
 WITH runs AS (
     SELECT *, exit_code IS DISTINCT FROM 0 AS crashed, lead(started_at) OVER on_node AS next_start,

@@ -176,7 +176,8 @@ def blocks_of(ids: DataFrame, count: int, block_size: int | None) -> Iterator[Da
         yield spark.read.schema("pid bigint").parquet(f"{path}/batch={number}")
 
 
-def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
+def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
+    """The stand-in service that answers from a data folder's request log."""
     return RecordedService(load_table(spark, data_dir, "fetch_log"))
 
 
@@ -184,7 +185,7 @@ def _listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_ids(load_table(spark, data_dir, "id_lines"))
 
 
-def _unfinished_folder(spark: SparkSession, data_dir: str) -> CrawlFolder:
+def unfinished_folder(spark: SparkSession, data_dir: str) -> CrawlFolder:
     """A new folder that takes over the older crawl's products and failures."""
     folder = CrawlFolder(spark, scratch_path(spark, "crawl"))
     folder.inherit(
@@ -214,7 +215,7 @@ def folder_inventory(folder: CrawlFolder) -> DataFrame:
 def product_lookup_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every listed ID with retries, store all answers and list the requests made."""
     ids = materialize(_listed_ids(spark, data_dir), "listed-ids")
-    lookups = materialize(look_up(ids, _recorded_service(spark, data_dir)), "lookups")
+    lookups = materialize(look_up(ids, recorded_service(spark, data_dir)), "lookups")
     return lookups.select("pid", "url", F.inline("attempts")).select(
         "pid", "attempt", "url", "http_status", "error_type", "retry_after", "is_final"
     )
@@ -223,14 +224,14 @@ def product_lookup_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_ingest_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the whole ID list into an empty folder and read every outcome back."""
     folder = CrawlFolder(spark, scratch_path(spark, "crawl"))
-    Crawl(folder, _recorded_service(spark, data_dir)).ingest(_listed_ids(spark, data_dir))
+    Crawl(folder, recorded_service(spark, data_dir)).ingest(_listed_ids(spark, data_dir))
     return folder.outcomes().select("pid", "status", "batch", *PRODUCT_FIELDS)
 
 
 def product_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the older crawl and read back the outcomes that this added."""
-    folder = _unfinished_folder(spark, data_dir)
-    Crawl(folder, _recorded_service(spark, data_dir)).ingest(_listed_ids(spark, data_dir))
+    folder = unfinished_folder(spark, data_dir)
+    Crawl(folder, recorded_service(spark, data_dir)).ingest(_listed_ids(spark, data_dir))
     return folder.outcomes().select("pid", "status", "batch", "slot", "id", "name", "price")
 
 
@@ -240,8 +241,8 @@ def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run publishes its products but not its failures or report. A new ``Crawl``, which
     knows only the folder, then completes the work. Returns the folder's inventory.
     """
-    folder = _unfinished_folder(spark, data_dir)
-    service, ids = _recorded_service(spark, data_dir), _listed_ids(spark, data_dir)
+    folder = unfinished_folder(spark, data_dir)
+    service, ids = recorded_service(spark, data_dir), _listed_ids(spark, data_dir)
     abandoned = Crawl(folder, service)
     pending, count = abandoned.pending(ids)
     if count:
@@ -254,8 +255,8 @@ def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_id_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the older crawl's failed IDs a second chance and read back how each fared."""
-    folder = _unfinished_folder(spark, data_dir)
-    retried = Crawl(folder, _recorded_service(spark, data_dir)).retry_failures()
+    folder = unfinished_folder(spark, data_dir)
+    retried = Crawl(folder, recorded_service(spark, data_dir)).retry_failures()
     return retried.join(folder.outcomes(), "pid").select(
         "pid", "old_entries", "status", "name", "price"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
-from reelstock.functions.batches import BATCH_SIZE, batch_file_name, batch_number
+from reelstock.functions.batches import BATCH_SIZE, batch_file_name, batch_number, resume_point
 from reelstock.functions.products import PRODUCT_FIELDS
 from reelstock.functions.strict_json import array_length
 from reelstock.operators.batching import assign_batches
@@ -32,8 +32,6 @@ def products_in(raw_files: DataFrame) -> DataFrame:
 def resume_points(raw_files: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """For each folder, where a crawl continues after its highest readable batch."""
     batch, length, last = F.col("batch"), F.col("length"), F.col("last")
-    is_short = last["length"] < batch_size
-    next_batch = F.coalesce(last["batch"] + F.when(is_short, 0).otherwise(1), F.lit(1))
     return (
         raw_files.withColumn("batch", batch_number(F.col("file_name")))
         .withColumn("length", F.when(batch > 0, array_length(F.col("content"))))
@@ -42,10 +40,9 @@ def resume_points(raw_files: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
         .select(
             "folder",
             last["batch"].alias("last_batch"),
-            next_batch.alias("next_batch"),
-            F.when(is_short, last["length"]).otherwise(0).alias("carried_rows"),
-            batch_file_name(next_batch).alias("next_file"),
+            *resume_point(last["batch"], last["length"], batch_size),
         )
+        .withColumn("next_file", batch_file_name(F.col("next_batch")))
     )
 
 

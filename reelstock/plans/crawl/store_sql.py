@@ -2,7 +2,7 @@
 
 from reelstock.plans.terms_sql import as_id, file_name, json_id, json_type
 
-_BATCH_FILES = f"""readable AS (
+BATCH_FILES = f"""readable AS (
     SELECT file_id, folder, {as_id('file_name[10:-6]')} AS batch,
         CASE WHEN {json_type('content')} = 'ARRAY' THEN json_extract(content, '$[*]') END AS items
     FROM batch_files
@@ -21,9 +21,9 @@ CURRENT_PRODUCTS = """current_products AS (
     SELECT * FROM stored_products WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch DESC, slot DESC) = 1)"""
 
-FILED_PRODUCTS_SQL = f"WITH {_BATCH_FILES} SELECT * FROM filed_products"
+FILED_PRODUCTS_SQL = f"WITH {BATCH_FILES} SELECT * FROM filed_products"
 
-RESUME_POINTS_SQL = f"""WITH {_BATCH_FILES},
+RESUME_POINTS_SQL = f"""WITH {BATCH_FILES},
 highest AS (
     SELECT folder, batch, len(items) AS its_rows FROM readable WHERE batch > 0
     QUALIFY row_number() OVER (PARTITION BY folder ORDER BY batch DESC, file_id DESC) = 1)
@@ -48,7 +48,7 @@ SELECT id, earlier // 1000 + 1 AS new_batch, CAST(earlier % 1000 + 1 AS INT) AS
     {file_name('new_batch')} AS file_name, name, price, images_url
 FROM (SELECT *, row_number() OVER (ORDER BY batch, slot) - 1 AS earlier FROM current_products)"""
 
-MERGED_FOLDERS_SQL = f"""WITH {_BATCH_FILES}
+MERGED_FOLDERS_SQL = f"""WITH {BATCH_FILES}
 SELECT id, folder, name, url_key, price, description, images_url,
     count(*) OVER same AS copies, count(DISTINCT folder) OVER same AS folder_count
 FROM filed_products WINDOW same AS (PARTITION BY id)

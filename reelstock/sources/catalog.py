@@ -1,7 +1,7 @@
 """The movie catalog in its three forms: a table, CSV files, and a table of whole CSV files.
 
-Both CSV forms become *records*: ``file_id``, the 21 text ``fields``, ``is_valid``, and the raw
-``record`` text of those that are not valid.
+Both CSV forms become *records*: their place in the delivery order, the 21 text ``fields``,
+``is_valid``, and the raw ``record`` text of those that are not valid.
 """
 
 from __future__ import annotations
@@ -15,11 +15,15 @@ from reelstock.functions.ids import parse_id
 from reelstock.operators.selection import with_present
 from reelstock.sources.delimited import MALFORMED, RECORD_OPTIONS, read_records, record_schema
 from reelstock.sources.files import is_parquet
-from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, read_table
+from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, read_table
 from reelstock.workspace import store_table
 
+# Of several delivered versions of a movie, the last in this order is current.
+DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
+_ORIGIN_SCHEMA = "delivered_at timestamp_ntz, file_id bigint, record_no bigint"
 
-def _validated(parsed: DataFrame, origin: list[str], raw_text: Column) -> DataFrame:
+
+def _validated(parsed: DataFrame, origin: list[Column | str], raw_text: Column) -> DataFrame:
     """Records from rows that hold the 21 fields and the parser's note of a wrong field count."""
     is_valid = F.col(MALFORMED).isNull() & parse_id(F.col("movie_id")).isNotNull()
     return parsed.select(
@@ -38,17 +42,27 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     ).where(F.col("record_no") > 0)
     fields = F.from_csv("record", record_schema(MOVIE_COLUMNS), RECORD_OPTIONS)
     parsed = with_present(texts, "parsed", fields).select(*texts.columns, "parsed.*")
-    return _validated(parsed, [*origin, "record_no"], F.col("record"))
+    return _validated(parsed, [*origin, F.col("record_no").cast("long")], F.col("record"))
 
 
 def read_csv_records(
     reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool = True
 ) -> DataFrame:
-    """The records of the CSV files at ``path``. A file's ID is the hash of its ``file_path``."""
+    """The records of the CSV files at ``path``.
+
+    A file's ID is the hash of its ``file_path``, and it was delivered when it was last modified.
+    ``record_no`` ascends within a file that is read whole; a stream does not have it.
+    """
     parsed = read_records(reader, path, MOVIE_COLUMNS, multi_line=multi_line)
+    origin = [
+        F.xxhash64("file_path").alias("file_id"),
+        "file_path",
+        F.col("modified_at").alias("delivered_at"),
+    ]
+    if not parsed.isStreaming:
+        origin.append(F.monotonically_increasing_id().alias("record_no"))
     raw_text = F.coalesce(MALFORMED, F.to_csv(F.struct(*MOVIE_COLUMNS), RECORD_OPTIONS))
-    identified = parsed.withColumn("file_id", F.xxhash64("file_path"))
-    return _validated(identified, ["file_id", "file_path"], raw_text)
+    return _validated(parsed, origin, raw_text)
 
 
 def movie_rows(records: DataFrame) -> DataFrame:
@@ -76,8 +90,22 @@ def load_records(records: DataFrame, path: str) -> DataFrame:
     return store_table(movie_rows(records), path, partition_by=["is_valid"])
 
 
-def read_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The catalog at ``path``: a Parquet table, or the valid records of CSV files with headers."""
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The records at ``path``: CSV files, or a Parquet table that holds whole files."""
     if is_parquet(spark, path):
-        return read_table(spark, path, "movies")
-    return valid_movies(read_csv_records(spark.read, path, multi_line)).select(*MOVIE_COLUMNS)
+        return parse_deliveries(read_table(spark, path, "movie_files"))
+    return read_csv_records(spark.read, path)
+
+
+def read_catalog(
+    spark: SparkSession, path: str, multi_line: bool = True, with_origin: bool = False
+) -> DataFrame:
+    """The catalog at ``path``: a Parquet table, or the valid records of CSV files with headers.
+
+    ``with_origin`` also reads the delivery that each row of a merged table came from.
+    """
+    if not is_parquet(spark, path):
+        return valid_movies(read_csv_records(spark.read, path, multi_line)).select(*MOVIE_COLUMNS)
+    if with_origin:
+        return spark.read.schema(f"{SCHEMAS['movies']}, {_ORIGIN_SCHEMA}").parquet(path)
+    return read_table(spark, path, "movies")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from reelstock.functions.dates import in_utc
+
 MALFORMED = "_malformed"
 
 _QUOTING = {
@@ -55,9 +57,9 @@ def read_records(
 ) -> DataFrame:
     """Read files from elsewhere, with LF or CRLF line ends, binding ``columns`` by position.
 
-    Adds ``file_path``, and ``_malformed`` with the text of a record that has too few or too many
-    fields. A file is read by one task; if no field holds a line break, ``multi_line=False`` lets
-    large files be split. A CR at the end of the last field counts as part of the line end.
+    Adds ``file_path``, ``modified_at``, and ``_malformed`` with the text of a record that has too
+    few or too many fields. A CR at the end of the last field counts as part of the line end. A file
+    is read by one task; if no field holds a line break, ``multi_line=False`` lets it be split.
     """
     options = {**_FILE_OPTIONS, **RECORD_OPTIONS, "multiLine": multi_line, "columnPruning": False}
     records = reader.schema(record_schema(columns)).options(**options, sep=separator).csv(path)
@@ -65,6 +67,7 @@ def read_records(
     is_empty_line = first.eqNullSafe("\r") & F.coalesce(MALFORMED, F.lit("")).isin("", "\r")
     return (
         records.withColumn("file_path", F.col("_metadata.file_path"))
+        .withColumn("modified_at", in_utc(F.col("_metadata.file_modification_time")))
         .where(~is_empty_line)
         .withColumn(columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
     )

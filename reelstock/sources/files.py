@@ -91,3 +91,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Cannot move {source} to {target}")
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an ``output`` that is or holds ``source``, since writing replaces it."""
+
+    def full(path: str) -> str:
+        system, location = _locate(spark, path)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    if full(source).startswith(full(output)):
+        raise ValueError(f"Writing to {output} would replace the input {source}.")

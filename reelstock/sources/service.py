@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.functions.attempts import MAX_ATTEMPTS, exception_of, is_final
+from reelstock.functions.dates import in_utc
 from reelstock.functions.ids import EXAMPLE_URL_TEMPLATE, request_url
 from reelstock.operators.lookups import decide
 
@@ -75,7 +76,7 @@ class RecordedService:
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
         last_run = F.col("last_run")
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        now = in_utc(F.current_timestamp())
 
         def answer(number: Column) -> Column:
             recorded = F.get("answers", number - 1)

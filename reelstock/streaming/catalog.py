@@ -10,9 +10,8 @@ from reelstock.functions.names import split_names
 from reelstock.functions.numbers import exact, sum_or_zero
 from reelstock.operators.selection import latest_per_key, top_ranked, with_present
 from reelstock.plans.catalog import terms
-from reelstock.plans.catalog.deliveries import DELIVERY_ORDER
 from reelstock.sources import files
-from reelstock.sources.catalog import movie_rows, parse_deliveries, valid_movies
+from reelstock.sources.catalog import DELIVERY_ORDER, movie_rows, parse_deliveries, valid_movies
 from reelstock.sources.keyed_table import KeyedTable
 from reelstock.sources.tables import SCHEMAS, empty_table, load_table
 from reelstock.streaming.runner import each_arrival, replay

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstock.functions.ids import EXAMPLE_URL_TEMPLATE, request_url
-from reelstock.plans.crawl.ingest import Crawl
+from reelstock.plans.crawl.ingest import Crawl, recorded_service, unfinished_folder
 from reelstock.plans.crawl.worklist import completions
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.id_list import listed_ids
-from reelstock.sources.service import RecordedService
 from reelstock.sources.tables import load_table
 from reelstock.streaming.ledger import Ledger
 from reelstock.streaming.runner import each_arrival, replay
@@ -59,11 +58,21 @@ def stream_pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.queue.read()
 
 
+def _stream_into(folder: CrawlFolder, data_dir: str) -> DataFrame:
+    service = recorded_service(folder.spark, data_dir)
+    id_lines = load_table(folder.spark, data_dir, "id_lines")
+    replay(id_lines, F.col("line_no"), lambda arriving: crawl_job(arriving, Crawl(folder, service)))
+    return folder.outcomes()
+
+
 def product_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ID list into an empty crawl folder and read every outcome back."""
-    folder = CrawlFolder(spark, scratch_path(spark, "crawl"))
-    service = RecordedService(load_table(spark, data_dir, "fetch_log"))
-    id_lines = load_table(spark, data_dir, "id_lines")
-    replay(id_lines, F.col("line_no"), lambda arriving: crawl_job(arriving, Crawl(folder, service)))
+    outcomes = _stream_into(CrawlFolder(spark, scratch_path(spark, "crawl")), data_dir)
     image_count = F.array_size("images_url").alias("image_count")
-    return folder.outcomes().select("pid", "status", "batch", "id", "name", "price", image_count)
+    return outcomes.select("pid", "status", "batch", "id", "name", "price", image_count)
+
+
+def resumed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ID list into the older crawl's folder and read back the outcomes this added."""
+    outcomes = _stream_into(unfinished_folder(spark, data_dir), data_dir)
+    return outcomes.select("pid", "status", "id", "name", "price")

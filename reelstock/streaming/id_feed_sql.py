@@ -1,6 +1,9 @@
-"""What the work queue must hold once all IDs have arrived, in DuckDB SQL."""
+"""What the work queue and the crawl must hold once all IDs have arrived, in DuckDB SQL."""
 
+from reelstock.plans.crawl.ingest_sql import RESUMED
 from reelstock.plans.terms_sql import COMPLETED, LISTED, URL
 
 WORK_QUEUE_SQL = f"""WITH {LISTED}, {COMPLETED}
 SELECT pid, {URL} AS url FROM listed ANTI JOIN completed USING (pid)"""
+
+RESUMED_STREAM_SQL = f"WITH {RESUMED} SELECT pid, status, id, name, price FROM resumed"

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -62,13 +62,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_measured(
     rows: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    """Materialize ``rows`` and evaluate a few aggregates over the stored columns."""
+    stored = materialize(rows, label)
+    figures = stored.agg(*(value.alias(name) for name, value in measures.items()))
+    return stored, figures.collect()[0].asDict()
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    stored, measures = materialize_measured(rows, label, rows_written=F.count("*"))
-    return stored, measures["rows_written"]
+    """Materialize ``rows`` and count them, which reads only the files' footers."""
+    stored = materialize(rows, label)
+    return stored, stored.count()

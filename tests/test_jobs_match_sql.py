@@ -16,6 +16,8 @@ from reelstock.plans.catalog import (
     reports,
     reports_sql,
 )
+from reelstock.plans.catalog import steps as catalog_steps
+from reelstock.plans.catalog import steps_sql as catalog_steps_sql
 from reelstock.plans.crawl import (
     history,
     history_sql,
@@ -34,6 +36,8 @@ from reelstock.plans.crawl import (
     worklist,
     worklist_sql,
 )
+from reelstock.plans.crawl import steps as crawl_steps
+from reelstock.plans.crawl import steps_sql as crawl_steps_sql
 from reelstock.streaming import (
     catalog,
     catalog_sql,
@@ -113,6 +117,43 @@ JOBS = {
     request_log.stream_latest_products: request_log_sql.LATEST_PRODUCTS_SQL,
     request_log.stream_request_health: request_log_sql.REQUEST_HEALTH_SQL,
     request_log.stream_throttle_episodes: request_log_sql.THROTTLE_EPISODES_SQL,
+    catalog_steps.all_profits: catalog_steps_sql.ALL_PROFITS_SQL,
+    catalog_steps.catalog_export: catalog_steps_sql.CATALOG_EXPORT_SQL,
+    catalog_steps.delivered_genre_counts: catalog_steps_sql.DELIVERED_GENRE_COUNTS_SQL,
+    catalog_steps.delivered_lines: catalog_steps_sql.DELIVERED_LINES_SQL,
+    catalog_steps.delivered_revenue: catalog_steps_sql.DELIVERED_REVENUE_SQL,
+    catalog_steps.delivered_top_profit: catalog_steps_sql.DELIVERED_TOP_PROFIT_SQL,
+    catalog_steps.extreme_revenue_records: catalog_steps_sql.EXTREME_REVENUE_RECORDS_SQL,
+    catalog_steps.first_dates: catalog_steps_sql.FIRST_DATES_SQL,
+    catalog_steps.high_rated_records: catalog_steps_sql.HIGH_RATED_RECORDS_SQL,
+    catalog_steps.highest_revenue_record: catalog_steps_sql.HIGHEST_REVENUE_RECORD_SQL,
+    catalog_steps.lowest_revenue_record: catalog_steps_sql.LOWEST_REVENUE_RECORD_SQL,
+    catalog_steps.most_credited_actor: catalog_steps_sql.MOST_CREDITED_ACTOR_SQL,
+    catalog_steps.most_credited_director: catalog_steps_sql.MOST_CREDITED_DIRECTOR_SQL,
+    catalog_steps.name_lists: catalog_steps_sql.NAME_LISTS_SQL,
+    catalog_steps.numeric_fields: catalog_steps_sql.NUMERIC_FIELDS_SQL,
+    catalog_steps.records_by_release: catalog_steps_sql.DATED_RECORDS_SQL,
+    catalog_steps.records_with_known_money: catalog_steps_sql.KNOWN_MONEY_SQL,
+    catalog_steps.release_dates: catalog_steps_sql.RELEASE_DATES_SQL,
+    catalog_steps.whole_amounts: catalog_steps_sql.WHOLE_AMOUNTS_SQL,
+    crawl_steps.answer_descriptions: crawl_steps_sql.ANSWER_DESCRIPTIONS_SQL,
+    crawl_steps.answer_images: crawl_steps_sql.ANSWER_IMAGES_SQL,
+    crawl_steps.batch_durations: crawl_steps_sql.BATCH_DURATIONS_SQL,
+    crawl_steps.batch_fill: crawl_steps_sql.BATCH_FILL_SQL,
+    crawl_steps.failure_export: crawl_steps_sql.FAILURE_EXPORT_SQL,
+    crawl_steps.first_block: crawl_steps_sql.FIRST_BLOCK_SQL,
+    crawl_steps.line_ids: crawl_steps_sql.LINE_IDS_SQL,
+    crawl_steps.outcomes_by_run: crawl_steps_sql.OUTCOMES_BY_RUN_SQL,
+    crawl_steps.planned_batches: crawl_steps_sql.PLANNED_BATCHES_SQL,
+    crawl_steps.request_classes: crawl_steps_sql.REQUEST_CLASSES_SQL,
+    crawl_steps.request_urls: crawl_steps_sql.REQUEST_URLS_SQL,
+    crawl_steps.routed_outcomes: crawl_steps_sql.ROUTED_OUTCOMES_SQL,
+    crawl_steps.standard_file_names: crawl_steps_sql.STANDARD_FILE_NAMES_SQL,
+    crawl_steps.store_export: crawl_steps_sql.STORE_EXPORT_SQL,
+    crawl_steps.store_resume_point: crawl_steps_sql.STORE_RESUME_POINT_SQL,
+    crawl_steps.waits_due: crawl_steps_sql.WAITS_DUE_SQL,
+    history.full_run_history: history_sql.FULL_RUN_HISTORY_SQL,
+    id_feed.resumed_ingest_stream: id_feed_sql.RESUMED_STREAM_SQL,
 }
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
