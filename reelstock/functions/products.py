@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelstock.functions.binding import let
-from reelstock.functions.strict_json import parse_array, parse_object, text_or_default
+from reelstock.functions.strict_json import or_if_absent, parse_array, parse_object
 
 PRODUCT_FIELDS = ("id", "name", "url_key", "price", "description", "images_url")
 PRODUCT_SCHEMA = (
     "id bigint, name string, url_key string, price double, description string, "
     "images_url array<string>"
 )
+# A batch item may also tell the ID that was requested, which need not be the product's own.
+ITEM_FIELDS = ("pid", *PRODUCT_FIELDS)
 
-# Where each product field comes from in a response. A variant tells a number from a string, and
-# an absent key from a null.
+# The JSON key behind each field. An ID is read as a variant to tell a number from a string.
 _RESPONSE_KEYS = {
     "id": "id:variant",
     "name": "name:string",
     "url_key": "url_key:string",
     "price": "price:double",
-    "description": "description:variant",
+    "description": "description:string",
     "images_url": "images:array<struct<base_url:string>>",
 }
-_BATCH_ITEM = (
-    "struct<pid:bigint,id:variant,name:string,url_key:string,price:variant,"
-    "description:string,images_url:array<string>>"
-)
+# A stored price is read as text, because JSON can hold one that is not finite only in quotes.
+_ITEM_KEYS = _RESPONSE_KEYS | {
+    "pid": "pid:bigint",
+    "price": "price:string",
+    "images_url": "images_url:array<string>",
+}
+
+
+def _schema(keys: Mapping[str, str], fields: Sequence[str]) -> str:
+    return f"struct<{','.join(keys[field] for field in fields)}>"
 
 
 def product_id(value: Column) -> Column:
     """A variant that is a whole number or a string of digits as a bigint, else null."""
-    as_long = value.try_cast("long")
-    numeric = F.to_json(value).rlike(r'^(?:-?[0-9]|"[0-9]++"\z)')
-    return F.when(numeric & (value.try_cast("double") == as_long), as_long)
+    return F.regexp_replace(F.to_json(value), r'^"([0-9]++)"\z|\.0\z', "$1").try_cast("long")
 
 
 def image_urls(images: Column) -> Column:
@@ -45,42 +50,41 @@ def image_urls(images: Column) -> Column:
     return F.coalesce(urls, F.array().cast("array<string>"))
 
 
-def _product_field(response: Column, field: str) -> Column:
-    if field == "id":
-        return product_id(response["id"])
-    if field == "description":
-        return text_or_default(response["description"])
-    if field == "images_url":
-        return image_urls(response["images"])
-    return response[field]
-
-
 def product_of(body: Column, fields: Sequence[str] = PRODUCT_FIELDS) -> Column:
     """The product in a response body, as a struct of ``fields``; null unless it is an object."""
-    schema = f"struct<{','.join(_RESPONSE_KEYS[field] for field in fields)}>"
 
-    def project(response: Column) -> Column:
-        values = (_product_field(response, field).alias(field) for field in fields)
+    def value(response: Column, field: str) -> Column:
+        match field:
+            case "id":
+                return product_id(response[field])
+            case "description":
+                return or_if_absent(response[field], body, field, default="")
+            case "images_url":
+                return image_urls(response["images"])
+        return response[field]
+
+    def product(response: Column) -> Column:
+        values = (value(response, field).alias(field) for field in fields)
         return F.when(response.isNotNull(), F.struct(*values))
 
-    return let(parse_object(body, schema), project)
+    return let(parse_object(body, _schema(_RESPONSE_KEYS, fields)), product)
 
 
-def batch_items(content: Column) -> Column:
-    """The items of a batch file as structs of ``pid`` and the product fields.
+def batch_items(content: Column, fields: Sequence[str] = ITEM_FIELDS) -> Column:
+    """The items of a batch file as structs of ``fields``, all null for an empty item.
 
-    Null if the file is not one valid JSON array. An empty item is a struct of nulls. ``pid`` is
-    the ID that was requested, which only files written by this library record.
+    Null if the file is not one valid JSON array.
     """
+
+    def value(item: Column, field: str) -> Column:
+        match field:
+            case "id":
+                return product_id(item[field])
+            case "price":
+                return item[field].try_cast("double")
+        return item[field]
+
     return F.transform(
-        parse_array(content, _BATCH_ITEM),
-        lambda item: F.struct(
-            item["pid"].alias("pid"),
-            product_id(item["id"]).alias("id"),
-            item["name"].alias("name"),
-            item["url_key"].alias("url_key"),
-            item["price"].try_cast("double").alias("price"),
-            item["description"].alias("description"),
-            item["images_url"].alias("images_url"),
-        ),
+        parse_array(content, _schema(_ITEM_KEYS, fields)),
+        lambda item: F.struct(*(value(item, field).alias(field) for field in fields)),
     )

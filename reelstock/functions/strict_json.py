@@ -87,6 +87,9 @@ def json_type(value: Column) -> Column:
     return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
 
 
-def text_or_default(value: Column, default: str = "") -> Column:
-    """A variant field as text: ``default`` if its key is absent, null if it is a JSON null."""
-    return F.when(value.isNull(), default).otherwise(value.try_cast("string"))
+def or_if_absent(value: Column, text: Column, key: str, default: str) -> Column:
+    """``value``, read from ``key`` of the object ``text``, or ``default`` if it has no such key.
+
+    An explicit null stays null. The keys are listed only where ``value`` is null.
+    """
+    return F.coalesce(value, F.when(~F.array_contains(F.json_object_keys(text), key), default))

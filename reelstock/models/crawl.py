@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.functions.numbers import number
-from reelstock.models.linear import (
-    held_out,
-    predict_chance,
-    predict_value,
-    tagged,
-    with_features,
-    words,
-)
+from reelstock.models.linear import held_out, predict_chance, predict_value, tagged, words
 from reelstock.operators.lookups import LOOKUP_KEY, gather_attempts, retries
 from reelstock.plans.crawl.products import current_products
 from reelstock.sources.tables import load_table
 from reelstock.workspace import materialize
 
 
+def _answer_token(attempt: Column) -> Column:
+    return F.coalesce(attempt["exception"], attempt["http_status"].cast("string"))
+
+
 def score_retries(log: DataFrame) -> DataFrame:
     """For each retry in a held-out fifth of the runs, the chance that it ends its lookup.
 
     The score rests only on the answers that the lookup had received before that retry.
     """
     tried = F.col("tried")
-    answers = F.transform(
-        "history",
-        lambda answer: F.coalesce(answer["exception"], answer["http_status"].cast("string")),
-    )
-    latest = F.element_at(answers, -1)
+    answers = F.transform("history", _answer_token)
+    latest = _answer_token(tried)
     repeats = F.size(F.filter(answers, lambda answer: answer.eqNullSafe(latest)))
     asked_to_wait = F.floor(F.log1p(number(tried["retry_after"])))
     tokens = F.concat(
-        tagged("attempt", F.array(tried["attempt"])),
+        tagged("attempt", tried["attempt"]),
         tagged("latest", F.array(latest, F.concat_ws("*", latest, repeats))),
         tagged("seen", answers),
-        tagged("wait", F.array(asked_to_wait)),
+        tagged("wait", asked_to_wait),
     )
     examples = retries(gather_attempts(log, ["retry_after"])).select(
         *LOOKUP_KEY,
@@ -45,7 +39,7 @@ def score_retries(log: DataFrame) -> DataFrame:
         F.col("retry.is_final").alias("label"),
         tokens.alias("tokens"),
     )
-    examples = with_features(materialize(examples, "retries"), F.col("tokens"))
+    examples = materialize(examples, "retries")
     scored = predict_chance(examples.where(~held_out("run_id")), examples.where(held_out("run_id")))
     return scored.select(*LOOKUP_KEY, "attempt", F.col("label").alias("next_is_final"), "score")
 
@@ -61,7 +55,7 @@ def estimate_prices(stored_products: DataFrame) -> DataFrame:
     )
     tokens = F.concat(*leading, tagged("name", words("name")), words("description"))
     products = materialize(current_products(stored_products).drop("images_url"), "products")
-    examples = with_features(products, tokens).withColumn("label", F.log(price))
+    examples = products.withColumns({"tokens": tokens, "label": F.log(price)})
     is_priced = F.coalesce((price > 0) & (price < float("inf")), F.lit(False))
     trains = is_priced & ~held_out("id")
     estimates = predict_value(examples.where(trains), examples.where(~trains), outlier_share=0.005)

@@ -1,6 +1,7 @@
 """Linear models over hashed tokens.
 
 Hashing fixes a model's size in advance, so no vocabulary of names or words is ever gathered.
+Training rows have an array of ``tokens`` and a ``label``; the rows to predict only need the tokens.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from reelstock.workspace import materialize_measured
 
 HASH_BUCKETS = 1 << 16
+_BREAK = "\x1f"
+_GRADES = 16
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 # Each token's weight is pulled towards 0 as if by this many neutral examples, so a name seen once
@@ -28,14 +31,17 @@ def held_out(key: str) -> Column:
 
 
 def words(*texts: str) -> Column:
-    """The lower-case words of the whole of the given text columns, without HTML tags."""
-    plain = F.regexp_replace(F.concat_ws(" ", *texts), "<[^<>]*+>", " ")
-    return F.regexp_extract_all(F.lower(plain), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    """The lower-case words of the whole of the given text columns."""
+    return F.array_remove(F.split(F.lower(F.concat_ws(" ", *texts)), r"[\s\p{Punct}]++"), "")
 
 
 def tagged(tag: str, tokens: Column) -> Column:
-    """An array of tokens, marked so that they differ from the same text in another role."""
-    return F.transform(tokens, lambda token: F.concat_ws("=", F.lit(tag), token.cast("string")))
+    """One token or an array of them, marked to differ from the same text in another role.
+
+    Where there are none, the bare mark remains, so that absence is a token too.
+    """
+    mark = f"{tag}="
+    return F.split(F.concat(F.lit(mark), F.concat_ws(_BREAK + mark, tokens)), _BREAK)
 
 
 def clamped(value: Column, lowest: float, highest: float) -> Column:
@@ -46,28 +52,29 @@ def clamped(value: Column, lowest: float, highest: float) -> Column:
 def graded(tag: str, measure: Column) -> Column:
     """A measure of about unit spread as one token for each half step from 0 to its value.
 
-    Near values share most of their tokens, so the model learns a smooth curve, and null is a token
-    like any other.
+    Near values share most of their tokens, so the model learns a smooth curve.
     """
-    steps = F.round(2 * clamped(measure, -4, 4)).cast("int")
-    return tagged(tag, F.coalesce(F.sequence(F.lit(0), steps), F.array(F.lit(None))))
+    step = F.width_bucket(measure, F.lit(-_GRADES / 4), F.lit(_GRADES / 4), _GRADES)
+    return tagged(tag, F.sequence(F.lit(_GRADES // 2).cast("long"), step).cast("array<string>"))
 
 
-def with_features(rows: DataFrame, tokens: Column) -> DataFrame:
-    """Add ``features``, the vector that tells which of the ``tokens`` occur."""
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
-    return hasher.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``, the vector that tells which of a row's ``tokens`` occur."""
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    return hasher.transform(rows)
 
 
 def _prepared(training: DataFrame) -> tuple[DataFrame, dict]:
+    """The examples, stored for the several passes of a fit, and the range of their labels."""
     label = F.col("label")
-    return materialize_measured(
-        training.select("features", label.cast("double")),
+    examples, labels = materialize_measured(
+        training.select("tokens", label.cast("double")),
         "training-set",
         size=F.count("*"),
         lowest=F.min(label),
         highest=F.max(label),
     )
+    return with_features(examples), labels
 
 
 def _settings(size: int) -> dict:
@@ -94,7 +101,7 @@ def predict_value(training: DataFrame, targets: DataFrame, outlier_share: float)
     examples = examples.withColumn("label", clamped(F.col("label"), low, high))
     model = LinearRegression(solver="l-bfgs", **_settings(labels["size"])).fit(examples)
     within_experience = clamped(F.col("prediction"), labels["lowest"], labels["highest"])
-    return model.transform(targets).withColumn("prediction", within_experience)
+    return model.transform(with_features(targets)).withColumn("prediction", within_experience)
 
 
 def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
@@ -103,4 +110,4 @@ def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
     if labels["lowest"] == labels["highest"]:
         return targets.withColumn("score", F.lit(labels["lowest"] if labels["size"] else 0.5))
     model = LogisticRegression(family="binomial", **_settings(labels["size"])).fit(examples)
-    return model.transform(targets).withColumn("score", vector_to_array(F.col("probability"))[1])
+    return model.transform(with_features(targets)).withColumn("score", vector_to_array(F.col("probability"))[1])

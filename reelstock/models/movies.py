@@ -39,7 +39,7 @@ def _production_tokens() -> Column:
         _magnitude("budget", 1e7),
         graded("runtime", (positive_number(F.col("runtime")) - 100) / 20),
         graded("year", (terms.movie_year() - 2000) / 25),
-        tagged("month", F.array(F.substring(date_key(F.col("release_date")), 6, 2))),
+        tagged("month", F.substring(date_key(F.col("release_date")), 6, 2)),
         *(tagged(name, split_names(F.col(name))) for name in lists),
     )
 
@@ -50,7 +50,7 @@ def forecast_revenue(movies: DataFrame, first_year: int = FIRST_FORECAST_YEAR) -
     known = movies.withColumns(
         {"amount": terms.revenue(), "cost": terms.budget(), "movie_year": terms.movie_year()}
     ).dropna(subset=["amount", "cost", "movie_year"])
-    examples = with_features(known, _production_tokens())
+    examples = known.withColumn("tokens", _production_tokens())
     training = examples.where(year < first_year).withColumn("label", F.log(amount) - F.log(cost))
     return predict_value(training, examples.where(year >= first_year), outlier_share=0.1).select(
         "movie_id",
@@ -68,7 +68,7 @@ def score_high_ratings(movies: DataFrame) -> DataFrame:
         _magnitude("vote_count", 50),
         tagged("keyword", split_names(F.col("keywords"))),
     )
-    examples = with_features(movies, tokens).withColumn("label", terms.rating() > terms.HIGH_RATING)
+    examples = movies.withColumns({"tokens": tokens, "label": terms.rating() > terms.HIGH_RATING})
     trains = F.col("label").isNotNull() & ~held_out("movie_id")
     return predict_chance(examples.where(trains), examples.where(~trains)).select(
         "movie_id", F.col("label").alias("is_high"), "score"
@@ -78,7 +78,7 @@ def score_high_ratings(movies: DataFrame) -> DataFrame:
 def suggest_genres(movies: DataFrame) -> DataFrame:
     """A genre, by naive Bayes on the texts, for movies without one and a held-out fifth."""
     trains = (F.size(split_names(F.col("genres"))) > 0) & ~held_out("movie_id")
-    examples = with_features(movies, words("overview", "tagline", "keywords"))
+    examples = with_features(movies.withColumn("tokens", words("overview", "tagline", "keywords")))
     targets = examples.where(~trains)
     counts = name_counts(movies.where(trains), "genres", "genre", "mentions")
     usual = counts.orderBy(F.desc("mentions"), "genre").take(MAX_GENRE_CLASSES)

@@ -77,9 +77,9 @@ def decide(lookups: DataFrame) -> DataFrame:
     return decided.withColumn("status", outcome_status(F.col("attempts")))
 
 
-def last_attempt() -> Column:
-    """The attempt that decided a lookup or, failing that, its last."""
-    return F.element_at("attempts", -1)
+def last_attempt(field: str) -> Column:
+    """A field of the attempt that decided a lookup or, failing that, of its last."""
+    return F.element_at(f"attempts.{field}", -1)
 
 
 def retries(lookups: DataFrame) -> DataFrame:
@@ -113,15 +113,10 @@ def outcome_counts() -> list[Column]:
 
 
 def route(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decided lookups with bodies into products and failures; a 404 is a failure."""
-    succeeded, answer = F.col("status") == OK, last_attempt()
-    products = (
-        lookups.where(succeeded)
-        .select(
-            "pid",
-            answer["fetched_at"].alias("fetched_at"),
-            product_of(answer["body"]).alias("product"),
-        )
-        .select("pid", "fetched_at", "product.*")
+    """Split decided lookups into the ``product`` of each success, and failures; a 404 is one."""
+    succeeded = F.col("status") == OK
+    fetched_at = last_attempt("fetched_at").alias("fetched_at")
+    return (
+        lookups.where(succeeded).select("pid", fetched_at, "product.*"),
+        lookups.where(~succeeded).select("pid", "status"),
     )
-    return products, lookups.where(~succeeded).select("pid", "status")

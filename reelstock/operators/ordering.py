@@ -123,8 +123,12 @@ def scan_in_order(
         .where(F.col("_pieces") > 1)
     )
     in_range = Window.partitionBy("_range", *within).orderBy("_position")
+    # Each range was written as one file. Placing ranges by number rather than by hash keeps two
+    # ranges of a hot group from meeting in one task again.
+    range_count = max(1, len(ranged.inputFiles()))
     return (
-        ranged.withColumns({name: scan.local(in_range) for name, scan in scans.items()})
+        ranged.repartitionById(range_count, "_range")
+        .withColumns({name: scan.local(in_range) for name, scan in scans.items()})
         .join(F.broadcast(carries), F.struct("_range", *within) == F.col("_piece"), "left")
         .select(
             *rows.columns,

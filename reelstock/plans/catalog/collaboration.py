@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.functions.names import distinct_names, split_names
@@ -53,19 +53,24 @@ def recurring_costars(movies: DataFrame) -> DataFrame:
 
 def favourite_actors(movies: DataFrame) -> DataFrame:
     """The actors that each director cast in two or more movies, other than the director."""
-    credited = F.struct((F.col("role") == "director").alias("directs"), "person")
+    # A name led by the initial of its role, since one person can be credited in both.
+    credited = F.concat(F.substring("role", 1, 1), "person")
     crews = Memberships.of(
         terms.credits(movies, "movie_id")
         .select(F.col("movie_id").alias("group"), credited.alias("member"))
         .distinct()
     )
-    pairs = repeated_pairs(crews.with_sizes(), side=lambda member: member["directs"])
+
+    def directs(member: Column) -> Column:
+        return member.startswith("d")
+
     first, second, shared = F.col("first"), F.col("second"), F.col("shared")
-    director = F.when(first["member"]["directs"], first).otherwise(second)
-    actor = F.when(first["member"]["directs"], second).otherwise(first)
+    director = F.when(directs(first["member"]), first).otherwise(second)
+    actor = F.when(directs(first["member"]), second).otherwise(first)
+    pairs = repeated_pairs(crews.with_sizes(), side=directs)
     return pairs.select(
-        director["member"]["person"].alias("director"),
-        actor["member"]["person"].alias("actor"),
+        F.substr(director["member"], F.lit(2)).alias("director"),
+        F.substr(actor["member"], F.lit(2)).alias("actor"),
         shared.alias("shared_movies"),
         (shared / director["degree"]).alias("director_share"),
         (shared / actor["degree"]).alias("actor_share"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
-from reelstock.functions.dates import YEAR_PIVOT
+from reelstock.functions.dates import YEAR_PIVOT, date_key
 from reelstock.functions.names import split_names
 from reelstock.functions.numbers import exact, sum_or_zero, whole
 from reelstock.operators.ordering import number_rows, sort_spreading_ties
@@ -22,7 +22,8 @@ from reelstock.workspace import materialize, scratch_path
 
 
 def _dated(movies: DataFrame, pivot: int) -> DataFrame:
-    return terms.with_date_key(movies, pivot).where(F.col("first_date").isNotNull())
+    dated = with_present(movies, "first_date", terms.first_date())
+    return dated.withColumn("date_key", date_key(F.col("first_date"), pivot))
 
 
 def _newest_first() -> list[Column]:

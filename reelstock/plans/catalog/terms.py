@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.functions import numbers
-from reelstock.functions.dates import YEAR_PIVOT, date_key, first_short_date, year_of
+from reelstock.functions.dates import date_key, first_short_date, year_of
 from reelstock.functions.names import distinct_names, split_names
 from reelstock.sources.tables import MOVIE_TEXT_COLUMNS
 
@@ -16,6 +16,7 @@ TOP_PROFIT_PLACES = 10
 
 
 def rating() -> Column:
+    """The rating if it is a number."""
     return numbers.number(F.col("vote_average"))
 
 
@@ -30,6 +31,7 @@ def budget() -> Column:
 
 
 def profit() -> Column:
+    """The profit or loss as a whole number, if revenue and budget are both known."""
     return numbers.profit(F.col("revenue"), F.col("budget"))
 
 
@@ -43,10 +45,15 @@ def each_genre() -> Column:
     return F.explode(distinct_names(F.col("genres"))).alias("genre")
 
 
-def with_date_key(movies: DataFrame, pivot: int = YEAR_PIVOT) -> DataFrame:
-    """Add ``first_date``, the leftmost M/D/YY field in any column, and its ``date_key``."""
-    dated = movies.withColumn("first_date", first_short_date(map(F.col, MOVIE_TEXT_COLUMNS)))
-    return dated.withColumn("date_key", date_key(F.col("first_date"), pivot))
+def first_date() -> Column:
+    """The leftmost M/D/YY field in any column, which is what the catalog is sorted by."""
+    return first_short_date(map(F.col, MOVIE_TEXT_COLUMNS))
+
+
+def with_date_key(movies: DataFrame) -> DataFrame:
+    """Add ``first_date`` and its ``date_key``."""
+    dated = movies.withColumn("first_date", first_date())
+    return dated.withColumn("date_key", date_key(F.col("first_date")))
 
 
 def credits(movies: DataFrame, *keep: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Crawl:
         if not files.exists(self.folder.spark, self.folder.path):
             return empty_table(self.folder.spark, "pid bigint, stored boolean"), 0, ResumePoint()
         # A fetched product completes the ID that was asked for, an inherited one its own.
-        stored = self.folder.products().select(
+        stored = self.folder.products(["pid", "id"]).select(
             F.coalesce("pid", "id").alias("pid"), F.struct("batch", "slot").alias("place")
         )
         failed = failed_ids(self.folder.failure_log()).select("pid")
@@ -204,7 +204,7 @@ def folder_inventory(folder: CrawlFolder) -> DataFrame:
         F.min("pid").alias("first_new_pid"),
         F.max("pid").alias("last_new_pid"),
     ]
-    batches = folder.products().groupBy("batch").agg(*figures)
+    batches = folder.products(["pid"]).groupBy("batch").agg(*figures)
     return (
         batches.withColumn("batch", batch_file_name(F.col("batch")))
         .withColumnRenamed("batch", "file_name")

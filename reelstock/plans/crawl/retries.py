@@ -30,12 +30,11 @@ def classes_and_waits(log: DataFrame) -> DataFrame:
 
 def outcomes(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Each lookup's ``status``, with the number and time of the attempt that ended it."""
-    last = last_attempt()
     return decide(gather_attempts(log, ["fetched_at"], max_attempts)).select(
         *LOOKUP_KEY,
         "status",
-        last["attempt"].alias("last_attempt"),
-        last["fetched_at"].alias("finished_at"),
+        last_attempt("attempt").alias("last_attempt"),
+        last_attempt("fetched_at").alias("finished_at"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
-from reelstock.functions.products import PRODUCT_FIELDS
+from reelstock.functions.products import ITEM_FIELDS
 from reelstock.operators.batching import ResumePoint, assign_batches, batch_statistics
 from reelstock.operators.lookups import outcome_counts, route
 from reelstock.sources import files
@@ -29,8 +29,6 @@ from reelstock.sources.failure_log import append_failures, replace_failures
 APPEND = "APPEND"
 OVERWRITE = "OVERWRITE"
 
-_ITEM_COLUMNS = ("batch", "slot", "pid", *PRODUCT_FIELDS)
-
 
 def utc_now() -> datetime:
     """The present moment in the zoneless UTC that all logs use."""
@@ -74,7 +72,7 @@ class Run:
         """Journal the run. The answers come last: once they are whole, the run counts."""
         files.write_text(self.spark, f"{self.journal}/header.json", json.dumps(asdict(self.header)))
         if self.header.carried_rows:
-            carried = self.folder.products(only_batch=self.header.start_batch)
+            carried = self.folder.products(only=self.header.start_batch)
             files.marked_writer(carried).parquet(f"{self.journal}/carried")
         if kept_failures is not None:
             files.marked_writer(kept_failures).parquet(f"{self.journal}/kept_failures")
@@ -101,9 +99,9 @@ class Run:
         """Top up the short batch, old rows first, and write the batches that follow."""
         if not self.totals["ok"]:
             return
-        items = self._new_items.select(*_ITEM_COLUMNS)
+        items = self._new_items.select("batch", "slot", *ITEM_FIELDS)
         if self.header.carried_rows:
-            items = items.unionByName(self.spark.read.parquet(f"{self.journal}/carried"))
+            items = items.union(self.spark.read.schema(items.schema).parquet(f"{self.journal}/carried"))
         write_batches(items, self.folder.products_path)
 
     def publish_failures(self) -> None:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from reelstock.functions.attempts import OK
 from reelstock.functions.batches import batch_file_name, batch_number, resume_point
 from reelstock.functions.ids import request_url
+from reelstock.functions.products import product_of
 from reelstock.operators.batching import assign_batches
 from reelstock.operators.lookups import (
     classify,
     decide,
     gather_attempts,
     good_answers,
+    last_attempt,
     outcome_counts,
     route,
 )
@@ -85,7 +87,7 @@ def answer_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each logged lookup to the store, as a product, or to the failure log."""
     lookups = decide(gather_attempts(_log(spark, data_dir), ["fetched_at", "body"]))
-    products, failures = route(lookups)
+    products, failures = route(lookups.withColumn("product", product_of(last_attempt("body"))))
     stored = products.select(F.lit("store").alias("route"), "pid", "id", "name")
     logged = failures.withColumn("route", F.lit("failure_log"))
     return stored.unionByName(logged, allowMissingColumns=True)

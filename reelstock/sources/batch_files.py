@@ -7,6 +7,8 @@ can replace such a folder safely when tasks fail or run twice. Flat folders of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from reelstock.functions.batches import (
     batch_number,
     is_batch_file,
 )
-from reelstock.functions.products import batch_items
+from reelstock.functions.products import ITEM_FIELDS, batch_items
 from reelstock.functions.strict_json import array_length
 from reelstock.sources import files
 from reelstock.sources.tables import empty_table
@@ -48,22 +50,25 @@ def write_batches(items: DataFrame, path: str, replace_all: bool = False) -> Non
     )
 
 
-def items_of(batches: DataFrame) -> DataFrame:
+def items_of(batches: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """One row per item, empty ones too, with its ``slot``, in place of each readable ``content``."""
     origin = [name for name in batches.columns if name != "content"]
-    exploded = F.posexplode(batch_items(F.col("content"))).alias("place", "item")
+    exploded = F.posexplode(batch_items(F.col("content"), fields)).alias("place", "item")
     return batches.select(*origin, exploded).select(
         *origin, (F.col("place") + 1).alias("slot"), "item.*"
     )
 
 
-def read_batches(spark: SparkSession, path: str, only: int | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None
+) -> DataFrame:
     """The items that ``write_batches`` stored, or ``only`` one batch's; none if there are none."""
     schema = "content string, batch bigint"
     if not files.has_subfolder(spark, path, "batch"):
-        return items_of(empty_table(spark, schema))
+        return items_of(empty_table(spark, schema), fields)
     reader = spark.read.schema(schema).option("basePath", path)
-    return items_of(reader.text(path if only is None else f"{path}/batch={only}", wholetext=True))
+    batches = reader.text(path if only is None else f"{path}/batch={only}", wholetext=True)
+    return items_of(batches, fields)
 
 
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:

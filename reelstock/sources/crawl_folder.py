@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.functions.attempts import OK
-from reelstock.functions.products import PRODUCT_FIELDS
+from reelstock.functions.products import ITEM_FIELDS, PRODUCT_FIELDS
 from reelstock.operators.ordering import row_number, scan_in_order
 from reelstock.sources import files
 from reelstock.sources.batch_files import (
@@ -39,10 +40,10 @@ from reelstock.sources.tables import empty_table
 
 _REPORT_SCHEMAS = {
     "runs": (
-        "write_mode string, completed_on_start bigint, processed bigint, ok bigint, "
-        "not_found bigint, failed bigint, seconds decimal(18,2), run_id bigint"
+        "run_id bigint, write_mode string, completed_on_start bigint, processed bigint, "
+        "ok bigint, not_found bigint, failed bigint, seconds decimal(18,2)"
     ),
-    "batches": "batch bigint, ok_total bigint, ok_new bigint, seconds decimal(18,2), run_id bigint",
+    "batches": "run_id bigint, batch bigint, ok_total bigint, ok_new bigint, seconds decimal(18,2)",
 }
 INHERITED_RUN = 0
 _UNNUMBERED_BATCH = 0
@@ -67,9 +68,9 @@ class CrawlFolder:
     def journal_path(self) -> str:
         return f"{self.path}/journal"
 
-    def products(self, only_batch: int | None = None) -> DataFrame:
+    def products(self, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None) -> DataFrame:
         """The stored items by ``batch`` and ``slot``. ``pid`` is null in inherited ones."""
-        return read_batches(self.spark, self.products_path, only_batch)
+        return read_batches(self.spark, self.products_path, fields, only)
 
     def failure_log(self) -> DataFrame:
         """The rows of the failure log as they were written."""
@@ -84,9 +85,10 @@ class CrawlFolder:
     def report(self, kind: str) -> DataFrame:
         """The history of ``runs`` or of ``batches``."""
         path, schema = f"{self.path}/reports/{kind}", _REPORT_SCHEMAS[kind]
+        no_lines = empty_table(self.spark, schema)
         if not files.exists(self.spark, path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+            return no_lines
+        return self.spark.read.schema(schema).parquet(path).select(no_lines.columns)
 
     def write_report(self, kind: str, lines: DataFrame, replace_history: bool) -> None:
         """Store a run's lines, in place of either all history or its own earlier lines."""
@@ -97,10 +99,11 @@ class CrawlFolder:
     def inherit(self, stored_products: DataFrame, failure_log: DataFrame) -> None:
         """Start the folder with what another crawl left behind, so that it can be continued."""
         items = stored_products.select("batch", "slot", *PRODUCT_FIELDS)
+        failures = failure_log.select("pid_text", "status")
         run_together(
             self.spark,
             lambda: write_batches(items, self.products_path),
-            lambda: append_failures(failure_log, self.failures_path, INHERITED_RUN),
+            lambda: append_failures(failures, self.failures_path, INHERITED_RUN),
         )
 
     def inherit_flat_files(self) -> None:

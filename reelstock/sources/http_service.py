@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import random
-import sys
 import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import reelstock
 from reelstock.functions.attempts import BACKOFF_BASE, CONCURRENCY, PAUSE_SECONDS, TIMEOUT_SECONDS
 from reelstock.functions.ids import request_url
 from reelstock.sources.service import REQUESTS_SCHEMA
@@ -31,8 +31,8 @@ _LOOKUPS_PER_ARROW_BATCH = 256
 # Sends one GET for (url, headers, timeout) and returns (status, Retry-After header, body).
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None, str | None]]
 
-# Send this module's code along with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Send the code that tasks use along with them, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(reelstock)
 
 
 def open_transport(session: Any = None) -> Transport:

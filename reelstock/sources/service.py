@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from reelstock.functions.attempts import MAX_ATTEMPTS, exception_of, is_final
 from reelstock.functions.dates import in_utc
 from reelstock.functions.ids import EXAMPLE_URL_TEMPLATE, request_url
-from reelstock.operators.lookups import decide
+from reelstock.functions.products import product_of
+from reelstock.operators.lookups import decide, last_attempt
 
 ANSWER_FIELDS = ("http_status", "error_type", "retry_after", "body")
 REQUESTS_SCHEMA = (
@@ -31,22 +33,32 @@ class ProductService(Protocol):
 
 
 def look_up(ids: DataFrame, service: ProductService, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Each distinct ``pid`` with its ``url``, its classified ``attempts`` and their ``status``.
+    """Each distinct ``pid`` with its ``url``, classified ``attempts``, ``status`` and ``product``.
 
     Every evaluation asks the service again, so store the result before using it.
     """
     if max_attempts < 1:
         raise ValueError("A lookup needs at least one attempt.")
 
+    def with_product(answer: Column) -> Column:
+        delivered = answer["error_type"].isNull() & (answer["http_status"] == 200)
+        return answer.withField("product", F.when(delivered, product_of(answer["body"])))
+
     def with_exception(answer: Column) -> Column:
         raised = exception_of(answer["http_status"], answer["error_type"], answer["body"])
-        return answer.withField("exception", raised)
+        return answer.withField("exception", F.when(answer["product"].isNull(), raised))
 
     def with_finality(answer: Column) -> Column:
         return answer.withField("is_final", is_final(answer["http_status"], answer["exception"]))
 
-    classified = F.transform(F.transform("attempts", with_exception), with_finality)
-    return decide(service.request(ids, max_attempts).withColumn("attempts", classified))
+    classified = reduce(F.transform, (with_product, with_exception, with_finality), F.col("attempts"))
+    lookups = decide(service.request(ids, max_attempts).withColumn("attempts", classified))
+    return lookups.withColumns(
+        {
+            "product": last_attempt("product"),
+            "attempts": F.transform("attempts", lambda answer: answer.dropFields("product")),
+        }
+    )
 
 
 @dataclass(frozen=True)

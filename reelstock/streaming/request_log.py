@@ -51,7 +51,7 @@ class LookupOutcomes:
         outcomes = decide(gather_attempts(log, ["attempt_class"])).select(
             *LOOKUP_KEY,
             "status",
-            last_attempt()["attempt"].alias("last_attempt"),
+            last_attempt("attempt").alias("last_attempt"),
             F.size(throttled).alias("throttled"),
         )
         return each_arrival(outcomes, self.output, self.table.upsert)

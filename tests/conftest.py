@@ -8,7 +8,7 @@ import pytest
 
 from reelstock.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import like_large_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny queries never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,16 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Make small inputs behave like large ones: no merged partitions, no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+    with like_large_data(spark):
+        yield spark
 
 
 @pytest.fixture(scope="session")

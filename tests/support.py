@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstock.operators import skew
 from reelstock.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -33,7 +39,23 @@ def _arrow_table(rows: Iterable, schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     """Tuples or dicts as a DataFrame. ``schema`` is a column list or the name of a table."""
-    return spark.createDataFrame(_arrow_table(rows, SCHEMAS.get(schema, schema)))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def answer(pid: int, attempt: int = 1, second: int = 0, **details) -> dict:
+    """A made-up row of the request log: a good answer, unless ``details`` say otherwise."""
+    moment = datetime(2025, 3, 1) + timedelta(seconds=second)
+    return {
+        "log_id": (second * 1000 + pid) * 10 + attempt,
+        "run_id": 1,
+        "pid": pid,
+        "attempt": attempt,
+        "fetched_at": moment,
+        "logged_at": moment,
+        "http_status": 200,
+        "body": json.dumps({"id": pid, "price": second}),
+    } | details
 
 
 def write_tables(folder: Path, **tables: Iterable) -> str:
@@ -43,10 +65,47 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+@contextmanager
+def like_large_data(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs like large ones: many tasks, no automatic broadcasts, and hot keys."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.object(skew, "ROWS_PER_LANE", 10):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_rows(folder: Path, header: Iterable[str], separator: str = ",") -> list[tuple]:
+    """The records of written CSV files in name order, as Python reads them."""
+    rows = []
+    for part in sorted(folder.rglob("part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            found_header, *records = csv.reader(file, delimiter=separator)
+        assert found_header == list(header)
+        rows += [tuple(field or None for field in fields) for fields in records]
+    return rows
+
+
+def stored_batches(folder: Path) -> dict[int, list]:
+    """The written batches by number, as Python reads them. Each must be a single file."""
+    batches = {}
+    for batch in folder.glob("batch=*"):
+        (part,) = batch.glob("part-*")
+        batches[int(batch.name.removeprefix("batch="))] = json.loads(part.read_bytes())
+    return batches
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 

@@ -1,5 +1,8 @@
 """Every job with an exact result against its DuckDB SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from reelstock.plans.catalog import (
@@ -46,7 +49,7 @@ from reelstock.streaming import (
     request_log,
     request_log_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, like_large_data
 
 JOBS = {
     reports.movies_sorted_by_release: reports_sql.RELEASE_ORDER_SQL,
@@ -155,19 +158,27 @@ JOBS = {
     history.full_run_history: history_sql.FULL_RUN_HISTORY_SQL,
     id_feed.resumed_ingest_stream: id_feed_sql.RESUMED_STREAM_SQL,
 }
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), JOBS[job], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparison of each selected job. They run side by side, as each is mostly planning."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
 
-@each_job
-def test_awkward_tables_over_many_tasks(many_tasks, awkward_dir, job):
-    assert_matches_sql(job(many_tasks, awkward_dir), JOBS[job], awkward_dir)
+    with like_large_data(spark) if request.param == "awkward_dir" else nullcontext():
+        pool = ThreadPoolExecutor(6)
+        yield {job: pool.submit(compare, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), JOBS[job], empty_dir)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
