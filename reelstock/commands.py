@@ -77,9 +77,7 @@ def genre_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def all_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write all seven reports from CSV files, quarantine bad records, and report a digest."""
-    for part in ("records", *reports.REPORTS):
-        files.require_apart(spark, source, f"{output}/{part}")
-    reports.write_reports_from_records(read_deliveries(spark, source), output)
+    reports.report_on_files(spark, source, output)
     return reports.digest_reports(spark, output).orderBy("section", "rank_no")
 
 

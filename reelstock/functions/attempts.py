@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelstock.functions.numbers import number
-from reelstock.functions.strict_json import is_json, opens_with
+from reelstock.functions.strict_json import is_json, is_json_object
 
 # A crawl's manners: requests per ID, the base of the exponential wait between them, requests open
 # at once over the whole cluster, seconds allowed for one, and the range of the pause before an ID.
@@ -24,10 +24,9 @@ FAILED = "FAIL"
 
 def exception_of(http_status: Column, error_type: Column, body: Column) -> Column:
     """What a request raised: its transport error, or the error of reading a 200 as an object."""
-    unreadable = F.when(~is_json(body), "JSONDecodeError").when(
-        ~opens_with(body, "{"), "AttributeError"
-    )
-    return F.coalesce(error_type, F.when(http_status == 200, unreadable))
+    reading_error = F.when(is_json(body), "AttributeError").otherwise("JSONDecodeError")
+    is_unreadable = (http_status == 200) & ~is_json_object(body)
+    return F.coalesce(error_type, F.when(is_unreadable, reading_error))
 
 
 def attempt_class(http_status: Column, exception: Column) -> Column:

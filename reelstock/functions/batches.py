@@ -34,12 +34,12 @@ def batch_number(file_name: Column) -> Column:
 
 def batch_of(position: Column, first_batch: Column, size: int = BATCH_SIZE) -> Column:
     """The batch of the row at ``position``, counted from 1 at the start of ``first_batch``."""
-    return first_batch + F.call_function("div", position - 1, F.lit(size))
+    return first_batch + F.call_function("div", position - slot_of(position, size), F.lit(size))
 
 
 def slot_of(position: Column, size: int = BATCH_SIZE) -> Column:
     """The place, from 1, of that row within its batch."""
-    return ((position - 1) % size + 1).cast("int")
+    return (F.pmod(position - 1, F.lit(size)) + 1).cast("int")
 
 
 def resume_point(last_batch: Column, its_rows: Column, size: int = BATCH_SIZE) -> list[Column]:

@@ -47,9 +47,9 @@ def is_json(text: Column) -> Column:
     return _parse_whole(text, "string").isNotNull()
 
 
-def opens_with(text: Column, bracket: str) -> Column:
-    """Whether the first character after any JSON white space is ``bracket``."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one valid JSON object; never null. Checks the syntax but keeps nothing."""
+    return _parse_whole(text, "struct<>")[0].isNotNull()
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -59,9 +59,7 @@ def parse_object(text: Column, schema: str) -> Column:
     an unexpected type, which reads as null, from broken syntax.
     """
     lenient = F.from_json(text, schema, _STANDARD_SYNTAX)
-    return F.coalesce(
-        _parse_whole(text, schema)[0], F.when(opens_with(text, "{") & is_json(text), lenient)
-    )
+    return F.coalesce(_parse_whole(text, schema)[0], F.when(is_json_object(text), lenient))
 
 
 def parse_array(text: Column, item_schema: str) -> Column:

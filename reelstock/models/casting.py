@@ -22,6 +22,7 @@ from reelstock.workspace import materialize, materialize_counted
 FIRST_UNSEEN_YEAR = 2020
 RECOMMENDATIONS = 10
 _PROPAGATION_PASSES = 2
+_PLACES_PER_CHUNK = 1000
 # No name is empty, so this circle of all actors is nobody's own.
 _EVERYONE = ""
 
@@ -54,18 +55,19 @@ def _circles(castings: DataFrame, hot_directors: HotKeys, hot_actors: HotKeys) -
 def _places_to_try(castings: DataFrame, circles: DataFrame, wanted: int) -> DataFrame:
     """For a director who knows n actors, the first n + ``wanted`` places of both their lists.
 
-    Those hold ``wanted`` new actors if the list has that many, and are linear in the castings.
+    Those hold ``wanted`` new actors if the list has that many, and are linear in the castings. They
+    are generated in chunks, so that those of a prolific director come from many tasks.
     """
+    first, last = F.col("first"), F.col("known") + wanted
+    chunk = F.sequence(first, F.least(first + _PLACES_PER_CHUNK - 1, last))
     return (
         castings.groupBy("director")
         .agg(F.count("actor").alias("known"))
         .join(circles, "director", "left")
         .withColumn("circle", F.explode(F.array("circle", F.lit(_EVERYONE))))
-        .select(
-            "director",
-            "circle",
-            F.explode(F.sequence(F.lit(1).cast("long"), F.col("known") + wanted)).alias("place"),
-        )
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_CHUNK))))
+        .repartition("director", first)
+        .select("director", "circle", F.explode(chunk).alias("place"))
     )
 
 

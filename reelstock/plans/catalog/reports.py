@@ -15,9 +15,10 @@ from reelstock.functions.numbers import exact, sum_or_zero, whole
 from reelstock.operators.ordering import number_rows, sort_spreading_ties
 from reelstock.operators.selection import top_ranked, with_present
 from reelstock.plans.catalog import terms
-from reelstock.sources.catalog import load_records, parse_deliveries
+from reelstock.sources.catalog import load_records, read_deliveries
 from reelstock.sources.delimited import read_csv, write_csv
-from reelstock.sources.tables import MOVIE_COLUMNS, SCHEMAS, load_table
+from reelstock.sources.files import require_apart
+from reelstock.sources.tables import MOVIE_COLUMNS, SCHEMAS, load_table, table_path
 from reelstock.workspace import materialize, scratch_path
 
 
@@ -137,9 +138,11 @@ def write_reports(movies: DataFrame, output: str) -> None:
     run_together(movies.sparkSession, *(partial(write, name) for name in REPORTS))
 
 
-def write_reports_from_records(records: DataFrame, output: str) -> None:
-    """Parse CSV records once, into ``<output>/records``, and report on the valid ones."""
-    loaded = load_records(records, f"{output}/records")
+def report_on_files(spark: SparkSession, source: str, output: str) -> None:
+    """Parse CSV files once, into ``<output>/records``, and write all reports on the valid ones."""
+    for part in ("records", *REPORTS):
+        require_apart(spark, source, f"{output}/{part}")
+    loaded = load_records(read_deliveries(spark, source), f"{output}/records")
     write_reports(loaded.where("is_valid").select(*MOVIE_COLUMNS), output)
 
 
@@ -214,5 +217,5 @@ def movies_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all seven reports from the delivered CSV files and digest them."""
     output = scratch_path(spark, "catalog-reports")
-    write_reports_from_records(parse_deliveries(load_table(spark, data_dir, "movie_files")), output)
+    report_on_files(spark, table_path(data_dir, "movie_files"), output)
     return digest_reports(spark, output)

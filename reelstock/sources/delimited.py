@@ -17,14 +17,22 @@ from reelstock.functions.dates import in_utc
 
 MALFORMED = "_malformed"
 
-_QUOTING = {
+_DIALECT = {
     "escape": '"',
+    # Left unset, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # Left unset, this is guessed, and CRLF inside fields is rewritten.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-RECORD_OPTIONS = {**_QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-# Naming the line end stops the parser from guessing one and rewriting CRLF inside fields.
-_FILE_OPTIONS = {**_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
+RECORD_OPTIONS = _DIALECT | {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED,
+    # A record with more fields than this stops the job instead of being marked as malformed.
+    "maxColumns": "500000",
+}
+_FILE_OPTIONS = _DIALECT | {"header": "true", "multiLine": "true"}
 
 
 def record_schema(columns: Sequence[str]) -> str:

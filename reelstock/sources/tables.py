@@ -57,9 +57,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, which may be a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+    """A table of a data folder."""
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_group_leaders_are_cut_before_the_shuffle(spark, sample_dir, job):
 def test_bodies_are_filtered_in_the_scan_and_parsed_in_one_operator(spark, sample_dir):
     plan = physical_plan(steps.answer_images(spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*http_status,200", plan)
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert sum("from_json" in operator for operator in plan.split("+- ")) == 1
 
 
 def test_sorted_files_follow_their_names(many_tasks, sample_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Readers and writers, on real files. All file contents are made up, some broken on purpose."""
 
 import csv
+import io
 import json
 from random import Random
 from types import SimpleNamespace
@@ -21,7 +22,7 @@ TEXT_TABLE = "a string, b string, c string"
 
 def troublesome_rows() -> list[tuple]:
     random = Random(0)
-    characters = ["a", " ", ",", "\t", '"', "\\", "\n", "\r", "\r\n", "#", "'", "🎞", "﻿", "\x00"]
+    characters = ["a", " ", ",", "\t", '"', "\\", "\n", "\r", "\r\n", "#", "'", "🎞", "﻿", "\x00", "\uffff"]
     return [
         tuple("".join(random.choices(characters, k=random.randint(0, 4))) or None for _ in range(3))
         for _ in range(3000)
@@ -70,6 +71,14 @@ def test_deliveries_read_alike_from_files_from_a_table_and_in_python(spark, requ
         assert records.where("NOT is_valid AND record IS NOT NULL").count() == invalid
 
 
+def test_delivered_fields_survive_beside_a_record_with_very_many(spark):
+    rows = [("1", *[None] * 17, *row) for row in troublesome_rows()]
+    content = io.StringIO()
+    csv.writer(content).writerows([["header"], ["2"] * 30_000, *rows])
+    records = catalog.parse_deliveries(frame(spark, [(1, None, content.getvalue())], "movie_files"))
+    assert_same_rows(tuples(records.where("is_valid").select("fields.*")), rows)
+
+
 def test_id_lines_keep_file_order_across_splits(spark, tmp_path):
     first, second = [str(n * 7919 % 1000) for n in range(1000)], ["id", "", " 5,x"]
     (tmp_path / "a.csv").write_text("\n".join(["42", *first]))
