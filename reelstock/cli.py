@@ -34,6 +34,7 @@ _COMMANDS = (
     commands.crawl_arrivals,
     commands.retry_failed,
     commands.crawl_report,
+    commands.export,
     commands.compact,
     commands.page,
     commands.failures,

@@ -20,19 +20,20 @@ from reelstock.sources import delimited, files
 from reelstock.sources.catalog import load_records, read_catalog, read_csv_records, read_deliveries
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.failure_log import read_failure_log
+from reelstock.sources.flat_export import export_flat_files
 from reelstock.sources.id_list import listed_ids, read_id_lines, stream_id_lines
 from reelstock.sources.service import ProductService
 from reelstock.streaming.catalog import HighRatedFeed
 from reelstock.streaming.id_feed import crawl_job
-from reelstock.streaming.runner import run_available
+from reelstock.streaming.runner import run_available, start
 from reelstock.workspace import store_table
 
 
-def _run_stream(job: DataStreamWriter, keep_watching: bool) -> None:
+def _run_stream(spark: SparkSession, job: DataStreamWriter, keep_watching: bool) -> None:
     if keep_watching:
-        job.start().awaitTermination()
+        start(spark, job).awaitTermination()
     else:
-        run_available(job)
+        run_available(spark, job)
 
 
 def sort_movies(spark: SparkSession, source: str, output: str, pivot: int = YEAR_PIVOT) -> None:
@@ -107,7 +108,7 @@ def feed(
 ) -> None:
     """Append the high-rated records of newly arrived CSV files to a feed."""
     records = read_csv_records(spark.readStream, inbox)
-    _run_stream(HighRatedFeed(spark, output, threshold).job(records), keep_watching)
+    _run_stream(spark, HighRatedFeed(spark, output, threshold).job(records), keep_watching)
 
 
 def crawl(
@@ -137,7 +138,7 @@ def crawl_arrivals(
     """Crawl the IDs in newly arrived files."""
     lines = stream_id_lines(spark, inbox)
     opened = Crawl(CrawlFolder(spark, folder), service, batch_size, max_attempts)
-    _run_stream(crawl_job(lines, opened), keep_watching)
+    _run_stream(spark, crawl_job(lines, opened), keep_watching)
     return crawl_report(spark, folder)
 
 
@@ -160,6 +161,11 @@ def crawl_report(spark: SparkSession, folder: str, by_batch: bool = False) -> Da
     return CrawlFolder(spark, folder).report("runs").orderBy("run_id")
 
 
+def export(spark: SparkSession, folder: str, output: str) -> None:
+    """Write a crawl's batches as flat files named products_NNN.json."""
+    export_flat_files(spark, CrawlFolder(spark, folder).products_path, output)
+
+
 def compact(spark: SparkSession, folder: str, output: str, batch_size: int = BATCH_SIZE) -> None:
     """Write a crawl's products to a new place, each once and in full batches."""
     store = CrawlFolder(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A field is quoted text or plain text; a CR belongs to it unless an LF follows. All repetition is
 # possessive, so matching takes no stack and no backtracking however long a record is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -26,6 +26,22 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def csv_fields(record: Column) -> Column:
+    """The unquoted fields of one comma-separated record, null where empty.
+
+    ``from_csv`` is not used because it ends a record at U+FFFF and then misreads the next one.
+    """
+    quote = F.lit('"')
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
+        text = F.when(field.startswith(quote) & field.endswith(quote), inside).otherwise(field)
+        return F.when(~field.isin("", '""'), text)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, unquoted)
+
+
 def physical_lines(content: Column) -> Column:
     """The lines of ``content`` regardless of quotes; a final line end starts no further line."""
     return F.regexp_extract_all(content, F.lit(r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?"), 1)

@@ -59,16 +59,20 @@ def items_of(batches: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFra
     )
 
 
-def read_batches(
-    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None
-) -> DataFrame:
-    """The items that ``write_batches`` stored, or ``only`` one batch's; none if there are none."""
+def read_batch_texts(spark: SparkSession, path: str, only: int | None = None) -> DataFrame:
+    """The ``content`` of each ``batch`` that ``write_batches`` stored, if any, or of ``only`` one."""
     schema = "content string, batch bigint"
     if not files.has_subfolder(spark, path, "batch"):
-        return items_of(empty_table(spark, schema), fields)
+        return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    batches = reader.text(path if only is None else f"{path}/batch={only}", wholetext=True)
-    return items_of(batches, fields)
+    return reader.text(path if only is None else f"{path}/batch={only}", wholetext=True)
+
+
+def read_batches(
+    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None
+) -> DataFrame:
+    """The items of those batches. Only ``fields`` are parsed."""
+    return items_of(read_batch_texts(spark, path, only), fields)
 
 
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:

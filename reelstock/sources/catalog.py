@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelstock.functions.delimited import csv_records
+from reelstock.functions.delimited import csv_fields, csv_records, join_fields
 from reelstock.functions.ids import parse_id
 from reelstock.operators.selection import with_present
-from reelstock.sources.delimited import MALFORMED, RECORD_OPTIONS, read_records, record_schema
+from reelstock.sources.delimited import MALFORMED, read_records
 from reelstock.sources.files import is_parquet
 from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, read_table
 from reelstock.workspace import store_table
@@ -23,26 +23,29 @@ DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
 _ORIGIN_SCHEMA = "delivered_at timestamp_ntz, file_id bigint, record_no bigint"
 
 
-def _validated(parsed: DataFrame, origin: list[Column | str], raw_text: Column) -> DataFrame:
-    """Records from rows that hold the 21 fields and the parser's note of a wrong field count."""
-    is_valid = F.col(MALFORMED).isNull() & parse_id(F.col("movie_id")).isNotNull()
-    return parsed.select(
-        *origin,
+def _verdict(fields: Column, has_all_fields: Column, raw_text: Column) -> list[Column]:
+    """The columns that all records share. A valid one has 21 fields, the first of them an ID."""
+    is_valid = has_all_fields & parse_id(fields["movie_id"]).isNotNull()
+    return [
         is_valid.alias("is_valid"),
-        F.struct(*MOVIE_COLUMNS).alias("fields"),
+        fields.alias("fields"),
         F.when(~is_valid, raw_text).alias("record"),
-    )
+    ]
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records in a table or stream of files, with ``record_no`` and the file's other columns."""
+    """The records in a table or stream of files, each with its file's other columns."""
     origin = [name for name in deliveries.columns if name != "content"]
+    record, values = F.col("record"), F.col("values")
     texts = deliveries.select(
         *origin, F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
     ).where(F.col("record_no") > 0)
-    fields = F.from_csv("record", record_schema(MOVIE_COLUMNS), RECORD_OPTIONS)
-    parsed = with_present(texts, "parsed", fields).select(*texts.columns, "parsed.*")
-    return _validated(parsed, [*origin, F.col("record_no").cast("long")], F.col("record"))
+    fields = F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(MOVIE_COLUMNS)))
+    return with_present(texts, "values", csv_fields(record)).select(
+        *origin,
+        F.col("record_no").cast("long"),
+        *_verdict(fields, F.size(values) == len(MOVIE_COLUMNS), record),
+    )
 
 
 def read_csv_records(
@@ -61,8 +64,9 @@ def read_csv_records(
     ]
     if not parsed.isStreaming:
         origin.append(F.monotonically_increasing_id().alias("record_no"))
-    raw_text = F.coalesce(MALFORMED, F.to_csv(F.struct(*MOVIE_COLUMNS), RECORD_OPTIONS))
-    return _validated(parsed, origin, raw_text)
+    raw_text = F.coalesce(MALFORMED, join_fields(F.array(*MOVIE_COLUMNS), ","))
+    has_all_fields = F.col(MALFORMED).isNull()
+    return parsed.select(*origin, *_verdict(F.struct(*MOVIE_COLUMNS), has_all_fields, raw_text))
 
 
 def movie_rows(records: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-RECORD_OPTIONS = _DIALECT | {
+_RECORD_OPTIONS = _DIALECT | {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
     # A record with more fields than this stops the job instead of being marked as malformed.
@@ -35,11 +35,6 @@ RECORD_OPTIONS = _DIALECT | {
 _FILE_OPTIONS = _DIALECT | {"header": "true", "multiLine": "true"}
 
 
-def record_schema(columns: Sequence[str]) -> str:
-    """Text ``columns`` by position, and a place for records with another number of fields."""
-    return ", ".join(f"`{name}` string" for name in (*columns, MALFORMED))
-
-
 def write_csv(
     rows: DataFrame, path: str, separator: str = ",", partition_by: Sequence[str] = ()
 ) -> None:
@@ -69,10 +64,11 @@ def read_records(
     few or too many fields. A CR at the end of the last field counts as part of the line end. A file
     is read by one task; if no field holds a line break, ``multi_line=False`` lets it be split.
     """
-    options = {**_FILE_OPTIONS, **RECORD_OPTIONS, "multiLine": multi_line, "columnPruning": False}
-    records = reader.schema(record_schema(columns)).options(**options, sep=separator).csv(path)
+    options = {**_FILE_OPTIONS, **_RECORD_OPTIONS, "multiLine": multi_line, "columnPruning": False}
+    schema = ", ".join(f"{name} string" for name in (*columns, MALFORMED))
+    records = reader.schema(schema).options(**options, sep=separator).csv(path)
     first, last = F.col(columns[0]), F.col(columns[-1])
-    is_empty_line = first.eqNullSafe("\r") & F.coalesce(MALFORMED, F.lit("")).isin("", "\r")
+    is_empty_line = first.eqNullSafe("\r") & F.btrim(MALFORMED, F.lit("\r")).eqNullSafe("")
     return (
         records.withColumn("file_path", F.col("_metadata.file_path"))
         .withColumn("modified_at", in_utc(F.col("_metadata.file_modification_time")))

@@ -84,6 +84,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_COMMIT_MARKER}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     system, location = _locate(spark, source)

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelstock.sources import files
-from reelstock.workspace import scratch_path
+from reelstock.workspace import is_local, scratch_path
 
 ARRIVALS = 3
 
+# State grows with the lookups and movies seen, so it belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def each_arrival(
     stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None]
@@ -27,9 +38,29 @@ def each_arrival(
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
-def run_available(job: DataStreamWriter) -> None:
+def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start a job, with suitable values for the state settings that the session leaves unset.
+
+    A query copies the settings when it starts, so the session has them only for that moment.
+    """
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each state partition costs a commit per micro-batch, and nothing merges them.
+        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            return job.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def run_available(spark: SparkSession, job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job's checkpoint, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(spark, job.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(
@@ -49,6 +80,7 @@ def replay(
     cuts = table.select(arrival_order.alias("order")).approxQuantile("order", shares, 0.01)
     arrival = reduce(add, ((arrival_order > cut).cast("int") for cut in cuts), F.lit(0))
     table.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
+    reader = spark.readStream.schema(table.schema)
     for number in files.numbered_folders(spark, f"{folder}/waiting", "arrival"):
         files.move(spark, f"{folder}/waiting/arrival={number}", f"{folder}/inbox/{number}")
-        run_available(job(spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/*")))
+        run_available(spark, job(reader.parquet(f"{folder}/inbox/*")))

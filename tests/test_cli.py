@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import os
 
 import pytest
@@ -129,6 +130,9 @@ def test_crawl_commands_share_one_folder(run, tmp_path):
     run("crawl-arrivals", tmp_path / "inbox", folder, *options)
     totals = [row[3:7] for row in run("retry-failed", folder, *options)]
     assert totals == [["2", "1", "0", "1"], ["2", "1", "1", "0"], ["1", "1", "0", "0"]]
+    run("export", folder, tmp_path / "flat files")
+    flat = {path.name: json.loads(path.read_bytes()) for path in (tmp_path / "flat files").iterdir()}
+    assert flat == {f"products_00{n}.json": stored_batches(folder / "products")[n] for n in (1, 2)}
     run("compact", folder, tmp_path / "compacted", "--batch-size", 3)
     assert [item["id"] for item in stored_batches(tmp_path / "compacted")[1]] == [1, 3, 2]
 

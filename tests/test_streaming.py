@@ -22,12 +22,12 @@ def deliver(spark, tmp_path):
     def deliver(stream, table: str, *rows) -> None:
         frame(spark, rows, table).write.mode("append").parquet(f"{tmp_path}/inbox")
         arriving = spark.readStream.schema(SCHEMAS[table]).parquet(f"{tmp_path}/inbox")
-        run_available(stream.job(arriving))
+        run_available(spark, stream.job(arriving))
         commits = Path(stream.output, "checkpoint", "commits")
         last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
-        run_available(stream.job(arriving))
+        run_available(spark, stream.job(arriving))
 
     return deliver
 
