@@ -9,7 +9,7 @@ safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -78,66 +78,66 @@ def sort_spreading_ties(rows: DataFrame, order: Sequence[SortKey]) -> DataFrame:
     return with_origin.orderBy(*order, "_origin").drop("_origin")
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[SortKey]) -> DataFrame:
-    """``rows`` with ``_range`` and, consecutive within it, ``_position``.
+def _sorted_ranges(rows: DataFrame, order: Sequence[SortKey]) -> tuple[DataFrame, int]:
+    """``rows`` with their ``_range`` and their ``_position`` in it, and the number of ranges.
 
-    Range boundaries are sampled anew on each evaluation, so the result is stored to fix them.
+    Range boundaries are sampled anew on each evaluation, so the result is stored to fix them. Each
+    range becomes one file.
     """
+    # The lower 33 bits of a generated ID count the rows of its partition.
+    position = F.monotonically_increasing_id() % (1 << 33) + 1
     ranged = sort_spreading_ties(rows, order).withColumns(
-        {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        {"_range": F.spark_partition_id(), "_position": position}
     )
-    return materialize(ranged, "sorted-ranges")
+    stored = materialize(ranged, "sorted-ranges")
+    return stored, max(1, len(stored.inputFiles()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
     """Add ``name``, a bigint that runs from 1 without gaps in ``order``, in a single shuffle."""
-    ranged = _sorted_ranges(rows, order)
-    earlier_rows = F.coalesce(_sum_of_earlier(F.col("size"), Window.orderBy("_range")), F.lit(0))
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
-        .select("_range", (earlier_rows - F.col("first") + 1).alias("_offset"))
-    )
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col("_position") + F.col("_offset")).alias(name)
-    )
-
-
-def scan_in_order(
-    rows: DataFrame, order: Sequence[SortKey], within: Sequence[str] = (), **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, evaluated in ``order`` within each group of ``within``."""
-    ranged = _sorted_ranges(rows, [*within, *order])
-    across_ranges = Window.partitionBy(*within).orderBy("_range")
-    carries = (
+    ranged, range_count = _sorted_ranges(rows, order)
+    number = F.col("_position")
+    if range_count > 1:
+        earlier_rows = _sum_of_earlier(F.col("count"), Window.orderBy("_range")).alias("_earlier")
+        offsets = ranged.groupBy("_range").count().select("_range", earlier_rows)
+        ranged = ranged.join(F.broadcast(offsets), "_range")
+        number += F.coalesce("_earlier", F.lit(0))
+    return ranged.select(*rows.columns, number.alias(name))
+
+
+def _carries(ranged: DataFrame, within: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """For each ``_piece`` of a group that spans several ranges, what the others add to its scans."""
+    group = Window.partitionBy(*within)
+    carried = (scan.carry(F.col(name), group.orderBy("_range")).alias(name) for name, scan in scans.items())
+    return (
         ranged.groupBy("_range", *within)
         .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
         .select(
             F.struct("_range", *within).alias("_piece"),
-            F.count("*").over(Window.partitionBy(*within)).alias("_pieces"),
-            *(
-                scan.carry(F.col(name), across_ranges).alias(f"_carried_{name}")
-                for name, scan in scans.items()
-            ),
+            F.struct(*carried).alias("_carried"),
+            F.count("*").over(group).alias("_pieces"),
         )
         .where(F.col("_pieces") > 1)
     )
+
+
+def scan_in_order(
+    rows: DataFrame, order: Sequence[SortKey], within: Sequence[str] = (), **scans: Scan
+) -> DataFrame:
+    """Add one column per scan, evaluated in ``order`` within each group of ``within``."""
+    ranged, range_count = _sorted_ranges(rows, [*within, *order])
     in_range = Window.partitionBy("_range", *within).orderBy("_position")
-    # Each range was written as one file. Placing ranges by number rather than by hash keeps two
-    # ranges of a hot group from meeting in one task again.
-    range_count = max(1, len(ranged.inputFiles()))
-    return (
-        ranged.repartitionById(range_count, "_range")
-        .withColumns({name: scan.local(in_range) for name, scan in scans.items()})
-        .join(F.broadcast(carries), F.struct("_range", *within) == F.col("_piece"), "left")
-        .select(
-            *rows.columns,
-            *(
-                scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, scan in scans.items()
-            ),
-        )
+    # Placing ranges by number rather than by hash keeps those of a hot group from meeting again.
+    scanned = ranged.repartitionById(range_count, "_range").withColumns(
+        {name: scan.local(in_range) for name, scan in scans.items()}
     )
+    if range_count > 1:
+        carries = F.broadcast(_carries(ranged, within, scans))
+        carried, is_piece = F.col("_carried"), F.struct("_range", *within) == F.col("_piece")
+        scanned = scanned.join(carries, is_piece, "left").withColumns(
+            {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
+        )
+    return scanned.select(*rows.columns, *scans)
 
 
 def among_smallest(rows: DataFrame, column: str, count: int) -> Column:

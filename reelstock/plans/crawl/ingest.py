@@ -231,8 +231,11 @@ def product_ingest_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the older crawl and read back the outcomes that this added."""
     folder = unfinished_folder(spark, data_dir)
-    Crawl(folder, recorded_service(spark, data_dir)).ingest(_listed_ids(spark, data_dir))
-    return folder.outcomes().select("pid", "status", "batch", "slot", "id", "name", "price")
+    crawl = Crawl(folder, recorded_service(spark, data_dir))
+    start = crawl.resume_point
+    crawl.ingest(_listed_ids(spark, data_dir))
+    added = folder.outcomes(start.batch)
+    return added.select("pid", "status", "batch", "slot", "id", "name", "price")
 
 
 def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +259,9 @@ def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_id_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the older crawl's failed IDs a second chance and read back how each fared."""
     folder = unfinished_folder(spark, data_dir)
-    retried = Crawl(folder, recorded_service(spark, data_dir)).retry_failures()
-    return retried.join(folder.outcomes(), "pid").select(
+    crawl = Crawl(folder, recorded_service(spark, data_dir))
+    start = crawl.resume_point
+    retried = crawl.retry_failures()
+    return retried.join(folder.outcomes(start.batch), "pid").select(
         "pid", "old_entries", "status", "name", "price"
     )

@@ -88,21 +88,16 @@ class Run:
         """How many IDs were processed, and with which outcomes."""
         return self.answers.agg(*outcome_counts()).first().asDict()
 
-    @cached_property
-    def _new_items(self) -> DataFrame:
-        """The run's products, each with its place. IDs ascend, so the places never vary."""
+    def publish_products(self) -> None:
+        """Write the batches and a report line for each. IDs ascend, so their places never vary."""
         products, _ = route(self.answers)
         start = ResumePoint(self.header.start_batch, self.header.carried_rows)
-        return assign_batches(products, ["pid"], start, self.header.batch_size)
-
-    def publish_products(self) -> None:
-        """Top up the short batch, old rows first, and write the batches that follow."""
-        if not self.totals["ok"]:
-            return
-        items = self._new_items.select("batch", "slot", *ITEM_FIELDS)
-        if self.header.carried_rows:
-            items = items.union(self.spark.read.schema(items.schema).parquet(f"{self.journal}/carried"))
-        write_batches(items, self.folder.products_path)
+        placed = assign_batches(products, ["pid"], start, self.header.batch_size)
+        run_together(
+            self.spark,
+            lambda: self._write_batches(placed),
+            lambda: self._write_report("batches", self._batch_lines(placed)),
+        )
 
     def publish_failures(self) -> None:
         """Add the run's 404s and failures to the log."""
@@ -114,20 +109,24 @@ class Run:
         else:
             append_failures(failures, self.folder.failures_path, self.header.run_id)
 
-    def publish_report(self) -> None:
-        """Store the totals and one line per batch, and mark the run as finished."""
-        replace_history = self.header.write_mode == OVERWRITE
-        run_together(
-            self.spark,
-            lambda: self.folder.write_report("runs", self._summary(), replace_history),
-            lambda: self.folder.write_report("batches", self._batch_lines(), replace_history),
-        )
-        files.write_text(self.spark, f"{self.journal}/finished", "")
-
     def publish(self) -> None:
-        """Write all outputs. Safe to repeat."""
+        """Write all outputs, the totals last, and mark the run as finished. Safe to repeat."""
         run_together(self.spark, self.publish_products, self.publish_failures)
-        self.publish_report()
+        self._write_report("runs", self._summary())
+        files.write_text(self.spark, f"{self.journal}/finished", "")
+
+    def _write_batches(self, placed: DataFrame) -> None:
+        """Top up the short batch, old rows first, and add the batches that follow."""
+        if not self.totals["ok"]:
+            return
+        items = placed.select("batch", "slot", *ITEM_FIELDS)
+        if self.header.carried_rows:
+            carried = self.spark.read.schema(items.schema).parquet(f"{self.journal}/carried")
+            items = items.union(carried)
+        write_batches(items, self.folder.products_path)
+
+    def _write_report(self, kind: str, lines: DataFrame) -> None:
+        self.folder.write_report(kind, lines, replace_history=self.header.write_mode == OVERWRITE)
 
     def _summary(self) -> DataFrame:
         header = self.header
@@ -143,9 +142,9 @@ class Run:
             F.lit(elapsed.total_seconds()).cast("decimal(18,2)").alias("seconds"),
         )
 
-    def _batch_lines(self) -> DataFrame:
+    def _batch_lines(self, placed: DataFrame) -> DataFrame:
         header = self.header
-        placed = self._new_items.withColumns(
+        placed = placed.withColumns(
             {
                 "run_id": F.lit(header.run_id),
                 "started_at": F.lit(header.started_at).cast("timestamp_ntz"),

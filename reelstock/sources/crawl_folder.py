@@ -76,9 +76,14 @@ class CrawlFolder:
         """The rows of the failure log as they were written."""
         return read_failure_log(self.spark, self.failures_path)
 
-    def outcomes(self) -> DataFrame:
-        """Each ``pid`` that this folder's runs asked for: its ``status`` and any stored product."""
+    def outcomes(self, first_batch: int | None = None) -> DataFrame:
+        """Each ``pid`` that this folder's runs asked for: its ``status`` and any stored product.
+
+        Naming the batch at which the first run began saves reading the inherited ones before it.
+        """
         found = self.products().where(F.col("pid").isNotNull()).withColumn("status", F.lit(OK))
+        if first_batch is not None:
+            found = found.where(F.col("batch") >= first_batch)
         failed = failed_ids(self.failure_log()).where(F.col("run") != INHERITED_RUN).drop("run")
         return found.unionByName(failed, allowMissingColumns=True)
 

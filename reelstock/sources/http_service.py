@@ -106,21 +106,23 @@ class HttpService:
     """Sends one GET per attempt, with backoff, within a limit on simultaneous requests.
 
     The limit is shared out among a fixed number of tasks, so it holds on a cluster of any size.
-    A task that is lost asks for its IDs again. ``connect`` is called once per thread and is the
-    place to add authentication or a proxy.
+    A task that is lost asks for its IDs again. ``longest_wait`` keeps an absurd Retry-After from
+    stalling the crawl. ``connect`` is called once per thread and is the place to add authentication
+    or a proxy.
     """
 
     url_template: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     concurrency: int = CONCURRENCY
     timeout: float = TIMEOUT_SECONDS
+    longest_wait: float = 3600.0
     connect: Callable[[], Transport] = open_transport
     sleep: Callable[[float], None] = time.sleep
 
     def _attempts(self, transport: Transport, url: str, max_attempts: int) -> Iterator[dict]:
         delay: float | None = random.uniform(*PAUSE_SECONDS)
         for number in range(1, max_attempts + 1):
-            self.sleep(delay)
+            self.sleep(min(delay, self.longest_wait))
             status = retry_after = body = error_type = None
             try:
                 status, retry_after, body = transport(url, self.headers, self.timeout)
