@@ -83,5 +83,9 @@ def outcome_status(attempts: Column) -> Column:
     """
     last = F.element_at(attempts, -1)
     last_exception = F.try_element_at(F.array_compact(attempts["exception"]), F.lit(-1))
-    failure = F.concat(F.lit(f"{FAILED} ("), F.coalesce(last_exception, F.lit("Unknown")), F.lit(")"))
-    return F.when(~last["is_final"], failure).when(last["http_status"] == 200, OK).otherwise(NOT_FOUND)
+    cause = F.coalesce(last_exception, F.lit("Unknown"))
+    return (
+        F.when(~last["is_final"], F.concat(F.lit(f"{FAILED} ("), cause, F.lit(")")))
+        .when(last["http_status"] == 200, OK)
+        .otherwise(NOT_FOUND)
+    )

@@ -110,4 +110,5 @@ def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
     if labels["lowest"] == labels["highest"]:
         return targets.withColumn("score", F.lit(labels["lowest"] if labels["size"] else 0.5))
     model = LogisticRegression(family="binomial", **_settings(labels["size"])).fit(examples)
-    return model.transform(with_features(targets)).withColumn("score", vector_to_array(F.col("probability"))[1])
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(with_features(targets)).withColumn("score", chance)

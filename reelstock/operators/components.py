@@ -39,11 +39,12 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
     """The edges that remain when both ends are replaced by their leaders."""
-    for _ in ("node", "other"):
-        edges = salted_join(edges, leaders, "node", hot=hot).select(
-            F.col("other").alias("node"), F.col("leader").alias("other")
-        )
-    return _simple_edges(edges)
+
+    def replace_one_end_and_turn(links: DataFrame) -> DataFrame:
+        led = salted_join(links, leaders, "node", hot=hot)
+        return led.select(F.col("other").alias("node"), F.col("leader").alias("other"))
+
+    return _simple_edges(replace_one_end_and_turn(replace_one_end_and_turn(edges)))
 
 
 def _follow(leaders: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
@@ -69,6 +70,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         steps.append((leaders, hot))
         edges, edge_count = materialize_counted(_contract(edges, leaders, hot), "edges")
 
+    # Hand the last leaders back down the steps. Only a hot node can have led very many others.
     alone = nodes.select("node").distinct().withColumn("leader", F.col("node"))
     steps.insert(0, (alone, HotKeys()))
     labels, _ = steps.pop()

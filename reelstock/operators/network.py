@@ -6,6 +6,7 @@ the links themselves, quadratic in a group's size, are never listed.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,20 +34,34 @@ def _neighbours(network: Memberships, frontier: DataFrame) -> DataFrame:
     )
 
 
+def _without(network: Memberships, levels: list[DataFrame]) -> Memberships:
+    passed = reduce(DataFrame.union, levels)
+    rows = salted_join(network.rows, passed, "member", "left_anti", network.hot_members)
+    return replace(network, rows=materialize(rows, "unvisited"))
+
+
 def distances_from(network: Memberships, start: DataFrame) -> DataFrame:
-    """``(member, hops, via)`` for everyone whom a chain of groups connects to ``start``.
+    """``(member, via, hops)`` for everyone whom a chain of groups connects to ``start``.
 
     ``via`` is the lowest neighbour that is one hop nearer. The search takes one step per hop.
+    Whenever it has passed half of the remaining members it drops them, so the long, thin end of a
+    network is searched without reading its core again.
     """
+    remaining = network.rows.agg(F.approx_count_distinct("member")).first()[0]
     level = start.select("member", F.when(F.lit(False), F.col("member")).alias("via"))
     levels: list[DataFrame] = []
+    passed, dropped_levels = 0, 0
     while True:
         level, size = materialize_counted(level.withColumn("hops", F.lit(len(levels))), "level")
-        levels.append(level)
         if not size:
-            return reduce(DataFrame.unionByName, levels)
+            return reduce(DataFrame.union, levels, level)
+        if 2 * passed > remaining > 0:
+            network = _without(network, levels[dropped_levels:])
+            remaining, passed, dropped_levels = remaining - passed, 0, len(levels)
+        levels.append(level)
+        passed += size
         # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:])
+        seen = reduce(DataFrame.union, levels[-2:])
         level = _neighbours(network, level.select("member")).join(seen, "member", "left_anti")
 
 
@@ -56,29 +71,25 @@ def _own_pool(member: str) -> Column:
 
 
 def _payments(sized: Memberships) -> DataFrame:
-    """How many shares each member pays into which pool, and how many links that stands for.
+    """The ``shares`` that each member pays into each ``pool``, and the pool's ``size``.
 
     A member pays one share into each of their groups, and every member of a group receives its
     total. Negative payments take back what that gives too much: a member's own shares, and all but
     one of the shares from someone met in several groups.
     """
-    one = F.lit(1).cast("long")
-    into_groups = sized.rows.select(
-        "member", F.col("group").alias("pool"), one.alias("shares"), F.col("size").alias("links")
-    )
+
+    def taken_back(payer: str, payee: str, shares: Column) -> Column:
+        return F.struct(F.col(payer), _own_pool(payee), (-shares).alias("shares"))
+
     surplus = F.col("shared") - 1
-    met_again = repeated_pairs(sized).select(
-        F.stack(
-            F.lit(2),
-            *(F.col("first.member"), F.col("second.member"), surplus),
-            *(F.col("second.member"), F.col("first.member"), surplus),
-        ).alias("member", "payee", "surplus")
+    both_ways = F.array(
+        taken_back("first.member", "second.member", surplus),
+        taken_back("second.member", "first.member", surplus),
     )
-    own = sized.rows.select("member", F.col("member").alias("payee"), "degree").distinct()
-    taken_back = met_again.union(own).select(
-        "member", _own_pool("payee"), -F.col("surplus"), -F.col("surplus")
-    )
-    return into_groups.union(taken_back)
+    from_others = repeated_pairs(sized).select(F.inline(both_ways))
+    from_self = sized.rows.select("member", _own_pool("member"), -F.col("degree")).distinct()
+    into_groups = sized.rows.select("member", "group", F.lit(1), "size")
+    return from_others.union(from_self).withColumn("size", F.lit(1)).union(into_groups)
 
 
 def page_rank(network: Memberships, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -88,10 +99,10 @@ def page_rank(network: Memberships, iterations: int = 20, damping: float = 0.85)
     """
     payments, payment_count = materialize_counted(_payments(network.with_sizes()), "payments")
     hot_payers = find_hot_keys(payments, "member", payment_count)
-    members, member_count = materialize_counted(
-        payments.groupBy("member").agg(F.sum("links").alias("links")), "link-counts"
-    )
-    payments = payments.drop("links")
+    # In the end exactly one share reaches each linked member.
+    links = F.sum(F.col("shares") * F.col("size")).alias("links")
+    members, member_count = materialize_counted(payments.groupBy("member").agg(links), "link-counts")
+    payments = payments.drop("size")
     # Only the payout from a member's own pool carries their link count into the next iteration.
     payouts = members.select(_own_pool("member"), "member", "links").unionByName(
         network.rows.select(F.col("group").alias("pool"), "member"), allowMissingColumns=True

@@ -131,13 +131,13 @@ def scan_in_order(
     scanned = ranged.repartitionById(range_count, "_range").withColumns(
         {name: scan.local(in_range) for name, scan in scans.items()}
     )
+    carried = dict.fromkeys(scans, F.lit(None))
     if range_count > 1:
-        carries = F.broadcast(_carries(ranged, within, scans))
-        carried, is_piece = F.col("_carried"), F.struct("_range", *within) == F.col("_piece")
-        scanned = scanned.join(carries, is_piece, "left").withColumns(
-            {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
-        )
-    return scanned.select(*rows.columns, *scans)
+        same_piece = F.struct("_range", *within) == F.col("_piece")
+        scanned = scanned.join(F.broadcast(_carries(ranged, within, scans)), same_piece, "left")
+        carried = {name: F.col("_carried")[name] for name in scans}
+    results = (scan.combine(F.col(name), carried[name]).alias(name) for name, scan in scans.items())
+    return scanned.select(*rows.columns, *results)
 
 
 def among_smallest(rows: DataFrame, column: str, count: int) -> Column:

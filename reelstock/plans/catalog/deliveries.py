@@ -9,9 +9,9 @@ from reelstock.functions.dates import date_key, short_date_position
 from reelstock.functions.delimited import join_fields, physical_lines, split_fields
 from reelstock.operators.selection import latest_per_key
 from reelstock.operators.skew import salted_join
-from reelstock.sources.catalog import DELIVERY_ORDER, load_records, parse_deliveries
+from reelstock.sources.catalog import DELIVERY_ORDER, load_records, parse_deliveries, valid_movies
 from reelstock.sources.delimited import transcode, write_csv
-from reelstock.sources.tables import MOVIE_COLUMNS, load_table
+from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, load_table
 from reelstock.workspace import materialize, scratch_path
 
 
@@ -63,6 +63,27 @@ def merge_deliveries(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
     return winners.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
 
 
+def corrections(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each known movie that a merge would change, the columns that get a new value.
+
+    A value is new if none of the movie's rows has it. Empty text counts as null, as it does in CSV.
+    """
+    winners = latest_per_key(delivered.select(*MOVIE_COLUMNS, *DELIVERY_ORDER), ["movie_id"], DELIVERY_ORDER)
+    winners = winners.select("movie_id", "file_id", F.struct(*MOVIE_TEXT_COLUMNS).alias("delivered"))
+
+    def name_if_new(name: str) -> Column:
+        is_held = F.nullif(F.col(name), F.lit("")).eqNullSafe(F.col("delivered")[name])
+        return F.when(~F.bool_or(is_held), name)
+
+    changed = F.array_compact(F.array(*map(name_if_new, MOVIE_TEXT_COLUMNS)))
+    return (
+        salted_join(catalog.select(*MOVIE_COLUMNS), winners, "movie_id")
+        .groupBy("movie_id", "file_id")
+        .agg(F.count("*").alias("replaced_rows"), changed.alias("changed_columns"))
+        .where(F.size("changed_columns") > 0)
+    )
+
+
 def _load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_deliveries(load_table(spark, data_dir, "movie_files"))
     return load_records(records, scratch_path(spark, "delivered-records"))
@@ -101,3 +122,9 @@ def movie_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(merged, "merged-catalog").select(
         "movie_id", "action", "file_id", "title", "vote_average", "revenue"
     )
+
+
+def movie_delivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fields of known movies the delivered files would overwrite, before merging."""
+    delivered = valid_movies(parse_deliveries(load_table(spark, data_dir, "movie_files")))
+    return corrections(load_table(spark, data_dir, "movies"), delivered)

@@ -1,6 +1,7 @@
 """The jobs on delivered CSV files in DuckDB SQL."""
 
 from reelstock.plans.terms_sql import RECORDS, date_key
+from reelstock.sources.tables import MOVIE_TEXT_COLUMNS
 
 LOADED_RECORDS_SQL = f"""WITH {RECORDS}
 SELECT file_id, is_valid, movie_id, title, cast_list, overview, release_date, revenue FROM delivered
@@ -33,3 +34,14 @@ FROM current_versions
 UNION ALL
 SELECT movie_id, 'kept', NULL, title, vote_average, revenue
 FROM movies ANTI JOIN current_versions USING (movie_id)"""
+
+_NEW_VALUES = ", ".join(
+    f"CASE WHEN bool_and(nullif(held.{name}, '') IS DISTINCT FROM sent.{name}) THEN '{name}' END"
+    for name in MOVIE_TEXT_COLUMNS
+)
+CORRECTIONS_SQL = f"""WITH {RECORDS}
+SELECT * FROM (
+    SELECT movie_id, file_id, count(*) AS replaced_rows,
+        [name FOR name IN [{_NEW_VALUES}] IF name IS NOT NULL] AS changed_columns
+    FROM movies AS held JOIN current_versions AS sent USING (movie_id) GROUP BY movie_id, file_id)
+WHERE len(changed_columns) > 0"""

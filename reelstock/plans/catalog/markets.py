@@ -147,7 +147,7 @@ def frequent_genre_sets(movies: DataFrame, min_share: Fraction = MIN_COMBINATION
     if total < needed:
         schema = "combination string, genre_count int, movie_count bigint, lift double"
         return empty_table(movies.sparkSession, schema)
-    # The miner rounds its share up to a count; half a movie less keeps that clear of float error.
+    # The miner takes the ceiling of share times total; half a movie less allows for float error.
     model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
     frequent = materialize(model.freqItemsets, "frequent-genre-sets")
 

@@ -66,7 +66,8 @@ def revenue_extremes(movies: DataFrame) -> DataFrame:
         return F.min(F.struct(key, "movie_id", "title", record))["record"]
 
     both = F.array_compact(F.array(extreme("min", amount), extreme("max", -amount)))
-    return earning.where(F.col("movie_id").isin(*ids)).agg(both.alias("both")).select(F.inline("both"))
+    finalists = earning.where(F.col("movie_id").isin(*ids))
+    return finalists.agg(both.alias("both")).select(F.inline("both"))
 
 
 def total_revenue(movies: DataFrame) -> DataFrame:

@@ -146,6 +146,23 @@ def find_crash_loops(
     )
 
 
+def daily_throughput(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Per node and starting day, the IDs per second that the runs with a known end achieved."""
+    duration = seconds_between(F.col("started_at"), F.col("ended_at"), decimals=6)
+    seconds = F.sum(duration).cast("double")
+    return (
+        _with_outcome_counts(runs.where(duration > 0), outcomes(log))
+        .groupBy("node", F.to_date("started_at").alias("run_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum("processed").alias("processed"),
+            F.sum("ok").alias("ok"),
+            seconds.alias("seconds"),
+            (F.sum("processed") / seconds).alias("ids_per_second"),
+        )
+    )
+
+
 def _runs_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "crawl_runs"), load_table(spark, data_dir, "fetch_log")
 
@@ -176,3 +193,8 @@ def ingest_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which the restart loop kept crashing."""
     return find_crash_loops(*_runs_and_log(spark, data_dir))
+
+
+def crawl_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast each node crawled on each day, to spot slow machines and bad days."""
+    return daily_throughput(*_runs_and_log(spark, data_dir))

@@ -45,3 +45,10 @@ SELECT first(run_id ORDER BY started_at, run_id) AS first_run_id, node, min(star
     count(DISTINCT log_id) AS requests, count(DISTINCT pid) AS distinct_pids
 FROM runs LEFT JOIN fetch_log USING (run_id) WHERE crashed
 GROUP BY node, successes HAVING count(DISTINCT run_id) >= 3"""
+
+DAILY_THROUGHPUT_SQL = f"""WITH {_RUN_TOTALS}
+SELECT node, CAST(started_at AS DATE) AS run_date, count(*) AS runs,
+    CAST(sum(processed) AS BIGINT) AS processed, CAST(sum(ok) AS BIGINT) AS ok,
+    sum(epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds,
+    sum(processed) / seconds AS ids_per_second
+FROM totals WHERE ended_at > started_at GROUP BY node, run_date"""

@@ -48,10 +48,9 @@ class Crawl:
         self.batch_size = batch_size
         self.max_attempts = max_attempts
 
-        self.last_run_id = max(
-            files.numbered_folders(folder.spark, folder.journal_path, "run"), default=0
-        )
-        if not self.last_run_id:
+        run_ids = files.numbered_folders(folder.spark, folder.journal_path, "run")
+        self.last_run_id = max(run_ids, default=0)
+        if not run_ids:
             folder.inherit_flat_files()
         elif run := Run.interrupted(folder, self.last_run_id):
             run.publish()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstock.functions.products import PRODUCT_FIELDS, PRODUCT_SCHEMA, product_of
 from reelstock.functions.strict_json import json_type, parse_object
 from reelstock.operators.lookups import ANSWER_ORDER, answered, good_answers
-from reelstock.operators.ordering import following, previous, row_number, scan_in_order
+from reelstock.operators.ordering import following, row_number, scan_in_order
 from reelstock.operators.pointers import follow_pointers
 from reelstock.operators.selection import latest_per_key, with_present
 from reelstock.sources.keyed_table import KeyedTable
@@ -81,41 +81,35 @@ def refresh_catalog(catalog: KeyedTable, log: DataFrame) -> DataFrame:
 def price_periods(log: DataFrame) -> DataFrame:
     """Each requested ID's periods of constant price.
 
-    The first scan keeps only the sightings that open a period, and each ID's last; the second
-    links those. Both are range-partitioned, so an ID that every run asks for fills many tasks.
+    A scan from the newest sighting back finds those that open a period and counts the sightings
+    from each on. A second scan, over these openings only, links them. Both are range-partitioned,
+    so an ID that every run asks for fills many tasks.
     """
-    price, place, opens = F.col("price"), F.col("place"), F.col("opens_period")
+    price, from_here_on = F.col("price"), F.col("from_here_on")
     sightings = good_answers(log, ["price"]).where(price.isNotNull()).distinct()
-    edges = (
-        scan_in_order(
-            sightings,
-            ANSWER_ORDER,
-            ["pid"],
-            place=row_number(),
-            previous_price=previous(price),
-            next_price=following(price),
-        )
-        .withColumn("opens_period", ~price.eqNullSafe(F.col("previous_price")))
-        .where(opens | F.col("next_price").isNull())
-        .drop("log_id", "next_price")
-    )
-    linked = scan_in_order(
-        edges,
-        [place],
+    openings = scan_in_order(
+        sightings,
+        [F.desc(name) for name in ANSWER_ORDER],
+        ["pid"],
+        from_here_on=row_number(),
+        previous_price=following(price),
+    ).where(~price.eqNullSafe(F.col("previous_price")))
+    periods = scan_in_order(
+        openings,
+        ANSWER_ORDER,
         ["pid"],
         period_no=row_number(),
-        next=following(F.struct(place, opens, "fetched_at")),
+        valid_to=following(F.col("fetched_at")),
+        later_sightings=following(from_here_on),
     )
-    ends = F.col("next.opens_period")
-    first_place_after = F.coalesce("next.place", place) + F.when(ends, 0).otherwise(1)
-    return linked.where(opens).select(
+    return periods.select(
         "pid",
-        F.col("period_no").cast("int").alias("period_no"),
+        F.col("period_no").cast("int"),
         price,
         "previous_price",
         F.col("fetched_at").alias("valid_from"),
-        F.when(ends, F.col("next.fetched_at")).alias("valid_to"),
-        (first_place_after - place).alias("sightings"),
+        "valid_to",
+        (from_here_on - F.coalesce("later_sightings", F.lit(0))).alias("sightings"),
     )
 
 

@@ -25,9 +25,9 @@ def mark_lines(id_lines: DataFrame) -> DataFrame:
     First lines are matched by line number, which is unique, so a much repeated ID skews nothing.
     """
     lines = parse_id_lines(id_lines)
-    firsts = lines.groupBy("pid").agg(F.min("line_no").alias("line_no"))
+    firsts = lines.groupBy("pid").agg(F.min("line_no").alias("line_no"), F.lit(True).alias("is_first"))
     verdict = F.when(F.col("pid").isNull(), "invalid").when(F.col("is_first"), "first")
-    return lines.join(firsts.select("line_no", F.lit(True).alias("is_first")), "line_no", "left").select(
+    return lines.join(firsts.drop("pid"), "line_no", "left").select(
         *lines.columns, verdict.otherwise("repeat").alias("verdict")
     )
 
@@ -109,7 +109,8 @@ def reconcile(id_lines: DataFrame, stored_products: DataFrame, failure_log: Data
 
     The three inputs are stacked and counted in one aggregation instead of being joined.
     """
-    listed, stored, failed = map(F.col, ("listed_lines", "stored_rows", "failure_rows"))
+    places = ("listed_lines", "stored_rows", "failure_rows")
+    listed, stored, failed = map(F.col, places)
     mentions = (
         parse_id_lines(id_lines)
         .select("pid", F.lit("listed_lines").alias("place"))
@@ -124,11 +125,8 @@ def reconcile(id_lines: DataFrame, stored_products: DataFrame, failure_log: Data
         .when(stored > 1, "doubled")
         .otherwise("stored")
     )
-    counts = (
-        F.count_if(F.col("place") == place).alias(place)
-        for place in ("listed_lines", "stored_rows", "failure_rows")
-    )
-    return mentions.where(F.col("pid").isNotNull()).groupBy("pid").agg(*counts).withColumn("state", state)
+    counts = (F.count_if(F.col("place") == place).alias(place) for place in places)
+    return mentions.dropna().groupBy("pid").agg(*counts).withColumn("state", state)
 
 
 def _outputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -78,7 +78,7 @@ def read_batches(
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``products_*.json`` files in the folders that ``path`` matches, as a table of files."""
     file_path = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True, pathGlobFilter=FLAT_FILE_GLOB).select(
+    return spark.read.text(f"{path}/{FLAT_FILE_GLOB}", wholetext=True).select(
         F.xxhash64(file_path).alias("file_id"),
         F.regexp_replace(file_path, r"/[^/]*\z", "").alias("folder"),
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.functions.attempts import OK
-from reelstock.functions.products import ITEM_FIELDS, PRODUCT_FIELDS
+from reelstock.functions.products import ITEM_FIELDS
 from reelstock.operators.ordering import row_number, scan_in_order
 from reelstock.sources import files
 from reelstock.sources.batch_files import (
@@ -36,7 +36,7 @@ from reelstock.sources.failure_log import (
     failed_ids,
     read_failure_log,
 )
-from reelstock.sources.tables import empty_table
+from reelstock.sources.tables import SCHEMAS, empty_table
 
 _REPORT_SCHEMAS = {
     "runs": (
@@ -103,7 +103,8 @@ class CrawlFolder:
 
     def inherit(self, stored_products: DataFrame, failure_log: DataFrame) -> None:
         """Start the folder with what another crawl left behind, so that it can be continued."""
-        items = stored_products.select("batch", "slot", *PRODUCT_FIELDS)
+        fields = [name for name in ITEM_FIELDS if name in stored_products.columns]
+        items = stored_products.select("batch", "slot", *fields)
         failures = failure_log.select("pid_text", "status")
         run_together(
             self.spark,
@@ -114,14 +115,20 @@ class CrawlFolder:
     def inherit_flat_files(self) -> None:
         """Take over any ``products_*.json`` and ``fail_ids.csv`` that lie in the folder itself.
 
-        They are left in place. Items of files without a batch number go to batch 0.
+        They are left in place, and the journal notes that they were taken. Items of files without
+        a batch number go to batch 0.
         """
-        if not files.any_match(self.spark, f"{self.path}/{{{FLAT_FILE_GLOB},{FAILURE_FILE}}}"):
+        batches, failures = f"{self.path}/{FLAT_FILE_GLOB}", f"{self.path}/{FAILURE_FILE}"
+        if files.any_match(self.spark, batches):
+            items = (
+                items_of(named_batches(read_flat_files(self.spark, self.path)))
+                .fillna({"batch": _UNNUMBERED_BATCH})
+                .withColumnRenamed("slot", "place")
+            )
+            items = scan_in_order(items, ["file_name", "place"], ["batch"], slot=row_number())
+        elif files.exists(self.spark, failures):
+            items = empty_table(self.spark, SCHEMAS["stored_products"])
+        else:
             return
-        items = (
-            items_of(named_batches(read_flat_files(self.spark, self.path)))
-            .fillna({"batch": _UNNUMBERED_BATCH})
-            .withColumnRenamed("slot", "place")
-        )
-        items = scan_in_order(items, ["file_name", "place"], ["batch"], slot=row_number())
-        self.inherit(items, read_failure_log(self.spark, f"{self.path}/{FAILURE_FILE}"))
+        self.inherit(items, read_failure_log(self.spark, failures))
+        files.make_folder(self.spark, f"{self.journal_path}/run={INHERITED_RUN}")

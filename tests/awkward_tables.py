@@ -34,7 +34,7 @@ TEXTS = [
 ]
 PEOPLE = [
     *("Ann Lee", "ann lee", "Ann  Lee", "Ann Lee ", " Ann Lee", "Bob", "Cy", "Dee", "Eli", "Zoë"),
-    *("Zoë", "Zoe", "～", "🎞", "", " "),
+    *("Zoe\u0308", "Zoe", "～", "🎞", "", " "),
 ]
 GENRES = ["Drama", "Drama", "Drama ", " Drama", "drama", "Action", "Comedy", "War", "*", "", " "]
 BODIES = [
@@ -45,6 +45,7 @@ BODIES = [
 ID_SPELLINGS = ["{}", "{}", "{}", "00{}", " {},x ", "\t{}\r", "{} ,x", '"{}"', "-{}", "+{}", "{}.0", ",{}"]
 NO_IDS = ["", " ", "pid", "１２", "9223372036854775808", None]
 STATUSES = ["404", "FAIL (TimeoutError)", "FAIL (Unknown)", "FAIL (Ti", "fail", " 404", None]
+OTHER_FILE_NAMES = ["Products_1.json", "products_1.json.tmp"]
 PIDS = [*range(60), 5_000_000_000, 2**63 - 1]
 
 
@@ -76,7 +77,7 @@ def _movie(random: Random) -> dict:
 
 def _movie_file(random: Random) -> str:
     text = io.StringIO()
-    text.write(random.choice(["", "﻿"]) + ",".join(MOVIE_COLUMNS).upper() + "\r\n")
+    text.write(random.choice(["", "\ufeff"]) + ",".join(MOVIE_COLUMNS).upper() + "\r\n")
     for _ in range(random.randint(0, 14)):
         fields = list(_movie(random).values())
         fields = random.choice(
@@ -162,8 +163,10 @@ def _run(random: Random, run_id: int) -> dict:
 
 def _batch_file(random: Random, file_id: int) -> dict:
     items = [
-        random.choice([_json_object(random, random.choice(PIDS), images_url=_image_list(random))] * 9
-        + [None, {}, 3, "text", [{"id": 1}]])
+        random.choice(
+            [_json_object(random, random.choice(PIDS), images_url=_image_list(random))] * 9
+            + [None, {}, 3, "text", [{"id": 1}]]
+        )
         for _ in range(random.randint(0, 6))
     ]
     whole = _dumps(random, random.choice([items] * 5 + [items + [None] * 1000]))
@@ -171,7 +174,7 @@ def _batch_file(random: Random, file_id: int) -> dict:
     return {
         "file_id": file_id,
         "folder": random.choice(["a", "B", "b", "c", "é", f"only{file_id}"]),
-        "file_name": random.choice([f"products_{number}.json"] * 8 + ["Products_1.json", "products_1.json.tmp"]),
+        "file_name": random.choice([f"products_{number}.json"] * 8 + OTHER_FILE_NAMES),
         "content": random.choice([whole] * 12 + [whole[:-1], whole + "]", whole * 2, "{}", "null", "", None]),
     }
 

@@ -79,6 +79,17 @@ def test_resuming_asks_only_for_pending_ids_and_then_rests(spark, folder, servic
     assert modified_times(folder.path) == finished
 
 
+@pytest.mark.parametrize("missing", ["products_*.json", "fail_ids.csv"])
+def test_flat_files_are_taken_over_once(folder, service, missing):
+    for file in Path(folder.path).glob(missing):
+        file.unlink()
+    completed = Crawl(folder, service, BATCH_SIZE).completed_count
+    taken_over = modified_times(folder.path)
+    assert Crawl(folder, service, BATCH_SIZE).completed_count == completed
+    assert completed == (4 if missing == "fail_ids.csv" else 1)
+    assert modified_times(folder.path) == taken_over
+
+
 def lose_the_short_batch(run):
     """What a crash in the middle of replacing a batch can leave: an empty file."""
     next(Path(run.folder.products_path, "batch=2").glob("part-*")).write_text("")

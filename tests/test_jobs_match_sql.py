@@ -22,6 +22,8 @@ from reelstock.plans.catalog import (
 from reelstock.plans.catalog import steps as catalog_steps
 from reelstock.plans.catalog import steps_sql as catalog_steps_sql
 from reelstock.plans.crawl import (
+    freshness,
+    freshness_sql,
     history,
     history_sql,
     images,
@@ -112,6 +114,10 @@ JOBS = {
     history.ingest_batch_report: history_sql.BATCH_SUMMARIES_SQL,
     history.ingest_run_history: history_sql.RUN_HISTORY_SQL,
     history.crash_loops: history_sql.CRASH_LOOPS_SQL,
+    deliveries.movie_delivery_preview: deliveries_sql.CORRECTIONS_SQL,
+    history.crawl_throughput: history_sql.DAILY_THROUGHPUT_SQL,
+    freshness.vanished_products: freshness_sql.VANISHED_PRODUCTS_SQL,
+    freshness.recrawl_plan: freshness_sql.RECRAWL_ORDER_SQL,
     catalog.stream_high_rated_feed: catalog_sql.HIGH_RATED_FEED_SQL,
     catalog.stream_genre_totals: catalog_sql.GENRE_TOTALS_SQL,
     catalog.stream_top_profit: catalog_sql.CURRENT_TOP_PROFIT_SQL,

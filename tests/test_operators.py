@@ -1,6 +1,6 @@
 """The distributed operators against plain windows, plain joins and brute force."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -30,13 +30,15 @@ def one_third_hot(spark, size):
 
 
 @pytest.mark.parametrize("within", [[], ["kind"]])
-def test_scans_equal_plain_windows(many_tasks, within):
+@pytest.mark.parametrize("session", ["spark", "many_tasks"])
+def test_scans_equal_plain_windows(request, session, within):
     random = Random(0)
     data = [
         (random.choice(["hot", "hot", None, f"cold{n % 40}"]), n, random.choice([None, -2, 5]))
         for n in range(600)
     ]
-    rows, value = frame(many_tasks, data, "kind string, n int, value int"), F.col("value")
+    rows = frame(request.getfixturevalue(session), data, "kind string, n int, value int")
+    value = F.col("value")
     window = Window.partitionBy(*within).orderBy(F.desc("n"))
     scanned = ordering.scan_in_order(
         rows,

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from reelstock.plans.catalog.deliveries import merge_deliveries
 from reelstock.plans.crawl import history, products, store, worklist
 from reelstock.sources.batch_files import read_batches

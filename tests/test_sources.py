@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from reelstock.plans.crawl.store import products_in, resume_points
 from reelstock.sources import batch_files, catalog, delimited, failure_log, id_list
@@ -22,7 +21,7 @@ TEXT_TABLE = "a string, b string, c string"
 
 def troublesome_rows() -> list[tuple]:
     random = Random(0)
-    characters = ["a", " ", ",", "\t", '"', "\\", "\n", "\r", "\r\n", "#", "'", "🎞", "﻿", "\x00", "\uffff"]
+    characters = [*"a ,\t\\\n\r#'🎞\ufeff\x00\uffff", '"', "\r\n"]
     return [
         tuple("".join(random.choices(characters, k=random.randint(0, 4))) or None for _ in range(3))
         for _ in range(3000)
