@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstock.session import shuffle_tasks
+
 # Rows of one key that a task takes before the key is spread: in a join that looks rows up, and in
 # one whose output grows with the square of its input.
 ROWS_PER_LANE = 20_000
@@ -70,8 +72,7 @@ def find_hot_keys(
     )
     if not hottest:
         return HotKeys()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(math.ceil(hottest[0]["lanes"]), 4 * partitions)
+    lanes = min(math.ceil(hottest[0]["lanes"]), 4 * shuffle_tasks(rows.sparkSession))
     return HotKeys(tuple(row["hash"] for row in hottest), lanes, len(keys))
 
 

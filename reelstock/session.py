@@ -6,13 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column operation triples the time to build a plan.
+    # Runs, micro-batches and iterations repeat the same stages. Their generated code is compiled
+    # once if the cache is large enough and sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,3 +33,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks for a shuffle that is not resized at run time.
+
+    That is the session's setting or, on one machine that leaves it unset, the number of cores.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 import reelstock
 from reelstock.functions.attempts import BACKOFF_BASE, CONCURRENCY, PAUSE_SECONDS, TIMEOUT_SECONDS
 from reelstock.functions.ids import request_url
-from reelstock.sources.service import REQUESTS_SCHEMA
+from reelstock.sources.service import ANSWERS_SCHEMA
 
 _LOOKUPS_PER_ARROW_BATCH = 256
 
@@ -70,12 +70,12 @@ def _is_json_object(body: str | None) -> bool:
         return False
 
 
-def wait_after(answer: Mapping[str, Any], jitter: float) -> float | None:
+def wait_after(answer: Mapping[str, Any], attempt: int, jitter: float) -> float | None:
     """Seconds to wait before asking again, or None after a final answer.
 
     This is ``functions.attempts.backoff_seconds`` for a request in flight.
     """
-    status, exponential = answer["http_status"], BACKOFF_BASE ** answer["attempt"]
+    status, exponential = answer["http_status"], BACKOFF_BASE**attempt
     if answer["error_type"] is None:
         if status == 404 or (status == 200 and _is_json_object(answer["body"])):
             return None
@@ -119,9 +119,9 @@ class HttpService:
     connect: Callable[[], Transport] = open_transport
     sleep: Callable[[float], None] = time.sleep
 
-    def _attempts(self, transport: Transport, url: str, max_attempts: int) -> Iterator[dict]:
+    def _answers(self, transport: Transport, url: str, max_attempts: int) -> Iterator[dict]:
         delay: float | None = random.uniform(*PAUSE_SECONDS)
-        for number in range(1, max_attempts + 1):
+        for attempt in range(1, max_attempts + 1):
             self.sleep(min(delay, self.longest_wait))
             status = retry_after = body = error_type = None
             try:
@@ -129,7 +129,6 @@ class HttpService:
             except Exception as error:
                 error_type = type(error).__name__
             answer = {
-                "attempt": number,
                 "http_status": status,
                 "error_type": error_type,
                 "retry_after": retry_after,
@@ -137,7 +136,7 @@ class HttpService:
                 "fetched_at": datetime.now(UTC).replace(tzinfo=None),
             }
             yield answer
-            delay = wait_after(answer, jitter=1 + random.random())
+            delay = wait_after(answer, attempt, jitter=1 + random.random())
             if delay is None:
                 return
 
@@ -148,7 +147,7 @@ class HttpService:
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("Turn spark.speculation off: copies of tasks would exceed the limit.")
         tasks = min(self.concurrency, spark.sparkContext.defaultParallelism)
-        arrow_schema = to_arrow_schema(StructType.fromDDL(REQUESTS_SCHEMA))
+        arrow_schema = to_arrow_schema(StructType.fromDDL(ANSWERS_SCHEMA))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = threading.local()
@@ -156,8 +155,8 @@ class HttpService:
             def lookup(target: dict) -> dict:
                 if not hasattr(own, "transport"):
                     own.transport = self.connect()
-                attempts = self._attempts(own.transport, target["url"], max_attempts)
-                return {**target, "attempts": list(attempts)}
+                answers = self._answers(own.transport, target["url"], max_attempts)
+                return {**target, "answers": list(answers)}
 
             threads = len(range(TaskContext.get().partitionId(), self.concurrency, tasks))
             targets = (target for batch in batches for target in batch.to_pylist())
@@ -165,4 +164,4 @@ class HttpService:
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
         url = request_url(F.col("pid"), self.url_template).alias("url")
-        return ids.repartition(tasks, "pid").select("pid", url).mapInArrow(ask, REQUESTS_SCHEMA)
+        return ids.repartition(tasks, "pid").select("pid", url).mapInArrow(ask, ANSWERS_SCHEMA)

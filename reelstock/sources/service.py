@@ -3,61 +3,76 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstock.functions.attempts import MAX_ATTEMPTS, exception_of, is_final
+from reelstock.functions.attempts import MAX_ATTEMPTS, exception_of, outcome_status
 from reelstock.functions.dates import in_utc
 from reelstock.functions.ids import EXAMPLE_URL_TEMPLATE, request_url
 from reelstock.functions.products import product_of
-from reelstock.operators.lookups import decide, last_attempt
+from reelstock.session import shuffle_tasks
 
-ANSWER_FIELDS = ("http_status", "error_type", "retry_after", "body")
-REQUESTS_SCHEMA = (
-    "pid bigint, url string, attempts array<struct<attempt:int,http_status:int,error_type:string,"
+ANSWERS_SCHEMA = (
+    "pid bigint, url string, answers array<struct<http_status:int,error_type:string,"
     "retry_after:string,body:string,fetched_at:timestamp_ntz>>"
 )
+_ANSWER_TEXTS = ("error_type", "retry_after", "body")
 
 
 class ProductService(Protocol):
     """Anything that can answer requests for a whole table of IDs."""
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
-        """One row in ``REQUESTS_SCHEMA`` per row of ``ids``, whose ``pid`` values are distinct.
+        """One row in ``ANSWERS_SCHEMA`` per row of ``ids``, whose ``pid`` values are distinct.
 
-        ``attempts`` runs from 1 to at least the first final answer, or else to ``max_attempts``.
+        ``answers`` reach at least to the first final one, or else number ``max_attempts``.
         """
 
 
+def _came_with(answer: Column, http_status: int) -> Column:
+    return answer["error_type"].isNull() & answer["http_status"].eqNullSafe(http_status)
+
+
 def look_up(ids: DataFrame, service: ProductService, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Each distinct ``pid`` with its ``url``, classified ``attempts``, ``status`` and ``product``.
+    """Each distinct ``pid`` with its ``url``, classified ``attempts``, ``product`` and ``status``.
 
-    Every evaluation asks the service again, so store the result before using it.
+    A good body is parsed once, which both proves it good and gives the product. Every evaluation
+    asks the service again, so store the result before using it.
     """
     if max_attempts < 1:
         raise ValueError("A lookup needs at least one attempt.")
+    answers, decided_at = F.col("answers"), F.col("decided_at")
+
+    def product(answer: Column) -> Column:
+        return F.when(_came_with(answer, 200), product_of(answer["body"]))
 
-    def with_product(answer: Column) -> Column:
-        delivered = answer["error_type"].isNull() & (answer["http_status"] == 200)
-        return answer.withField("product", F.when(delivered, product_of(answer["body"])))
+    def ends_retries(answer: Column, its_product: Column) -> Column:
+        return its_product.isNotNull() | _came_with(answer, 404)
 
-    def with_exception(answer: Column) -> Column:
+    def attempt(answer: Column, index: Column) -> Column:
+        is_final = index + 1 == decided_at
         raised = exception_of(answer["http_status"], answer["error_type"], answer["body"])
-        return answer.withField("exception", F.when(answer["product"].isNull(), raised))
-
-    def with_finality(answer: Column) -> Column:
-        return answer.withField("is_final", is_final(answer["http_status"], answer["exception"]))
-
-    classified = reduce(F.transform, (with_product, with_exception, with_finality), F.col("attempts"))
-    lookups = decide(service.request(ids, max_attempts).withColumn("attempts", classified))
-    return lookups.withColumns(
-        {
-            "product": last_attempt("product"),
-            "attempts": F.transform("attempts", lambda answer: answer.dropFields("product")),
-        }
+        return (
+            answer.withField("attempt", index + 1)
+            .withField("exception", F.when(~is_final, raised))
+            .withField("is_final", is_final)
+        )
+
+    first_final = F.array_position(F.zip_with(answers, "products", ends_retries), True)
+    received = F.when(decided_at > 0, F.slice(answers, 1, decided_at)).otherwise(answers)
+    return (
+        service.request(ids, max_attempts)
+        .withColumn("products", F.transform(answers, product))
+        .withColumn("decided_at", first_final.cast("int"))
+        .select(
+            "pid",
+            "url",
+            F.transform(received, attempt).alias("attempts"),
+            F.get("products", decided_at - 1).alias("product"),
+        )
+        .withColumn("status", outcome_status(F.col("attempts")))
     )
 
 
@@ -72,40 +87,49 @@ class RecordedService:
     fetch_log: DataFrame
     url_template: str = EXAMPLE_URL_TEMPLATE
 
-    def _recordings(self, numbers: range) -> DataFrame:
+    def _recordings(self, now: Column) -> DataFrame:
         """Per ID, its ``last_run`` and, for each attempt number, the latest run's first answer."""
         attempt = F.col("attempt")
-        answers = [
-            F.max_by("answer", F.when(attempt == number, F.col("precedence"))) for number in numbers
+        answer = F.struct("http_status", *_ANSWER_TEXTS, now).alias("answer")
+        latest = [
+            F.max_by("recording", F.when(attempt == number, F.col("precedence")))
+            for number in range(1, MAX_ATTEMPTS + 1)
         ]
         return (
             self.fetch_log.where(attempt.between(1, MAX_ATTEMPTS))
-            .withColumn("answer", F.struct("run_id", *ANSWER_FIELDS))
+            .withColumn("recording", F.struct("run_id", answer))
             .withColumn("precedence", F.struct("run_id", F.bitwise_not("log_id")))
             .groupBy("pid")
-            .agg(F.max("run_id").alias("last_run"), F.array(*answers).alias("answers"))
+            .agg(F.max("run_id").alias("last_run"), F.array(*latest).alias("recordings"))
         )
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
         last_run = F.col("last_run")
-        now = in_utc(F.current_timestamp())
-
-        def answer(number: Column) -> Column:
-            recorded = F.get("answers", number - 1)
-            is_recorded = recorded["run_id"] == last_run
-            status = F.when(is_recorded, recorded["http_status"]).when(last_run.isNull(), 404)
-            return F.struct(
-                number.alias("attempt"),
-                status.otherwise(503).alias("http_status"),
-                *(F.when(is_recorded, recorded[name]).alias(name) for name in ANSWER_FIELDS[1:]),
-                now.alias("fetched_at"),
+        now = in_utc(F.current_timestamp()).alias("fetched_at")
+
+        def plain(http_status: int) -> Column:
+            blanks = (F.lit(None).cast("string").alias(name) for name in _ANSWER_TEXTS)
+            return F.struct(F.lit(http_status).alias("http_status"), *blanks, now)
+
+        def answer(index: Column) -> Column:
+            recording = F.get("recordings", index)
+            return (
+                F.when(last_run.isNull(), plain(404))
+                .when(recording["run_id"] == last_run, recording["answer"])
+                .otherwise(plain(503))
             )
 
         # For a small block of IDs the optimizer moves the semi-join below the aggregation, so the
         # bodies of other IDs are never shuffled.
-        recordings = self._recordings(range(1, min(max_attempts, MAX_ATTEMPTS) + 1))
-        return ids.join(recordings.join(ids, "pid", "left_semi"), "pid", "left").select(
-            "pid",
-            request_url(F.col("pid"), self.url_template).alias("url"),
-            F.transform(F.sequence(F.lit(1), F.lit(max_attempts)), answer).alias("attempts"),
+        recordings = self._recordings(now).join(ids, "pid", "left_semi")
+        # The work lies in the bodies, so the few bytes of the IDs must not set the number of tasks.
+        tasks = shuffle_tasks(ids.sparkSession)
+        return (
+            ids.repartition(tasks, "pid")
+            .join(recordings, "pid", "left")
+            .select(
+                "pid",
+                request_url(F.col("pid"), self.url_template).alias("url"),
+                F.transform(F.lit(list(range(max_attempts))), answer).alias("answers"),
+            )
         )

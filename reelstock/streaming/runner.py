@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelstock.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from reelstock.sources import files
-from reelstock.workspace import is_local, scratch_path
+from reelstock.workspace import scratch_path
 
 ARRIVALS = 3
 
@@ -23,7 +24,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -43,10 +43,7 @@ def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
 
     A query copies the settings when it starts, so the session has them only for that moment.
     """
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        # Each state partition costs a commit per micro-batch, and nothing merges them.
-        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

@@ -17,6 +17,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelstock.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,11 +29,6 @@ def _local_folder() -> str:
     return f"file:{folder}"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 

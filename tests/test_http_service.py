@@ -83,7 +83,7 @@ def test_requests_in_flight_wait_as_the_log_analysis_expects(spark, awkward_dir)
     due = {row.log_id: row.wait_seconds for row in classified.collect()}
     for request in table_rows(awkward_dir, "fetch_log"):
         if 1 <= request["attempt"] <= 6:
-            assert wait_after(request, request["jitter"] or 1) == due[request["log_id"]]
+            assert wait_after(request, request["attempt"], request["jitter"] or 1) == due[request["log_id"]]
 
 
 def test_the_default_transport_over_a_session():
