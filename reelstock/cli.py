@@ -128,6 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     options = _parser().parse_args(arguments)
     if options.command is None:
+        print("job\tpurpose")
         for name, job in all_jobs().items():
             print(f"{name}\t{job.__doc__.splitlines()[0]}")
         return

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,12 @@ def ids_reached(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
+def ids_between(daily_sketches: DataFrame, first_day: date, last_day: date) -> int:
+    """The estimated distinct IDs of any range of days, without reading the log again."""
+    days = daily_sketches.where(F.col("fetch_date").between(first_day, last_day))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
+
+
 def request_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run against the limit on simultaneous requests."""
     return concurrency_peaks(load_table(spark, data_dir, "fetch_log"))

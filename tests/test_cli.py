@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -137,6 +138,11 @@ def test_crawl_commands_share_one_folder(run, tmp_path):
     assert [item["id"] for item in stored_batches(tmp_path / "compacted")[1]] == [1, 3, 2]
 
 
+def test_every_listed_job_is_documented(run):
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, _ in run("jobs") if f"`{name}`" not in guide] == []
+
+
 def test_any_listed_job_can_be_run(spark, run, sample_dir, tmp_path):
     assert "movies_top_profit" in [name for name, _ in run("jobs")]
     run("run", "movies_top_profit", sample_dir, tmp_path)

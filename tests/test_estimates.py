@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,7 @@ from reelstock.plans.catalog import estimates
 from reelstock.plans.crawl import traffic, worklist
 from reelstock.plans.terms_sql import COMPLETED, FACTS, LISTED
 from reelstock.workspace import store_table
-from tests.support import names, query, table_rows, tuples
+from tests.support import answer, frame, names, query, table_rows, tuples
 
 GENRES = f"WITH {FACTS}, filed AS (SELECT *, unnest(list_distinct(genre_list)) AS genre FROM facts)"
 
@@ -78,6 +78,13 @@ def test_ids_reached(spark, data_dir):
         assert counts == pytest.approx([reached(day, days) for days in (1, 7, 400)], rel=0.03, abs=2)
 
 
+def test_daily_sketches_answer_any_range_of_days(spark):
+    log = [answer(pid, second=86_400 * day) for day in range(4) for pid in (0, day + 1)]
+    sketches = traffic.daily_id_sketches(frame(spark, log, "fetch_log"))
+    assert traffic.ids_between(sketches, date(2025, 3, 2), date(2025, 3, 3)) == 3
+    assert traffic.ids_between(sketches, date(2024, 1, 1), date(2024, 1, 2)) == 0
+
+
 def test_completed_filter(spark, data_dir):
     exact = f"WITH {LISTED}, {COMPLETED} SELECT pid, pid IN (SELECT pid FROM completed) FROM listed"
     is_completed = dict(query(data_dir, exact).fetchall())
