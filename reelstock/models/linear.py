@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstock.workspace import materialize_measured
+from reelstock.workspace import materialize_measured, temporary_tables
 
 HASH_BUCKETS = 1 << 16
 _BREAK = "\x1f"
@@ -92,23 +92,25 @@ def predict_value(training: DataFrame, targets: DataFrame, outlier_share: float)
     The lowest and the highest ``outlier_share`` of the labels are pulled in to the rest first, so
     that typing errors do not steer the fit.
     """
-    examples, labels = _prepared(training)
-    if not labels["size"]:
-        return targets.withColumn("prediction", F.lit(0.0))
-    low, high = examples.approxQuantile("label", [outlier_share, 1 - outlier_share], 1e-4)
-    if low == high:
-        return targets.withColumn("prediction", F.lit(low))
-    examples = examples.withColumn("label", clamped(F.col("label"), low, high))
-    model = LinearRegression(solver="l-bfgs", **_settings(labels["size"])).fit(examples)
+    with temporary_tables(training.sparkSession):
+        examples, labels = _prepared(training)
+        if not labels["size"]:
+            return targets.withColumn("prediction", F.lit(0.0))
+        low, high = examples.approxQuantile("label", [outlier_share, 1 - outlier_share], 1e-4)
+        if low == high:
+            return targets.withColumn("prediction", F.lit(low))
+        examples = examples.withColumn("label", clamped(F.col("label"), low, high))
+        model = LinearRegression(solver="l-bfgs", **_settings(labels["size"])).fit(examples)
     within_experience = clamped(F.col("prediction"), labels["lowest"], labels["highest"])
     return model.transform(with_features(targets)).withColumn("prediction", within_experience)
 
 
 def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``score``, the chance of a true ``label``; one half if there is nothing to learn from."""
-    examples, labels = _prepared(training)
-    if labels["lowest"] == labels["highest"]:
-        return targets.withColumn("score", F.lit(labels["lowest"] if labels["size"] else 0.5))
-    model = LogisticRegression(family="binomial", **_settings(labels["size"])).fit(examples)
+    with temporary_tables(training.sparkSession):
+        examples, labels = _prepared(training)
+        if labels["lowest"] == labels["highest"]:
+            return targets.withColumn("score", F.lit(labels["lowest"] if labels["size"] else 0.5))
+        model = LogisticRegression(family="binomial", **_settings(labels["size"])).fit(examples)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(with_features(targets)).withColumn("score", chance)

@@ -21,7 +21,14 @@ from reelstock.sources.failure_log import FAILURE_FILE, failed_ids
 from reelstock.sources.id_list import listed_ids
 from reelstock.sources.service import ProductService, RecordedService, look_up
 from reelstock.sources.tables import empty_table, load_table
-from reelstock.workspace import materialize, materialize_counted, materialize_measured, scratch_path
+from reelstock.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_path,
+    store_table,
+    temporary_tables,
+)
 
 _RUNS_PER_CHECKPOINT = 16
 
@@ -116,7 +123,8 @@ class Crawl:
             self.completed_count += run.totals["processed"]
         self.completed = self.completed.union(run.answers.select("pid", F.col("status") == OK))
         if self.last_run_id % _RUNS_PER_CHECKPOINT == 0:
-            self.completed = materialize(self.completed, "completed-ids")
+            # Stored by path, since it must outlive the temporary tables of a micro-batch.
+            self.completed = store_table(self.completed, scratch_path(run.spark, "completed-ids"))
 
     def ingest(
         self, ids: DataFrame, block_size: int | None = None, keep_history: bool = False
@@ -126,9 +134,10 @@ class Crawl:
         Nothing is written if nothing is pending. Earlier failures are not tried again.
         """
         runs = []
-        for block in blocks_of(*self.pending(ids), block_size):
-            self.fetch(block, keep_history or block_size is not None).publish()
-            runs.append(self.last_run_id)
+        with temporary_tables(self.folder.spark):
+            for block in blocks_of(*self.pending(ids), block_size):
+                self.fetch(block, keep_history or block_size is not None).publish()
+                runs.append(self.last_run_id)
         return runs
 
     def retry_failures(self) -> DataFrame:

@@ -24,6 +24,7 @@ from reelstock.sources import files
 from reelstock.sources.batch_files import write_batches
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.failure_log import append_failures, replace_failures
+from reelstock.workspace import temporary_tables
 
 # How a run's report enters the history.
 APPEND = "APPEND"
@@ -92,12 +93,13 @@ class Run:
         """Write the batches and a report line for each. IDs ascend, so their places never vary."""
         products, _ = route(self.answers)
         start = ResumePoint(self.header.start_batch, self.header.carried_rows)
-        placed = assign_batches(products, ["pid"], start, self.header.batch_size)
-        run_together(
-            self.spark,
-            lambda: self._write_batches(placed),
-            lambda: self._write_report("batches", self._batch_lines(placed)),
-        )
+        with temporary_tables(self.spark):
+            placed = assign_batches(products, ["pid"], start, self.header.batch_size)
+            run_together(
+                self.spark,
+                lambda: self._write_batches(placed),
+                lambda: self._write_report("batches", self._batch_lines(placed)),
+            )
 
     def publish_failures(self) -> None:
         """Add the run's 404s and failures to the log."""

@@ -20,7 +20,7 @@ from reelstock.sources.batch_files import (
     write_batches,
 )
 from reelstock.sources.tables import load_table
-from reelstock.workspace import scratch_path, store_table
+from reelstock.workspace import scratch_path, store_table, temporary_tables
 
 
 def products_in(raw_files: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def compact_store(stored_products: DataFrame, path: str, batch_size: int = BATCH
     """Write the last row of every ID to ``path``, in the old order and in full batches."""
     old_order = ["batch", "slot"]
     kept = latest_per_key(stored_products.where(F.col("id").isNotNull()), ["id"], old_order)
-    write_batches(assign_batches(kept, old_order, size=batch_size), path, replace_all=True)
+    with temporary_tables(kept.sparkSession):
+        write_batches(assign_batches(kept, old_order, size=batch_size), path, replace_all=True)
 
 
 def merge_folders(raw_files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstock.functions.ids import parse_id
 from reelstock.sources import files
-from reelstock.sources.delimited import read_records, write_csv
+from reelstock.sources.delimited import read_csv, read_records, write_csv
 from reelstock.sources.tables import SCHEMAS, empty_table, read_table
 
 # The name of the log when it is a single file, and its header.
@@ -20,15 +20,16 @@ def read_failure_log(spark: SparkSession, path: str) -> DataFrame:
 
     ``run`` tells which run appended a row; it is null for a log that was written otherwise.
     """
+    if files.has_subfolder(spark, path, "run"):
+        return read_csv(spark, path, f"{SCHEMAS['failure_log']}, run bigint")
     columns = ["pid_text", "status"]
-    no_rows = empty_table(spark, f"{SCHEMAS['failure_log']}, run bigint")
     if not files.exists(spark, path):
-        return no_rows
-    if files.is_parquet(spark, path):
+        rows = empty_table(spark, SCHEMAS["failure_log"])
+    elif files.is_parquet(spark, path):
         rows = read_table(spark, path, "failure_log")
     else:
         rows = read_records(spark.read, path, columns)
-    return no_rows.unionByName(rows, allowMissingColumns=True).select(*columns, "run")
+    return rows.select(*columns, F.lit(None).cast("long").alias("run"))
 
 
 def failed_ids(failure_log: DataFrame) -> DataFrame:

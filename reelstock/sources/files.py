@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -32,7 +34,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def _subfolder_values(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return
     children = system.listStatusIterator(location)
@@ -54,7 +56,7 @@ def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -64,7 +66,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
@@ -86,15 +88,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    system, location = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, location = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Cannot move {source} to {target}")
@@ -104,7 +106,7 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an ``output`` that is or holds ``source``, since writing replaces it."""
 
     def full(path: str) -> str:
-        system, location = _locate(spark, path)
+        system, location = locate(spark, path)
         return system.makeQualified(location).toString().rstrip("/") + "/"
 
     if full(source).startswith(full(output)):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelstock.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from reelstock.sources import files
-from reelstock.workspace import scratch_path
+from reelstock.workspace import temporary_tables
 
 ARRIVALS = 3
 
@@ -34,7 +34,12 @@ def each_arrival(
 
     After a failure the last micro-batch comes again under the same number.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+
+    def apply_and_tidy(rows: DataFrame, arrival: int) -> None:
+        with temporary_tables(rows.sparkSession):
+            apply(rows, arrival)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
@@ -72,12 +77,12 @@ def replay(
     checkpoint, just as when it is started on a timetable.
     """
     spark = table.sparkSession
-    folder = scratch_path(spark, "replay")
     shares = [number / arrivals for number in range(1, arrivals)]
     cuts = table.select(arrival_order.alias("order")).approxQuantile("order", shares, 0.01)
     arrival = reduce(add, ((arrival_order > cut).cast("int") for cut in cuts), F.lit(0))
-    table.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
     reader = spark.readStream.schema(table.schema)
-    for number in files.numbered_folders(spark, f"{folder}/waiting", "arrival"):
-        files.move(spark, f"{folder}/waiting/arrival={number}", f"{folder}/inbox/{number}")
-        run_available(spark, job(reader.parquet(f"{folder}/inbox/*")))
+    with temporary_tables(spark) as folder:
+        table.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
+        for number in files.numbered_folders(spark, f"{folder}/waiting", "arrival"):
+            files.move(spark, f"{folder}/waiting/arrival={number}", f"{folder}/inbox/{number}")
+            run_available(spark, job(reader.parquet(f"{folder}/inbox/*")))

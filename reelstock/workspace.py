@@ -11,16 +11,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelstock.session import is_local
+from reelstock.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -48,6 +53,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelstock-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder for whatever the block materializes, and remove it when the block ends.
+
+    For work that writes its outputs before it returns. No DataFrame made from these tables may be
+    used afterwards.
+    """
+    folder = scratch_path(spark, "temporary")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    outer = _temporary_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _temporary_folder.reset(outer)
+        system.delete(location, True)
+
+
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -57,6 +80,8 @@ def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder."""
+    if folder := _temporary_folder.get():
+        return store_table(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
     return store_table(rows, scratch_path(rows.sparkSession, label))
 
 

@@ -129,14 +129,15 @@ def test_a_run_that_dies_while_fetching_leaves_its_ids_pending(spark, folder, se
     assert contents(folder) == (FINISHED_BATCHES, FINISHED_FAILURES)
 
 
-def test_a_run_that_starts_at_batch_one_replaces_the_history(spark, tmp_path, service):
+def test_a_run_that_starts_at_batch_one_replaces_the_history(spark, tmp_path, service, monkeypatch):
+    monkeypatch.setattr("reelstock.plans.crawl.ingest._RUNS_PER_CHECKPOINT", 2)
     folder = CrawlFolder(spark, f"{tmp_path}/crawl")
     crawl = Crawl(folder, service, BATCH_SIZE)
     for last in (2, 4, 5):
         crawl.ingest(ids_up_to(spark, last))
     history = folder.report("runs").select("run_id", "write_mode")
     assert sorted(tuples(history)) == [(2, "OVERWRITE"), (3, "APPEND")]
-    assert not Path(folder.failures_path).exists()
+    assert service.asked == [1, 2, 3, 4, 5] and not Path(folder.failures_path).exists()
 
 
 def test_ids_in_an_unreadable_batch_are_fetched_again(spark, folder, service):

@@ -3,17 +3,19 @@
 import csv
 import io
 import json
+import os
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from reelstock.concurrency import run_together
 from reelstock.plans.crawl.store import products_in, resume_points
 from reelstock.sources import batch_files, catalog, delimited, failure_log, id_list
 from reelstock.sources.keyed_table import DELETED, KeyedTable
 from reelstock.sources.tables import load_table
-from reelstock.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from reelstock.workspace import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
 from tests.support import assert_same_rows, csv_rows, frame, stored_batches, table_rows, tuples
 
 TEXT_TABLE = "a string, b string, c string"
@@ -157,6 +159,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_temporary_tables_go_with_their_block_and_take_no_others(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_tables(spark) as folder:
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3), "passing"))
+        assert all(folder in path for path in passing.inputFiles())
+    assert not os.path.exists(folder) and kept.count() == 3
+
+
 def test_only_a_local_session_may_use_a_local_folder():
     def session(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
