@@ -93,12 +93,14 @@ class Crawl:
     def fetch(
         self, block: DataFrame, keep_history: bool, kept_failures: DataFrame | None = None
     ) -> Run:
-        """Look up a block of IDs and journal the answers. Publish the run before the next fetch.
+        """Look up a block of IDs and journal the answers. The caller publishes the run.
 
         A run that starts at batch 1 replaces the history of reports, unless ``keep_history`` says
         that it continues earlier runs. With ``kept_failures`` the failure log is rewritten from
         those rows instead of appended to.
         """
+        if Run.interrupted(self.folder, self.last_run_id):
+            raise RuntimeError(f"Run {self.last_run_id} must be published before the next begins.")
         point = self.resume_point
         appends = point.batch > 1 or (keep_history and self.last_run_id > 0)
         header = RunHeader(

@@ -117,6 +117,13 @@ def test_a_crash_at_any_point_loses_and_doubles_nothing(spark, folder, service,
     assert sorted(tuples(runs)) == [(1, 5, 4), (2, 9, 3)]
 
 
+def test_no_run_begins_before_the_last_is_published(spark, tmp_path, service):
+    crawl = Crawl(CrawlFolder(spark, f"{tmp_path}/crawl"), service)
+    crawl.fetch(ids_up_to(spark, 1), keep_history=True)
+    with pytest.raises(RuntimeError, match="must be published"):
+        crawl.fetch(ids_up_to(spark, 2), keep_history=True)
+
+
 def test_a_run_that_dies_while_fetching_leaves_its_ids_pending(spark, folder, service):
     class DyingService:
         def request(self, ids, max_attempts):
