@@ -41,10 +41,11 @@ def failed_ids(failure_log: DataFrame) -> DataFrame:
 def append_failures(failures: DataFrame, path: str, run_id: int) -> None:
     """Add one run's rows of ID and status to the log, writing nothing if there are none.
 
-    Each run has its own subfolder, so appending the same run again adds no second row.
+    Each run has its own subfolder, so appending the same run again adds no second row. Failures
+    are few and scattered, so they are gathered into files of a useful size.
     """
     if not failures.isEmpty():
-        write_csv(failures.toDF(*FAILURE_HEADER), f"{path}/run={run_id}")
+        write_csv(failures.toDF(*FAILURE_HEADER).hint("rebalance"), f"{path}/run={run_id}")
 
 
 def replace_failures(failures: DataFrame, path: str) -> None:

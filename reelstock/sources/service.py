@@ -19,6 +19,7 @@ ANSWERS_SCHEMA = (
     "retry_after:string,body:string,fetched_at:timestamp_ntz>>"
 )
 _ANSWER_TEXTS = ("error_type", "retry_after", "body")
+_MIN_IDS_PER_TASK = 2000
 
 
 class ProductService(Protocol):
@@ -122,8 +123,8 @@ class RecordedService:
         # For a small block of IDs the optimizer moves the semi-join below the aggregation, so the
         # bodies of other IDs are never shuffled.
         recordings = self._recordings(now).join(ids, "pid", "left_semi")
-        # The work lies in the bodies, so the few bytes of the IDs must not set the number of tasks.
-        tasks = shuffle_tasks(ids.sparkSession)
+        # The work lies in the bodies, so tasks are sized by the number of IDs, not by their bytes.
+        tasks = min(1 + ids.count() // _MIN_IDS_PER_TASK, shuffle_tasks(ids.sparkSession))
         return (
             ids.repartition(tasks, "pid")
             .join(recordings, "pid", "left")
