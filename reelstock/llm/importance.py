@@ -6,7 +6,7 @@ describe the target and the whole raw corpus. A document weighs the ratio of its
 them, and the k highest log weights after Gumbel noise are a weighted sample without replacement.
 
 A bag of n-grams cannot tell a phrase said a hundred times from a hundred phrases, so one further
-bucket stands for every 4-gram that its text has already used.
+bucket stands for every 4-gram that its text uses more than twice.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstock.llm.arrays import Batches, first_and_repeated, owners, text_slices
+from reelstock.llm.arrays import Batches, owners, text_slices
 from reelstock.llm.corpus import load_corpus_table, one_per_id
 from reelstock.llm.tokens import TERMS_AND_MARKS, tokenize
 from reelstock.operators.ordering import number_rows
@@ -40,8 +40,8 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     unigrams, text_of = tokens.hashes(), owners(tokens.bounds)
     bigrams = unigrams[:-1] * _ODD_FACTOR + unigrams[1:]
     fourgrams = (bigrams[:-2] ^ text_of[3:].view(np.uint64)) * _ODD_FACTOR + (bigrams[2:] >> 1)
-    first, _ = first_and_repeated(pa.array(fourgrams))
-    echoes = text_of[3:][~first & (text_of[:-3] == text_of[3:])]
+    codes = pa.array(fourgrams).dictionary_encode().indices.to_numpy()
+    echoes = text_of[3:][(np.bincount(codes) > 2)[codes] & (text_of[:-3] == text_of[3:])]
     paired = text_of[:-1] == text_of[1:]
     hashed = 1 + ((np.concatenate([unigrams, bigrams[paired]]) >> 32) * np.uint64(buckets - 1) >> 32)
     features = np.concatenate([hashed.view(np.int64), np.full(len(echoes), _ECHO_BUCKET)])
