@@ -21,13 +21,13 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def one_per_id(docs: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id``, ``text`` and further text ``columns``, with one row per ID.
+    """``doc_id``, ``text`` and further ``columns``, with one row per ID.
 
     A row without an ID cannot be referred to and is no document. Rows that share an ID are one
     document, whose text is the greatest of theirs. Texts are shuffled only if an ID does repeat.
     """
-    fields = [F.col(name).cast("string").alias(name) for name in ("text", *columns)]
-    rows = docs.select(F.col("doc_id").cast("long"), *fields).where(F.col("doc_id").isNotNull())
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns)
+    rows = rows.where(F.col("doc_id").isNotNull())
     if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return rows
     greatest = F.max(F.struct("text", *columns)).alias("row")
