@@ -30,7 +30,7 @@ _ARROW_TYPES = {
 }
 
 
-def _arrow_table(rows: Iterable, schema: str) -> pa.Table:
+def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
@@ -40,7 +40,7 @@ def _arrow_table(rows: Iterable, schema: str) -> pa.Table:
 def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     """Tuples or dicts as a DataFrame. ``schema`` is a column list or the name of a table."""
     schema = SCHEMAS.get(schema, schema)
-    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def answer(pid: int, attempt: int = 1, second: int = 0, **details) -> dict:
@@ -61,7 +61,7 @@ def answer(pid: int, attempt: int = 1, second: int = 0, **details) -> dict:
 def write_tables(folder: Path, **tables: Iterable) -> str:
     """Write a folder of all tables, leaving empty those that are not given."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
