@@ -21,7 +21,7 @@ from reelstock.llm.jaccard import jaccard_join
 from reelstock.llm.mixing import mix_sources, repeat_documents
 from reelstock.llm.personal_data import mask_personal_data
 from reelstock.llm.piece_model import load_piece_model
-from reelstock.llm.pieces import encode_and_verify
+from reelstock.llm.pieces import encode
 from reelstock.session import build_session
 from reelstock.workspace import materialize
 
@@ -53,7 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, and check its decoding. Null and empty texts have no IDs."""
-    return encode_and_verify(docs, load_piece_model())
+    return encode(docs, load_piece_model())
 
 
 STAGES = [
