@@ -4,6 +4,9 @@ Two members and two groups that they share form a 4-cycle, and every 4-cycle can
 largest corner by stepping only to smaller ones (Chiba and Nishizeki, "Arboricity and subgraph
 listing algorithms", 1985). Each membership then costs the smaller of its group's size and its
 member's degree, so neither a giant group nor a ubiquitous member is ever paired with itself.
+
+Listing the pairs within a group's overlaps can still cost more than pairing the group itself, as it
+does when many large groups are nearly equal. Each group takes the route that lists fewer pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstock.operators.memberships import Memberships
 from reelstock.operators.skew import PAIRING_ROWS_PER_LANE, HotKeys, find_hot_keys, salted_join
-from reelstock.workspace import materialize_counted
+from reelstock.workspace import materialize, materialize_counted
 
 # Starting from a group takes one more join, so a group counts as the larger corner only if it
 # exceeds the member's degree by this factor. Any factor gives the same pairs.
@@ -37,48 +40,62 @@ def _meet(
     return salted_join(lower, higher, on, hot=hot).where(F.col("second") < F.col("first"))
 
 
-def repeated_pairs(sized: Memberships, side: Side | None = None) -> DataFrame:
-    """Every pair of members with two or more groups in common, once, with their count ``shared``.
-
-    ``sized`` comes from ``Memberships.with_sizes``. ``first`` and ``second`` are structs of
-    ``degree`` and ``member``. ``side`` maps a member to a boolean and limits the search to pairs
-    from opposite sides.
-    """
-    rows = sized.rows.where((F.col("degree") > 1) & (F.col("size") > 1)).withColumns(
-        {"member_rank": F.struct("degree", "member"), "group_rank": F.struct("size", "group")}
-    )
+def _routes(sized: Memberships, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The memberships to pair within their group, and the overlaps of each ``anchor`` group's others."""
     group_is_larger = F.col("size") > _GROUP_HANDICAP * F.col("degree")
-
-    # Exact for pairs that share no group larger than both members.
-    from_members = (
-        _meet(rows.where(~group_is_larger), rows, ["group"], side, sized.hot_groups)
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") > 1)
-    )
-
-    anchors = rows.where(group_is_larger).select("member", F.col("group_rank").alias("anchor"))
+    anchored = rows.where(group_is_larger)
     overlaps, overlap_count = materialize_counted(
-        salted_join(rows, anchors, "member", hot=sized.hot_members)
-        .where(F.col("group_rank") < F.col("anchor"))
-        .select(F.col("anchor.group").alias("anchor"), "group", "member_rank"),
+        salted_join(
+            rows, anchored.select("member", F.col("group").alias("anchor")), "member", hot=sized.hot_members
+        )
+        .where(F.col("group") != F.col("anchor"))
+        .select("anchor", "group", "member_rank"),
         "group-overlaps",
     )
     if not overlap_count:
-        return from_members
-
-    # Exact for the others when the anchor is the largest group they share. All remaining counts,
-    # here and above, are too low, so the highest one is right.
-    both_groups = ["anchor", "group"]
-    hot = find_hot_keys(overlaps, both_groups, overlap_count, PAIRING_ROWS_PER_LANE)
-    from_groups = (
-        _meet(overlaps, overlaps, both_groups, side, hot)
-        .groupBy("first", "second", "anchor")
-        .agg((F.count("*") + 1).alias("shared"))
-        .drop("anchor")
+        return rows, None
+
+    pairs = (F.count("*") * (F.count("*") - 1.0)).alias("pairs")
+    by_overlaps = overlaps.groupBy("anchor", "group").agg(pairs).groupBy("anchor").agg(F.sum("pairs"))
+    cheaper_whole = materialize(
+        by_overlaps.toDF("group", "overlap_pairs")
+        .join(anchored.groupBy("group").agg(pairs), "group")
+        .where(F.col("pairs") <= F.col("overlap_pairs"))
+        .select("group"),
+        "whole-groups",
     )
+    paired_whole = salted_join(anchored, cheaper_whole, "group", "left_semi", sized.hot_groups)
     return (
-        from_members.unionByName(from_groups)
-        .groupBy("first", "second")
-        .agg(F.max("shared").alias("shared"))
+        rows.where(~group_is_larger).unionByName(paired_whole),
+        salted_join(overlaps, cheaper_whole.toDF("anchor"), "anchor", "left_anti", sized.hot_groups),
     )
+
+
+def candidate_pairs(sized: Memberships, side: Side | None = None) -> list[DataFrame]:
+    """The pairs met within groups and, if any, within overlaps. They are no more than a self-join's."""
+    rows = sized.rows.where((F.col("degree") > 1) & (F.col("size") > 1))
+    rows = rows.withColumn("member_rank", F.struct("degree", "member"))
+    leading, overlaps = _routes(sized, rows)
+    if overlaps is None:
+        return [_meet(leading, rows, ["group"], side, sized.hot_groups)]
+    return [
+        _meet(higher, lower, on, side, find_hot_keys(higher, on, rows_per_lane=PAIRING_ROWS_PER_LANE))
+        for higher, lower, on in ((leading, rows, ["group"]), (overlaps, overlaps, ["anchor", "group"]))
+    ]
+
+
+def repeated_pairs(sized: Memberships, side: Side | None = None) -> DataFrame:
+    """Every pair of members with two or more groups in common, once, with their count ``shared``.
+
+    ``sized`` comes from ``Memberships.with_sizes``. ``first`` and ``second`` are structs of
+    ``degree`` and ``member``. ``side`` maps a member to a boolean and limits the search to pairs
+    from opposite sides.
+    """
+    pair = ["first", "second"]
+    in_groups, *in_overlaps = candidate_pairs(sized, side)
+    counts = in_groups.groupBy(pair).agg(F.count("*").alias("shared")).where(F.col("shared") > 1)
+    if not in_overlaps:
+        return counts
+    # Each anchor of a pair counts all its groups. The count above then lacks the anchors.
+    anchored = in_overlaps[0].groupBy(*pair, "anchor").agg((F.count("*") + 1).alias("shared"))
+    return counts.unionByName(anchored.drop("anchor")).groupBy(pair).agg(F.max("shared").alias("shared"))

@@ -8,8 +8,9 @@ themselves and salt those alone, so all other keys cost what they would in a pla
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,31 @@ from reelstock.session import shuffle_tasks
 # one whose output grows with the square of its input.
 ROWS_PER_LANE = 20_000
 PAIRING_ROWS_PER_LANE = 1_000
-# A key beyond the hottest 256 holds less than 1/256 of the rows; it joins without salt.
-_MAX_HOT_KEYS = 256
+# So many keys per shuffle task are spread. Any further one fills less than 1/64 of a task.
+_HOT_KEYS_PER_TASK = 64
 _SIGHTINGS_PER_LANE = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys to spread, and the number of lanes to spread each over.
+    """For the hash of each key to spread, the number of lanes that its rows need.
 
     The hashes cover the first ``width`` columns of a join's key. They steer only where rows are
     joined: any value gives the same result.
     """
 
-    hashes: tuple[int, ...] = ()
-    lanes: int = 1
+    lanes: Mapping[int, int] = field(default_factory=dict)
     width: int = 1
 
-    def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is one of the hot ones."""
-        return F.xxhash64(*keys[: self.width]).isin(*self.hashes)
+    def lanes_of(self, keys: Sequence[str]) -> Column:
+        """The number of lanes for a row's key, which is 1 unless it is hot."""
+        tiers = defaultdict(list)
+        for digest, count in self.lanes.items():
+            tiers[count].append(f"{digest}L")
+        # As SQL text, thousands of hashes reach the JVM in one call and are looked up in sets.
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys[: self.width])})"
+        cases = (f"WHEN {hashed} IN ({', '.join(tier)}) THEN {count}" for count, tier in tiers.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -59,7 +65,7 @@ def find_hot_keys(
     rows_per_lane = rows_per_lane or ROWS_PER_LANE
     if row_count is not None and row_count <= rows_per_lane:
         return HotKeys()
-    keys = _as_list(on)
+    keys, tasks = _as_list(on), shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_PER_LANE / rows_per_lane)
     hottest = (
         rows.select(F.xxhash64(*keys).alias("hash"))
@@ -68,12 +74,10 @@ def find_hot_keys(
         .agg((F.count("*") / (fraction * rows_per_lane)).alias("lanes"))
         .where(F.col("lanes") > 1)
         .orderBy(F.desc("lanes"))
-        .take(_MAX_HOT_KEYS)
+        .take(_HOT_KEYS_PER_TASK * tasks)
     )
-    if not hottest:
-        return HotKeys()
-    lanes = min(math.ceil(hottest[0]["lanes"]), 4 * shuffle_tasks(rows.sparkSession))
-    return HotKeys(tuple(row["hash"] for row in hottest), lanes, len(keys))
+    lanes = {digest: min(2 ** math.ceil(math.log2(needed)), 4 * tasks) for digest, needed in hottest}
+    return HotKeys(lanes, len(keys))
 
 
 def salted_join(
@@ -93,15 +97,14 @@ def salted_join(
     keys = _as_list(on)
     if hot is None:
         hot = find_hot_keys(rows, keys)
-    if not hot.hashes:
+    if not hot.lanes:
         return rows.join(lookup, keys, how)
     if rows.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"The types of {keys} differ between the two sides.")
 
-    is_hot = hot.holds(keys)
+    lanes = hot.lanes_of(keys)
     # The source partition separates exact copies, and is the same when a task runs again.
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.lanes))
-    last_lane = F.when(is_hot, hot.lanes - 1).otherwise(0)
-    dealt = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    dealt = rows.withColumn("_lane", F.when(lanes > 1, lane).otherwise(0))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

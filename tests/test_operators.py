@@ -13,7 +13,7 @@ from reelstock.operators import ordering
 from reelstock.operators.batching import ResumePoint, assign_batches
 from reelstock.operators.components import connected_components
 from reelstock.operators.memberships import Memberships
-from reelstock.operators.pairs import repeated_pairs
+from reelstock.operators.pairs import candidate_pairs, repeated_pairs
 from reelstock.operators.pointers import follow_pointers
 from reelstock.operators.similarity import similar_groups
 from reelstock.operators.skew import find_hot_keys, salted_join
@@ -86,7 +86,7 @@ def test_salted_join_equals_plain_join(many_tasks, how, lowest_key):
     lookup = many_tasks.range(lowest_key, 100).select(
         F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("found")
     )
-    assert len(find_hot_keys(rows, "key").hashes) == 2
+    assert len(find_hot_keys(rows, "key").lanes) == 2
     assert_same_rows(tuples(salted_join(rows, lookup, "key", how)), tuples(rows.join(lookup, "key", how)))
 
 
@@ -97,6 +97,14 @@ def test_salted_join_spreads_a_hot_key(many_tasks):
     assert largest_task_share(salted_join(rows, totals, "key")) < 0.2
 
 
+def test_hundreds_of_hot_keys_each_get_the_lanes_that_they_need(many_tasks):
+    rows = many_tasks.range(13_000).withColumn("key", F.least(F.expr("id div 30"), F.lit(400)))
+    lanes = find_hot_keys(rows, "key").lanes_of(["key"])
+    assert Counter(
+        row[0] for row in many_tasks.range(402).toDF("key").select(lanes).collect()
+    ) == {4: 400, 32: 1, 1: 1}
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(many_tasks):
     chain = Random(0).sample(range(1, 301), 300)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 500)), (900, 900)] * 2
@@ -152,6 +160,18 @@ def test_a_giant_group_is_not_paired_up(spark):
     assert repeated_pairs(Memberships.of(rows).with_sizes()).count() == 50_000
 
 
+@pytest.mark.parametrize("shift", [0, 1], ids=["identical", "nearly identical"])
+def test_many_like_groups_list_no_more_pairs_than_a_self_join(spark, shift):
+    group = F.expr("id div 400")
+    rows = spark.range(40 * 400).select(
+        (F.col("id") % 400 + shift * group).alias("member"), group.alias("group")
+    )
+    memberships = Memberships.of(rows).with_sizes()
+    assert sum(pairs.count() for pairs in candidate_pairs(memberships)) <= 40 * 400 * 399 // 2
+    in_all = 400 - 39 * shift
+    assert repeated_pairs(memberships).where("shared = 40").count() == in_all * (in_all - 1) // 2
+
+
 @pytest.mark.parametrize(("threshold", "min_shared"), [(Fraction(3, 5), 3), (Fraction(1, 3), 1)])
 def test_similar_groups_equal_comparing_all_pairs(many_tasks, threshold, min_shared):
     groups = uneven_groups() | {900: {1, 2, 3}, 901: {1, 2, 3, 901, 902}, 902: {1, 2, 3, 903}}
