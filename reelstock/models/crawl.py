@@ -53,7 +53,7 @@ def estimate_prices(stored_products: DataFrame) -> DataFrame:
         for text in ("name", "url_key")
         for place in (1, 2)
     )
-    tokens = F.concat(*leading, tagged("name", words("name")), words("description"))
+    tokens = F.concat(*leading, tagged("title", words("name", "url_key")), words("description"))
     products = materialize(current_products(stored_products).drop("images_url"), "products")
     examples = products.withColumns({"tokens": tokens, "label": F.log(price)})
     is_priced = F.coalesce((price > 0) & (price < float("inf")), F.lit(False))

@@ -58,7 +58,7 @@ def graded(tag: str, measure: Column) -> Column:
     return tagged(tag, F.sequence(F.lit(_GRADES // 2).cast("long"), step).cast("array<string>"))
 
 
-def with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame) -> DataFrame:
     """Add ``features``, the vector that tells which of a row's ``tokens`` occur."""
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
     return hasher.transform(rows)
@@ -74,7 +74,7 @@ def _prepared(training: DataFrame) -> tuple[DataFrame, dict]:
         lowest=F.min(label),
         highest=F.max(label),
     )
-    return with_features(examples), labels
+    return _with_features(examples), labels
 
 
 def _settings(size: int) -> dict:
@@ -102,7 +102,7 @@ def predict_value(training: DataFrame, targets: DataFrame, outlier_share: float)
         examples = examples.withColumn("label", clamped(F.col("label"), low, high))
         model = LinearRegression(solver="l-bfgs", **_settings(labels["size"])).fit(examples)
     within_experience = clamped(F.col("prediction"), labels["lowest"], labels["highest"])
-    return model.transform(with_features(targets)).withColumn("prediction", within_experience)
+    return model.transform(_with_features(targets)).withColumn("prediction", within_experience)
 
 
 def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
@@ -113,4 +113,4 @@ def predict_chance(training: DataFrame, targets: DataFrame) -> DataFrame:
             return targets.withColumn("score", F.lit(labels["lowest"] if labels["size"] else 0.5))
         model = LogisticRegression(family="binomial", **_settings(labels["size"])).fit(examples)
     chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_features(targets)).withColumn("score", chance)
+    return model.transform(_with_features(targets)).withColumn("score", chance)

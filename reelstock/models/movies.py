@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.functions.dates import date_key
 from reelstock.functions.names import split_names
 from reelstock.functions.numbers import positive_number
-from reelstock.models.linear import (
-    graded,
-    held_out,
-    predict_chance,
-    predict_value,
-    tagged,
-    with_features,
-    words,
-)
+from reelstock.models.linear import graded, held_out, predict_chance, predict_value, tagged, words
+from reelstock.models.naive_bayes import predict_class
 from reelstock.plans.catalog import terms
-from reelstock.plans.catalog.reports import name_counts
 from reelstock.sources.tables import load_table
 
 FIRST_FORECAST_YEAR = 2018
-# The genre model has one weight per class and bucket. Rarer names than these are misspellings.
-MAX_GENRE_CLASSES = 32
 
 
 def _magnitude(column: str, typical: float) -> Column:
@@ -78,23 +67,10 @@ def score_high_ratings(movies: DataFrame) -> DataFrame:
 def suggest_genres(movies: DataFrame) -> DataFrame:
     """A genre, by naive Bayes on the texts, for movies without one and a held-out fifth."""
     trains = (F.size(split_names(F.col("genres"))) > 0) & ~held_out("movie_id")
-    examples = with_features(movies.withColumn("tokens", words("overview", "tagline", "keywords")))
-    targets = examples.where(~trains)
-    counts = name_counts(movies.where(trains), "genres", "genre", "mentions")
-    usual = counts.orderBy(F.desc("mentions"), "genre").take(MAX_GENRE_CLASSES)
-    genres = F.lit([row["genre"] for row in usual]).cast("array<string>")
-    if usual:
-        training = (
-            examples.where(trains)
-            .select("features", terms.each_genre())
-            .withColumn("label", F.array_position(genres, F.col("genre")) - 1)
-            .where(F.col("label") >= 0)
-        )
-        targets = NaiveBayes(smoothing=0.1).fit(training).transform(targets)
-    else:
-        targets = targets.withColumn("prediction", F.lit(None))
-    suggestion = F.get(genres, F.col("prediction").cast("int"))
-    return targets.select("movie_id", "genres", suggestion.alias("suggested_genre"))
+    examples = movies.withColumn("tokens", words("overview", "tagline", "keywords"))
+    training = examples.where(trains).select("tokens", terms.each_genre()).withColumnRenamed("genre", "label")
+    suggested = predict_class(training, examples.where(~trains).select("movie_id", "genres", "tokens"))
+    return suggested.withColumnRenamed("prediction", "suggested_genre")
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

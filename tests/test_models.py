@@ -172,3 +172,19 @@ def test_recommended_actors_are_cast_later(spark, large_dir):
     newly_cast = {director: (later[director] & actors) - known[director] for director in known}
     hits = Counter(bool(new & offered[director]) for director, new in newly_cast.items() if new)
     assert hits[True] >= 0.4 * hits.total()
+
+
+def test_every_one_of_many_genres_can_be_suggested(spark):
+    rows = [
+        {"movie_id": n, "genres": f"Genre {n // 10}", "overview": f"a tale of topic{n // 10}"}
+        for n in range(400)
+    ]
+    suggested = movies.suggest_genres(frame(spark, rows, "movies")).collect()
+    assert len(suggested) == 80 and all(row.suggested_genre == row.genres for row in suggested)
+
+
+def test_every_word_of_the_url_key_bears_on_the_price(spark):
+    kinds = [("desk-lamp-plain", 10.0), ("desk-lamp-gold", 1000.0)]
+    rows = [dict(zip(("url_key", "price"), kinds[n % 2]), batch=1, slot=n, id=n) for n in range(200)]
+    estimates = dict(tuples(crawl.estimate_prices(frame(spark, rows, "stored_products")).drop("id")))
+    assert estimates[10.0] < 20 and estimates[1000.0] > 500
