@@ -19,24 +19,45 @@ class Ledger:
     A streaming ``dropDuplicates`` without a watermark would hold every key in executor state and
     send all copies of one key to one task. Here the keys rest in Parquet, and copies are merged
     before the shuffle. Rows with the same key must be equal.
+
+    After ``compact_every`` arrivals all rows are rewritten in order of key, so a read opens no more
+    folders than that and can skip row groups by key.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
+    compact_every: int = 16
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The latest compacted table of the arrivals before one, and the folders of those since."""
+
+        def numbers(name: str) -> list[int]:
+            return [
+                n for n in files.numbered_folders(self.spark, self.path, name) if before is None or n < before
+            ]
+
+        whole = (
+            n
+            for n in reversed(numbers("through"))
+            if files.is_committed(self.spark, f"{self.path}/through={n}")
+        )
+        through = next(whole, -1)
+        compacted = [f"{self.path}/through={through}"] if through >= 0 else []
+        return compacted + [f"{self.path}/arrival={n}" for n in numbers("arrival") if n > through]
 
     def read(self, before: int | None = None) -> DataFrame:
         """All admitted rows, or those admitted before an arrival."""
-        arrivals = files.numbered_folders(self.spark, self.path, "arrival")
-        paths = [f"{self.path}/arrival={n}" for n in arrivals if before is None or n < before]
-        if not paths:
+        if not (paths := self._folders(before)):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def admit(self, rows: DataFrame, arrival: int) -> DataFrame:
         """Append the rows with new keys and return them. Repeating an arrival changes nothing."""
         key = F.col(self.key)
+        if len(self._folders(arrival)) >= self.compact_every:
+            files.marked_writer(self.read(arrival).orderBy(key)).parquet(f"{self.path}/through={arrival - 1}")
         # Keys that mostly ascend let this range skip nearly all of the ledger's row groups.
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         earlier = self.read(before=arrival).where(key.between(lowest, highest))

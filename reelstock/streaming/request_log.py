@@ -30,7 +30,7 @@ from reelstock.sources.keyed_table import DELETED, KeyedTable
 from reelstock.sources.tables import load_table
 from reelstock.streaming.ledger import Ledger
 from reelstock.streaming.runner import each_arrival, replay
-from reelstock.workspace import materialize, scratch_path
+from reelstock.workspace import materialize, materialize_measured, scratch_path
 
 HEALTH_WINDOW_SECONDS = 300
 LATE_AFTER_SECONDS = 600
@@ -158,8 +158,8 @@ def throttle_episodes(throttled: DataFrame, gap_seconds: int = EPISODE_GAP_SECON
 class ThrottleEpisodes:
     """Keeps in ``table`` the episodes in which the service throttled a run.
 
-    A late row can start an episode earlier or join two, so the runs that an arrival touches are
-    grouped again and the episodes that this absorbs are deleted.
+    A late row can start an episode earlier or join two, so the episodes within a gap of a run's new
+    rows are grouped again, and those that this absorbs are deleted.
     """
 
     _KEY = ("run_id", "first_at")
@@ -180,14 +180,28 @@ class ThrottleEpisodes:
         return each_arrival(throttled, self.output, self._apply)
 
     def _apply(self, throttled: DataFrame, arrival: int) -> None:
-        runs = self.throttled.admit(throttled, arrival).select("run_id").distinct()
-        requests = salted_join(self.throttled.read(before=arrival + 1), runs, "run_id", "left_semi")
-        current = materialize(throttle_episodes(requests), "episodes")
-        absorbed = (
+        moment, gap = F.col("fetched_at"), F.expr(f"INTERVAL '{EPISODE_GAP_SECONDS}' SECOND")
+        new = self.throttled.admit(throttled, arrival)
+        spans = new.groupBy("run_id").agg(F.min(moment).alias("since"), F.max(moment).alias("until"))
+        touched = (
             self.table.read(before=arrival)
-            .join(runs, "run_id", "left_semi")
-            .join(current, list(self._KEY), "left_anti")
+            .join(spans, "run_id")
+            .where((F.col("last_at") >= F.col("since") - gap) & (F.col("first_at") <= F.col("until") + gap))
+            .drop("since", "until")
+        )
+        reach, overall = materialize_measured(
+            spans.union(touched.select("run_id", "first_at", "last_at"))
+            .groupBy("run_id")
+            .agg(F.min("since").alias("since"), F.max("until").alias("until")),
+            "episode-reach",
+            since=F.min("since").cast("string"),
         )
+        recent = self.throttled.read(before=arrival + 1).where(
+            moment >= F.lit(overall["since"]).cast("timestamp_ntz")
+        )
+        requests = salted_join(recent, reach, "run_id").where(moment.between(F.col("since"), F.col("until")))
+        current = materialize(throttle_episodes(requests), "episodes")
+        absorbed = touched.join(current, list(self._KEY), "left_anti")
         changes = current.withColumn(DELETED, F.lit(False))
         self.table.upsert(changes.unionByName(absorbed.withColumn(DELETED, F.lit(True))), arrival)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstock.plans.crawl.ingest_sql import CRAWLED_AFRESH
 from reelstock.sources.tables import SCHEMAS, load_table
 from reelstock.streaming import catalog, id_feed, request_log
+from reelstock.streaming.ledger import Ledger
 from reelstock.streaming.request_log_sql import LOOKUP_OUTCOMES_SQL
 from reelstock.streaming.runner import replay, run_available
 from tests.support import answer, assert_matches_sql, frame, tuples
@@ -106,3 +107,12 @@ def test_a_streamed_crawl_stores_each_id_once_in_full_batches(spark, request, ta
     assert_matches_sql(result.drop("batch"), f"WITH {CRAWLED_AFRESH} SELECT {columns} FROM crawled", data_dir)
     sizes = Counter(row.batch for row in result.collect() if row.status == "OK")
     assert sizes == Counter(place // 1000 + 1 for place in range(sizes.total()))
+
+
+def test_a_ledger_reads_few_folders_after_many_arrivals(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", "id", compact_every=3)
+    for arrival in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        assert tuples(ledger.admit(spark.range(arrival + 1), arrival)) == [(arrival,)]
+        assert len({Path(file).parent for file in ledger.read().inputFiles()}) <= 3
+    assert sorted(tuples(ledger.read())) == [(n,) for n in range(8)]
+    assert ledger.read(before=4).count() == 4
