@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is quoted text or plain text; a CR belongs to it unless an LF follows. All repetition is
-# possessive, so matching takes no stack and no backtracking however long a record is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# All repetition is possessive, so matching takes no stack and no backtracking however long a
+# record is.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def separator_pattern(separator: str) -> str:
@@ -18,16 +17,29 @@ def separator_pattern(separator: str) -> str:
     return rf"\x{{{ord(separator):x}}}"
 
 
+def _field(separator: str) -> str:
+    """Quoted text or plain text. A CR belongs to the field unless an LF follows."""
+    plain = rf"[^{separator_pattern(separator)}\r\n]*+"
+    return rf'(?:"{_QUOTED_TEXT}")?+{plain}(?:\r(?!\n){plain})*+'
+
+
 def csv_records(content: Column) -> Column:
-    """The records of comma-separated text, without line ends and empty lines.
+    """The records of comma-separated text, without byte order mark, line ends and empty lines.
 
     Line breaks inside quoted fields stay within their record.
     """
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    record = rf"(?!\r?\n|\z){_field(',')}(?:,{_field(',')})*+"
+    return F.regexp_extract_all(content, F.lit(rf"(?:\A﻿)?+({record})"), 1)
+
+
+def ends_within_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a line that begins a record ends inside a quoted field, so that the record goes on."""
+    closed_fields = rf'(?:(?!"{_QUOTED_TEXT}\z){_field(separator)}{separator_pattern(separator)})*+'
+    return line.contains('"') & line.rlike(rf'\A{closed_fields}"{_QUOTED_TEXT}\z')
 
 
-def csv_fields(record: Column) -> Column:
-    """The unquoted fields of one comma-separated record, null where empty.
+def csv_fields(record: Column, separator: str = ",") -> Column:
+    """The unquoted fields of one record, null where empty.
 
     ``from_csv`` is not used because it ends a record at U+FFFF and then misreads the next one.
     """
@@ -38,8 +50,8 @@ def csv_fields(record: Column) -> Column:
         text = F.when(field.startswith(quote) & field.endswith(quote), inside).otherwise(field)
         return F.when(~field.isin("", '""'), text)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(fields, unquoted)
+    pattern = f"({_field(separator)}){separator_pattern(separator)}"
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1), unquoted)
 
 
 def physical_lines(content: Column) -> Column:

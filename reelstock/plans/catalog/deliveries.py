@@ -10,7 +10,8 @@ from reelstock.functions.delimited import join_fields, physical_lines, split_fie
 from reelstock.operators.selection import latest_per_key
 from reelstock.operators.skew import salted_join
 from reelstock.sources.catalog import DELIVERY_ORDER, load_records, parse_deliveries, valid_movies
-from reelstock.sources.delimited import transcode, write_csv
+from reelstock.sources.delimited import write_csv
+from reelstock.sources.records import transcode
 from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, load_table
 from reelstock.workspace import materialize, scratch_path
 
@@ -66,14 +67,15 @@ def merge_deliveries(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
 def corrections(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each known movie that a merge would change, the columns that get a new value.
 
-    A value is new if none of the movie's rows has it. Empty text counts as null, as it does in CSV.
+    A merge replaces all of a movie's rows, so a value is new if any of them has another. Empty text
+    counts as null, as it does in CSV.
     """
     winners = latest_per_key(delivered.select(*MOVIE_COLUMNS, *DELIVERY_ORDER), ["movie_id"], DELIVERY_ORDER)
     winners = winners.select("movie_id", "file_id", F.struct(*MOVIE_TEXT_COLUMNS).alias("delivered"))
 
     def name_if_new(name: str) -> Column:
         is_held = F.nullif(F.col(name), F.lit("")).eqNullSafe(F.col("delivered")[name])
-        return F.when(~F.bool_or(is_held), name)
+        return F.when(F.bool_or(~is_held), name)
 
     changed = F.array_compact(F.array(*map(name_if_new, MOVIE_TEXT_COLUMNS)))
     return (

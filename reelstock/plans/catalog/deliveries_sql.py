@@ -36,7 +36,7 @@ SELECT movie_id, 'kept', NULL, title, vote_average, revenue
 FROM movies ANTI JOIN current_versions USING (movie_id)"""
 
 _NEW_VALUES = ", ".join(
-    f"CASE WHEN bool_and(nullif(held.{name}, '') IS DISTINCT FROM sent.{name}) THEN '{name}' END"
+    f"CASE WHEN bool_or(nullif(held.{name}, '') IS DISTINCT FROM sent.{name}) THEN '{name}' END"
     for name in MOVIE_TEXT_COLUMNS
 )
 CORRECTIONS_SQL = f"""WITH {RECORDS}

@@ -17,7 +17,6 @@ from reelstock.operators.selection import top_ranked, with_present
 from reelstock.plans.catalog import terms
 from reelstock.sources.catalog import load_records, read_deliveries
 from reelstock.sources.delimited import read_csv, write_csv
-from reelstock.sources.files import require_apart
 from reelstock.sources.tables import MOVIE_COLUMNS, SCHEMAS, load_table, table_path
 from reelstock.workspace import materialize, scratch_path
 
@@ -134,19 +133,11 @@ def write_reports(movies: DataFrame, output: str) -> None:
 
     def write(name: str) -> None:
         report, _ = REPORTS[name]
-        write_csv(report(movies), f"{output}/{name}")
+        write_csv(report(movies.select(*MOVIE_COLUMNS)), f"{output}/{name}")
 
     run_together(movies.sparkSession, *(partial(write, name) for name in REPORTS))
 
 
-def report_on_files(spark: SparkSession, source: str, output: str) -> None:
-    """Parse CSV files once, into ``<output>/records``, and write all reports on the valid ones."""
-    for part in ("records", *REPORTS):
-        require_apart(spark, source, f"{output}/{part}")
-    loaded = load_records(read_deliveries(spark, source), f"{output}/records")
-    write_reports(loaded.where("is_valid").select(*MOVIE_COLUMNS), output)
-
-
 def digest_reports(spark: SparkSession, output: str) -> DataFrame:
     """The headline figures of written reports, as ``(section, rank_no, label, amount)``."""
     written = {
@@ -218,5 +209,6 @@ def movies_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all seven reports from the delivered CSV files and digest them."""
     output = scratch_path(spark, "catalog-reports")
-    report_on_files(spark, table_path(data_dir, "movie_files"), output)
+    loaded = load_records(read_deliveries(spark, table_path(data_dir, "movie_files")), f"{output}/records")
+    write_reports(loaded.where("is_valid"), output)
     return digest_reports(spark, output)

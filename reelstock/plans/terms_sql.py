@@ -76,17 +76,18 @@ CREDITS = """credited AS (
 
 RECORDS = rf"""record_texts AS (
     SELECT file_id, delivered_at, unnest(texts) AS text, generate_subscripts(texts, 1) AS place
-    FROM (SELECT *, regexp_extract_all(content, '("[^"]*"|[^"\r\n])+') AS texts FROM movie_files)),
+    FROM (SELECT *, regexp_extract_all(ltrim(content, chr(65279)), '("[^"]*"|[^"\r\n])+') AS texts
+        FROM movie_files)),
 record_fields AS (
     SELECT *, [
         nullif(CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END, '')
         FOR raw IN regexp_extract_all(text || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
-    FROM record_texts WHERE place > 1),
+    FROM record_texts),
 records AS (
     SELECT *, len(fields) = {len(MOVIE_COLUMNS)} AND {as_id('fields[1]')} IS NOT NULL AS is_valid,
         {as_id('fields[1]')} AS movie_id,
         {', '.join(f'fields[{at}] AS {name}' for at, name in enumerate(MOVIE_TEXT_COLUMNS, 2))}
-    FROM record_fields),
+    FROM record_fields WHERE place > 1),
 delivered AS (SELECT * FROM records WHERE is_valid),
 current_versions AS (
     SELECT * FROM delivered QUALIFY row_number() OVER (

@@ -1,72 +1,115 @@
 """The movie catalog in its three forms: a table, CSV files, and a table of whole CSV files.
 
-Both CSV forms become *records*: their place in the delivery order, the 21 text ``fields``,
-``is_valid``, and the raw ``record`` text of those that are not valid.
+Reports take CSV records as they come, whatever their width or first field. To be loaded or merged,
+a record must be valid; such *records* have their place in the delivery order, the 21 text
+``fields``, ``is_valid``, and the raw ``record`` text of those that are not valid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from reelstock.functions.delimited import csv_fields, csv_records, join_fields
+from reelstock.functions.dates import in_utc
+from reelstock.functions.delimited import csv_fields, csv_records
 from reelstock.functions.ids import parse_id
 from reelstock.operators.selection import with_present
-from reelstock.sources.delimited import MALFORMED, read_records
+from reelstock.operators.skew import find_hot_keys, salted_join
 from reelstock.sources.files import is_parquet
+from reelstock.sources.records import read_records
 from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, read_table
-from reelstock.workspace import store_table
+from reelstock.workspace import materialize, materialize_counted, store_table
+
+_log = logging.getLogger(__name__)
 
 # Of several delivered versions of a movie, the last in this order is current.
 DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
 _ORIGIN_SCHEMA = "delivered_at timestamp_ntz, file_id bigint, record_no bigint"
 
 
-def _verdict(fields: Column, has_all_fields: Column, raw_text: Column) -> list[Column]:
-    """The columns that all records share. A valid one has 21 fields, the first of them an ID."""
-    is_valid = has_all_fields & parse_id(fields["movie_id"]).isNotNull()
-    return [
-        is_valid.alias("is_valid"),
-        fields.alias("fields"),
-        F.when(~is_valid, raw_text).alias("record"),
-    ]
+@dataclass(frozen=True)
+class Layout:
+    """A catalog's separator, and the places, from 1, of the columns that are not in their usual one."""
 
+    separator: str = ","
+    positions: Mapping[str, int] = field(default_factory=dict)
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records in a table or stream of files, each with its file's other columns."""
+    def __post_init__(self) -> None:
+        for name, place in self.positions.items():
+            if name not in MOVIE_COLUMNS or place < 1:
+                raise ValueError(f"{name}={place} is not a catalog column with a place from 1.")
+
+    def column(self, name: str) -> Column:
+        """A column's text within ``fields``; null if the record is too short."""
+        return F.get("fields", self.positions.get(name, MOVIE_COLUMNS.index(name) + 1) - 1)
+
+
+def delivered_records(deliveries: DataFrame) -> DataFrame:
+    """All records in a table or stream of files, with the header as ``record_no`` 0."""
     origin = [name for name in deliveries.columns if name != "content"]
-    record, values = F.col("record"), F.col("values")
     texts = deliveries.select(
         *origin, F.posexplode(csv_records(F.col("content"))).alias("record_no", "record")
-    ).where(F.col("record_no") > 0)
-    fields = F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(MOVIE_COLUMNS)))
-    return with_present(texts, "values", csv_fields(record)).select(
+    ).withColumn("record_no", F.col("record_no").cast("long"))
+    return with_present(texts, "fields", csv_fields(F.col("record")))
+
+
+def filed_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """The same from files on disk. A file's ID is the hash of its path, and it came when last modified."""
+    records = read_records(spark, path, separator).withColumnRenamed("modified_at", "delivered_at")
+    return records.select(F.xxhash64("file_path").alias("file_id"), "*")
+
+
+def _validated(records: DataFrame) -> DataFrame:
+    """The records but the headers. A valid one has 21 fields, the first of them an ID."""
+    origin = [name for name in records.columns if name not in ("record", "fields")]
+    is_valid = (F.size("fields") == len(MOVIE_COLUMNS)) & parse_id(F.get("fields", 0)).isNotNull()
+    return records.where(F.col("record_no") > 0).select(
         *origin,
-        F.col("record_no").cast("long"),
-        *_verdict(fields, F.size(values) == len(MOVIE_COLUMNS), record),
+        is_valid.alias("is_valid"),
+        F.struct(*(Layout().column(name).alias(name) for name in MOVIE_COLUMNS)).alias("fields"),
+        F.when(~is_valid, F.col("record")).alias("record"),
+    )
+
+
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The records in a table or stream of files, each with its file's other columns."""
+    return _validated(delivered_records(deliveries))
+
+
+def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The records of CSV files as they arrive. Each file is read whole."""
+    file = F.col("_metadata")
+    return parse_deliveries(
+        spark.readStream.text(inbox, wholetext=True).select(
+            F.xxhash64(file["file_path"]).alias("file_id"),
+            file["file_path"].alias("file_path"),
+            in_utc(file["file_modification_time"]).alias("delivered_at"),
+            F.col("value").alias("content"),
+        )
     )
 
 
-def read_csv_records(
-    reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool = True
-) -> DataFrame:
-    """The records of the CSV files at ``path``.
+def in_catalogs(records: DataFrame) -> DataFrame:
+    """Add each record's ``header``, and as ``catalog_id`` the lowest ID of the files that have it.
 
-    A file's ID is the hash of its ``file_path``, and it was delivered when it was last modified.
-    ``record_no`` ascends within a file that is read whole; a stream does not have it.
+    Each catalog keeps one header record, with null ``fields``.
     """
-    parsed = read_records(reader, path, MOVIE_COLUMNS, multi_line=multi_line)
-    origin = [
-        F.xxhash64("file_path").alias("file_id"),
-        "file_path",
-        F.col("modified_at").alias("delivered_at"),
-    ]
-    if not parsed.isStreaming:
-        origin.append(F.monotonically_increasing_id().alias("record_no"))
-    raw_text = F.coalesce(MALFORMED, join_fields(F.array(*MOVIE_COLUMNS), ","))
-    has_all_fields = F.col(MALFORMED).isNull()
-    return parsed.select(*origin, *_verdict(F.struct(*MOVIE_COLUMNS), has_all_fields, raw_text))
+    records, count = materialize_counted(records.drop("record"), "records")
+    is_header = F.col("record_no") == 0
+    headers = records.where(is_header).select("file_id", F.col("fields").alias("header"))
+    catalogs = headers.groupBy("header").agg(F.min("file_id").alias("catalog_id"))
+    files = salted_join(headers, catalogs, "header", hot=find_hot_keys(headers, "header", count))
+    return (
+        salted_join(
+            records, materialize(files, "files"), "file_id", hot=find_hot_keys(records, "file_id", count)
+        )
+        .where(~is_header | (F.col("file_id") == F.col("catalog_id")))
+        .withColumn("fields", F.when(~is_header, F.col("fields")))
+    )
 
 
 def movie_rows(records: DataFrame) -> DataFrame:
@@ -98,18 +141,46 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The records at ``path``: CSV files, or a Parquet table that holds whole files."""
     if is_parquet(spark, path):
         return parse_deliveries(read_table(spark, path, "movie_files"))
-    return read_csv_records(spark.read, path)
+    return _validated(filed_records(spark, path))
 
 
-def read_catalog(
-    spark: SparkSession, path: str, multi_line: bool = True, with_origin: bool = False
-) -> DataFrame:
-    """The catalog at ``path``: a Parquet table, or the valid records of CSV files with headers.
+def load_valid(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Load the records at ``source`` into ``path``, log how many are invalid, and return the others.
 
-    ``with_origin`` also reads the delivery that each row of a merged table came from.
+    Records without a single valid one are an error, as they are no catalog of this form.
+    """
+    loaded = load_records(read_deliveries(spark, source), path)
+    valid, invalid = loaded.agg(F.count_if("is_valid"), F.count_if(~F.col("is_valid"))).first()
+    complaint = f"{invalid} of {valid + invalid} records of {source} are invalid; see {path}/is_valid=false"
+    if invalid and not valid:
+        raise ValueError(complaint)
+    if invalid:
+        _log.warning(complaint)
+    return loaded.where("is_valid")
+
+
+def read_as_delivered(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
+    """All records of CSV files, ``in_catalogs``. Those not as wide as their header are logged and kept."""
+    records = in_catalogs(filed_records(spark, path, layout.separator))
+    ragged = records.where(F.array_size("fields") != F.array_size("header"))
+    count, file_path = ragged.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        _log.warning("%d records are not as wide as their header, for example in %s", count, file_path)
+    return records
+
+
+def read_catalog(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
+    """The catalog at ``path``: a Parquet table, or every record of CSV files with headers.
+
+    Fields that a record lacks are null, and so is a ``movie_id`` that is no ID.
     """
-    if not is_parquet(spark, path):
-        return valid_movies(read_csv_records(spark.read, path, multi_line)).select(*MOVIE_COLUMNS)
-    if with_origin:
-        return spark.read.schema(f"{SCHEMAS['movies']}, {_ORIGIN_SCHEMA}").parquet(path)
-    return read_table(spark, path, "movies")
+    if is_parquet(spark, path):
+        return read_table(spark, path, "movies")
+    records = read_as_delivered(spark, path, layout).where(F.col("fields").isNotNull())
+    texts = (layout.column(name).alias(name) for name in MOVIE_TEXT_COLUMNS)
+    return records.select(parse_id(layout.column("movie_id")).alias("movie_id"), *texts)
+
+
+def read_merged_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog table, with the delivery that each row came from if an earlier merge wrote it."""
+    return spark.read.schema(f"{SCHEMAS['movies']}, {_ORIGIN_SCHEMA}").parquet(path)

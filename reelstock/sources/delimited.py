@@ -1,23 +1,19 @@
-"""Quoted, delimited files whose fields survive a trip to disk unchanged.
+"""Tables as quoted, delimited files whose fields survive a trip to disk unchanged.
 
 Spark's defaults trim spaces on writing, escape with a backslash and end a record at any line
-break. These readers and writers follow RFC 4180 instead.
+break. This reader and writer follow RFC 4180 instead. For files from elsewhere, see ``records``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelstock.functions.dates import in_utc
-
-MALFORMED = "_malformed"
-
-_DIALECT = {
+_FILE_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
     "escape": '"',
     # Left unset, this makes the parser drop NUL characters from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -26,13 +22,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_RECORD_OPTIONS = _DIALECT | {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MALFORMED,
-    # A record with more fields than this stops the job instead of being marked as malformed.
-    "maxColumns": "500000",
-}
-_FILE_OPTIONS = _DIALECT | {"header": "true", "multiLine": "true"}
 
 
 def write_csv(
@@ -49,45 +38,3 @@ def read_csv(
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote. Only empty text changes: it becomes null."""
     return spark.read.schema(schema).options(**_FILE_OPTIONS, sep=separator).csv(path)
-
-
-def read_records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    columns: Sequence[str],
-    separator: str = ",",
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read files from elsewhere, with LF or CRLF line ends, binding ``columns`` by position.
-
-    Adds ``file_path``, ``modified_at``, and ``_malformed`` with the text of a record that has too
-    few or too many fields. A CR at the end of the last field counts as part of the line end. A file
-    is read by one task; if no field holds a line break, ``multi_line=False`` lets it be split.
-    """
-    options = {**_FILE_OPTIONS, **_RECORD_OPTIONS, "multiLine": multi_line, "columnPruning": False}
-    schema = ", ".join(f"{name} string" for name in (*columns, MALFORMED))
-    records = reader.schema(schema).options(**options, sep=separator).csv(path)
-    first, last = F.col(columns[0]), F.col(columns[-1])
-    is_empty_line = first.eqNullSafe("\r") & F.btrim(MALFORMED, F.lit("\r")).eqNullSafe("")
-    return (
-        records.withColumn("file_path", F.col("_metadata.file_path"))
-        .withColumn("modified_at", in_utc(F.col("_metadata.file_modification_time")))
-        .where(~is_empty_line)
-        .withColumn(columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-    )
-
-
-def transcode(
-    spark: SparkSession, source: str, target: str, from_separator: str, to_separator: str
-) -> None:
-    """Rewrite delimited files with another separator, keeping the header and every field.
-
-    A record with more or fewer fields than the header stops the job rather than lose a field.
-    """
-    header = spark.read.options(**_FILE_OPTIONS, sep=from_separator).csv(source).columns
-    header[-1] = header[-1].removesuffix("\r")
-    places = [f"field_{number}" for number in range(len(header))]
-    complaint = F.concat(F.lit(f"A record does not have {len(header)} fields: "), F.col(MALFORMED))
-    records = read_records(spark.read, source, places, from_separator)
-    checked = records.where(F.assert_true(F.col(MALFORMED).isNull(), complaint).isNull())
-    write_csv(checked.select(places).toDF(*header), target, to_separator)

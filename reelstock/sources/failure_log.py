@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstock.functions.ids import parse_id
 from reelstock.sources import files
-from reelstock.sources.delimited import read_csv, read_records, write_csv
+from reelstock.sources.delimited import read_csv, write_csv
+from reelstock.sources.records import read_records
 from reelstock.sources.tables import SCHEMAS, empty_table, read_table
 
 # The name of the log when it is a single file, and its header.
@@ -28,7 +29,8 @@ def read_failure_log(spark: SparkSession, path: str) -> DataFrame:
     elif files.is_parquet(spark, path):
         rows = read_table(spark, path, "failure_log")
     else:
-        rows = read_records(spark.read, path, columns)
+        rows = read_records(spark, path).where(F.col("record_no") > 0)
+        rows = rows.withColumns({name: F.get("fields", place) for place, name in enumerate(columns)})
     return rows.select(*columns, F.lit(None).cast("long").alias("run"))
 
 

@@ -31,7 +31,7 @@ class HighRatedFeed:
         self.threshold = threshold
 
     def job(self, records: DataFrame) -> DataStreamWriter:
-        """The job for a stream from ``parse_deliveries`` or ``read_csv_records``."""
+        """The job for a stream from ``parse_deliveries`` or ``stream_deliveries``."""
         route = F.when(~F.col("is_valid"), "quarantine").when(terms.rating() > self.threshold, "feed")
         return (
             with_present(movie_rows(records), "route", route)

@@ -4,16 +4,19 @@ import csv
 import io
 import json
 import os
+from contextlib import contextmanager
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.plans.crawl.store import products_in, resume_points
 from reelstock.sources import batch_files, catalog, delimited, failure_log, id_list
 from reelstock.sources.keyed_table import DELETED, KeyedTable
+from reelstock.sources.records import read_records, transcode
 from reelstock.sources.tables import load_table
 from reelstock.workspace import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
 from tests.support import assert_same_rows, csv_rows, frame, stored_batches, table_rows, tuples
@@ -38,19 +41,48 @@ def test_written_fields_come_back_unchanged(spark, tmp_path, separator):
     assert_same_rows(tuples(delimited.read_csv(spark, str(tmp_path), TEXT_TABLE, separator)), rows)
 
 
-def test_transcoding_there_and_back_changes_no_field(spark, tmp_path):
-    rows = [row for row in troublesome_rows() if not (row[-1] or "").endswith("\r")]
+@contextmanager
+def splits_of(spark, size: int):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_transcoding_there_and_back_changes_no_field(spark, tmp_path, line_end):
+    header, rows = ["a", "a", "", "b"], [*troublesome_rows(), ("1", "5\r"), (None,), tuple("abcdef")]
     with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([("a.b", "b c", "c"), *rows])
-    delimited.transcode(spark, f"{tmp_path}/in.csv", f"{tmp_path}/tabs", ",", "\t")
-    delimited.transcode(spark, f"{tmp_path}/tabs", f"{tmp_path}/back", "\t", ",")
-    assert_same_rows(csv_rows(tmp_path / "back", ["a.b", "b c", "c"]), rows)
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+    with splits_of(spark, 7000):
+        transcode(spark, f"{tmp_path}/in.csv", f"{tmp_path}/tabs", ",", "\t")
+        transcode(spark, f"{tmp_path}/tabs", f"{tmp_path}/back", "\t", ",")
+    assert_same_rows(csv_rows(tmp_path / "back", header), rows)
+
 
+def test_transcoding_refuses_to_mix_headers(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(ValueError, match="different headers"):
+        transcode(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", ",", "\t")
 
-def test_transcoding_refuses_to_lose_a_field(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a,b\n1,2,3\n")
-    with pytest.raises(Exception, match="does not have 2 fields: 1,2,3"):
-        delimited.transcode(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", ",", "\t")
+
+def test_one_file_is_read_by_many_tasks_even_within_quoted_line_breaks(spark, tmp_path):
+    rows = [("head",), *troublesome_rows()[:400], ("x,y\n\n" * 500, 'a"\n' * 300), *[("plain", "line")] * 200]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows(rows)
+        file.write('\r\n5" disk,stray quote\nlast')
+    with splits_of(spark, 500):
+        records = read_records(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    records.sort(key=lambda record: record.record_no)
+    assert [tuple(record.fields) for record in records] == [*rows, ('5" disk', "stray quote"), ("last",)]
+    assert records[0].record_no == 0 and len({record.task for record in records}) > 10
+
+
+def test_a_record_of_any_width_is_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id\n" + "1," * 600_000)
+    assert sorted(tuples(read_records(spark, str(tmp_path)).select(F.size("fields")))) == [(1,), (600_001,)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -84,11 +116,8 @@ def test_id_lines_keep_file_order_across_splits(spark, tmp_path):
     first, second = [str(n * 7919 % 1000) for n in range(1000)], ["id", "", " 5,x"]
     (tmp_path / "a.csv").write_text("\n".join(["42", *first]))
     (tmp_path / "b.csv").write_text("\r\n".join(["id", *second]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
+    with splits_of(spark, 500):
         lines = sorted(tuples(id_list.read_id_lines(spark, str(tmp_path))))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert lines == list(enumerate([*first, *second], 1))
 
 
