@@ -14,7 +14,8 @@ from reelstock import commands
 from reelstock.functions.attempts import CONCURRENCY, TIMEOUT_SECONDS
 from reelstock.jobs import all_jobs
 from reelstock.session import build_session
-from reelstock.sources.http_service import HttpService
+from reelstock.sources.catalog import Layout
+from reelstock.sources.http_service import CHUNK_SIZE, HttpService
 from reelstock.sources.service import ProductService, RecordedService
 from reelstock.sources.tables import read_table
 
@@ -77,13 +78,36 @@ def _add_service_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--header", type=_header, action="append", default=[], help="'Name: value'")
     parser.add_argument("--concurrency", type=int, default=CONCURRENCY, help="requests at once")
     parser.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds per request")
+    parser.add_argument("--chunk-size", type=int, default=CHUNK_SIZE, help="IDs between saves of the answers")
 
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> ProductService:
     if options.recorded_log:
         return RecordedService(read_table(spark, options.recorded_log, "fetch_log"))
     headers = dict(options.header)
-    return HttpService(options.url_template, headers, options.concurrency, options.timeout)
+    return HttpService(
+        options.url_template, headers, options.concurrency, options.timeout, options.chunk_size
+    )
+
+
+def _position(text: str) -> tuple[str, int]:
+    name, _, place = text.partition("=")
+    return name, int(place)
+
+
+def _add_layout_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--separator", default=",", help="the separator of source and output (default: ',')")
+    parser.add_argument(
+        "--position", type=_position, action="append", default=[], help="a column's place, as revenue=22"
+    )
+
+
+def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> object:
+    if name == "service":
+        return _service(spark, options)
+    if name == "layout":
+        return Layout(options.separator, dict(options.position))
+    return getattr(options, name)
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
@@ -95,6 +119,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     flag = f"--{name.replace('_', '-')}"
     if name == "service":
         _add_service_options(parser)
+    elif name == "layout":
+        _add_layout_options(parser)
     elif default is inspect.Parameter.empty:
         choices = all_jobs() if name == "job" else None
         parser.add_argument(name, metavar=name, choices=choices, help=_HELP[name])
@@ -133,10 +159,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}\t{job.__doc__.splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or build_session()
-    values = (
-        _service(spark, options) if parameter.name == "service" else getattr(options, parameter.name)
-        for parameter in _parameters(options.command)
-    )
+    values = (_argument(spark, options, parameter.name) for parameter in _parameters(options.command))
     report = options.command(spark, *values)
     if report is not None:
         _print_report(report)

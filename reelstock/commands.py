@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,23 +13,33 @@ from reelstock.functions.attempts import MAX_ATTEMPTS
 from reelstock.functions.batches import BATCH_SIZE
 from reelstock.functions.dates import YEAR_PIVOT
 from reelstock.jobs import all_jobs
-from reelstock.plans.catalog import reports
+from reelstock.plans.catalog import exports, reports
 from reelstock.plans.catalog.deliveries import merge_deliveries
 from reelstock.plans.catalog.terms import HIGH_RATING, TOP_PROFIT_PLACES
 from reelstock.plans.crawl.ingest import Crawl
 from reelstock.plans.crawl.store import compact_store
 from reelstock.plans.crawl.worklist import BLOCK_SIZE, id_block, summarize_failures
-from reelstock.sources import delimited, files
-from reelstock.sources.catalog import load_records, read_catalog, read_csv_records, read_deliveries
+from reelstock.sources import delimited, files, records
+from reelstock.sources.catalog import (
+    Layout,
+    load_valid,
+    read_as_delivered,
+    read_catalog,
+    read_merged_catalog,
+    stream_deliveries,
+)
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.failure_log import read_failure_log
 from reelstock.sources.flat_export import export_flat_files
-from reelstock.sources.id_list import listed_ids, read_id_lines, stream_id_lines
+from reelstock.sources.id_list import read_id_lines, read_ids, stream_id_lines
 from reelstock.sources.service import ProductService
+from reelstock.sources.tables import MOVIE_COLUMNS
 from reelstock.streaming.catalog import HighRatedFeed
 from reelstock.streaming.id_feed import crawl_job
 from reelstock.streaming.runner import run_available, start
-from reelstock.workspace import store_table
+from reelstock.workspace import store_table, temporary_tables
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _run_stream(spark: SparkSession, job: DataStreamWriter, keep_watching: bool) -> None:
@@ -36,59 +49,82 @@ def _run_stream(spark: SparkSession, job: DataStreamWriter, keep_watching: bool)
         run_available(spark, job)
 
 
-def sort_movies(spark: SparkSession, source: str, output: str, pivot: int = YEAR_PIVOT) -> None:
-    """Write the catalog as CSV, newest release first."""
+def _export(
+    spark: SparkSession, source: str, output: str, layout: Layout, of_table: Transform, of_files: Transform
+) -> None:
     files.require_apart(spark, source, output)
-    delimited.write_csv(reports.sort_by_release(read_catalog(spark, source), pivot), output)
+    with temporary_tables(spark):
+        if files.is_parquet(spark, source):
+            delimited.write_csv(of_table(read_catalog(spark, source)), output, layout.separator)
+        else:
+            delivered = read_as_delivered(spark, source, layout)
+            exports.write_export(delivered, of_files(delivered), output, layout.separator)
+
+
+def sort_movies(
+    spark: SparkSession, source: str, output: str, pivot: int = YEAR_PIVOT, layout: Layout = Layout()
+) -> None:
+    """Write the catalog as CSV, newest release first."""
+    of_table, of_files = (
+        partial(sort, pivot=pivot) for sort in (reports.sort_by_release, exports.newest_first)
+    )
+    _export(spark, source, output, layout, of_table, of_files)
 
 
 def high_rated(
-    spark: SparkSession, source: str, output: str, threshold: float = HIGH_RATING
+    spark: SparkSession, source: str, output: str, threshold: float = HIGH_RATING, layout: Layout = Layout()
 ) -> None:
     """Write the records rated above a threshold as CSV."""
-    files.require_apart(spark, source, output)
-    delimited.write_csv(reports.rated_above(read_catalog(spark, source), threshold), output)
+    of_files = partial(exports.high_rated, threshold=threshold, layout=layout)
+    _export(spark, source, output, layout, partial(reports.rated_above, threshold=threshold), of_files)
 
 
-def revenue_extremes(spark: SparkSession, source: str, output: str) -> None:
+def revenue_extremes(spark: SparkSession, source: str, output: str, layout: Layout = Layout()) -> None:
     """Write the records with the lowest and the highest revenue as CSV."""
-    files.require_apart(spark, source, output)
-    delimited.write_csv(reports.revenue_extremes(read_catalog(spark, source)).drop("kind"), output)
+    of_table, _ = reports.REPORTS["revenue_extremes"]
+    _export(spark, source, output, layout, of_table, partial(exports.lowest_and_highest, layout=layout))
 
 
-def total_revenue(spark: SparkSession, source: str) -> DataFrame:
+def total_revenue(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report the total revenue."""
-    return reports.total_revenue(read_catalog(spark, source))
+    return reports.total_revenue(read_catalog(spark, source, layout))
 
 
-def top_profit(spark: SparkSession, source: str, places: int = TOP_PROFIT_PLACES) -> DataFrame:
+def top_profit(
+    spark: SparkSession, source: str, places: int = TOP_PROFIT_PLACES, layout: Layout = Layout()
+) -> DataFrame:
     """Report the most profitable movies."""
-    return reports.top_profit(read_catalog(spark, source), places)
+    return reports.top_profit(read_catalog(spark, source, layout), places)
 
 
-def top_people(spark: SparkSession, source: str) -> DataFrame:
+def top_people(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report the most credited director and actor."""
-    return reports.top_people(read_catalog(spark, source)).orderBy(F.desc("role"))
+    return reports.top_people(read_catalog(spark, source, layout)).orderBy(F.desc("role"))
 
 
-def genre_counts(spark: SparkSession, source: str) -> DataFrame:
+def genre_counts(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report all genres, most frequent first."""
-    return reports.genre_counts(read_catalog(spark, source)).orderBy("rank_no")
+    return reports.genre_counts(read_catalog(spark, source, layout)).orderBy("rank_no")
 
 
 def all_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write all seven reports from CSV files, quarantine bad records, and report a digest."""
-    reports.report_on_files(spark, source, output)
+    for part in ("records", *reports.REPORTS):
+        files.require_apart(spark, source, f"{output}/{part}")
+    reports.write_reports(load_valid(spark, source, f"{output}/records"), output)
     return reports.digest_reports(spark, output).orderBy("section", "rank_no")
 
 
 def merge(spark: SparkSession, source: str, deliveries: str, output: str) -> None:
-    """Write a catalog with delivered CSV files merged in, and quarantine their bad records."""
+    """Write a catalog with delivered CSV files merged in, and quarantine the bad records of both."""
     for path in (source, deliveries):
         files.require_apart(spark, path, output)
-    delivered = load_records(read_deliveries(spark, deliveries), f"{output}/records")
-    catalog = read_catalog(spark, source, with_origin=True)
-    store_table(merge_deliveries(catalog, delivered.where("is_valid")), f"{output}/catalog")
+    if files.is_parquet(spark, source):
+        catalog = read_merged_catalog(spark, source)
+    else:
+        catalog = load_valid(spark, source, f"{output}/source_records").select(*MOVIE_COLUMNS)
+    delivered = load_valid(spark, deliveries, f"{output}/records")
+    store_table(merge_deliveries(catalog, delivered), f"{output}/catalog")
 
 
 def transcode(
@@ -96,7 +132,7 @@ def transcode(
 ) -> None:
     """Rewrite delimited files with another separator."""
     files.require_apart(spark, source, output)
-    delimited.transcode(spark, source, output, from_separator, to_separator)
+    records.transcode(spark, source, output, from_separator, to_separator)
 
 
 def feed(
@@ -107,8 +143,8 @@ def feed(
     keep_watching: bool = False,
 ) -> None:
     """Append the high-rated records of newly arrived CSV files to a feed."""
-    records = read_csv_records(spark.readStream, inbox)
-    _run_stream(spark, HighRatedFeed(spark, output, threshold).job(records), keep_watching)
+    arriving = stream_deliveries(spark, inbox)
+    _run_stream(spark, HighRatedFeed(spark, output, threshold).job(arriving), keep_watching)
 
 
 def crawl(
@@ -121,7 +157,7 @@ def crawl(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Crawl an ID list block by block until nothing is pending. Run it again to resume."""
-    ids = listed_ids(read_id_lines(spark, id_list))
+    ids = read_ids(spark, id_list)
     Crawl(CrawlFolder(spark, folder), service, batch_size, max_attempts).ingest(ids, block_size)
     return crawl_report(spark, folder)
 
@@ -162,8 +198,8 @@ def crawl_report(spark: SparkSession, folder: str, by_batch: bool = False) -> Da
 
 
 def export(spark: SparkSession, folder: str, output: str) -> None:
-    """Write a crawl's batches as flat files named products_NNN.json."""
-    export_flat_files(spark, CrawlFolder(spark, folder).products_path, output)
+    """Write a crawl as flat files, products_NNN.json and fail_ids.csv, from which it can be continued."""
+    export_flat_files(CrawlFolder(spark, folder), output)
 
 
 def compact(spark: SparkSession, folder: str, output: str, batch_size: int = BATCH_SIZE) -> None:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstock.functions.batches import BATCH_SIZE, batch_of, slot_of
 from reelstock.functions.dates import seconds_between
 from reelstock.operators.ordering import SortKey, number_rows
+from reelstock.workspace import table_folder
 
 
 @dataclass(frozen=True)
@@ -43,17 +45,51 @@ def assign_batches(
     return number_rows(rows, order, "_row").withColumns(places).drop("_row")
 
 
-def batch_statistics(placed: DataFrame) -> DataFrame:
+def piece_count(count: int, size: int | None) -> int:
+    """Into how many pieces of at most ``size`` so many IDs fall. No size means no limit."""
+    if size is not None and size < 1:
+        raise ValueError("A block or chunk must hold at least one ID.")
+    return math.ceil(count / size) if size else min(count, 1)
+
+
+def store_pieces(ids: DataFrame, size: int, path: str) -> None:
+    """Store the IDs in ascending pieces, each of which can be read without the others."""
+    pieces = assign_batches(ids, ["pid"], size=size).select("pid", "batch")
+    writer = pieces.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("batch").parquet(path)
+
+
+def read_piece(spark: SparkSession, path: str, number: int) -> DataFrame:
+    """One of the stored pieces, counted from 1."""
+    return spark.read.schema("pid bigint").parquet(f"{path}/batch={number}")
+
+
+def blocks_of(ids: DataFrame, count: int, size: int | None) -> Iterator[tuple[DataFrame, bool]]:
+    """``count`` IDs in ascending blocks, each with whether more follow."""
+    blocks = piece_count(count, size)
+    if blocks == 1:
+        yield ids, False
+    elif blocks:
+        store_pieces(ids, size, path := table_folder(ids.sparkSession, "blocks"))
+        for number in range(1, blocks + 1):
+            yield read_piece(ids.sparkSession, path, number), number < blocks
+
+
+def batch_statistics(placed: DataFrame, close_in_order: bool = False) -> DataFrame:
     """Per run and batch: ``ok_total``, ``ok_new`` and the ``seconds`` since the batch before.
 
     ``placed`` has one row per new product, with its ``batch`` and ``fetched_at`` and its run's
     ``run_id``, ``started_at``, ``start_batch`` and ``carried_rows``. A run's batch numbers have no
-    gaps, so the batch before is found by a join rather than by ordering the run in one task.
+    gaps, so the batch before is found by a join rather than by ordering the run in one task. With
+    ``close_in_order``, a batch that was whole before an earlier one closes together with that one.
     """
     batch = F.col("batch")
     batches = placed.groupBy("run_id", "started_at", "start_batch", "carried_rows", "batch").agg(
         F.count("*").alias("ok_new"), F.max("fetched_at").alias("closed_at")
     )
+    if close_in_order:
+        in_run = Window.partitionBy("run_id").orderBy("batch")
+        batches = batches.withColumn("closed_at", F.max("closed_at").over(in_run))
     openings = batches.select(
         "run_id", (batch + 1).alias("batch"), F.col("closed_at").alias("opened_at")
     )

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstock.concurrency import run_together
 from reelstock.functions.attempts import FAILED, MAX_ATTEMPTS, NOT_FOUND, OK
 from reelstock.functions.batches import BATCH_SIZE, batch_file_name
 from reelstock.functions.ids import parse_id
 from reelstock.functions.products import PRODUCT_FIELDS
-from reelstock.operators.batching import ResumePoint, assign_batches
+from reelstock.operators.batching import ResumePoint, blocks_of, piece_count
 from reelstock.operators.skew import salted_join
 from reelstock.plans.crawl.run import APPEND, OVERWRITE, Run, RunHeader, utc_now
 from reelstock.sources import files
@@ -21,14 +22,7 @@ from reelstock.sources.failure_log import FAILURE_FILE, failed_ids
 from reelstock.sources.id_list import listed_ids
 from reelstock.sources.service import ProductService, RecordedService, look_up
 from reelstock.sources.tables import empty_table, load_table
-from reelstock.workspace import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    scratch_path,
-    store_table,
-    temporary_tables,
-)
+from reelstock.workspace import materialize, materialize_counted, scratch_path, store_table, temporary_tables
 
 _RUNS_PER_CHECKPOINT = 16
 
@@ -36,7 +30,7 @@ _RUNS_PER_CHECKPOINT = 16
 class Crawl:
     """A crawl folder, opened for writing.
 
-    Opening finishes a run that was interrupted and then reads the folder once, to learn which IDs
+    Opening finishes a run that was interrupted and then reads the folder's index, to learn which IDs
     are completed and where the batches continue. Later runs keep both up to date without reading
     it again. IDs in a batch that has become unreadable count as pending.
     """
@@ -56,53 +50,63 @@ class Crawl:
         self.max_attempts = max_attempts
 
         run_ids = files.numbered_folders(folder.spark, folder.journal_path, "run")
-        self.last_run_id = max(run_ids, default=0)
+        self.last_run_id = max(run_ids, default=INHERITED_RUN)
+        if self.last_run_id != INHERITED_RUN and not self._last_run():
+            self.last_run_id -= 1
         if not run_ids:
             folder.inherit_flat_files()
-        elif run := Run.interrupted(folder, self.last_run_id):
+        elif (run := self._last_run()) and not run.is_finished():
+            run.ask(self._look_up)
             run.publish()
         self.completed, self.completed_count, self.resume_point = self._take_stock()
 
+    def _last_run(self) -> Run | None:
+        return Run.journaled(self.folder, self.last_run_id)
+
+    def _look_up(self, ids: DataFrame) -> DataFrame:
+        return look_up(ids, self.service, self.max_attempts)
+
     def _take_stock(self) -> tuple[DataFrame, int, ResumePoint]:
-        if not files.exists(self.folder.spark, self.folder.path):
-            return empty_table(self.folder.spark, "pid bigint, stored boolean"), 0, ResumePoint()
-        # A fetched product completes the ID that was asked for, an inherited one its own.
-        stored = self.folder.products(["pid", "id"]).select(
-            F.coalesce("pid", "id").alias("pid"), F.struct("batch", "slot").alias("place")
-        )
-        failed = failed_ids(self.folder.failure_log()).select("pid")
-        ids, found = materialize_measured(
-            stored.unionByName(failed, allowMissingColumns=True)
+        spark = self.folder.spark
+        if not files.exists(spark, self.folder.path):
+            return empty_table(spark, "pid bigint, stored boolean"), 0, ResumePoint()
+        stored = self.folder.stored_ids()
+        ids = (
+            stored.unionByName(failed_ids(self.folder.failure_log()).select("pid"), allowMissingColumns=True)
+            .where(F.col("pid").isNotNull())
             .groupBy("pid")
-            .agg(F.max("place").alias("place")),
-            "completed-ids",
-            completed=F.count("pid"),
-            last_batch=F.max("place")["batch"],
-            its_rows=F.max("place")["slot"],
+            .agg((F.count("batch") > 0).alias("stored"))
+        )
+        (completed, count), last_batch = run_together(
+            spark,
+            lambda: materialize_counted(ids, "completed-ids"),
+            lambda: stored.groupBy("batch").count().orderBy(F.desc("batch")).first(),
         )
-        point = ResumePoint()
-        if found["last_batch"] is not None:
-            point = ResumePoint.after(found["last_batch"], found["its_rows"], self.batch_size)
-        completed = ids.select("pid", F.col("place").isNotNull().alias("stored"))
-        return completed, found["completed"], point
+        point = ResumePoint.after(*last_batch, self.batch_size) if last_batch else ResumePoint()
+        return completed, count, point
 
     def pending(self, ids: DataFrame) -> tuple[DataFrame, int]:
         """Those of the distinct ``ids`` that are not completed, and their number."""
         return materialize_counted(ids.join(self.completed, "pid", "left_anti"), "pending-ids")
 
     def fetch(
-        self, block: DataFrame, keep_history: bool, kept_failures: DataFrame | None = None
+        self,
+        block: DataFrame,
+        keep_history: bool = False,
+        kept_failures: DataFrame | None = None,
+        more_blocks_follow: bool = False,
     ) -> Run:
         """Look up a block of IDs and journal the answers. The caller publishes the run.
 
-        A run that starts at batch 1 replaces the history of reports, unless ``keep_history`` says
-        that it continues earlier runs. With ``kept_failures`` the failure log is rewritten from
-        those rows instead of appended to.
+        A run that starts at batch 1 replaces the history of reports, unless it continues earlier
+        runs: because the last one said that ``more_blocks_follow``, or by ``keep_history``. With
+        ``kept_failures`` the failure log is rewritten from those rows instead of appended to.
         """
-        if Run.interrupted(self.folder, self.last_run_id):
+        last = self._last_run()
+        if last and not last.is_finished():
             raise RuntimeError(f"Run {self.last_run_id} must be published before the next begins.")
-        point = self.resume_point
-        appends = point.batch > 1 or (keep_history and self.last_run_id > 0)
+        point, chunk_size = self.resume_point, self.service.chunk_size
+        appends = point.batch > 1 or (last and (keep_history or last.header.more_blocks_follow))
         header = RunHeader(
             run_id=self.last_run_id + 1,
             started_at=utc_now().isoformat(),
@@ -112,9 +116,12 @@ class Crawl:
             batch_size=self.batch_size,
             write_mode=APPEND if appends else OVERWRITE,
             rewrites_failure_log=kept_failures is not None,
+            chunks=1 if chunk_size is None else max(1, piece_count(block.count(), chunk_size)),
+            more_blocks_follow=more_blocks_follow,
         )
         run = Run(self.folder, header)
-        run.record(look_up(block, self.service, self.max_attempts), kept_failures)
+        run.begin(block, chunk_size, kept_failures)
+        run.ask(self._look_up, block)
         self._account_for(run)
         return run
 
@@ -137,8 +144,8 @@ class Crawl:
         """
         runs = []
         with temporary_tables(self.folder.spark):
-            for block in blocks_of(*self.pending(ids), block_size):
-                self.fetch(block, keep_history or block_size is not None).publish()
+            for block, more_follow in blocks_of(*self.pending(ids), block_size):
+                self.fetch(block, keep_history, more_blocks_follow=more_follow).publish()
                 runs.append(self.last_run_id)
         return runs
 
@@ -170,22 +177,6 @@ class Crawl:
         return retried
 
 
-def blocks_of(ids: DataFrame, count: int, block_size: int | None) -> Iterator[DataFrame]:
-    """``count`` IDs in ascending blocks. Each block is stored apart and read without the others."""
-    if block_size is not None and block_size < 1:
-        raise ValueError("A block must hold at least one ID.")
-    if block_size is None or count <= block_size:
-        if count:
-            yield ids
-        return
-    spark = ids.sparkSession
-    path = scratch_path(spark, "blocks")
-    blocks = assign_batches(ids, ["pid"], size=block_size).select("pid", "batch")
-    blocks.write.partitionBy("batch").parquet(path)
-    for number in range(1, math.ceil(count / block_size) + 1):
-        yield spark.read.schema("pid bigint").parquet(f"{path}/batch={number}")
-
-
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     """The stand-in service that answers from a data folder's request log."""
     return RecordedService(load_table(spark, data_dir, "fetch_log"))
@@ -251,8 +242,9 @@ def product_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: finish the older crawl in two blocks, abandoning the first halfway.
 
-    The first run publishes its products but not its failures or report. A new ``Crawl``, which
-    knows only the folder, then completes the work. Returns the folder's inventory.
+    The first run saves its answers in two chunks and publishes its products, but not its failures
+    or report. A new ``Crawl``, which knows only the folder, then completes the work. Returns the
+    folder's inventory.
     """
     folder = unfinished_folder(spark, data_dir)
     service, ids = recorded_service(spark, data_dir), _listed_ids(spark, data_dir)
@@ -260,8 +252,10 @@ def product_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     pending, count = abandoned.pending(ids)
     if count:
         block_size = math.ceil(count / 2)
-        first_block = next(blocks_of(pending, count, block_size))
-        abandoned.fetch(first_block, keep_history=True).publish_products()
+        abandoned.service = service = replace(service, chunk_size=math.ceil(block_size / 2))
+        with temporary_tables(spark):
+            first_block, more_follow = next(blocks_of(pending, count, block_size))
+            abandoned.fetch(first_block, more_blocks_follow=more_follow).publish_products()
         Crawl(folder, service).ingest(ids, block_size)
     return folder_inventory(folder)
 

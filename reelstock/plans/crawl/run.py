@@ -1,14 +1,15 @@
 """One run of a crawl: look up a block of IDs, then publish products, failures and a report.
 
-A run first journals where it starts, the rows it will rewrite and every answer it gets. All
-outputs are derived from that journal alone, and each write replaces its own earlier result. A run
-that stops anywhere can therefore be published again without a new request, a lost row or a
-doubled one.
+A run first journals where it starts and the rows it will rewrite, and then its answers, chunk by
+chunk. All outputs are derived from that journal alone, and each write replaces its own earlier
+result. A run that stops anywhere can therefore be finished without a lost or doubled row, and asks
+again for at most the chunk that it was in.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.functions.products import ITEM_FIELDS
-from reelstock.operators.batching import ResumePoint, assign_batches, batch_statistics
+from reelstock.operators.batching import (
+    ResumePoint,
+    assign_batches,
+    batch_statistics,
+    read_piece,
+    store_pieces,
+)
 from reelstock.operators.lookups import outcome_counts, route
 from reelstock.sources import files
-from reelstock.sources.batch_files import write_batches
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.failure_log import append_failures, replace_failures
 from reelstock.workspace import temporary_tables
@@ -48,6 +54,8 @@ class RunHeader:
     batch_size: int
     write_mode: str
     rewrites_failure_log: bool
+    chunks: int = 1
+    more_blocks_follow: bool = False
 
 
 class Run:
@@ -60,29 +68,44 @@ class Run:
         self.journal = f"{folder.journal_path}/run={header.run_id}"
 
     @classmethod
-    def interrupted(cls, folder: CrawlFolder, run_id: int) -> Run | None:
-        """The run with this number, if it has all its answers but was not published to the end."""
+    def journaled(cls, folder: CrawlFolder, run_id: int) -> Run | None:
+        """The run with this number, if it counts, which it does once it has saved any answers."""
         spark, journal = folder.spark, f"{folder.journal_path}/run={run_id}"
-        if files.exists(spark, f"{journal}/finished"):
-            return None
         if not files.is_committed(spark, f"{journal}/answers"):
             return None
         return cls(folder, RunHeader(**json.loads(files.read_text(spark, f"{journal}/header.json"))))
 
-    def record(self, lookups: DataFrame, kept_failures: DataFrame | None = None) -> None:
-        """Journal the run. The answers come last: once they are whole, the run counts."""
+    def is_finished(self) -> bool:
+        """Whether the run was published to the end."""
+        return files.exists(self.spark, f"{self.journal}/finished")
+
+    def begin(self, block: DataFrame, chunk_size: int | None, kept_failures: DataFrame | None) -> None:
+        """Journal all that finishing the run will need but its answers."""
         files.write_text(self.spark, f"{self.journal}/header.json", json.dumps(asdict(self.header)))
         if self.header.carried_rows:
-            carried = self.folder.products(only=self.header.start_batch)
+            carried = self.folder.products(only=[self.header.start_batch])
             files.marked_writer(carried).parquet(f"{self.journal}/carried")
         if kept_failures is not None:
             files.marked_writer(kept_failures).parquet(f"{self.journal}/kept_failures")
-        files.marked_writer(lookups).parquet(f"{self.journal}/answers")
+        if self.header.chunks > 1:
+            store_pieces(block, chunk_size, f"{self.journal}/chunks")
+
+    def _answer_paths(self) -> list[str]:
+        later = (f"{self.journal}/answers-{chunk}" for chunk in range(2, self.header.chunks + 1))
+        return [f"{self.journal}/answers", *later]
+
+    def ask(self, look_up: Callable[[DataFrame], DataFrame], block: DataFrame | None = None) -> None:
+        """Look up and save each chunk that is not saved yet. A run of one chunk takes its ``block``."""
+        for chunk, path in enumerate(self._answer_paths(), 1):
+            if not files.is_committed(self.spark, path):
+                if self.header.chunks > 1:
+                    block = read_piece(self.spark, f"{self.journal}/chunks", chunk)
+                files.marked_writer(look_up(block)).parquet(path)
 
     @cached_property
     def answers(self) -> DataFrame:
         """The journaled lookups, with every attempt and body."""
-        return self.spark.read.parquet(f"{self.journal}/answers")
+        return self.spark.read.parquet(*self._answer_paths())
 
     @cached_property
     def totals(self) -> dict[str, int]:
@@ -125,7 +148,7 @@ class Run:
         if self.header.carried_rows:
             carried = self.spark.read.schema(items.schema).parquet(f"{self.journal}/carried")
             items = items.union(carried)
-        write_batches(items, self.folder.products_path)
+        self.folder.store(items, self.header.run_id)
 
     def _write_report(self, kind: str, lines: DataFrame) -> None:
         self.folder.write_report(kind, lines, replace_history=self.header.write_mode == OVERWRITE)
@@ -154,6 +177,4 @@ class Run:
                 "carried_rows": F.lit(header.carried_rows),
             }
         )
-        # Batches fill side by side; one that was whole before its predecessor took no more time.
-        seconds = F.greatest("seconds", F.lit(0)).cast("decimal(18,2)")
-        return batch_statistics(placed).withColumn("seconds", seconds)
+        return batch_statistics(placed, close_in_order=True)

@@ -11,13 +11,14 @@ from reelstock.functions.ids import request_url
 from reelstock.functions.products import product_of
 from reelstock.operators.batching import assign_batches
 from reelstock.operators.lookups import (
+    LOOKUP_KEY,
+    answered,
     classify,
     decide,
     gather_attempts,
     good_answers,
     last_attempt,
     outcome_counts,
-    route,
 )
 from reelstock.plans.crawl.history import batch_summaries
 from reelstock.plans.crawl.retries import classes_and_waits, outcomes
@@ -86,11 +87,13 @@ def answer_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each logged lookup to the store, as a product, or to the failure log."""
-    lookups = decide(gather_attempts(_log(spark, data_dir), ["fetched_at", "body"]))
-    products, failures = route(lookups.withColumn("product", product_of(last_attempt("body"))))
-    stored = products.select(F.lit("store").alias("route"), "pid", "id", "name")
-    logged = failures.withColumn("route", F.lit("failure_log"))
-    return stored.unionByName(logged, allowMissingColumns=True)
+    log = _log(spark, data_dir).withColumn("product", F.when(answered(200), product_of(F.col("body"))))
+    destination = F.when(F.col("status") == OK, "store").otherwise("failure_log")
+    return (
+        decide(gather_attempts(log, ["product"]))
+        .withColumn("product", last_attempt("product"))
+        .select(*LOOKUP_KEY, destination.alias("route"), "status", "product.*")
+    )
 
 
 def outcomes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ ANSWER_IMAGES_SQL = f"WITH {REQUESTS} SELECT log_id, images_url FROM requests WH
 ANSWER_DESCRIPTIONS_SQL = f"WITH {REQUESTS} SELECT log_id, description FROM requests WHERE is_good"
 
 ROUTED_OUTCOMES_SQL = f"""WITH {LOOKUPS}
-SELECT CASE WHEN is_good THEN 'store' ELSE 'failure_log' END AS route, pid, id, name,
-    nullif(status, 'OK') AS status
+SELECT run_id, pid, CASE WHEN is_good THEN 'store' ELSE 'failure_log' END AS route, status,
+    id, name, url_key, price, description, images_url
 FROM lookups"""
 
 OUTCOMES_BY_RUN_SQL = f"""WITH {LOOKUPS}

@@ -21,7 +21,7 @@ from reelstock.functions.batches import (
 from reelstock.functions.products import ITEM_FIELDS, batch_items
 from reelstock.functions.strict_json import array_length
 from reelstock.sources import files
-from reelstock.sources.tables import empty_table
+from reelstock.sources.tables import SCHEMAS, empty_table
 
 FLAT_FILE_GLOB = f"{BATCH_FILE_PREFIX}*{BATCH_FILE_SUFFIX}"
 
@@ -59,17 +59,27 @@ def items_of(batches: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFra
     )
 
 
-def read_batch_texts(spark: SparkSession, path: str, only: int | None = None) -> DataFrame:
-    """The ``content`` of each ``batch`` that ``write_batches`` stored, if any, or of ``only`` one."""
+def read_batch_texts(spark: SparkSession, path: str, only: Sequence[int] = ()) -> DataFrame:
+    """The ``content`` of each ``batch`` that ``write_batches`` stored, if any, or of ``only`` some."""
     schema = "content string, batch bigint"
     if not files.has_subfolder(spark, path, "batch"):
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.text(path if only is None else f"{path}/batch={only}", wholetext=True)
+    return reader.text([f"{path}/batch={batch}" for batch in only] or path, wholetext=True)
+
+
+def batch_times(spark: SparkSession, path: str) -> DataFrame:
+    """When each stored ``batch`` was ``modified_at`` last, from the listing alone."""
+    if not files.has_subfolder(spark, path, "batch"):
+        return empty_table(spark, "batch bigint, modified_at timestamp")
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.groupBy(F.col("batch").cast("long").alias("batch")).agg(
+        F.max("modificationTime").alias("modified_at")
+    )
 
 
 def read_batches(
-    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None
+    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: Sequence[int] = ()
 ) -> DataFrame:
     """The items of those batches. Only ``fields`` are parsed."""
     return items_of(read_batch_texts(spark, path, only), fields)
@@ -77,6 +87,8 @@ def read_batches(
 
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``products_*.json`` files in the folders that ``path`` matches, as a table of files."""
+    if not files.any_match(spark, f"{path}/{FLAT_FILE_GLOB}"):
+        return empty_table(spark, SCHEMAS["batch_files"])
     file_path = F.col("_metadata.file_path")
     return spark.read.text(f"{path}/{FLAT_FILE_GLOB}", wholetext=True).select(
         F.xxhash64(file_path).alias("file_id"),

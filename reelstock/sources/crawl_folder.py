@@ -3,6 +3,7 @@
 ::
 
     products/batch=N/          one JSON array per batch
+    index/run=K/               the IDs in the batches that a run wrote
     failures/run=K/            the failure log
     reports/runs/run_id=K/     a run's totals
     reports/batches/run_id=K/  one line per batch that it filled
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
@@ -24,6 +25,7 @@ from reelstock.operators.ordering import row_number, scan_in_order
 from reelstock.sources import files
 from reelstock.sources.batch_files import (
     FLAT_FILE_GLOB,
+    batch_times,
     items_of,
     named_batches,
     read_batches,
@@ -49,6 +51,11 @@ INHERITED_RUN = 0
 _UNNUMBERED_BATCH = 0
 
 
+def _completed_id(items: DataFrame) -> Column:
+    """A fetched product completes the ID that was asked for, an inherited one its own."""
+    return F.coalesce(*(name for name in ("pid", "id") if name in items.columns)).alias("pid")
+
+
 @dataclass(frozen=True)
 class CrawlFolder:
     """Reads and writes the outputs of one crawl. One process may write to it at a time."""
@@ -68,10 +75,40 @@ class CrawlFolder:
     def journal_path(self) -> str:
         return f"{self.path}/journal"
 
-    def products(self, fields: Sequence[str] = ITEM_FIELDS, only: int | None = None) -> DataFrame:
+    def products(self, fields: Sequence[str] = ITEM_FIELDS, only: Sequence[int] = ()) -> DataFrame:
         """The stored items by ``batch`` and ``slot``. ``pid`` is null in inherited ones."""
         return read_batches(self.spark, self.products_path, fields, only)
 
+    def store(self, items: DataFrame, run_id: int) -> None:
+        """Write whole batches of items, and after them the index of their IDs."""
+        write_batches(items, self.products_path)
+        ids = items.select(F.col("batch").cast("long"), _completed_id(items))
+        files.marked_writer(ids).parquet(f"{self.path}/index/run={run_id}")
+
+    def stored_ids(self) -> DataFrame:
+        """The ``batch`` and the completed ``pid``, or null, of every item in a readable batch.
+
+        The index answers for a batch whose file is no newer than its entries. Only the other files
+        are parsed; their numbers are collected, which are no more than the listing of the files.
+        """
+        times = batch_times(self.spark, self.products_path)
+        schema = "batch bigint, pid bigint"
+        indexed = empty_table(self.spark, schema)
+        if files.exists(self.spark, f"{self.path}/index"):
+            indexed = (
+                self.spark.read.schema(schema)
+                .parquet(f"{self.path}/index")
+                .withColumn("indexed_at", F.col("_metadata.file_modification_time"))
+                .join(times, "batch")
+                .where(F.col("modified_at") <= F.col("indexed_at"))
+                .select("batch", "pid")
+            )
+        changed = times.join(indexed.select("batch").distinct(), "batch", "left_anti").collect()
+        if not changed:
+            return indexed
+        parsed = self.products(["pid", "id"], only=[row["batch"] for row in changed])
+        return indexed.union(parsed.select("batch", _completed_id(parsed)))
+
     def failure_log(self) -> DataFrame:
         """The rows of the failure log as they were written."""
         return read_failure_log(self.spark, self.failures_path)
@@ -108,7 +145,7 @@ class CrawlFolder:
         failures = failure_log.select("pid_text", "status")
         run_together(
             self.spark,
-            lambda: write_batches(items, self.products_path),
+            lambda: self.store(items, INHERITED_RUN),
             lambda: append_failures(failures, self.failures_path, INHERITED_RUN),
         )
 

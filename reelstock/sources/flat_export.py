@@ -1,36 +1,69 @@
-"""Batches as flat ``products_NNN.json`` files, for consumers that expect those names."""
+"""A crawl as flat ``products_NNN.json`` files and one ``fail_ids.csv``, for those who expect these names."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstock.concurrency import run_together
 from reelstock.functions.batches import batch_file_name
+from reelstock.functions.delimited import join_fields
 from reelstock.sources import files
-from reelstock.sources.batch_files import read_batch_texts
+from reelstock.sources.batch_files import FLAT_FILE_GLOB, read_batch_texts
+from reelstock.sources.crawl_folder import CrawlFolder
+from reelstock.sources.failure_log import FAILURE_FILE, FAILURE_HEADER, failed_ids
 
 
-def export_flat_files(spark: SparkSession, batches_path: str, output: str) -> None:
-    """Copy each stored batch to its own file in ``output``, in parallel.
+def write_named_files(parts: DataFrame, output: str, preamble: str = "") -> None:
+    """Write each ``content`` to the file with its ``name`` below ``output``, after ``preamble``.
 
-    Spark's writers cannot name files, so the tasks write through Arrow, which must be able to reach
-    ``output``. A task that runs again writes the same bytes to the same names.
+    The parts of a file must follow each other in one partition. Spark's writers cannot name files,
+    so the tasks write through Arrow, which must be able to reach ``output``. A task that runs again
+    writes its files anew.
     """
-    folder_uri = re.sub(r"^s3[an]:", "s3:", files.make_folder(spark, output))
+    folder_uri = re.sub(r"^s3[an]:", "s3:", files.make_folder(parts.sparkSession, output))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                with system.open_output_stream(f"{folder}/{name}") as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["name"])
-
-    texts = read_batch_texts(spark, batches_path)
-    named = texts.select(batch_file_name(F.col("batch")).alias("name"), "content")
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
+        for name, own_rows in groupby(rows, key=lambda row: row[0]):
+            if subfolder := dirname(name):
+                system.create_dir(f"{folder}/{subfolder}")
+            with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 16) as file:
+                file.write(preamble.encode())
+                for _, content in own_rows:
+                    file.write(content.as_buffer() or b"")
+            yield pa.record_batch({"name": [name]})
+
+    written = parts.select("name", "content").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
+
+
+def export_flat_files(folder: CrawlFolder, output: str) -> None:
+    """Copy each batch to its own file in ``output``, and every failure that has an ID to one CSV file.
+
+    Without failures there is no such file. Files of an earlier export would mix with these, so a
+    folder that has any is refused.
+    """
+    spark = folder.spark
+    if files.any_match(spark, f"{output}/{{{FLAT_FILE_GLOB},{FAILURE_FILE}}}"):
+        raise FileExistsError(f"{output} already holds an exported crawl.")
+    batches = read_batch_texts(spark, folder.products_path).withColumn(
+        "name", batch_file_name(F.col("batch"))
+    )
+    line = F.concat(join_fields(F.array(F.col("pid").cast("string"), "status"), ","), F.lit("\n"))
+    failures = failed_ids(folder.failure_log()).select(
+        F.lit(FAILURE_FILE).alias("name"), line.alias("content")
+    )
+    run_together(
+        spark,
+        lambda: write_named_files(batches, output),
+        lambda: write_named_files(failures.repartition(1), output, ",".join(FAILURE_HEADER) + "\n"),
+    )

@@ -26,6 +26,8 @@ from reelstock.functions.attempts import BACKOFF_BASE, CONCURRENCY, PAUSE_SECOND
 from reelstock.functions.ids import request_url
 from reelstock.sources.service import ANSWERS_SCHEMA
 
+CHUNK_SIZE = 1000
+
 _LOOKUPS_PER_ARROW_BATCH = 256
 
 # Sends one GET for (url, headers, timeout) and returns (status, Retry-After header, body).
@@ -106,23 +108,23 @@ class HttpService:
     """Sends one GET per attempt, with backoff, within a limit on simultaneous requests.
 
     The limit is shared out among a fixed number of tasks, so it holds on a cluster of any size.
-    A task that is lost asks for its IDs again. ``longest_wait`` keeps an absurd Retry-After from
-    stalling the crawl. ``connect`` is called once per thread and is the place to add authentication
-    or a proxy.
+    A task that is lost asks for its IDs again. A Retry-After is waited out in full. A crawl saves
+    the answers after every ``chunk_size`` IDs. ``connect`` is called once per thread and is the
+    place to add authentication or a proxy.
     """
 
     url_template: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     concurrency: int = CONCURRENCY
     timeout: float = TIMEOUT_SECONDS
-    longest_wait: float = 3600.0
+    chunk_size: int | None = CHUNK_SIZE
     connect: Callable[[], Transport] = open_transport
     sleep: Callable[[float], None] = time.sleep
 
     def _answers(self, transport: Transport, url: str, max_attempts: int) -> Iterator[dict]:
         delay: float | None = random.uniform(*PAUSE_SECONDS)
         for attempt in range(1, max_attempts + 1):
-            self.sleep(min(delay, self.longest_wait))
+            self.sleep(delay)
             status = retry_after = body = error_type = None
             try:
                 status, retry_after, body = transport(url, self.headers, self.timeout)
@@ -164,4 +166,6 @@ class HttpService:
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
         url = request_url(F.col("pid"), self.url_template).alias("url")
-        return ids.repartition(tasks, "pid").select("pid", url).mapInArrow(ask, ANSWERS_SCHEMA)
+        # Batches are filled in order of ID, so asking in that order completes them one after another.
+        ascending = ids.repartition(tasks, "pid").sortWithinPartitions("pid")
+        return ascending.select("pid", url).mapInArrow(ask, ANSWERS_SCHEMA)

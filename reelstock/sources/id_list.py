@@ -11,14 +11,8 @@ from reelstock.sources.files import is_parquet
 from reelstock.sources.tables import read_table
 
 
-def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` from a Parquet table, or from text files that each begin with a header.
-
-    Files count in name order. A missing list is an error rather than an empty crawl.
-    """
-    if is_parquet(spark, path):
-        return read_table(spark, path, "id_lines")
-    # Within one split of a file the generated IDs ascend, so these three columns give file order.
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files but their headers. ``file``, ``split`` and ``place`` give their order."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -26,8 +20,23 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     headers = lines.where(F.col("split") == 0).groupBy("file").agg(F.min("place").alias("place"))
-    data = lines.join(headers, ["file", "place"], "left_anti")
-    return number_rows(data, ["file", "split", "place"], "line_no").select("line_no", "line")
+    return lines.join(headers, ["file", "place"], "left_anti")
+
+
+def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)`` from a Parquet table, or from text files that each begin with a header.
+
+    Files count in name order. A missing list is an error rather than an empty crawl.
+    """
+    if is_parquet(spark, path):
+        return read_table(spark, path, "id_lines")
+    numbered = number_rows(_data_lines(spark, path), ["file", "split", "place"], "line_no")
+    return numbered.select("line_no", "line")
+
+
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct IDs of such a list, as ``pid``, without putting its lines in order."""
+    return listed_ids(read_id_lines(spark, path) if is_parquet(spark, path) else _data_lines(spark, path))
 
 
 def stream_id_lines(spark: SparkSession, folder: str) -> DataFrame:

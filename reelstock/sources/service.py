@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstock.functions.attempts import MAX_ATTEMPTS, exception_of, outcome_status
@@ -13,6 +14,7 @@ from reelstock.functions.dates import in_utc
 from reelstock.functions.ids import EXAMPLE_URL_TEMPLATE, request_url
 from reelstock.functions.products import product_of
 from reelstock.session import shuffle_tasks
+from reelstock.workspace import scratch_path, store_table
 
 ANSWERS_SCHEMA = (
     "pid bigint, url string, answers array<struct<http_status:int,error_type:string,"
@@ -20,10 +22,16 @@ ANSWERS_SCHEMA = (
 )
 _ANSWER_TEXTS = ("error_type", "retry_after", "body")
 _MIN_IDS_PER_TASK = 2000
+_MAX_BROADCAST_IDS = 500_000
 
 
 class ProductService(Protocol):
-    """Anything that can answer requests for a whole table of IDs."""
+    """Anything that can answer requests for a whole table of IDs.
+
+    A crawl saves the answers after every ``chunk_size`` IDs, or once per run if that is null.
+    """
+
+    chunk_size: int | None
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
         """One row in ``ANSWERS_SCHEMA`` per row of ``ids``, whose ``pid`` values are distinct.
@@ -87,25 +95,40 @@ class RecordedService:
 
     fetch_log: DataFrame
     url_template: str = EXAMPLE_URL_TEMPLATE
+    chunk_size: int | None = None
+
+    @cached_property
+    def _standing_records(self) -> DataFrame:
+        """The ``log_id`` of each attempt of each ``pid``'s latest lookup, found once and without bodies."""
+        run_id = F.col("latest.run_id")
+        standing = (
+            self.fetch_log.where(F.col("attempt").between(1, MAX_ATTEMPTS))
+            .groupBy("pid", "attempt")
+            .agg(F.max(F.struct("run_id", F.bitwise_not("log_id").alias("earliness"))).alias("latest"))
+            .withColumn("last_run", F.max(run_id).over(Window.partitionBy("pid")))
+            .where(run_id == F.col("last_run"))
+            .select("pid", F.bitwise_not("latest.earliness").alias("log_id"))
+        )
+        # Stored by path, since it must outlive the temporary tables of the run that first needs it.
+        return store_table(standing, scratch_path(standing.sparkSession, "standing-records"))
+
+    def _recordings(self, ids: DataFrame, id_count: int, now: Column) -> DataFrame:
+        """For those of ``ids`` that the log has, the recorded answer to each attempt number.
 
-    def _recordings(self, now: Column) -> DataFrame:
-        """Per ID, its ``last_run`` and, for each attempt number, the latest run's first answer."""
-        attempt = F.col("attempt")
-        answer = F.struct("http_status", *_ANSWER_TEXTS, now).alias("answer")
-        latest = [
-            F.max_by("recording", F.when(attempt == number, F.col("precedence")))
-            for number in range(1, MAX_ATTEMPTS + 1)
-        ]
+        Up to a limit, the wanted records are broadcast, so all other bodies stay in the scan.
+        """
+        wanted = self._standing_records.join(ids, "pid", "left_semi").select("log_id")
+        if id_count <= _MAX_BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        answer = F.struct("http_status", *_ANSWER_TEXTS, now)
         return (
-            self.fetch_log.where(attempt.between(1, MAX_ATTEMPTS))
-            .withColumn("recording", F.struct("run_id", answer))
-            .withColumn("precedence", F.struct("run_id", F.bitwise_not("log_id")))
+            self.fetch_log.join(wanted, "log_id", "left_semi")
             .groupBy("pid")
-            .agg(F.max("run_id").alias("last_run"), F.array(*latest).alias("recordings"))
+            .agg(F.map_from_entries(F.collect_set(F.struct("attempt", answer))).alias("recordings"))
         )
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
-        last_run = F.col("last_run")
+        recordings = F.col("recordings")
         now = in_utc(F.current_timestamp()).alias("fetched_at")
 
         def plain(http_status: int) -> Column:
@@ -113,21 +136,16 @@ class RecordedService:
             return F.struct(F.lit(http_status).alias("http_status"), *blanks, now)
 
         def answer(index: Column) -> Column:
-            recording = F.get("recordings", index)
-            return (
-                F.when(last_run.isNull(), plain(404))
-                .when(recording["run_id"] == last_run, recording["answer"])
-                .otherwise(plain(503))
+            return F.when(recordings.isNull(), plain(404)).otherwise(
+                F.coalesce(F.try_element_at(recordings, index + 1), plain(503))
             )
 
-        # For a small block of IDs the optimizer moves the semi-join below the aggregation, so the
-        # bodies of other IDs are never shuffled.
-        recordings = self._recordings(now).join(ids, "pid", "left_semi")
         # The work lies in the bodies, so tasks are sized by the number of IDs, not by their bytes.
-        tasks = min(1 + ids.count() // _MIN_IDS_PER_TASK, shuffle_tasks(ids.sparkSession))
+        id_count = ids.count()
+        tasks = min(1 + id_count // _MIN_IDS_PER_TASK, shuffle_tasks(ids.sparkSession))
         return (
             ids.repartition(tasks, "pid")
-            .join(recordings, "pid", "left")
+            .join(self._recordings(ids, id_count, now), "pid", "left")
             .select(
                 "pid",
                 request_url(F.col("pid"), self.url_template).alias("url"),

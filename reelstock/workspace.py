@@ -78,11 +78,16 @@ def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def table_folder(spark: SparkSession, label: str) -> str:
+    """A new path for an intermediate table, which goes with the enclosing ``temporary_tables``."""
+    if folder := _temporary_folder.get():
+        return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return scratch_path(spark, label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder."""
-    if folder := _temporary_folder.get():
-        return store_table(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
-    return store_table(rows, scratch_path(rows.sparkSession, label))
+    return store_table(rows, table_folder(rows.sparkSession, label))
 
 
 def materialize_measured(

@@ -66,7 +66,37 @@ def source(request, tmp_path):
 def test_exports_hold_whole_records_in_order(run, source, tmp_path, command, options, ids):
     run(command, source, tmp_path / "out", *options)
     expected = [(n, *map(MOVIES[int(n) - 1].get, MOVIE_COLUMNS[1:])) for n in ids]
-    assert csv_rows(tmp_path / "out", MOVIE_COLUMNS) == expected
+    assert csv_rows(
+        tmp_path / "out", ["any", "header"] if isinstance(source, Path) else MOVIE_COLUMNS
+    ) == expected
+
+
+def test_a_wider_catalog_with_text_ids_loses_nothing(run, tmp_path, caplog):
+    header = ["ref", "ref", *MOVIE_COLUMNS[1:]]
+    rows = [(f"tt{movie['movie_id']}", "extra", *map(movie.get, MOVIE_COLUMNS[1:])) for movie in MOVIES]
+    with open(tmp_path / "wide.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, delimiter=";").writerows([header, *rows, ("tt8", "1/1/24")])
+    layout = ["--separator", ";", "--position", "revenue=22"]
+    assert run("total-revenue", tmp_path / "wide.csv", *layout) == [["2500000622", "5"]]
+    assert "1 records are not as wide as their header" in caplog.text
+    run("sort-movies", tmp_path / "wide.csv", tmp_path / "out", *layout)
+    assert csv_rows(tmp_path / "out", header, ";")[:3] == [rows[1], ("tt8", "1/1/24"), rows[0]]
+    with pytest.raises(ValueError, match="records of .*wide.csv are invalid"):
+        run("all-reports", tmp_path / "wide.csv", tmp_path / "reports")
+
+
+def test_page_failures_and_transcode(spark, run, tmp_path):
+    (tmp_path / "ids.csv").write_text("id\n1\nx\n\n3\n-4\n3\n5\n6\n")
+    run("page", tmp_path / "ids.csv", tmp_path / "page", "--offset", 2, "--block-size", 3)
+    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/page"))) == [(4, 3, 1), (6, 3, 2), (7, 5, 3)]
+
+    (tmp_path / "log.csv").write_text('pid,status/error\n7,404\n07,"FAIL (a,b)"\nx,404\n8\n')
+    run("failures", tmp_path / "log.csv", tmp_path / "summary")
+    assert sorted(row[:2] for row in spark.read.parquet(f"{tmp_path}/summary").collect()) == [(7, 2), (8, 1)]
+
+    run("transcode", tmp_path / "log.csv", tmp_path / "tabs")
+    (part,) = (tmp_path / "tabs").glob("part-*")
+    assert part.read_text() == "pid\tstatus/error\n7\t404\n07\tFAIL (a,b)\nx\t404\n8\n"
 
 
 def test_printed_reports(run, source):
@@ -132,8 +162,12 @@ def test_crawl_commands_share_one_folder(run, tmp_path):
     totals = [row[3:7] for row in run("retry-failed", folder, *options)]
     assert totals == [["2", "1", "0", "1"], ["2", "1", "1", "0"], ["1", "1", "0", "0"]]
     run("export", folder, tmp_path / "flat files")
-    flat = {path.name: json.loads(path.read_bytes()) for path in (tmp_path / "flat files").iterdir()}
+    flat = {path.name: json.loads(path.read_bytes()) for path in (tmp_path / "flat files").glob("*.json")}
     assert flat == {f"products_00{n}.json": stored_batches(folder / "products")[n] for n in (1, 2)}
+    assert (tmp_path / "flat files" / "fail_ids.csv").read_text() == "pid,status/error\n4,404\n"
+    assert run("crawl", tmp_path / "inbox" / "more.csv", tmp_path / "flat files", *options) == []
+    with pytest.raises(FileExistsError):
+        run("export", folder, tmp_path / "flat files")
     run("compact", folder, tmp_path / "compacted", "--batch-size", 3)
     assert [item["id"] for item in stored_batches(tmp_path / "compacted")[1]] == [1, 3, 2]
 

@@ -1,13 +1,18 @@
 """A crawl's folder after resuming, crashing and retrying. The service's answers are made up."""
 
 import json
+import os
+import time
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelstock import commands
 from reelstock.plans.crawl.ingest import Crawl
 from reelstock.sources.crawl_folder import CrawlFolder
+from reelstock.sources.http_service import HttpService
 from reelstock.sources.service import RecordedService
 from tests.support import answer, csv_rows, frame, stored_batches, tuples
 
@@ -25,6 +30,8 @@ FINISHED_FAILURES = [("10", "FAIL (TimeoutError)"), ("11", "404"), ("4", "FAIL (
 class WatchedService:
     """A recorded service that notes which IDs it was asked for."""
 
+    chunk_size = None
+
     def __init__(self, spark):
         self.recorded = RecordedService(frame(spark, LOG, "fetch_log"))
         self.asked = []
@@ -126,6 +133,8 @@ def test_no_run_begins_before_the_last_is_published(spark, tmp_path, service):
 
 def test_a_run_that_dies_while_fetching_leaves_its_ids_pending(spark, folder, service):
     class DyingService:
+        chunk_size = None
+
         def request(self, ids, max_attempts):
             lost = F.raise_error(F.concat(F.lit("lost "), "url")).cast("string")
             return service.recorded.request(ids, max_attempts).withColumn("url", lost)
@@ -153,6 +162,63 @@ def test_ids_in_an_unreadable_batch_are_fetched_again(spark, folder, service):
     assert contents(folder) == (FINISHED_BATCHES, FINISHED_FAILURES)
 
 
+def id_list(folder: Path, ids) -> str:
+    (folder / "ids.csv").write_text("\n".join(map(str, ["id", *ids])))
+    return f"{folder}/ids.csv"
+
+
+def test_a_crash_while_fetching_repeats_only_its_chunk_and_keeps_the_history(spark, tmp_path, service):
+    class DiesAtSeven(WatchedService):
+        chunk_size = 2
+
+        def request(self, ids, max_attempts):
+            if not ids.where("pid = 7").isEmpty():
+                raise ConnectionError
+            return super().request(ids, max_attempts)
+
+    ids, path, dying = id_list(tmp_path, range(9, 0, -1)), f"{tmp_path}/crawl", DiesAtSeven(spark)
+    with pytest.raises(ConnectionError):
+        commands.crawl(spark, ids, path, dying, block_size=4)
+    history = commands.crawl(spark, ids, path, service, block_size=4).select("write_mode", "processed")
+    assert (dying.asked, service.asked) == ([1, 2, 3, 4, 5, 6], [7, 8, 9])
+    assert tuples(history) == [("OVERWRITE", 4), ("APPEND", 4), ("APPEND", 1)]
+    assert contents(CrawlFolder(spark, path)) == ({1: list(range(1, 10))}, [])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/blocks-*"))
+
+    history = commands.crawl(spark, id_list(tmp_path, [12]), path, service)
+    assert tuples(history.select("run_id", "write_mode")) == [(4, "OVERWRITE")]
+
+
+def test_a_shuffled_list_gives_even_batch_times(spark, tmp_path):
+    def transport(url, headers, timeout):
+        time.sleep(0.02)
+        return 200, None, "{}"
+
+    service = HttpService("https://shop.invalid/{}", concurrency=1, connect=lambda: transport, sleep=abs)
+    ids = id_list(tmp_path, Random(0).sample(range(100), 100))
+    commands.crawl(spark, ids, f"{tmp_path}/crawl", service, batch_size=20)
+    seconds = [
+        row.seconds for row in commands.crawl_report(spark, f"{tmp_path}/crawl", by_batch=True).collect()
+    ]
+    assert len(seconds) == 5 and min(seconds) >= 0.39
+
+
+def test_reopening_parses_only_the_batches_that_changed(spark, folder, service):
+    Crawl(folder, service, BATCH_SIZE).ingest(ids_up_to(spark, 12))
+    part = next(Path(folder.products_path, "batch=3").glob("part-*"))
+    written_at = part.stat().st_mtime_ns
+    part.write_text("[{")
+    part.with_name(f".{part.name}.crc").unlink()
+    # Damage that keeps the file's time can go unnoticed only if the file is not read.
+    os.utime(part, ns=(written_at, written_at))
+    assert Crawl(folder, service, BATCH_SIZE).completed_count == 12
+
+    part.touch()
+    service.asked.clear()
+    Crawl(folder, service, BATCH_SIZE).ingest(ids_up_to(spark, 12))
+    assert service.asked == [8, 9, 12] and contents(folder) == (FINISHED_BATCHES, FINISHED_FAILURES)
+
+
 def test_the_attempt_limit_applies(spark, tmp_path, service):
     folder = CrawlFolder(spark, str(tmp_path))
     Crawl(folder, service, max_attempts=1).ingest(frame(spark, [(8,)], "pid bigint"))

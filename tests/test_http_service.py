@@ -26,6 +26,7 @@ def test_retries_waits_and_outcomes(spark, tmp_path):
         4: [(500, None, None)] * 7 + [good],
         5: [TimeoutError, *[(503, None, None)] * 6],
         6: [(200, None, '{"id":'), (200, None, "[]"), (404, None, None)],
+        7: [(429, "7200", None), (404, None, None)],
     }
     journal = str(tmp_path / "journal")
 
@@ -52,6 +53,7 @@ def test_retries_waits_and_outcomes(spark, tmp_path):
         4: ("FAIL (Unknown)", 7),
         5: ("FAIL (TimeoutError)", 7),
         6: ("404", 3),
+        7: ("404", 2),
     }
     assert {row.pid: row.product.name for row in lookups if row.product} == {1: "Bút", 3: "Bút"}
 
@@ -62,6 +64,7 @@ def test_retries_waits_and_outcomes(spark, tmp_path):
     assert all(0.01 <= pause <= 0.05 for pause, *_ in waits.values())
     assert waits[3][1:] == [2, 4] and waits[4][1:] == [2, 4, 8, 16, 32, 64]
     assert 2 <= waits[6][1] <= 4 <= waits[6][2] <= 8
+    assert waits[7][1:] == [7200]
 
 
 @pytest.mark.parametrize("limit", [3, 11])

@@ -10,6 +10,8 @@ from reelstock.plans.catalog import (
     collaboration_sql,
     deliveries,
     deliveries_sql,
+    exports,
+    exports_sql,
     markets,
     markets_sql,
     people,
@@ -24,12 +26,16 @@ from reelstock.plans.catalog import steps_sql as catalog_steps_sql
 from reelstock.plans.crawl import (
     freshness,
     freshness_sql,
+    handover,
+    handover_sql,
     history,
     history_sql,
     images,
     images_sql,
     ingest,
     ingest_sql,
+    price_index,
+    price_index_sql,
     products,
     products_sql,
     retries,
@@ -163,6 +169,9 @@ JOBS = {
     crawl_steps.waits_due: crawl_steps_sql.WAITS_DUE_SQL,
     history.full_run_history: history_sql.FULL_RUN_HISTORY_SQL,
     id_feed.resumed_ingest_stream: id_feed_sql.RESUMED_STREAM_SQL,
+    exports.movie_exports_as_delivered: exports_sql.DELIVERED_EXPORTS_SQL,
+    handover.crawl_folder_export: handover_sql.EXPORTED_CRAWL_SQL,
+    price_index.shop_price_index: price_index_sql.PRICE_INDEX_SQL,
 }
 
 

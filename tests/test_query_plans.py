@@ -8,6 +8,7 @@ from reelstock.plans.catalog import markets, people, reports
 from reelstock.plans.catalog.reports_sql import RELEASE_ORDER_SQL
 from reelstock.plans.crawl import retries, steps, worklist
 from reelstock.sources.delimited import write_csv
+from reelstock.sources.service import RecordedService, look_up
 from reelstock.sources.tables import MOVIE_COLUMNS, load_table
 from tests.support import csv_rows, physical_plan, query
 
@@ -59,3 +60,16 @@ def test_sorted_files_follow_their_names(many_tasks, sample_dir, tmp_path):
     assert len(list(tmp_path.glob("part-*"))) > 1
     expected = query(sample_dir, f"SELECT movie_id FROM ({RELEASE_ORDER_SQL}) ORDER BY sort_no")
     assert [(int(row[0]),) for row in csv_rows(tmp_path, MOVIE_COLUMNS)] == expected.fetchall()
+
+
+def test_only_the_bodies_of_requested_ids_leave_the_scan(many_tasks, sample_dir):
+    service = RecordedService(load_table(many_tasks, sample_dir, "fetch_log"))
+    plan = physical_plan(look_up(many_tasks.range(100).toDF("pid"), service))
+    (scan,) = re.finditer(r"FileScan parquet \[[^]]*body#", plan)
+    above_scan = re.findall(r"Exchange|Sort|Aggregate|\w+Join.*LeftSemi", plan[: scan.start()])
+    assert above_scan[-1].startswith("BroadcastHashJoin [log_id")
+
+
+def test_routing_scans_and_shuffles_the_log_once(spark, sample_dir):
+    plan = physical_plan(steps.routed_outcomes(spark, sample_dir))
+    assert len(scanned_columns(plan)) == plan.count("Exchange") == 1
