@@ -2,9 +2,10 @@
 
 The trees of all hosts grow together, one level at a time, over counts of distinct path shapes.
 Numbers and hexadecimal IDs in a segment become ``{n}`` and ``{id}``. Under each node, segments that
-few URLs share are variable and become ``*``. The others are ordered by their share of bad labels,
-and neighbours that a chi-squared test cannot tell apart are merged into one branch, as in Kerber's
-ChiMerge (AAAI 1992). A template thus reads like ``/{en|fr}/*/{n}.html``.
+few URLs share are variable and become ``*``. The others are pooled by their percentage of bad labels,
+and neighbouring pools that a chi-squared test cannot tell apart are merged into one branch, as in
+Kerber's ChiMerge (AAAI 1992). A node thus has about a hundred pools at most, however many children.
+A template reads like ``/{en|fr}/*/{n}.html``; a branch of more names shows its first and last.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.functions.binding import let
 from reelstock.operators.skew import HotKeys, find_hot_keys, salted_join
-from reelstock.workspace import materialize, materialize_measured
+from reelstock.workspace import materialize, materialize_counted, materialize_measured
 
 WILDCARD = "*"
 
 _HEX_ID = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![0-9a-z])"
+_UNLABELLED = -1
 _COUNTS = ("urls", "labelled", "bad")
 _EDGE = ["host", "template", "segment"]
 
@@ -30,15 +32,13 @@ _EDGE = ["host", "template", "segment"]
 class TreeSettings:
     """How paths are generalized, and when a template is rejected.
 
-    A segment keeps its name if it has ``min_urls`` URLs and is among its node's ``max_names``
-    largest. The last of ``max_levels`` levels takes all the rest of a path as its segment. Branches
-    differ if their chi-squared statistic exceeds ``critical_value``, by default that for 1%. The
-    purity of a template is its share of bad labels after adding ``prior_labels`` made-up ones, of
-    which the share ``prior_purity`` is bad.
+    A segment keeps its name if it has ``min_urls`` URLs. The last of ``max_levels`` levels takes all
+    the rest of a path as its segment. Branches differ if their chi-squared statistic exceeds
+    ``critical_value``, by default that for 1%. The purity of a template is its share of bad labels
+    after adding ``prior_labels`` made-up ones, of which the share ``prior_purity`` is bad.
     """
 
     min_urls: int = 5
-    max_names: int = 256
     max_levels: int = 6
     critical_value: float = 6.635
     prior_labels: float = 2.0
@@ -71,55 +71,68 @@ def _alike(one: Column, other: Column, critical_value: float) -> Column:
     return ((n1 > 0) == (n2 > 0)) & ((n1 + n2) * F.pow(bad1 * n2 - bad2 * n1, 2) <= critical_value * scale)
 
 
-def _branch(names: Column, labelled: Column, bad: Column) -> Column:
-    share = F.try_divide(bad, labelled).alias("share")
-    return F.struct(share, names.alias("names"), labelled.alias("labelled"), bad.alias("bad"))
+def _branch(pools: Column, labelled: Column, bad: Column) -> Column:
+    return F.struct(pools.alias("pools"), labelled.alias("labelled"), bad.alias("bad"))
 
 
-def _merged(children: Column, critical_value: float) -> Column:
-    """Fold a node's children, in order of their share of bad labels, into branches that differ."""
+def _merged(pools: Column, critical_value: float) -> Column:
+    """Fold a node's pools, in order of their share of bad labels, into branches that differ."""
 
-    def add(branches: Column, child: Column) -> Column:
+    def add(branches: Column, pool: Column) -> Column:
         last = F.element_at(branches, -1)
-        pooled = _branch(F.concat(last["names"], child["names"]), *(last[n] + child[n] for n in _COUNTS[1:]))
+        both = _branch(F.concat(last["pools"], pool["pools"]), *(last[n] + pool[n] for n in _COUNTS[1:]))
         earlier = F.slice(branches, 1, F.size(branches) - 1)
-        return F.when(_alike(last, child, critical_value), F.array_append(earlier, pooled)).otherwise(
-            F.array_append(branches, child)
+        return F.when(_alike(last, pool, critical_value), F.array_append(earlier, both)).otherwise(
+            F.array_append(branches, pool)
         )
 
     return let(
-        F.sort_array(children),
+        F.sort_array(pools),
         lambda ordered: F.aggregate(F.slice(ordered, 2, F.size(ordered)), F.slice(ordered, 1, 1), add),
     )
 
 
+def _branch_name(pools: Column) -> Column:
+    first, last = F.array_min(pools["first"]), F.array_max(pools["last"])
+    names = F.aggregate(pools["names"], F.lit(0).cast("long"), lambda total, count: total + count)
+    between = F.when(names > 2, "|..|").otherwise("|")
+    return (
+        F.when(F.array_contains(pools["is_variable"], True), WILDCARD)
+        .when(names > 1, F.concat(F.lit("{"), first, between, last, F.lit("}")))
+        .otherwise(first)
+    )
+
+
 def _edges(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``branch`` of each named segment under each node. All other segments lead to the wildcard."""
-    node = _EDGE[:2]
-    children = _summed(paths.where(F.col("segment").isNotNull()), *_EDGE)
-    size_rank = F.row_number().over(Window.partitionBy(node).orderBy(F.desc("urls"), "segment"))
-    named = (
-        children.where((F.col("urls") >= settings.min_urls) & (F.col("segment") != WILDCARD))
-        .withColumn("size_rank", size_rank)
-        .where(F.col("size_rank") <= settings.max_names)
+    node, segment = _EDGE[:2], F.col("segment")
+    named = F.when(F.col("urls") >= settings.min_urls, segment).otherwise(WILDCARD)
+    percent = F.coalesce(F.floor(F.try_divide(100 * F.col("bad"), "labelled")), F.lit(_UNLABELLED))
+    children, count = materialize_counted(
+        _summed(_summed(paths, *_EDGE).withColumn("segment", named), *_EDGE).withColumn("percent", percent),
+        "template-children",
+    )
+    pool_key = [*node, "percent"]
+    pool = F.struct(
+        "percent",
+        F.min(segment).alias("first"),
+        F.max(segment).alias("last"),
+        F.count("*").alias("names"),
+        F.bool_or(segment == WILDCARD).alias("is_variable"),
+    )
+    branches = (
+        children.groupBy(pool_key)
+        .agg(_branch(F.array(pool), F.sum("labelled"), F.sum("bad")).alias("pool"))
         .groupBy(node)
-        .agg(
-            F.collect_list(_branch(F.array("segment"), F.col("labelled"), F.col("bad"))).alias("named"),
-            *(F.sum(name).alias(f"named_{name}") for name in _COUNTS),
+        .agg(_merged(F.collect_list("pool"), settings.critical_value).alias("branches"))
+        .select(*node, F.explode("branches.pools").alias("pools"))
+        .select(
+            *node, _branch_name(F.col("pools")).alias("branch"), F.explode("pools.percent").alias("percent")
         )
+        .where(F.col("branch") != WILDCARD)
     )
-    urls, labelled, bad = (F.col(name) - F.col(f"named_{name}") for name in _COUNTS)
-    variable = _branch(F.array(F.lit(WILDCARD)), labelled, bad)
-    all_children = F.when(urls > 0, F.array_append("named", variable)).otherwise(F.col("named"))
-    names = F.col("names")
-    alternatives = F.concat(F.lit("{"), F.array_join(F.sort_array(names), "|"), F.lit("}"))
-    return (
-        named.join(_summed(children, *node), node)
-        .select(*node, F.explode(_merged(all_children, settings.critical_value)["names"]).alias("names"))
-        .where(~F.array_contains(names, WILDCARD))
-        .withColumn("branch", F.when(F.size(names) > 1, alternatives).otherwise(names[0]))
-        .select(*node, F.explode(names).alias("segment"), "branch")
-    )
+    hot = find_hot_keys(children, pool_key, count)
+    return salted_join(children, branches, pool_key, hot=hot).select(*_EDGE, "branch")
 
 
 @dataclass(frozen=True)

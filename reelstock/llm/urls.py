@@ -37,7 +37,9 @@ SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "po
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host, with A to Z in lower case, and the path. Both are empty for null or without ``://``."""
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
+    host, path = (
+        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2)
+    )
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
@@ -74,7 +76,9 @@ def filter_urls(
     ``verdict`` of that rule or else of the template, and the ``template`` with its ``purity``.
     """
     host, path = host_and_path(F.col("url").cast("string"))
-    urls = materialize(pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")), "urls")
+    urls = materialize(
+        pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")), "urls"
+    )
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("rejected"), BLOCK).otherwise(ALLOW))
     judged = grow_tree(urls, settings).judge(urls)

@@ -20,7 +20,11 @@ def test_variable_segments_become_wildcards_and_like_branches_merge(many_tasks):
         *(("a.test", f"/{part}/{n}.html", n % 10 > 0) for part in ("tag", "print") for n in range(40)),
         *(("a.test", f"/shop/{slug(n)}", None) for n in range(40)),
         *(("b.test", f"/tag/{n}.html", False) for n in range(40)),
-        *(("c.test", f"/{slug(n)}/{part}", part == "likes") for part in ("likes", "posts") for n in range(40)),
+        *(
+            ("c.test", f"/{slug(n)}/{part}", part == "likes")
+            for part in ("likes", "posts")
+            for n in range(40)
+        ),
         ("d.test", "/once", True),
     ]
     unseen = {
@@ -35,22 +39,42 @@ def test_variable_segments_become_wildcards_and_like_branches_merge(many_tasks):
         ("e.test", ""): ("", False),
     }
     tree = grow_tree(frame(many_tasks, rows, LABELLED))
-    judged = {row[:2]: row for row in tree.judge(frame(many_tasks, unseen, "host string, path string")).collect()}
+    judged = {
+        row[:2]: row for row in tree.judge(frame(many_tasks, unseen, "host string, path string")).collect()
+    }
     assert {url: (row.template, row.rejected) for url, row in judged.items()} == unseen
     assert judged["a.test", "/tag/9999.html"].purity == pytest.approx((72 + 0.4) / (80 + 2))
     assert judged["e.test", ""].purity == pytest.approx(0.2)
 
 
+def test_the_smallest_of_a_thousand_sections_is_still_told_apart(many_tasks):
+    rows = [("a.test", f"/{slug(section)}/{n}", False) for section in range(1000) for n in range(7)]
+    rows += [("a.test", f"/zz/{n}", True) for n in range(6)]
+    urls = frame(many_tasks, rows, LABELLED)
+    judged = grow_tree(urls).judge(urls).groupBy("template", "rejected").count()
+    assert sorted(tuples(judged)) == [("/zz/{n}", True, 6), ("/{k|..|ttt}/{n}", False, 7000)]
+
+
 def test_the_last_level_takes_the_whole_rest_of_a_path(spark):
     rows = [("a.test", f"/x/y/{n:016x}/{end}", end == "ad") for n in range(20) for end in ("ad", "story")]
     tree = grow_tree(frame(spark, rows, LABELLED), TreeSettings(max_levels=2))
-    assert sorted(tuples(tree.templates.select("template", "bad"))) == [("/x/y/{id}/ad", 20), ("/x/y/{id}/story", 0)]
+    assert sorted(tuples(tree.templates.select("template", "bad"))) == [
+        ("/x/y/{id}/ad", 20), ("/x/y/{id}/story", 0)
+    ]
 
 
 def test_a_rule_overrides_the_template(spark):
-    pages = [(n, f"https://w.shop.test/go/{n}", True) for n in range(10, 30)] + [(1, "https://ok.test/", False)]
-    rules = [Rule(ALLOW, "shop.test", "/go/1"), Rule(BLOCK, "test", "/go/1234567"), Rule(BLOCK, "shop.test", "/go/11")]
-    judged = filter_urls(frame(spark, pages, "page_id bigint, url string, spam boolean"), F.col("spam"), rules)
+    pages = [
+        (n, f"https://w.shop.test/go/{n}", True) for n in range(10, 30)
+    ] + [(1, "https://ok.test/", False)]
+    rules = [
+        Rule(ALLOW, "shop.test", "/go/1"),
+        Rule(BLOCK, "test", "/go/1234567"),
+        Rule(BLOCK, "shop.test", "/go/11"),
+    ]
+    judged = filter_urls(
+        frame(spark, pages, "page_id bigint, url string, spam boolean"), F.col("spam"), rules
+    )
     verdicts = {row.page_id: (row.rule, row.verdict) for row in judged.collect()}
     assert [verdicts[n] for n in (10, 11, 20, 1)] == [
         ("shop.test/go/1", ALLOW),
@@ -68,5 +92,7 @@ def test_weak_labels(spark):
         ("http://roads.test/", "<p>!!"): None,
         (None, None): None,
     }
-    labelled = frame(spark, pages, "url string, html string").withColumn("bad", looks_like_spam(F.col("url"), F.col("html")))
+    labelled = frame(spark, pages, "url string, html string").withColumn(
+        "bad", looks_like_spam(F.col("url"), F.col("html"))
+    )
     assert {row[:2]: row.bad for row in labelled.collect()} == pages
