@@ -7,57 +7,101 @@ lattice. The edges are grouped by word, and a higher-order aggregate runs Viterb
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstock.llm.piece_model import PieceModel
+from reelstock.llm.piece_model import LONGEST_WORD, PieceModel
 from reelstock.session import shuffle_tasks
 
 _WORDS_PER_TASK = 40_000
-_PATH = "struct<loss: double, merges: array<int>, ids: array<int>>"
-# It ends every list of merges, so that a list comes before any that it merely extends.
-_NO_MORE_MERGES = 2**31 - 1
+# More than there are pieces or ranks in any model.
+_ID_RANGE = 1 << 23
 
 
-def _relax(best: Column, edge: Column) -> Column:
-    """Update ``best``, the cheapest path to each place so far, with an edge to the last or next place."""
+class _Paths(NamedTuple):
+    """Paths as values of which the lowest is the best, and the ``step`` that a piece adds to one."""
 
-    def extended(path: Column) -> Column:
-        merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-        return F.struct(
-            (path["loss"] + edge["loss"]).alias("loss"),
-            F.sort_array(F.concat(merges, path["merges"])).alias("merges"),
-            F.concat(path["ids"], F.array(edge["id"])).alias("ids"),
-        )
+    step: Column
+    empty: Column
+    extend: Callable[[Column, Column], Column]
+    ids: Callable[[Column], Column]
+
+
+def _unigram_paths() -> _Paths:
+    """A path is its loss and its IDs."""
+
+    def extend(path: Column, edge: Column) -> Column:
+        loss, ids = path["loss"] + edge["step"]["loss"], F.concat(path["ids"], edge["step"]["ids"])
+        return F.struct(loss.alias("loss"), ids.alias("ids"))
+
+    empty = F.struct(F.lit(0.0), F.array()).cast("struct<loss: double, ids: array<int>>")
+    return _Paths(F.struct("loss", F.array("id").alias("ids")), empty, extend, lambda path: path["ids"])
+
+
+def _bpe_paths() -> _Paths:
+    """A path is its sorted merges. Its pieces follow as if they were merges of the last ranks."""
+    first_piece = _ID_RANGE * LONGEST_WORD
+
+    def extend(path: Column, edge: Column) -> Column:
+        return F.sort_array(F.concat(path, F.transform(edge["step"], lambda merge: merge + edge["start"])))
 
-    cheapest = F.least(F.get(best, edge["end"]), extended(F.get(best, edge["start"])))
-    return F.concat(F.slice(best, 1, edge["end"]), F.array(cheapest))
+    def ids(path: Column) -> Column:
+        def by_place(entry: Column) -> Column:
+            return entry % LONGEST_WORD * _ID_RANGE + ((entry - first_piece) / LONGEST_WORD).cast("int")
 
+        placed = F.transform(F.filter(path, lambda entry: entry >= first_piece), by_place)
+        return F.transform(F.sort_array(placed), lambda entry: entry % _ID_RANGE)
+
+    step = F.array_append("merges", first_piece + F.col("id") * LONGEST_WORD)
+    return _Paths(step, F.array().cast("array<int>"), extend, ids)
+
+
+def _viterbi(edges: Column, paths: _Paths) -> Column:
+    """The IDs on the best path through edges that are sorted by end and start.
+
+    The state holds the best path to each place that is ``settled``, and the ``leading`` one to the
+    next place. The edge of a single byte is always there and comes last, so it settles that place.
+    """
+
+    def state_of(settled: Column, leading: Column) -> Column:
+        return F.struct(settled.alias("settled"), leading.alias("leading"))
+
+    def relax(state: Column, edge: Column) -> Column:
+        settled = state["settled"]
+        best = F.least(state["leading"], paths.extend(F.get(settled, edge["start"]), edge))
+        return F.when(edge["is_byte"], state_of(F.concat(settled, F.array(best)), no_path)).otherwise(
+            state_of(settled, best)
+        )
 
-def _viterbi(edges: Column) -> Column:
-    """The piece IDs on the cheapest path through edges that are sorted by their end."""
-    empty_path = F.struct(F.lit(0.0), F.array(F.lit(_NO_MORE_MERGES)), F.array()).cast(_PATH)
-    return F.aggregate(edges, F.array(empty_path), _relax, lambda best: F.element_at(best, -1)["ids"])
+    no_path = F.when(F.lit(False), paths.empty)
+    initial = state_of(F.array(paths.empty), no_path)
+    return F.aggregate(edges, initial, relax, lambda state: paths.ids(F.element_at(state["settled"], -1)))
 
 
 def segment_words(words: DataFrame, model: PieceModel, word_count: int) -> DataFrame:
     """Add ``ids`` to rows with a distinct binary ``word`` of 1 to ``LONGEST_WORD`` bytes.
 
-    The words are dealt to tasks once, by their number ``word_count``; no edge is shuffled.
+    The words are dealt to tasks once, by their number ``word_count``, and sorted there. Their edges
+    are thus made in the order in which they are grouped, and none is shuffled.
     """
     spark = words.sparkSession
-    pieces = spark.createDataFrame(model.pieces)
+    paths = _bpe_paths() if model.is_bpe else _unigram_paths()
+    pieces = spark.createDataFrame(model.pieces).select("piece", paths.step.alias("step"))
     longest_piece = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
-    start, end, size = F.col("start"), F.col("end"), F.length("word")
-    edge = F.struct("end", "start", "id", "loss", "merges")
+    start, end = F.col("start"), F.col("end")
+    order = end * LONGEST_WORD + start
+    edge = F.struct(order.alias("order"), "start", (end - start == 1).alias("is_byte"), "step")
     return (
         words.repartition(max(shuffle_tasks(spark), math.ceil(word_count / _WORDS_PER_TASK)), "word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), size)))
+        .sortWithinPartitions("word")
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece")
         .groupBy(words.columns)
-        .agg(_viterbi(F.sort_array(F.collect_list(edge))).alias("ids"))
+        .agg(_viterbi(F.sort_array(F.collect_list(edge)), paths).alias("ids"))
     )

@@ -40,6 +40,7 @@ class PieceModel:
     ``word_model`` is the model file without the space that it puts before a text.
     """
 
+    is_bpe: bool
     pieces: pa.Table
     surfaces: pa.Array
     joined: np.ndarray
@@ -116,4 +117,4 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         joined[pair] = True
     adds_space, proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.add_dummy_prefix, False
     pieces = pa.table([list(costs), *map(list, zip(*costs.values()))], schema=_PIECE_SCHEMA)
-    return PieceModel(pieces, pa.array(surfaces), joined.ravel(), adds_space, proto.SerializeToString())
+    return PieceModel(is_bpe, pieces, pa.array(surfaces), joined.ravel(), adds_space, proto.SerializeToString())
