@@ -7,7 +7,7 @@ Rows that hold any other word fetch those by a join; all other rows are encoded
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import accumulate, repeat
 from typing import NamedTuple
 
@@ -20,24 +20,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
-from reelstock.llm.arrays import (
-    Batches,
-    binary_array,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    text_slices,
-)
+from reelstock.llm.arrays import Batches, binary_array, flat_bytes, flat_lists, list_array, text_slices
 from reelstock.llm.corpus import load_corpus_table
 from reelstock.llm.lattice import segment_words
 from reelstock.llm.piece_model import LONGEST_WORD, SPACE_MARK, PieceModel, load_piece_model
 from reelstock.llm.tokens import Tokens
-from reelstock.operators.skew import salted_join
+from reelstock.operators.skew import find_hot_keys, salted_join
 from reelstock.workspace import materialize, materialize_counted
 
 BROADCAST_BYTES = 128 << 20
 
 _COUNTED_BYTES = 4 << 20
+_DECODED_ROWS = 256
 _SPARK_HASH_SEED = 42
 _IDS = pa.list_(pa.int32())
 
@@ -48,24 +42,24 @@ class _Splitter(NamedTuple):
     joined: np.ndarray
     adds_space: bool
 
-    def split(self, texts: pa.Array) -> Iterator[Tokens]:
-        """The words of the texts, slice by slice."""
-        for part in text_slices([pa.record_batch({"text": texts})], _COUNTED_BYTES):
-            plain = pc.replace_substring(part["text"], SPACE_MARK, " ")
-            if self.adds_space:
-                plain = pc.if_else(pc.equal(plain, ""), plain, pc.binary_replace_slice(plain, 0, 0, " "))
-            data, bounds = flat_bytes(plain)
-            cuts = np.zeros(len(data) + 1, bool)
-            cuts[1:-1] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
-            cuts[bounds] = True
-            (edges,) = cuts.nonzero()
-            words = binary_array(data, edges).dictionary_encode()
-            yield Tokens(words.indices.to_numpy(), words.dictionary, edges.searchsorted(bounds))
+    def split(self, texts: pa.Array) -> Tokens:
+        """The words of each text, with their spaces."""
+        plain = pc.replace_substring(texts, SPACE_MARK, " ")
+        if self.adds_space:
+            plain = pc.if_else(pc.equal(plain, ""), plain, pc.binary_replace_slice(plain, 0, 0, " "))
+        data, bounds = flat_bytes(plain)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ~self.joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[bounds] = True
+        (edges,) = cuts.nonzero()
+        words = binary_array(data, edges).dictionary_encode()
+        return Tokens(words.indices.to_numpy(), words.dictionary, edges.searchsorted(bounds))
 
 
 def _word_counts(rows: DataFrame, splitter: _Splitter) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for words in (words for batch in batches for words in splitter.split(batch["text"])):
+        for batch in text_slices(batches, _COUNTED_BYTES):
+            words = splitter.split(batch["text"])
             counted = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
             yield counted.filter(pc.less_equal(pc.binary_length(words.vocabulary), LONGEST_WORD))
 
@@ -82,7 +76,8 @@ def _broadcast_frequent(lexicon: DataFrame, limit: int) -> tuple[Broadcast, Data
     is_frequent = tier > max(too_many, default=-1)
     hashes, ids = lexicon.where(is_frequent).select(F.xxhash64("word"), "ids").toArrow().columns
     order = pc.sort_indices(hashes)
-    frequent = hashes.take(order).to_numpy(), ids.take(order).combine_chunks().cast(_IDS)
+    narrowest = pa.from_numpy_dtype(np.min_scalar_type(pc.max(pc.list_flatten(ids)).as_py() or 0))
+    frequent = hashes.take(order).to_numpy(), ids.cast(pa.list_(narrowest)).take(order).combine_chunks()
     return lexicon.sparkSession.sparkContext.broadcast(frequent), lexicon.where(~is_frequent) if too_many else None
 
 
@@ -101,7 +96,8 @@ def _rare_words(text: Column, splitter: _Splitter, frequent: Broadcast) -> Colum
     @F.arrow_udf("array<binary>")
     def rare_words(texts: pa.Array) -> pa.Array:
         found = []
-        for words in splitter.split(texts):
+        for part in text_slices([pa.record_batch({"text": texts})]):
+            words = splitter.split(part["text"])
             in_lattice = pc.less_equal(pc.binary_length(words.vocabulary), LONGEST_WORD)
             is_rare = pc.and_(_places(words.vocabulary, frequent.value[0]).is_null(), in_lattice)
             (rare,) = is_rare.to_numpy(zero_copy_only=False)[words.codes].nonzero()
@@ -111,58 +107,82 @@ def _rare_words(text: Column, splitter: _Splitter, frequent: Broadcast) -> Colum
     return F.array_distinct(rare_words(text))
 
 
-def _assemble(rows: DataFrame, splitter: _Splitter, frequent: Broadcast, word_model: bytes) -> DataFrame:
-    """String together each text's words, whose IDs are broadcast or in the row's ``fetched`` list."""
+def _assembler(model: PieceModel, frequent: Broadcast) -> Callable[[pa.RecordBatch], pa.Array]:
+    """What strings together each text's words, whose IDs are broadcast or in its ``fetched`` list."""
+    splitter, word_model = _Splitter(model.joined, model.adds_space), model.word_model
 
-    def assemble(batches: Batches) -> Batches:
+    def assemble(batch: pa.RecordBatch) -> pa.Array:
         hashes, frequent_ids = frequent.value
-        for batch in text_slices(batches, _COUNTED_BYTES):
-            fetched_words, fetched_ids = batch["fetched"].flatten().flatten()
-            (words,) = splitter.split(batch["text"])
-            is_overlong = pc.greater(pc.binary_length(words.vocabulary), LONGEST_WORD)
-            if len(overlong := words.vocabulary.filter(is_overlong)):
-                library = SentencePieceProcessor(model_proto=word_model)
-                overlong_ids = [library.encode(word.decode()) for word in overlong.to_pylist()]
-                fetched_words = pa.concat_arrays([fetched_words, overlong])
-                fetched_ids = pa.concat_arrays([fetched_ids, pa.array(overlong_ids, fetched_ids.type)])
-            by_word = pc.coalesce(
-                fetched_ids.take(pc.index_in(words.vocabulary, fetched_words)).cast(_IDS),
-                frequent_ids.take(_places(words.vocabulary, hashes)),
-            )
-            ids, bounds = flat_lists(by_word.take(words.codes))
-            yield batch.drop_columns("fetched").append_column("ids", list_array(ids, bounds[words.bounds]))
-
-    return rows.mapInArrow(assemble, "doc_id long, text string, ids array<int>")
+        fetched_words, fetched_ids = batch["fetched"].flatten().flatten()
+        words = splitter.split(batch["text"])
+        is_overlong = pc.greater(pc.binary_length(words.vocabulary), LONGEST_WORD)
+        if len(overlong := words.vocabulary.filter(is_overlong)):
+            library = SentencePieceProcessor(model_proto=word_model)
+            overlong_ids = [library.encode(word.decode()) for word in overlong.to_pylist()]
+            fetched_words = pa.concat_arrays([fetched_words, overlong])
+            fetched_ids = pa.concat_arrays([fetched_ids, pa.array(overlong_ids, fetched_ids.type)])
+        by_word = pc.coalesce(
+            fetched_ids.take(pc.index_in(words.vocabulary, fetched_words)).cast(_IDS),
+            frequent_ids.take(_places(words.vocabulary, hashes)).cast(_IDS),
+        )
+        ids, bounds = flat_lists(by_word.take(words.codes))
+        return list_array(ids, bounds[words.bounds])
+
+    return assemble
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    surfaces = pa.concat_arrays([model.surfaces, pa.array([b""])])
+    added = " " if model.adds_space else ""
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        values, bounds = flat_lists(lists)
+        numbers = np.minimum(values.fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
+        data, piece_bounds = flat_bytes(surfaces.take(numbers))
+        texts = binary_array(data, piece_bounds[bounds]).to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(added) for text in texts], pa.string())
+
+    return decoded
+
+
+def _with_rare_words(rows: DataFrame, rare: DataFrame | None, needed: Column) -> DataFrame:
+    """Add ``fetched``, the ``rare`` words that a row needs. Rows that need none are not shuffled."""
+    kind = "array<struct<word: binary, ids: array<int>>>"
+    unsupplied = rows.withColumn("fetched", F.lit(None).cast(kind))
+    if rare is None:
+        return unsupplied
+    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    needs = materialize(keyed.select("key", F.explode(needed).alias("word")), "rare-words")
+    entries = F.collect_set(F.struct(F.col("word").cast("string"), "ids")).cast(kind)
+    fetched = salted_join(needs, rare, "word").groupBy("key").agg(entries.alias("fetched"))
+    supplied = salted_join(keyed.where(F.size(needed) > 0), fetched, "key", hot=find_hot_keys(keyed, "key"))
+    return unsupplied.where(F.size(needed) == 0).unionByName(supplied.drop("key"))
 
 
 def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``doc_id``, ``text`` and its piece ``ids`` for every row, repeats and null IDs included.
+    """Encode every row, repeats and null IDs included: ``doc_id``, ``n_tokens``, ``ids`` and ``round_trips``.
 
-    The IDs are those of the SentencePiece library, without start and end marks. Null and empty
-    texts have none. A fold's cost grows faster than its word, so the library itself segments the
-    rare runs of more than ``LONGEST_WORD`` bytes in which no cut is safe.
+    The IDs are those of the SentencePiece library, without start and end marks, and ``round_trips``
+    tells whether they decode to the text. Null and empty texts have no IDs. A fold's cost grows
+    faster than its word, so the library itself segments the rare runs of more than ``LONGEST_WORD``
+    bytes in which no cut is safe.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     splitter = _Splitter(model.joined, model.adds_space)
     words, word_count = materialize_counted(_word_counts(rows, splitter), "words")
     lexicon = materialize(segment_words(words, model, word_count), "lexicon")
     frequent, rare = _broadcast_frequent(lexicon, broadcast_bytes)
+    assemble, decoded = _assembler(model, frequent), _decoder(model)
 
-    nothing = F.lit(None).cast("array<struct<word: binary, ids: array<int>>>")
-    supplied = rows.withColumn("fetched", nothing)
-    if rare is not None:
-        needed = _rare_words(F.col("text"), splitter, frequent)
-        keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-        needs = materialize(keyed.select("key", F.explode(needed).alias("word")), "rare-words")
-        fetched = (
-            salted_join(needs, rare, "word")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct(F.col("word").cast("string"), "ids")).alias("fetched"))
-            .withColumn("fetched", F.col("fetched").cast(supplied.schema["fetched"].dataType))
-        )
-        joined = salted_join(keyed.where(F.size(needed) > 0), fetched, "key").drop("key")
-        supplied = supplied.where(F.size(needed) == 0).unionByName(joined)
-    return _assemble(supplied, splitter, frequent, model.word_model)
+    def encoded(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            ids = assemble(batch)
+            same = pc.equal(decoded(ids), batch["text"].fill_null(""))
+            sizes = ids.value_lengths().cast(pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids, "round_trips": same})
+
+    supplied = _with_rare_words(rows, rare, _rare_words(F.col("text"), splitter, frequent))
+    return supplied.mapInArrow(encoded, "doc_id long, n_tokens long, ids array<int>, round_trips boolean")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -171,32 +191,16 @@ def decode(ids: Column, model: PieceModel) -> Column:
     It is the encoded text, except that the model reads U+2581 as a space. Start and end marks, null
     and IDs outside the vocabulary give nothing, and bytes that are no UTF-8 give U+FFFD.
     """
-    surfaces = pa.concat_arrays([model.surfaces, pa.array([b""])])
-    added = " " if model.adds_space else ""
-
-    def decoded(lists: pa.Array) -> Iterator[str]:
-        values, bounds = flat_lists(lists)
-        numbers = np.minimum(values.fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
-        data, piece_bounds = flat_bytes(surfaces.take(numbers))
-        for text in binary_array(data, piece_bounds[bounds]).to_pylist():
-            yield text.decode(errors="replace").removeprefix(added)
+    decoded = _decoder(model)
 
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        parts = (pa.array(decoded(lists[first : first + 256]), pa.string()) for first in range(0, len(lists), 256))
+        parts = [decoded(lists.slice(first, _DECODED_ROWS)) for first in range(0, len(lists), _DECODED_ROWS)]
         return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
 
     return decode_pieces(ids.cast("array<int>"))
 
 
-def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``ids``, and whether decoding ``round_trips`` to its text."""
-    same = decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encode(docs, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trips")
-    )
-
-
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece IDs, and check that they decode to its text."""
-    return encode_and_verify(load_corpus_table(spark, data_dir), load_piece_model())
+    return encode(load_corpus_table(spark, data_dir), load_piece_model())

@@ -47,9 +47,9 @@ def hard_texts(library) -> list:
 def test_ids_and_decoded_texts_are_the_librarys(many_tasks, model, library, limit):
     texts = hard_texts(library)
     encoded = encode(documents(many_tasks, texts), model, limit)
-    rows = sorted(tuples(encoded.select("doc_id", "ids", decode(F.col("ids"), model))))
+    rows = sorted(tuples(encoded.select("doc_id", "ids", decode(F.col("ids"), model), "round_trips")))
     expected = [library.encode(text or "") for text in texts]
-    assert rows == [(n, ids, library.decode(ids)) for n, ids in enumerate(expected)]
+    assert rows == [(n, ids, library.decode(ids), "▁" not in (texts[n] or "")) for n, ids in enumerate(expected)]
 
 
 def test_the_sample_documents_make_the_round_trip(spark, sample_dir, library):
@@ -65,8 +65,9 @@ def test_a_unigram_model_gets_a_path_of_the_highest_score(spark, model_file, lib
         entry.score = -random.randint(200, 900) / 64
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     unigram, texts = SentencePieceProcessor(model_proto=proto.SerializeToString()), hard_texts(library)
-    for _, text, ids in encode(documents(spark, texts), load_piece_model(f"{tmp_path}/unigram.model")).collect():
-        expected = unigram.encode(text or "")
+    encoded = encode(documents(spark, texts), load_piece_model(f"{tmp_path}/unigram.model"))
+    for doc_id, ids in encoded.select("doc_id", "ids").collect():
+        expected = unigram.encode(texts[doc_id] or "")
         assert sum(map(unigram.get_score, ids)) == sum(map(unigram.get_score, expected))
         assert unigram.decode(ids) == unigram.decode(expected)
 
