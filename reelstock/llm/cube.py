@@ -89,7 +89,9 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_units: int = BLOCK_UN
         "_block": F.floor(F.col("_block") / (block_units // 2)),
     }
     decided = [units.where(~undecided)]
-    flying = units.withColumns({"_blocks": blocks, "_block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks)})
+    flying = units.withColumns(
+        {"_blocks": blocks, "_block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks)}
+    )
     schema = ", ".join(f"`{name}` {kind}" for name, kind in flying.dtypes)
     while True:
         level = flying.where(undecided).groupBy("stratum", "_block").applyInArrow(decide, schema)

@@ -74,7 +74,9 @@ class InvertedLists:
         divide = weights[by_size].cumsum().searchsorted(set_aside, "right")
         long, short = by_size[:divide], by_size[divide:]
 
-        lists = [self.records[start : start + size].tolist() for start, size in zip(starts[short], sizes[short])]
+        lists = [
+            self.records[start : start + size].tolist() for start, size in zip(starts[short], sizes[short])
+        ]
         merged = merge_skip(lists, weights[short].tolist(), needed - int(weights[long].sum()))
         records, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
         overlaps = overlaps + weights[long] @ self.probe(tokens[long], records)

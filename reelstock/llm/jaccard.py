@@ -107,7 +107,9 @@ def _shared_postings(docs: DataFrame, width: int, total: int, crowded_documents:
         return sample.mapInArrow(listed, "key long, doc_id long")
 
     spark = docs.sparkSession
-    crowded = spark.sparkContext.broadcast(crowded_keys(docs, postings_of, crowded_documents, F.min("doc_id")))
+    crowded = spark.sparkContext.broadcast(
+        crowded_keys(docs, postings_of, crowded_documents, F.min("doc_id"))
+    )
     tasks = shuffle_tasks(spark)
     buckets = tasks * max(1, math.ceil(total / (tasks * _BUCKET_POSTINGS)))
 
@@ -140,7 +142,9 @@ def _shared_postings(docs: DataFrame, width: int, total: int, crowded_documents:
         bounds = run_bounds(shingles)
         starts, sizes = bounds[:-1], np.diff(bounds)
         is_crowded = among(shingles[starts], keys)
-        token = np.where(is_crowded, shingles[starts], np.add.reduceat(scramble(doc_ids), starts).view(np.int64))
+        token = np.where(
+            is_crowded, shingles[starts], np.add.reduceat(scramble(doc_ids), starts).view(np.int64)
+        )
         anchor = np.minimum.reduceat(doc_ids, starts)
         anchor[is_crowded] = anchors[keys.searchsorted(token[is_crowded])]
         lists = {"token": token, "holders": np.where(is_crowded, total, sizes), "anchor": anchor}
@@ -162,7 +166,8 @@ def _candidates(postings: DataFrame, originals: DataFrame, percent: int) -> Data
     Both hold the anchors of those leading tokens.
     """
     order = ["holders", "anchor", "token"]
-    onward = Window.partitionBy("doc_id").orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, 0)
+    last_first = Window.partitionBy("doc_id").orderBy(*map(F.desc, order))
+    onward = last_first.rowsBetween(Window.unboundedPreceding, 0)
 
     def leading_anchors(share: int, whole: int) -> Column:
         return F.filter("shared", lambda token: whole * token["onward"] >= share * F.col("size"))["anchor"]
@@ -211,10 +216,11 @@ def _tiles(candidates: DataFrame, count: int, tile_documents: int) -> DataFrame:
     part, others = F.col("part"), F.sequence(F.lit(0), F.col("parts") - 1)
     as_listed = F.transform(others, lambda other: tile(other, part))
     as_both = F.array_union(as_listed, F.transform(others, lambda other: tile(part, other)))
+    asks_here = F.array_contains("asks_at", F.col("cell"))
     return (
         salted_join(placed, parts, "cell", hot=find_hot_keys(placed, "cell", count))
         .withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
-        .select("*", F.inline(F.when(F.array_contains("asks_at", F.col("cell")), as_both).otherwise(as_listed)))
+        .select("*", F.inline(F.when(asks_here, as_both).otherwise(as_listed)))
     )
 
 

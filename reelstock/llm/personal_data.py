@@ -119,7 +119,9 @@ def _spans_by_document(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     lexical = F.regexp_replace("pattern", "<edge>|<code>", "").rlike(r"\p{L}")
     occurrences = mentions.select("instance", F.explode("patterns").alias("pattern")).where(lexical)
     found = discover(occurrences, seeds, settings).withColumn("kind", F.concat(F.lit("likely_"), "kind"))
-    learned = salted_join(others.drop("kind"), found, "instance", hot=find_hot_keys(others, "instance", count))
+    learned = salted_join(
+        others.drop("kind"), found, "instance", hot=find_hot_keys(others, "instance", count)
+    )
     span = F.struct("kind", "start", "end").alias("span")
     return (
         seeds.select("doc_id", span)

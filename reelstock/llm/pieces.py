@@ -72,13 +72,16 @@ def _broadcast_frequent(lexicon: DataFrame, limit: int) -> tuple[Broadcast, Data
     tier = F.floor(F.log2("uses"))
     sizes = lexicon.groupBy(tier.alias("tier")).agg(F.sum(12 + 4 * F.size("ids"))).collect()
     sizes.sort(reverse=True)
-    too_many = [row["tier"] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total > limit]
+    too_many = [
+        row["tier"] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total > limit
+    ]
     is_frequent = tier > max(too_many, default=-1)
     hashes, ids = lexicon.where(is_frequent).select(F.xxhash64("word"), "ids").toArrow().columns
     order = pc.sort_indices(hashes)
     narrowest = pa.from_numpy_dtype(np.min_scalar_type(pc.max(pc.list_flatten(ids)).as_py() or 0))
     frequent = hashes.take(order).to_numpy(), ids.cast(pa.list_(narrowest)).take(order).combine_chunks()
-    return lexicon.sparkSession.sparkContext.broadcast(frequent), lexicon.where(~is_frequent) if too_many else None
+    rare = lexicon.where(~is_frequent) if too_many else None
+    return lexicon.sparkSession.sparkContext.broadcast(frequent), rare
 
 
 def _places(words: pa.Array, hashes: np.ndarray) -> pa.Array:
@@ -101,7 +104,9 @@ def _rare_words(text: Column, splitter: _Splitter, frequent: Broadcast) -> Colum
             in_lattice = pc.less_equal(pc.binary_length(words.vocabulary), LONGEST_WORD)
             is_rare = pc.and_(_places(words.vocabulary, frequent.value[0]).is_null(), in_lattice)
             (rare,) = is_rare.to_numpy(zero_copy_only=False)[words.codes].nonzero()
-            found.append(list_array(words.vocabulary.take(words.codes[rare]), rare.searchsorted(words.bounds)))
+            found.append(
+                list_array(words.vocabulary.take(words.codes[rare]), rare.searchsorted(words.bounds))
+            )
         return pa.concat_arrays(found)
 
     return F.array_distinct(rare_words(text))
@@ -179,7 +184,9 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
             ids = assemble(batch)
             same = pc.equal(decoded(ids), batch["text"].fill_null(""))
             sizes = ids.value_lengths().cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids, "round_trips": same})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids, "round_trips": same}
+            )
 
     supplied = _with_rare_words(rows, rare, _rare_words(F.col("text"), splitter, frequent))
     return supplied.mapInArrow(encoded, "doc_id long, n_tokens long, ids array<int>, round_trips boolean")

@@ -84,12 +84,15 @@ def _shared_runs(docs: DataFrame, window: int, crowded_minimizers: np.ndarray) -
             is_first, repeated = first_and_repeated(pa.array(runs["key"]))
             yield pa.record_batch(
                 {name: runs[name] for name in ("key", "start", "count")}
-                | {"doc_id": doc_ids, "lane": _lanes(is_first, doc_ids), "shared": repeated | runs["periodic"]}
+                | {"doc_id": doc_ids, "lane": _lanes(is_first, doc_ids)}
+                | {"shared": repeated | runs["periodic"]}
             )
 
     in_lane = Window.partitionBy("key", "lane")
     return (
-        docs.mapInArrow(keyed_runs, "key long, start long, count long, doc_id long, lane long, shared boolean")
+        docs.mapInArrow(
+            keyed_runs, "key long, start long, count long, doc_id long, lane long, shared boolean"
+        )
         .withColumn("shared", F.col("shared") | (F.count("*").over(in_lane) > 1))
         .where("shared")
         .groupBy("doc_id")
@@ -121,7 +124,9 @@ def _fragments(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return (
         docs.join(runs.hint("merge"), "doc_id")
         .mapInArrow(cut_fragments, schema)
-        .withColumns({"copied": F.col("copied") | as_before | as_after, "fragment": F.when(~as_before, fragment)})
+        .withColumns(
+            {"copied": F.col("copied") | as_before | as_after, "fragment": F.when(~as_before, fragment)}
+        )
         .sortWithinPartitions("key")
     )
 

@@ -77,7 +77,9 @@ class WindowKeys:
         starts, keys, periodic = (np.concatenate(column)[:-1] for column in zip(*steps))
         rows = bounds.searchsorted(starts, "right") - 1
         counts = np.diff(starts, append=len(data))
-        runs = {"key": keys, "row": rows, "start": starts - bounds[rows], "count": counts, "periodic": periodic}
+        runs = {
+            "key": keys, "row": rows, "start": starts - bounds[rows], "count": counts, "periodic": periodic
+        }
         within_text = starts < last_starts[rows]
         return {name: column[within_text] for name, column in runs.items()}
 

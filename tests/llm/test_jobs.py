@@ -100,7 +100,9 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
 
 def test_rows_that_share_an_id_are_one_document(odd_docs):
     rows = one_per_id(odd_docs.where("doc_id IS NULL OR doc_id < 4"), "source")
-    assert sorted(tuples(rows)) == [(1, "twice the same", "a"), (2, "mail jo@mail.test", None), (3, None, None)]
+    assert sorted(tuples(rows)) == [
+        (1, "twice the same", "a"), (2, "mail jo@mail.test", None), (3, None, None)
+    ]
 
 
 @pytest.mark.parametrize("name", OPERATORS)

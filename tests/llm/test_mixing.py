@@ -47,7 +47,9 @@ def test_the_sample_sources_come_near_their_targets(spark, sample_dir, awkward_c
 
 def test_a_hot_source_is_balanced_through_several_levels_however_it_is_partitioned(many_tasks):
     random = Random(8)
-    rows = [(n, "w " * int(random.paretovariate(1.5) * 9), ("hot", "hot", "b", None)[n % 4]) for n in range(1200)]
+    rows = [
+        (n, "w " * int(random.paretovariate(1.5) * 9), ("hot", "hot", "b", None)[n % 4]) for n in range(1200)
+    ]
     docs = frame(many_tasks, rows, SOURCED)
     mixed = sorted(mix_sources(docs, block_units=16).collect())
     assert_balanced(mixed)
@@ -58,5 +60,7 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_limit(spark):
     sizes = {"a": 10, "b": 30, "c": 50, "d": 10, "e": 0}
     docs = frame(spark, [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())], SOURCED)
     mixed = mix_sources(docs, named_weights({"a": 5, "b": 2, "c": 1, "e": 9}))
-    assert dict(tuples(mixed.select("source", "target"))) == pytest.approx({"a": 20, "b": 60, "c": 70, "d": 0, "e": 0})
+    assert dict(tuples(mixed.select("source", "target"))) == pytest.approx(
+        {"a": 20, "b": 60, "c": 70, "d": 0, "e": 0}
+    )
     assert sorted(row.source for row in repeat_documents(docs, mixed).collect()) == [*"aabbc"]

@@ -18,7 +18,9 @@ def digits(text: str) -> str:
 
 
 def passes_luhn(number: str) -> bool:
-    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number))) % 10 == 0
+    return sum(
+        sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number))
+    ) % 10 == 0
 
 
 PLAIN_DETECTORS = {
@@ -30,7 +32,9 @@ PLAIN_DETECTORS = {
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.+- ()1", "0000", "255.", "256", ".7", "@b.c", "4242 4242"]), max_size=20))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- ()1", "0000", "255.", "256", ".7", "@b.c", "4242 4242"]), max_size=20)
+)
 def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
     text = "".join(parts)
     assert [tuple(span.values()) for span in detect(text, DETECTORS)] == [
@@ -42,7 +46,9 @@ def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
 
 def test_the_report_keeps_every_detected_span(spark, sample_dir, awkward_corpus):
     for data_dir in (sample_dir, awkward_corpus):
-        expected = {doc_id: summary_of(text, PLAIN_DETECTORS) for doc_id, text in sample_texts(data_dir).items()}
+        expected = {
+            doc_id: summary_of(text, PLAIN_DETECTORS) for doc_id, text in sample_texts(data_dir).items()
+        }
         assert {row[0]: row[1:] for row in personal_data_report(spark, data_dir).collect()} == expected
 
 
@@ -56,7 +62,11 @@ def test_contexts_of_seeds_reveal_unseen_identifiers(many_tasks):
         "write to everyone you know",
         *(f"{prose(random, 9)} write to u{n}@mail.test {prose(random, 9)}" for n in range(12)),
         *(f"{prose(random, 9)} call us on +49 30 555 01{n:02} {prose(random, 9)}" for n in range(12)),
-        *(f"{prose(random, 9)} the {thing} {prose(random, 9)}" for n in range(12) for thing in (f"10.0.0.{n}", f"model-{n}")),
+        *(
+            f"{prose(random, 9)} the {thing} {prose(random, 9)}"
+            for n in range(12)
+            for thing in (f"10.0.0.{n}", f"model-{n}")
+        ),
     ]
     masked = dict(tuples(mask_personal_data(documents(many_tasks, texts))))
     assert [masked[n] for n in range(5)] == [
@@ -70,17 +80,23 @@ def test_contexts_of_seeds_reveal_unseen_identifiers(many_tasks):
 
 def test_discovered_instances_induce_further_patterns(spark):
     seeds = [(f"seed{n}", "email") for n in range(40)]
-    contexts = [("first", name) for name, _ in seeds] + [("second", "far"), ("one seed", "seed0"), ("one seed", "x")] * 9
+    contexts = [("first", name) for name, _ in seeds]
+    contexts += [("second", "far"), ("one seed", "seed0"), ("one seed", "x")] * 9
     contexts += [(pattern, f"near{n}") for pattern in ("first", "also", "second") for n in range(14)]
     contexts += [("also", name) for name, _ in seeds]
-    graph = frame(spark, contexts, "pattern string, instance string"), frame(spark, seeds, "instance string, kind string")
+    graph = (
+        frame(spark, contexts, "pattern string, instance string"),
+        frame(spark, seeds, "instance string, kind string"),
+    )
     near = {f"near{n}" for n in range(14)}
     assert {row.instance for row in discover(*graph, Bootstrap(iterations=1)).collect()} == near
     assert {row.instance for row in discover(*graph).collect()} == near | {"far"}
 
 
 def test_overlapping_spans_are_masked_once_and_long_runs_stay_fast(spark):
-    texts = ["🎞 +0000 0000 0000!", None, "", "@ " + "7" * 300_000, "a" * 300_000 + "@", "1." + "0" * 9000 + ".3.4"]
+    texts = [
+        "🎞 +0000 0000 0000!", None, "", "@ " + "7" * 300_000, "a" * 300_000 + "@", "1." + "0" * 9000 + ".3.4"
+    ]
     masked = dict(tuples(mask_personal_data(documents(spark, texts))))
     assert [masked[n] for n in range(6)] == ["🎞 [PHONE]!", *texts[1:5], "[IP]"]
     (spans,) = find_personal_data(documents(spark, texts[:1])).select("spans").first()

@@ -49,12 +49,16 @@ def test_ids_and_decoded_texts_are_the_librarys(many_tasks, model, library, limi
     encoded = encode(documents(many_tasks, texts), model, limit)
     rows = sorted(tuples(encoded.select("doc_id", "ids", decode(F.col("ids"), model), "round_trips")))
     expected = [library.encode(text or "") for text in texts]
-    assert rows == [(n, ids, library.decode(ids), "▁" not in (texts[n] or "")) for n, ids in enumerate(expected)]
+    assert rows == [
+        (n, ids, library.decode(ids), "▁" not in (texts[n] or "")) for n, ids in enumerate(expected)
+    ]
 
 
 def test_the_sample_documents_make_the_round_trip(spark, sample_dir, library):
     expected = {doc_id: library.encode(text) for doc_id, text in sample_texts(sample_dir).items()}
-    assert sorted(tuples(piece_ids(spark, sample_dir))) == [(n, len(ids), ids, True) for n, ids in sorted(expected.items())]
+    assert sorted(tuples(piece_ids(spark, sample_dir))) == [
+        (n, len(ids), ids, True) for n, ids in sorted(expected.items())
+    ]
 
 
 def test_a_unigram_model_gets_a_path_of_the_highest_score(spark, model_file, library, tmp_path):
@@ -84,7 +88,9 @@ def test_decoding_odd_ids(spark, model, library):
     word = library.encode("word")
     lists = [None, [], [1, *word, 2], [None, -5, 99_999, *word], [library.piece_to_id("<0xC3>")]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
-    assert [row[0] for row in rows.select(decode(F.col("ids"), model)).collect()] == [None, "", "word", "word", "�"]
+    assert [
+        row[0] for row in rows.select(decode(F.col("ids"), model)).collect()
+    ] == [None, "", "word", "word", "�"]
 
 
 def test_the_lattice_stays_in_the_jvm_and_shuffles_only_words(spark, model):

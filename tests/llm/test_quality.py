@@ -35,7 +35,9 @@ def test_both_limits_apply_only_above_their_value(spark):
     lines = {"big": ["six"] * 6 + ["five"] * 5 + [""] * 89, "small": ["three"] * 3 + ["two"] * 2 + [""] * 15}
     rows = [(n, *row) for n, row in enumerate((line, host) for host in lines for line in lines[host])]
     limits = QualityLimits(line_documents=5, min_line_documents=2, line_percent=10)
-    judged = apply_quality_rules(frame(spark, rows, "doc_id bigint, text string, site string"), "site", limits)
+    judged = apply_quality_rules(
+        frame(spark, rows, "doc_id bigint, text string, site string"), "site", limits
+    )
     assert {row.text for row in judged.collect()} == {"", "five", "two"}
 
 
@@ -45,7 +47,9 @@ def test_the_report_shuffles_no_text(spark, sample_dir):
 
 def test_resampling_agrees_with_held_out_labels(spark, large_dir):
     targets = well_rated(spark, large_dir).where(F.col("doc_id") % 3 > 0)
-    kept = dict(tuples(resample_by_importance(load_corpus_table(spark, large_dir), targets).select("doc_id", "kept")))
+    kept = dict(
+        tuples(resample_by_importance(load_corpus_table(spark, large_dir), targets).select("doc_id", "kept"))
+    )
     held_out = [row for row in table_rows(large_dir, "labels") if row["doc_id"] % 3 == 0]
     good, bad = ([kept[row["doc_id"]] for row in held_out if row["quality"] == label] for label in (1, 0))
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.05 * len(bad)
@@ -56,7 +60,11 @@ def test_draws_follow_the_weights_and_depend_only_on_the_seed(many_tasks):
     targets = frame(many_tasks, [(n,) for n in range(10_000) if n % 2 == 0 or n % 8 == 1], "doc_id bigint")
 
     def draw(partitions: int, seed: int) -> list:
-        return sorted(resample_by_importance(documents(many_tasks, texts, partitions), targets, 600, seed=seed).collect())
+        return sorted(
+            resample_by_importance(
+                documents(many_tasks, texts, partitions), targets, 600, seed=seed
+            ).collect()
+        )
 
     drawn = draw(1, seed=0)
     assert math.exp(drawn[0].log_weight - drawn[1].log_weight) == pytest.approx(4, rel=0.05)

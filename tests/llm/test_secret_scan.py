@@ -52,7 +52,9 @@ def test_the_report_keeps_every_detected_span_and_flags_no_prose(spark, sample_d
 
 def test_random_keys_are_found_under_their_own_class(spark):
     random, names = Random(5), [*ALPHABETS] * 100
-    found = kinds_found(spark, [f"é use {''.join(random.choices(ALPHABETS[name], k=40))} now" for name in names])
+    found = kinds_found(
+        spark, [f"é use {''.join(random.choices(ALPHABETS[name], k=40))} now" for name in names]
+    )
     assert sum(kinds == [f"entropy_{name}"] for name, kinds in zip(names, found)) >= 0.97 * len(names)
 
 
