@@ -146,8 +146,10 @@ def digest_reports(spark: SparkSession, output: str) -> DataFrame:
     first, no_label, rows = F.lit(1), F.lit(None).cast("string"), F.count("*")
     extremes = written["revenue_extremes"].select("title", terms.revenue().alias("amount"))
     earned = whole(F.col("amount"))
+    first_file = read_csv(spark, f"{output}/sorted/part-00000-*", SCHEMAS["movies"])
+    newest = terms.with_date_key(first_file).select("date_key").first()
     sections = [
-        terms.with_date_key(written["sorted"]).agg(F.lit("sorted"), first, F.max("date_key"), rows),
+        written["sorted"].agg(F.lit("sorted"), first, F.lit(newest and newest[0]).cast("string"), rows),
         written["high_rated"].agg(F.lit("high_rated"), first, no_label, rows),
         written["total_revenue"].select(F.lit("total_revenue"), first, no_label, "total_revenue"),
         extremes.orderBy("amount").limit(1).select(F.lit("min_revenue"), first, "title", earned),

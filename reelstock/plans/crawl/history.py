@@ -57,14 +57,15 @@ def run_summaries(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 def batch_summaries(runs: DataFrame, log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The batches that each run filled with its products, in the order they were answered."""
-    products = (
+    products, count = materialize_counted(
         outcomes(log)
         .where(F.col("status") == OK)
-        .select("run_id", "pid", F.col("finished_at").alias("fetched_at"))
+        .select("run_id", "pid", F.col("finished_at").alias("fetched_at")),
+        "answered-products",
     )
     numbered = scan_in_order(products, ["fetched_at", "pid"], ["run_id"], place=row_number())
     batch = batch_of(F.col("carried_rows") + F.col("place"), F.col("start_batch"), batch_size)
-    placed = salted_join(numbered, runs, "run_id", hot=find_hot_keys(log, "run_id"))
+    placed = salted_join(numbered, runs, "run_id", hot=find_hot_keys(products, "run_id", count))
     return batch_statistics(placed.withColumn("batch", batch))
 
 
