@@ -6,7 +6,8 @@ describe the target and the whole raw corpus. A document weighs the ratio of its
 them, and the k highest log weights after Gumbel noise are a weighted sample without replacement.
 
 A bag of n-grams cannot tell a phrase said a hundred times from a hundred phrases, so one further
-bucket stands for every 4-gram that its text uses more than twice.
+bucket stands for every 4-gram that its text uses more than twice. The paper weighs examples of one
+length; here a longer document weighs as an example that has the mean ratio of all its n-grams.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MAX_TARGETS = 200_000
 MIN_WEIGHT = 1e-4
 
 _ECHO_BUCKET = 0
+_EXAMPLE_NGRAMS = 512
 _PRIOR_COUNT = 50
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,8 +85,8 @@ def _log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for batch in text_slices(batches):
             features, text_of = _features(batch["text"], len(ratios))
             sums = np.bincount(text_of, ratios[features], len(batch))
-            blank = np.bincount(text_of, minlength=len(batch)) == 0
-            weights = pa.array(sums, pa.float64(), mask=blank)
+            counts = np.bincount(text_of, minlength=len(batch))
+            weights = pa.array(sums / np.maximum(1, counts / _EXAMPLE_NGRAMS), mask=counts == 0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
     return docs.mapInArrow(weigh, "doc_id long, log_weight double")

@@ -73,6 +73,13 @@ def test_draws_follow_the_weights_and_depend_only_on_the_seed(many_tasks):
     assert draw(4, seed=0) == drawn != draw(1, seed=1)
 
 
+def test_a_clean_corpus_is_kept_whole_however_long_its_documents(spark):
+    random = Random(11)
+    texts = [prose(random, length) for length in [300] * 400 + [60_000] * 3]
+    drawn = resample_by_importance(documents(spark, texts), spark.range(150).toDF("doc_id"))
+    assert drawn.where("kept").count() == len(texts)
+
+
 def test_without_targets_every_text_is_kept(spark):
     drawn = resample_by_importance(documents(spark, ["a b", "###", ""]), frame(spark, [], "doc_id bigint"))
     assert sorted(tuples(drawn.select("doc_id", "kept"))) == [(0, True), (1, True), (2, False)]
