@@ -2,7 +2,7 @@
 
 Texts are cut into words wherever no piece can span the cut, and each distinct word is segmented
 once, by ``lattice.segment_words``. The most frequent words are broadcast, up to a limit in bytes.
-Rows that hold any other word fetch those by a join; all other rows are encoded where they lie.
+If there are more, the texts are shuffled once, to fetch the rarer ones by a join.
 """
 
 from __future__ import annotations
@@ -151,17 +151,19 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 
 
 def _with_rare_words(rows: DataFrame, rare: DataFrame | None, needed: Column) -> DataFrame:
-    """Add ``fetched``, the ``rare`` words that a row needs. Rows that need none are not shuffled."""
+    """Add ``fetched``, the ``rare`` words that a row needs, with their IDs."""
     kind = "array<struct<word: binary, ids: array<int>>>"
-    unsupplied = rows.withColumn("fetched", F.lit(None).cast(kind))
     if rare is None:
-        return unsupplied
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    needs = materialize(keyed.select("key", F.explode(needed).alias("word")), "rare-words")
-    entries = F.collect_set(F.struct(F.col("word").cast("string"), "ids")).cast(kind)
-    fetched = salted_join(needs, rare, "word").groupBy("key").agg(entries.alias("fetched"))
-    supplied = salted_join(keyed.where(F.size(needed) > 0), fetched, "key", hot=find_hot_keys(keyed, "key"))
-    return unsupplied.where(F.size(needed) == 0).unionByName(supplied.drop("key"))
+        return rows.withColumn("fetched", F.lit(None).cast(kind))
+    key = ["id_hash", "text_hash"]
+    keyed = rows.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.hash("text")})
+    fetched = (
+        keyed.select(*key, F.explode(needed).alias("word"))
+        .join(rare, "word")
+        .groupBy(key)
+        .agg(F.collect_set(F.struct(F.col("word").cast("string"), "ids")).cast(kind).alias("fetched"))
+    )
+    return salted_join(keyed, fetched, key, "left", find_hot_keys(keyed, "id_hash")).drop(*key)
 
 
 def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
