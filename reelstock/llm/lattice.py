@@ -2,6 +2,7 @@
 
 A word's substrings are exploded and joined to the piece table, which gives the edges of its
 lattice. The edges are grouped by word, and a higher-order aggregate runs Viterbi over them.
+Costs are relative to spelling a word byte by byte, so single bytes need no edges.
 """
 
 from __future__ import annotations
@@ -20,66 +21,77 @@ from reelstock.session import shuffle_tasks
 _WORDS_PER_TASK = 40_000
 # More than there are pieces or ranks in any model.
 _ID_RANGE = 1 << 23
+_FIRST_PIECE = _ID_RANGE * LONGEST_WORD
 
 
 class _Paths(NamedTuple):
-    """Paths as values of which the lowest is the best, and the ``step`` that a piece adds to one."""
+    """Paths as values of which the lowest is the best.
+
+    A path's ``entries`` are its sorted merges, then its pieces as if they were merges of the last
+    ranks. Between them they name every place that its pieces cover.
+    """
 
-    step: Column
     empty: Column
     extend: Callable[[Column, Column], Column]
-    ids: Callable[[Column], Column]
-
-
-def _unigram_paths() -> _Paths:
-    """A path is its loss and its IDs."""
+    entries: Callable[[Column], Column]
 
-    def extend(path: Column, edge: Column) -> Column:
-        loss, ids = path["loss"] + edge["step"]["loss"], F.concat(path["ids"], edge["step"]["ids"])
-        return F.struct(loss.alias("loss"), ids.alias("ids"))
 
-    empty = F.struct(F.lit(0.0), F.array()).cast("struct<loss: double, ids: array<int>>")
-    return _Paths(F.struct("loss", F.array("id").alias("ids")), empty, extend, lambda path: path["ids"])
+def _with_edge(entries: Column, edge: Column) -> Column:
+    return F.sort_array(F.concat(entries, F.transform(edge["entries"], lambda entry: entry + edge["start"])))
 
 
 def _bpe_paths() -> _Paths:
-    """A path is its sorted merges. Its pieces follow as if they were merges of the last ranks."""
-    first_piece = _ID_RANGE * LONGEST_WORD
-
-    def extend(path: Column, edge: Column) -> Column:
-        return F.sort_array(F.concat(path, F.transform(edge["step"], lambda merge: merge + edge["start"])))
+    """A last entry above all others makes any merge better than none."""
+    last = 2**31 - 1
+    return _Paths(F.array(F.lit(last)), _with_edge, lambda path: F.array_remove(path, last))
 
-    def ids(path: Column) -> Column:
-        def by_place(entry: Column) -> Column:
-            return entry % LONGEST_WORD * _ID_RANGE + ((entry - first_piece) / LONGEST_WORD).cast("int")
 
-        placed = F.transform(F.filter(path, lambda entry: entry >= first_piece), by_place)
-        return F.transform(F.sort_array(placed), lambda entry: entry % _ID_RANGE)
+def _unigram_paths() -> _Paths:
+    def extend(path: Column, edge: Column) -> Column:
+        loss = path["loss"] + edge["loss"]
+        return F.struct(loss.alias("loss"), _with_edge(path["entries"], edge).alias("entries"))
 
-    step = F.array_append("merges", first_piece + F.col("id") * LONGEST_WORD)
-    return _Paths(step, F.array().cast("array<int>"), extend, ids)
+    empty = F.struct(F.lit(0.0), F.array()).cast("struct<loss: double, entries: array<int>>")
+    return _Paths(empty, extend, lambda path: path["entries"])
 
 
-def _viterbi(edges: Column, paths: _Paths) -> Column:
-    """The IDs on the best path through edges that are sorted by end and start.
+def _viterbi(edges: Column, paths: _Paths, finish: Callable[[Column], Column]) -> Column:
+    """``finish`` of the entries of the best path through edges that are sorted by their end.
 
-    The state holds the best path to each place that is ``settled``, and the ``leading`` one to the
-    next place. The edge of a single byte is always there and comes last, so it settles that place.
+    The state holds the best path to each place that is ``settled``, and the ``leading`` one, which
+    also reaches every later place by single bytes.
     """
 
     def state_of(settled: Column, leading: Column) -> Column:
         return F.struct(settled.alias("settled"), leading.alias("leading"))
 
     def relax(state: Column, edge: Column) -> Column:
-        settled = state["settled"]
-        best = F.least(state["leading"], paths.extend(F.get(settled, edge["start"]), edge))
-        return F.when(edge["is_byte"], state_of(F.concat(settled, F.array(best)), no_path)).otherwise(
-            state_of(settled, best)
+        settled, leading = state["settled"], state["leading"]
+        passed = edge["end"] - F.size(settled)
+        return state_of(
+            F.when(passed > 0, F.concat(settled, F.array_repeat(leading, passed))).otherwise(settled),
+            F.least(leading, paths.extend(F.coalesce(F.get(settled, edge["start"]), leading), edge)),
         )
 
-    no_path = F.when(F.lit(False), paths.empty)
-    initial = state_of(F.array(paths.empty), no_path)
-    return F.aggregate(edges, initial, relax, lambda state: paths.ids(F.element_at(state["settled"], -1)))
+    initial = state_of(F.array(paths.empty), paths.empty)
+    return F.aggregate(edges, initial, relax, lambda state: finish(paths.entries(state["leading"])))
+
+
+def _ids(word: Column, entries: Column, byte_ids: list[int]) -> Column:
+    """The IDs of a path's pieces and of the bytes between them, in order."""
+
+    def placed_piece(entry: Column) -> Column:
+        return entry % LONGEST_WORD * _ID_RANGE + ((entry - _FIRST_PIECE) / LONGEST_WORD).cast("int")
+
+    def placed_byte(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(word, place + 1, 1)), 16, 10).cast("int")
+        return place * _ID_RANGE + F.lit(byte_ids)[byte]
+
+    covered = F.transform(entries, lambda entry: entry % LONGEST_WORD)
+    lone_bytes = F.array_except(F.sequence(F.lit(0), F.length(word) - 1), covered)
+    pieces = F.filter(entries, lambda entry: entry >= _FIRST_PIECE)
+    placed = F.concat(F.transform(pieces, placed_piece), F.transform(lone_bytes, placed_byte))
+    return F.transform(F.sort_array(placed), lambda entry: entry % _ID_RANGE)
 
 
 def segment_words(words: DataFrame, model: PieceModel, word_count: int) -> DataFrame:
@@ -89,19 +101,24 @@ def segment_words(words: DataFrame, model: PieceModel, word_count: int) -> DataF
     are thus made in the order in which they are grouped, and none is shuffled.
     """
     spark = words.sparkSession
-    paths = _bpe_paths() if model.is_bpe else _unigram_paths()
-    pieces = spark.createDataFrame(model.pieces).select("piece", paths.step.alias("step"))
-    longest_piece = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
-    start, end = F.col("start"), F.col("end")
-    order = end * LONGEST_WORD + start
-    edge = F.struct(order.alias("order"), "start", (end - start == 1).alias("is_byte"), "step")
+    entries = F.array_append("merges", _FIRST_PIECE + F.col("id") * LONGEST_WORD)
+    pieces = spark.createDataFrame(model.pieces).select("piece", "loss", entries.alias("entries"))
+    # The empty substring after a word's first byte is an edge that changes nothing but keeps the word.
+    pieces = pieces.union(spark.range(1).select(F.lit(b""), F.lit(0.0), F.array()))
+    longest_piece = pc.max(pc.binary_length(model.pieces["piece"])).as_py() or 2
+
+    word, start, end = F.col("word"), F.col("start"), F.col("end")
+    earliest = F.greatest(end - longest_piece, F.lit(0))
+    starts = F.when(end > 1, F.sequence(earliest, end - 2)).otherwise(F.array(end))
+    paths, costs = (_bpe_paths(), []) if model.is_bpe else (_unigram_paths(), ["loss"])
+    edges = F.sort_array(F.collect_list(F.struct(end, start, "entries", *costs)))
     return (
-        words.repartition(max(shuffle_tasks(spark), math.ceil(word_count / _WORDS_PER_TASK)), "word")
-        .sortWithinPartitions("word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        words.repartition(max(shuffle_tasks(spark), math.ceil(word_count / _WORDS_PER_TASK)), word)
+        .sortWithinPartitions(word)
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .withColumn("start", F.explode(starts))
+        .withColumn("piece", F.substring(word, start + 1, end - start))
         .join(F.broadcast(pieces), "piece")
         .groupBy(words.columns)
-        .agg(_viterbi(F.sort_array(F.collect_list(edge)), paths).alias("ids"))
+        .agg(_viterbi(edges, paths, lambda entries: _ids(word, entries, model.byte_ids)).alias("ids"))
     )

@@ -3,7 +3,8 @@
 A unigram model's best segmentation has the highest sum of scores. A BPE model's scores are ranks
 of merges and do not add up, but its segmentation is a best path too: BPE always makes the earliest
 merge it can, so its pieces are those whose merges, sorted together, come first in dictionary order.
-Each piece therefore carries a ``loss`` for the one kind of model and its ``merges`` for the other.
+Each piece therefore has a ``loss``, which is 0 under BPE, and ``merges`` that close its inner gaps,
+which are all of rank 0 in a unigram model.
 
 Pieces are UTF-8 bytes with plain spaces, so the byte pieces give every word a path.
 """
@@ -35,13 +36,15 @@ _PIECE_SCHEMA = pa.schema(
 class PieceModel:
     """What encoding and decoding need of a model. Its size is bounded by the vocabulary's.
 
-    ``pieces`` lists those that text can become, and ``surfaces`` the bytes of every ID. ``joined``
+    ``pieces`` lists those of two or more bytes that text can become, with their costs less those of
+    their bytes, which have the ``byte_ids``. ``surfaces`` holds the bytes of every ID. ``joined``
     tells for each pair of bytes whether any piece holds it; elsewhere a text may be cut into words.
     ``word_model`` is the model file without the space that it puts before a text.
     """
 
     is_bpe: bool
     pieces: pa.Table
+    byte_ids: list[int]
     surfaces: pa.Array
     joined: np.ndarray
     adds_space: bool
@@ -52,7 +55,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE builds ``piece`` from bytes, or null if it builds something else."""
     symbols = list(piece)
     places = [0, *accumulate(len(symbol.encode()) for symbol in symbols)]
-    merges = [place for place, end in pairwise(places) if end - place > 1]
+    merges = [gap for place, end in pairwise(places) for gap in range(place + 1, end)]
     while len(symbols) > 1:
         options = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]
         if not options:
@@ -107,14 +110,32 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         if entry.type == _Kind.BYTE
     }
     for number, score in scores.items():
-        merges = _merges(surfaces[number].decode(), ranks) if is_bpe else []
+        piece = surfaces[number]
+        merges = _merges(piece.decode(), ranks) if is_bpe else list(range(1, len(piece)))
         if merges is not None:
-            costs[surfaces[number]] = (number, 0.0 if is_bpe else -score, merges)
+            costs[piece] = (number, 0.0 if is_bpe else -score, merges)
 
     joined = np.zeros((256, 256), bool)
     joined[:, 0x80:0xC0] = True
     for pair in {pair for piece in costs for pair in pairwise(piece)}:
         joined[pair] = True
     adds_space, proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.add_dummy_prefix, False
-    pieces = pa.table([list(costs), *map(list, zip(*costs.values()))], schema=_PIECE_SCHEMA)
-    return PieceModel(is_bpe, pieces, pa.array(surfaces), joined.ravel(), adds_space, proto.SerializeToString())
+    byte_ids, byte_losses, _ = zip(*(costs.pop(bytes([byte])) for byte in range(256)))
+    pieces = [
+        {
+            "piece": piece,
+            "id": number,
+            "loss": loss - sum(byte_losses[byte] for byte in piece),
+            "merges": merges,
+        }
+        for piece, (number, loss, merges) in costs.items()
+    ]
+    return PieceModel(
+        is_bpe=is_bpe,
+        pieces=pa.Table.from_pylist(pieces, _PIECE_SCHEMA),
+        byte_ids=list(byte_ids),
+        surfaces=pa.array(surfaces),
+        joined=joined.ravel(),
+        adds_space=adds_space,
+        word_model=proto.SerializeToString(),
+    )
