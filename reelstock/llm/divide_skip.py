@@ -2,6 +2,8 @@
 
 DivideSkip is from Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string
 searches" (ICDE 2008). Here a list has a weight, the number of equal lists that it stands for.
+An entry of a list is a block of 64 records with a bit for each, so that one step of the heap or one
+binary probe serves a whole block of near copies.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from reelstock.llm.crowding import among
+from reelstock.llm.arrays import run_bounds
 
 # The paper's coefficient for weighing binary probes against heap operations.
 _PROBE_COST = 0.0085
+_BLOCK_RECORDS = 64
 
 
 def merge_skip(lists: Sequence[list[int]], weights: Sequence[int], needed: int) -> Iterator[tuple[int, int]]:
@@ -47,37 +50,48 @@ def merge_skip(lists: Sequence[list[int]], weights: Sequence[int], needed: int)
 
 
 class InvertedLists:
-    """For each token, the ascending records that hold it. Both are numbered from 0."""
+    """For each token, the ascending blocks of the records that hold it. All are numbered from 0."""
 
     def __init__(self, tokens: np.ndarray, records: np.ndarray) -> None:
-        self.entries = np.sort(tokens << 32 | records)
-        self.records = self.entries & 0xFFFFFFFF
-
-    def probe(self, tokens: np.ndarray, records: np.ndarray) -> np.ndarray:
-        """For each token and each record, whether the record is on the token's list."""
-        return among(tokens[:, None] << 32 | records, self.entries)
-
-    def divide_skip(
-        self, tokens: np.ndarray, weights: np.ndarray, needed: int, first: int, end: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The records from ``first`` up to ``end`` that share a weight of ``needed``, and their overlaps.
-
-        The longest lists, which together weigh less than is needed, are set aside. A record must
-        make up the rest on the short lists, and only then is it looked up in the long ones.
-        """
-        starts = self.entries.searchsorted(tokens << 32 | first)
-        sizes = self.entries.searchsorted(tokens << 32 | end) - starts
+        entries, bits = np.divmod(np.sort((tokens << 32) * _BLOCK_RECORDS + records), _BLOCK_RECORDS)
+        firsts = run_bounds(entries)[:-1]
+        self.entries = entries[firsts]
+        self.blocks = self.entries & 0xFFFFFFFF
+        self.masks = np.bitwise_or.reduceat(1 << bits, firsts).astype("<i8")
+
+    def _probe(self, tokens: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """For each token and each record of ``blocks``, 1 if the record is on the token's list."""
+        wanted = tokens[:, None] << 32 | blocks
+        places = np.minimum(self.entries.searchsorted(wanted), len(self.entries) - 1)
+        masks = self.masks[places] * (self.entries[places] == wanted)
+        return np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")
+
+    def _candidates(self, tokens: np.ndarray, weights: np.ndarray, needed: int, blocks: range) -> list[int]:
+        """Set aside the longest lists, which weigh less than is needed, and merge the others."""
+        starts = self.entries.searchsorted(tokens << 32 | blocks.start)
+        sizes = self.entries.searchsorted(tokens << 32 | blocks.stop) - starts
         if weights @ (sizes > 0) < needed:
-            return self.records[:0], self.records[:0]
+            return []
         by_size = (-sizes).argsort()[: np.count_nonzero(sizes)]
         set_aside = min(needed - 1, needed / (_PROBE_COST * math.log(sizes[by_size[0]]) + 1))
         divide = weights[by_size].cumsum().searchsorted(set_aside, "right")
         long, short = by_size[:divide], by_size[divide:]
-
-        lists = [
-            self.records[start : start + size].tolist() for start, size in zip(starts[short], sizes[short])
-        ]
+        lists = [self.blocks[start:][:size].tolist() for start, size in zip(starts[short], sizes[short])]
         merged = merge_skip(lists, weights[short].tolist(), needed - int(weights[long].sum()))
-        records, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
-        overlaps = overlaps + weights[long] @ self.probe(tokens[long], records)
-        return records[overlaps >= needed], overlaps[overlaps >= needed]
+        return [block for block, _ in merged]
+
+    def divide_skip(
+        self, tokens: np.ndarray, weights: np.ndarray, needed: int, first: int, end: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The records from ``first`` up to ``end`` that share a weight of ``needed``.
+
+        Each comes with its overlap and the place of the first of ``tokens`` that it holds. The long
+        lists are never read through: they are probed only for the blocks that the short ones yield.
+        """
+        searched = range(first // _BLOCK_RECORDS, -(-end // _BLOCK_RECORDS))
+        blocks = np.array(self._candidates(tokens, weights, needed, searched), np.int64)
+        holds = self._probe(tokens, blocks)
+        records = (blocks[:, None] * _BLOCK_RECORDS + np.arange(_BLOCK_RECORDS)).ravel()
+        overlaps = np.einsum("t,tr->r", weights, holds)
+        reach = (overlaps >= needed) & (records >= first) & (records < end)
+        return records[reach], overlaps[reach], holds[:, reach].argmax(axis=0)

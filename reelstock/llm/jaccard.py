@@ -242,14 +242,13 @@ def _link_tile(rows: pa.Table, percent: int) -> pa.Table:
     at_home = np.unique(owners(home_bounds)[is_home])
     for query in at_home[parts[at_home] == asking].tolist():
         own = slice(bounds[query], bounds[query + 1])
-        found, overlaps = lists.divide_skip(
+        found, overlaps, first_shared = lists.divide_skip(
             tokens[own], weights[own], int(needed[query]), query + 1, too_large[query]
         )
-        found = found[100 * overlaps >= percent * (sizes[query] + sizes[found] - overlaps)]
+        similar = 100 * overlaps >= percent * (sizes[query] + sizes[found] - overlaps)
+        found = found[similar][is_home[home_bounds[query] + first_shared[similar]]]
         if not len(found):
             continue
-        leading = is_home[home_bounds[query] : home_bounds[query + 1]]
-        found = found[leading[lists.probe(tokens[own][: len(leading)], found).argmax(axis=0)]]
         links[query] += copies[found].sum()
         links[found] += copies[query]
         joined = np.sort(np.append(roots[found], roots[query]))

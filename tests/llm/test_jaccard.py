@@ -13,6 +13,8 @@ from reelstock.llm.jaccard import jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import tuples
 
+RECORDS = range(0, 500, 21)
+
 
 def all_pairs(texts: list, width: int, percent: int) -> list[tuple]:
     sets = []
@@ -65,16 +67,18 @@ def test_the_threshold_itself_links(spark):
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 30), min_size=1), st.integers(1, 9)), min_size=1, max_size=12),
+    st.lists(
+        st.tuples(st.sets(st.sampled_from(RECORDS), min_size=1), st.integers(1, 9)), min_size=1, max_size=12
+    ),
     st.integers(1, 40),
 )
 def test_both_merges_find_the_records_that_reach_the_weight(weighted, needed):
     lists, weights = [sorted(records) for records, _ in weighted], [weight for _, weight in weighted]
-    totals = [(record, sum(weight for held, weight in weighted if record in held)) for record in range(31)]
+    totals = [(record, sum(weight for held, weight in weighted if record in held)) for record in RECORDS]
     expected = [(record, total) for record, total in totals if total >= needed]
     assert list(merge_skip(lists, weights, needed)) == expected
 
     tokens = np.arange(len(lists))
     index = InvertedLists(tokens.repeat(list(map(len, lists))), np.concatenate(lists))
-    found = zip(*index.divide_skip(tokens, np.array(weights), needed, 3, 25))
-    assert list(found) == [(record, total) for record, total in expected if 3 <= record < 25]
+    found = zip(*index.divide_skip(tokens, np.array(weights), needed, 30, 400)[:2])
+    assert list(found) == [(record, total) for record, total in expected if 30 <= record < 400]

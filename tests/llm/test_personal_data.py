@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelstock.llm.bootstrapping import Bootstrap, discover
-from reelstock.llm.personal_data import DETECTORS, find_personal_data, mask_personal_data, personal_data_report
+from reelstock.llm.personal_data import (
+    DETECTORS,
+    find_personal_data,
+    mask_personal_data,
+    personal_data_report,
+)
 from reelstock.llm.spans import detect
 from tests.llm.support import documents, prose, sample_texts, summary_of
 from tests.support import frame, tuples
