@@ -117,10 +117,12 @@ class Run:
         products, _ = route(self.answers)
         start = ResumePoint(self.header.start_batch, self.header.carried_rows)
         with temporary_tables(self.spark):
-            placed = assign_batches(products, ["pid"], start, self.header.batch_size)
+            placed = assign_batches(
+                products.select("pid", "fetched_at"), ["pid"], start, self.header.batch_size
+            )
             run_together(
                 self.spark,
-                lambda: self._write_batches(placed),
+                lambda: self._write_batches(products.join(placed, "pid")),
                 lambda: self._write_report("batches", self._batch_lines(placed)),
             )
 
