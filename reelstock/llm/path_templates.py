@@ -23,7 +23,7 @@ from reelstock.workspace import materialize, materialize_counted, materialize_me
 WILDCARD = "*"
 
 _HEX_ID = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![0-9a-z])"
-_UNLABELLED = -1
+_UNLABELLED, _THINLY_LABELLED = -2, -1
 _COUNTS = ("urls", "labelled", "bad")
 _EDGE = ["host", "template", "segment"]
 
@@ -107,7 +107,12 @@ def _edges(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``branch`` of each named segment under each node. All other segments lead to the wildcard."""
     node, segment = _EDGE[:2], F.col("segment")
     named = F.when(F.col("urls") >= settings.min_urls, segment).otherwise(WILDCARD)
-    percent = F.coalesce(F.floor(F.try_divide(100 * F.col("bad"), "labelled")), F.lit(_UNLABELLED))
+    # Sorting children by a label or two each would gather the noise into a pool that looks pure.
+    percent = (
+        F.when(F.col("labelled") == 0, _UNLABELLED)
+        .when(F.col("labelled") < settings.min_urls, _THINLY_LABELLED)
+        .otherwise(F.floor(100 * F.col("bad") / F.col("labelled")))
+    )
     children, count = materialize_counted(
         _summed(_summed(paths, *_EDGE).withColumn("segment", named), *_EDGE).withColumn("percent", percent),
         "template-children",

@@ -55,6 +55,16 @@ def test_the_smallest_of_a_thousand_sections_is_still_told_apart(many_tasks):
     assert sorted(tuples(judged)) == [("/zz/{n}", True, 6), ("/{k|..|ttt}/{n}", False, 7000)]
 
 
+def test_single_wrong_labels_reject_no_section(spark):
+    rows = [
+        ("a.test", f"/{slug(section)}/{n}", None if n else section % 10 == 0)
+        for section in range(300)
+        for n in range(6)
+    ]
+    urls = frame(spark, rows, LABELLED)
+    assert grow_tree(urls).judge(urls).where("rejected").isEmpty()
+
+
 def test_the_last_level_takes_the_whole_rest_of_a_path(spark):
     rows = [("a.test", f"/x/y/{n:016x}/{end}", end == "ad") for n in range(20) for end in ("ad", "story")]
     tree = grow_tree(frame(spark, rows, LABELLED), TreeSettings(max_levels=2))
