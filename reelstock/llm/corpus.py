@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.sources.tables import table_path
+from reelstock.workspace import materialize_counted
 
+MAX_BROADCAST_IDS = 4_000_000
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -35,5 +37,12 @@ def one_per_id(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``. The texts are not sorted."""
-    return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    """Those of ``docs``, which has one row per ID, whose ``doc_id`` is in ``kept``.
+
+    A filter mostly keeps, so the IDs that go are counted. If they are few enough to broadcast, no
+    text is shuffled.
+    """
+    gone, count = materialize_counted(docs.select("doc_id").join(kept, "doc_id", "left_anti"), "dropped-ids")
+    return docs.join(
+        gone.hint("broadcast" if count <= MAX_BROADCAST_IDS else "shuffle_hash"), "doc_id", "left_anti"
+    )
