@@ -67,7 +67,9 @@ def _word_counts(rows: DataFrame, splitter: _Splitter) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _broadcast_frequent(lexicon: DataFrame, limit: int) -> tuple[Broadcast, DataFrame | None]:
+def _broadcast_frequent(lexicon: DataFrame, model: PieceModel, limit: int) -> tuple[
+    Broadcast, DataFrame | None
+]:
     """The most used words that fit in ``limit`` bytes, by sorted hash, and the other words, if any."""
     tier = F.floor(F.log2("uses"))
     sizes = lexicon.groupBy(tier.alias("tier")).agg(F.sum(12 + 4 * F.size("ids"))).collect()
@@ -76,10 +78,12 @@ def _broadcast_frequent(lexicon: DataFrame, limit: int) -> tuple[Broadcast, Data
         row["tier"] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total > limit
     ]
     is_frequent = tier > max(too_many, default=-1)
-    hashes, ids = lexicon.where(is_frequent).select(F.xxhash64("word"), "ids").toArrow().columns
-    order = pc.sort_indices(hashes)
-    narrowest = pa.from_numpy_dtype(np.min_scalar_type(pc.max(pc.list_flatten(ids)).as_py() or 0))
-    frequent = hashes.take(order).to_numpy(), ids.cast(pa.list_(narrowest)).take(order).combine_chunks()
+    id_type = "smallint" if len(model.surfaces) <= 1 << 15 else "int"
+    hashed = lexicon.where(is_frequent).select(
+        F.xxhash64("word").alias("hash"), F.col("ids").cast(f"array<{id_type}>")
+    )
+    hashes, ids = hashed.orderBy("hash").toArrow().columns
+    frequent = hashes.to_numpy(), ids.combine_chunks()
     rare = lexicon.where(~is_frequent) if too_many else None
     return lexicon.sparkSession.sparkContext.broadcast(frequent), rare
 
@@ -178,7 +182,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
     splitter = _Splitter(model.joined, model.adds_space)
     words, word_count = materialize_counted(_word_counts(rows, splitter), "words")
     lexicon = materialize(segment_words(words, model, word_count), "lexicon")
-    frequent, rare = _broadcast_frequent(lexicon, broadcast_bytes)
+    frequent, rare = _broadcast_frequent(lexicon, model, broadcast_bytes)
     assemble, decoded = _assembler(model, frequent), _decoder(model)
 
     def encoded(batches: Batches) -> Batches:
