@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_FILE_SPLITS = "spark.sql.files.minPartitionNum"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -48,3 +49,9 @@ def shuffle_tasks(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make all scans of the same files see the same splits, which otherwise follow the live executors."""
+    if spark.conf.get(_MIN_FILE_SPLITS, None) is None:
+        spark.conf.set(_MIN_FILE_SPLITS, spark.sparkContext.defaultParallelism)
