@@ -84,6 +84,12 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def flat_numbers(binaries: pa.Array, kind: type[np.number]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``binary_array`` packed."""
+    data, bounds = flat_bytes(binaries)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of lists, and their bounds. Null counts as empty."""
     return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())

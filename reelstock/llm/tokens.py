@@ -16,13 +16,14 @@ from xxhash import xxh3_64_intdigest
 from reelstock.llm.arrays import binary_array, bounds_of, flat_bytes
 
 
-def _classes(separators: str, marks: str = "") -> bytes:
+def byte_classes(separators: str, marks: str = "") -> bytes:
+    """For each byte, class 0 if it separates, 2 if it is a mark, and else 1."""
     return bytes(0 if chr(byte) in separators else 2 if chr(byte) in marks else 1 for byte in range(256))
 
 
-WORDS = _classes(string.whitespace)
-TERMS = _classes(string.whitespace + string.punctuation)
-TERMS_AND_MARKS = _classes(string.whitespace, string.punctuation)
+WORDS = byte_classes(string.whitespace)
+TERMS = byte_classes(string.whitespace + string.punctuation)
+TERMS_AND_MARKS = byte_classes(string.whitespace, string.punctuation)
 
 
 class Tokens(NamedTuple):
