@@ -56,6 +56,7 @@ def awkward_corpus(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("awkward-corpus"),
         documents=[(25 * n - 100, text, None, sources[n % 5], None) for n, text in enumerate(texts)],
         labels=[(25 * n, (1, 1, None, 0)[n % 4], None) for n in range(80)],
+        benchmark=list(enumerate([*ODD_TEXTS, *FINDINGS, *bases[:3]])),
         pages=[(n, url, None) for n, url in enumerate(URLS)],
     )
 

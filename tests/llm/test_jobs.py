@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelstock.llm import (
+    collocations,
+    collocations_sql,
     importance,
     jaccard,
     jaccard_sql,
@@ -16,9 +18,12 @@ from reelstock.llm import (
     pieces,
     quality_rules,
     quality_rules_sql,
+    ranking,
+    ranking_sql,
     repeats,
     search,
     secret_scan,
+    sharding,
     urls,
     urls_sql,
 )
@@ -34,6 +39,8 @@ JOBS_WITH_SQL = {
     urls.url_verdicts: urls_sql.URL_RULES_SQL,
     quality_rules.quality_rule_report: quality_rules_sql.TEXT_MEASURES_SQL,
     mixing.source_mix: mixing_sql.SOURCE_TARGETS_SQL,
+    collocations.top_collocations: collocations_sql.TOP_COLLOCATIONS_SQL,
+    ranking.benchmark_matches: ranking_sql.BENCHMARK_MATCHES_SQL,
 }
 JOBS = [
     *JOBS_WITH_SQL,
@@ -43,6 +50,7 @@ JOBS = [
     secret_scan.secret_report,
     importance.importance_selection,
     pieces.piece_ids,
+    sharding.shuffled_shards,
     corpus_pipeline.run,
 ]
 CLASHING = "size spans key host path kept count row ids copies word target template bad stratum _lane".split()
