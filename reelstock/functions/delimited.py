@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,26 +34,39 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"(?:\A﻿)?+({record})"), 1)
 
 
-def ends_within_quotes(line: Column, separator: str = ",") -> Column:
-    """Whether a line that begins a record ends inside a quoted field, so that the record goes on."""
-    closed_fields = rf'(?:(?!"{_QUOTED_TEXT}\z){_field(separator)}{separator_pattern(separator)})*+'
-    return line.contains('"') & line.rlike(rf'\A{closed_fields}"{_QUOTED_TEXT}\z')
+def ends_within_quotes(line: Column, separator: str = ",", begins_within: bool = False) -> Column:
+    """Whether a line ends inside a quoted field, so that its record goes on.
 
+    The pattern jumps from quote to quote. Only one at the start of a field opens it.
+    """
+    stray = rf'(?<=[^{separator_pattern(separator)}])"'
+    opens = rf'(?:[^"]*+(?:{stray}|"{_QUOTED_TEXT}"))*+[^"]*+"'
+    if begins_within:
+        return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"{opens})')
+    return line.contains('"') & line.rlike(rf"\A{opens}")
 
-def csv_fields(record: Column, separator: str = ",") -> Column:
-    """The unquoted fields of one record, null where empty.
+
+def written_fields(record: Column, separator: str = ",") -> Column:
+    """The fields of one record as they were written, with their quotes.
 
     ``from_csv`` is not used because it ends a record at U+FFFF and then misreads the next one.
     """
+    pattern = f"({_field(separator)}){separator_pattern(separator)}"
+    matched = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
+    return F.when(record.contains('"'), matched).otherwise(split_fields(record, separator))
+
+
+def unquoted(field: Column) -> Column:
+    """The text of one of the ``written_fields``, or null if it is empty."""
     quote = F.lit('"')
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
+    text = F.when(field.startswith(quote) & field.endswith(quote), inside).otherwise(field)
+    return F.when(~field.isin("", '""'), text)
 
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
-        text = F.when(field.startswith(quote) & field.endswith(quote), inside).otherwise(field)
-        return F.when(~field.isin("", '""'), text)
 
-    pattern = f"({_field(separator)}){separator_pattern(separator)}"
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1), unquoted)
+def csv_fields(record: Column, separator: str = ",") -> Column:
+    """The unquoted fields of one record, null where empty."""
+    return F.transform(written_fields(record, separator), unquoted)
 
 
 def physical_lines(content: Column) -> Column:
@@ -61,7 +76,8 @@ def physical_lines(content: Column) -> Column:
 
 def split_fields(line: Column, separator: str = ",") -> Column:
     """``line`` cut at every separator, regardless of quotes."""
-    return F.split(line, separator_pattern(separator))
+    # Java splits at a single or an escaped character without compiling a pattern for every row.
+    return F.split(line, re.escape(separator))
 
 
 def join_fields(fields: Column, separator: str) -> Column:

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstock.concurrency import run_together
 from reelstock.functions.dates import date_key, short_date_position
 from reelstock.functions.delimited import join_fields, physical_lines, split_fields
+from reelstock.functions.ids import parse_id
+from reelstock.operators.ordering import row_number, running_sum, scan_in_order
 from reelstock.operators.selection import latest_per_key
 from reelstock.operators.skew import salted_join
 from reelstock.sources.catalog import DELIVERY_ORDER, load_records, parse_deliveries, valid_movies
-from reelstock.sources.delimited import write_csv
-from reelstock.sources.records import transcode
+from reelstock.sources.delimited import write_csv, write_csv_file
+from reelstock.sources.records import read_record_texts, transcode
 from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, load_table
-from reelstock.workspace import materialize, scratch_path
+from reelstock.workspace import materialize, scratch_path, store_table, temporary_tables
 
 
 def split_lines(deliveries: DataFrame, separator: str = ",") -> DataFrame:
@@ -86,6 +89,40 @@ def corrections(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_records(records: DataFrame, path: str, quarantine: str) -> None:
+    """Write all valid records, repeats too, as the one CSV file ``path``, in the order of their delivery.
+
+    Fields keep their text and are quoted only where they must be. The other records go, with their
+    files, to the table ``quarantine``. Both replace what an earlier call wrote.
+    """
+    spark = records.sparkSession
+    with temporary_tables(spark):
+        parsed = materialize(records, "parsed-records")
+        valid = parsed.where("is_valid").orderBy(*DELIVERY_ORDER).select("fields.*")
+        run_together(
+            spark,
+            lambda: write_csv_file(valid, path),
+            lambda: store_table(parsed.where(~F.col("is_valid")).drop("is_valid", "fields"), quarantine),
+        )
+
+
+def record_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """An index of a consolidated file: each record's number, the bytes before it, its ID and its text."""
+    record = F.col("record")
+    size = F.octet_length(record).cast("long") + 1
+    texts = read_record_texts(spark, path).select("record_no", record)
+    return (
+        scan_in_order(texts, ["record_no"], line=row_number(), end=running_sum(size))
+        .where(F.col("line") > 1)
+        .select(
+            (F.col("line") - 1).alias("record_no"),
+            (F.col("end") - size).alias("byte_offset"),
+            parse_id(F.substring_index(record, ",", 1)).alias("movie_id"),
+            record.alias("csv_record"),
+        )
+    )
+
+
 def _load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_deliveries(load_table(spark, data_dir, "movie_files"))
     return load_records(records, scratch_path(spark, "delivered-records"))
@@ -112,6 +149,14 @@ def movie_csv_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_files_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join all deliveries into one CSV file with a single header, and find each record in it."""
+    folder = scratch_path(spark, "consolidated")
+    records = parse_deliveries(load_table(spark, data_dir, "movie_files"))
+    consolidate_records(records, f"{folder}/movies.csv", f"{folder}/quarantine")
+    return record_offsets(spark, f"{folder}/movies.csv")
+
+
 def movie_line_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first date on every physical line of the delivered files."""
     return line_dates(load_table(spark, data_dir, "movie_files"))

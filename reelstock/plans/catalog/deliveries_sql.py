@@ -1,7 +1,7 @@
 """The jobs on delivered CSV files in DuckDB SQL."""
 
 from reelstock.plans.terms_sql import RECORDS, date_key
-from reelstock.sources.tables import MOVIE_TEXT_COLUMNS
+from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS
 
 LOADED_RECORDS_SQL = f"""WITH {RECORDS}
 SELECT file_id, is_valid, movie_id, title, cast_list, overview, release_date, revenue FROM delivered
@@ -14,6 +14,19 @@ SELECT file_id, movie_id, array_to_string([
     FOR field IN fields], chr(9)) AS tsv_record
 FROM delivered"""
 
+CONSOLIDATED_FILE_SQL = rf"""WITH {RECORDS},
+written AS (
+    SELECT *, array_to_string([
+        CASE WHEN regexp_matches(field, '[,"\r\n]') THEN '"' || replace(field, '"', '""') || '"'
+            ELSE coalesce(field, '') END
+        FOR field IN fields], ',') AS csv_record
+    FROM delivered)
+SELECT row_number() OVER in_file AS record_no,
+    CAST({len(','.join(MOVIE_COLUMNS))} + sum(strlen(csv_record) + 1) OVER in_file - strlen(csv_record) AS BIGINT)
+        AS byte_offset,
+    movie_id, csv_record
+FROM written WINDOW in_file AS (ORDER BY delivered_at, file_id, place)"""
+
 SPLIT_LINES = r"""split_lines AS (
     SELECT file_id, CAST(generate_subscripts(texts, 1) AS INT) AS line_no,
         string_split(unnest(texts), ',') AS fields

@@ -17,7 +17,7 @@ from reelstock.operators.ordering import row_number, scan_in_order, sort_spreadi
 from reelstock.operators.selection import with_present
 from reelstock.plans.catalog.terms import HIGH_RATING
 from reelstock.sources.catalog import Layout, delivered_records, in_catalogs
-from reelstock.sources.records import read_records, write_records
+from reelstock.sources.records import only_header, read_records, write_record_file, write_records
 from reelstock.sources.tables import load_table
 from reelstock.workspace import materialize, scratch_path
 
@@ -66,6 +66,13 @@ def write_export(
     write_records(sort_spreading_ties(rows, [*folders, "order", "fields"]), path, separator, folders)
 
 
+def write_export_file(records: DataFrame, chosen: DataFrame, path: str, separator: str = ",") -> None:
+    """The same as the one file ``path``. The records must all have the same header."""
+    header = only_header(records.where(F.col("fields").isNull()).select("header"))
+    rows = sort_spreading_ties(chosen.select("order", "fields"), ["order", "fields"])
+    write_record_file(rows, header, path, separator)
+
+
 def movie_exports_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sorted, high-rated and extreme records of each delivered catalog, and read them back."""
     records = in_catalogs(delivered_records(load_table(spark, data_dir, "movie_files")))

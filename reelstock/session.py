@@ -55,3 +55,8 @@ def pin_file_splits(spark: SparkSession) -> None:
     """Make all scans of the same files see the same splits, which otherwise follow the live executors."""
     if spark.conf.get(_MIN_FILE_SPLITS, None) is None:
         spark.conf.set(_MIN_FILE_SPLITS, spark.sparkContext.defaultParallelism)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task."""
+    return spark._jconf.filesMaxPartitionBytes()

@@ -8,19 +8,19 @@ a record must be valid; such *records* have their place in the delivery order, t
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.functions.dates import in_utc
-from reelstock.functions.delimited import csv_fields, csv_records
+from reelstock.functions.delimited import csv_fields, csv_records, unquoted, written_fields
 from reelstock.functions.ids import parse_id
 from reelstock.operators.selection import with_present
 from reelstock.operators.skew import find_hot_keys, salted_join
 from reelstock.sources.files import is_parquet
-from reelstock.sources.records import read_records
+from reelstock.sources.records import read_record_texts, read_records
 from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, read_table
 from reelstock.workspace import materialize, materialize_counted, store_table
 
@@ -159,26 +159,43 @@ def load_valid(spark: SparkSession, source: str, path: str) -> DataFrame:
     return loaded.where("is_valid")
 
 
+def _log_ragged(count: int | None, file_path: str | None) -> None:
+    if count:
+        _log.warning("%d records are not as wide as their header, for example in %s", count, file_path)
+
+
 def read_as_delivered(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
     """All records of CSV files, ``in_catalogs``. Those not as wide as their header are logged and kept."""
     records = in_catalogs(filed_records(spark, path, layout.separator))
     ragged = records.where(F.array_size("fields") != F.array_size("header"))
-    count, file_path = ragged.agg(F.count("*"), F.min("file_path")).first()
-    if count:
-        _log.warning("%d records are not as wide as their header, for example in %s", count, file_path)
+    _log_ragged(*ragged.agg(F.count("*"), F.min("file_path")).first())
     return records
 
 
-def read_catalog(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
-    """The catalog at ``path``: a Parquet table, or every record of CSV files with headers.
+def check_widths(texts: DataFrame, layout: Layout = Layout()) -> None:
+    """Log how many of the records from ``read_record_texts`` are not as wide as their file's header."""
+    widths = texts.groupBy("file_path", F.size(written_fields(F.col("record"), layout.separator))).agg(
+        F.count("*").alias("records"), F.min("record_no").alias("first")
+    )
+    _log_ragged(*widths.where(F.col("first") > 0).agg(F.sum("records"), F.min("file_path")).first())
+
+
+def catalog_rows(texts: DataFrame, layout: Layout = Layout(), columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+    """The records from ``read_record_texts``, but the headers, as these ``columns`` of the catalog.
 
     Fields that a record lacks are null, and so is a ``movie_id`` that is no ID.
     """
+    fields = written_fields(F.col("record"), layout.separator)
+    records = with_present(texts.where(F.col("record_no") > 0), "fields", fields)
+    values = {name: unquoted(layout.column(name)) for name in columns}
+    return records.select([(parse_id(text) if name == "movie_id" else text).alias(name) for name, text in values.items()])
+
+
+def read_catalog(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:
+    """The catalog at ``path``: a Parquet table, or the ``catalog_rows`` of CSV files with headers."""
     if is_parquet(spark, path):
         return read_table(spark, path, "movies")
-    records = read_as_delivered(spark, path, layout).where(F.col("fields").isNotNull())
-    texts = (layout.column(name).alias(name) for name in MOVIE_TEXT_COLUMNS)
-    return records.select(parse_id(layout.column("movie_id")).alias("movie_id"), *texts)
+    return catalog_rows(read_record_texts(spark, path, layout.separator), layout)
 
 
 def read_merged_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_FILE_OPTIONS = {
+from reelstock.sources.records import write_record_file
+
+FILE_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
@@ -30,11 +33,17 @@ def write_csv(
     """Overwrite ``path`` with files that each have a header. Sorted rows follow the file names."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy(*partition_by)
-    writer.options(**_FILE_OPTIONS, sep=separator, emptyValue="").csv(path)
+    writer.options(**FILE_OPTIONS, sep=separator, emptyValue="").csv(path)
+
+
+def write_csv_file(rows: DataFrame, path: str, separator: str = ",") -> None:
+    """Write the rows, in their order, as the one file ``path`` with one header, in place of an earlier one."""
+    fields = F.array(*(rows[place].cast("string") for place in range(len(rows.columns))))
+    write_record_file(rows.select(fields.alias("fields")), rows.columns, path, separator)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, separator: str = ","
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote. Only empty text changes: it becomes null."""
-    return spark.read.schema(schema).options(**_FILE_OPTIONS, sep=separator).csv(path)
+    return spark.read.schema(schema).options(**FILE_OPTIONS, sep=separator).csv(path)

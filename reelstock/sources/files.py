@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -16,6 +19,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, without a closing slash."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -33,7 +42,8 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or any_match(spark, f"{path}/*.parquet")
 
 
-def _subfolder_values(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+def subfolder_values(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """What follows ``name=`` in the names of a folder's subfolders, as they are listed."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return
@@ -46,12 +56,12 @@ def _subfolder_values(spark: SparkSession, folder: str, name: str) -> Iterator[s
 
 def has_subfolder(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether there is any subfolder ``name=...``. Stops listing at the first."""
-    return next(_subfolder_values(spark, folder, name), None) is not None
+    return next(subfolder_values(spark, folder, name), None) is not None
 
 
 def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers N, ascending, of the subfolders ``name=N``."""
-    return sorted(map(int, _subfolder_values(spark, folder, name)))
+    return sorted(map(int, subfolder_values(spark, folder, name)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -81,16 +91,24 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def tolerant_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of all files below some paths, which other tools may have copied, cut or edited.
+
+    It ignores the checksums that Hadoop keeps beside local files, as one that is out of date fails a job.
+    """
+    unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return spark.read.options(**unchecked, recursiveFileLookup="true")
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a ``marked_writer`` wrote ``path`` to the end."""
     return exists(spark, f"{path}/{_COMMIT_MARKER}")
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     system, location = locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -102,12 +120,54 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Refuse an ``output`` that is or holds ``source``, since writing replaces it."""
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished file to ``target``, in place of any file there, so that none is seen half written."""
+    system, location = locate(spark, source)
+    _, destination = locate(spark, target)
+    if system.isDirectory(destination):
+        raise IsADirectoryError(f"{target} is a folder, not a file.")
+    hadoop, folder = spark._jvm.org.apache.hadoop.fs, destination.getParent()
+    if not system.exists(folder):
+        system.mkdirs(folder)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, location, destination, options)
+    # A local file may have a checksum beside it, which this kind of rename leaves behind.
+    new, old = (hadoop.Path(f"{file.getParent()}/.{file.getName()}.crc") for file in (location, destination))
+    if system.exists(old) and system.exists(new):
+        hadoop.FileUtil.rename(system, new, old, options)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files in a folder that are not hidden. Those that Spark wrote follow the order of their tasks."""
+    system, location = locate(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    in_order = sorted(names, key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
+    return [f"{folder}/{name}" for name in in_order if not name.startswith(("_", "."))]
 
-    def full(path: str) -> str:
-        system, location = locate(spark, path)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    if full(source).startswith(full(output)):
+@contextmanager
+def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new, hidden folder inside ``folder``, and remove it when the block ends."""
+    path = f"{folder}/_staging-{uuid.uuid4().hex}"
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def marked_unfinished(spark: SparkSession, marker: str, text: str) -> Iterator[None]:
+    """Write a marker file, and remove it again only if the block ends without an error."""
+    write_text(spark, marker, text)
+    yield
+    system, location = locate(spark, marker)
+    system.delete(location, False)
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an ``output`` that is or holds ``source``, since writing replaces it."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
         raise ValueError(f"Writing to {output} would replace the input {source}.")

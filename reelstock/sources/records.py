@@ -1,135 +1,163 @@
-"""Delimited files from elsewhere, read and written as records of any width.
+"""Delimited files from elsewhere, read and written as records of any width, all inside the JVM.
 
 Spark's CSV reader needs a fixed width, cannot tell a quoted CR from a line end, and gives a file
 whose fields may hold line breaks to a single task. Here files are read as lines, so every file can
-be split. A first pass finds the splits that begin inside a quoted field; the second joins the lines
-of each record where they lie, and shuffles only the records that straddle two splits.
+be split. A first pass follows the quotes and *marks* the headers and the parts of records with line
+breaks. Only those parts are shuffled and joined. Every other line is a record as it leaves the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import reelstock
 from reelstock.functions.dates import in_utc
 from reelstock.functions.delimited import csv_fields, ends_within_quotes, join_fields
 from reelstock.operators.selection import with_present
+from reelstock.session import pin_file_splits
+from reelstock.sources.named_files import write_single_file
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
-_RECORDS_PER_ARROW_BATCH = 1000
-_PARTS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "modified": pa.int64(),
-        "record_no": pa.int64(),
-        "record": pa.string(),
-        "began_in": pa.int64(),
-    }
-)
-
-# For each file and split that goes on with a record, the split in which that record began.
-Carried = Mapping[tuple[str, int], int]
-
-cloudpickle.register_pickle_by_value(reelstock)
-
-
-def _lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it ``opens`` a record or ``stays`` in a field."""
-    # All passes must see the same splits, which otherwise follow the number of live executors.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    line, file = F.col("value"), F.col("_metadata")
+MAX_BROADCAST_MARKS = 1_000_000
+
+# A line's number is its place in its task, after this many numbers for each byte before its split.
+_NUMBERS_PER_BYTE = 1 << 16
+_STRETCH_BITS = 12
+_LINE = ["file_id", "line_no"]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with a ``line_no`` that ascends through its file, has no gap within a split, and is not 0."""
+    pin_file_splits(spark)
+    file = F.col("_metadata")
+    # The lower 33 bits of a generated ID count the rows of its partition.
+    place = F.monotonically_increasing_id() % (1 << 33) + 1
     return spark.read.text(path, lineSep="\n").select(
+        F.xxhash64(file["file_path"]).alias("file_id"),
+        (file["file_block_start"] * _NUMBERS_PER_BYTE + place).alias("line_no"),
         file["file_path"].alias("file_path"),
-        F.unix_micros(file["file_modification_time"]).alias("modified"),
-        file["file_block_start"].alias("split"),
-        line,
-        ends_within_quotes(line, separator).alias("opens"),
-        ends_within_quotes(F.concat(F.lit('"'), line), separator).alias("stays"),
-        (file["file_block_length"] < file["file_size"]).alias("is_split"),
+        in_utc(file["file_modification_time"]).alias("modified_at"),
+        F.col("value").alias("record"),
     )
 
 
-def _carried_records(lines: DataFrame) -> Carried:
-    """Follow the quotes through the split files, from one summary of each of their splits.
+def _is_odd(count: Column) -> Column:
+    return count % 2 == 1
+
 
-    A line with ``opens == stays`` settles the state whatever came before, and each later line that
-    only ``opens`` flips it.
+def _stretches(lines: DataFrame, separator: str) -> DataFrame:
+    """For each stretch of some thousand lines, its *turns* both if it begins outside and inside quotes.
+
+    Turns are the lines at which records of several lines begin and end, alternately. A stretch that
+    begins inside one counts its own first line as that beginning.
     """
-    place, opens, stays = F.col("place"), F.col("opens"), F.col("stays")
-    settled = F.max(F.when(opens == stays, F.struct(place, opens)))
-    flips = F.collect_list(F.when(opens & ~stays, place))
-    later_flips = F.size(F.filter(flips, lambda flip: settled.isNull() | (flip > settled["place"])))
-    summaries = (
-        lines.where("is_split")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path", "split")
-        .agg(settled["opens"], later_flips % 2 == 1, F.bool_and(stays))
+    line, number, effect = F.col("record"), F.col("line_no"), F.col("effect")
+    opens, stays = (ends_within_quotes(line, separator, within) for within in (False, True))
+
+    def follow(turns: Column, event: Column) -> Column:
+        changes_side = F.getbit(event, F.size(turns) % 2) == 1
+        return F.when(changes_side, F.array_append(turns, F.shiftright(event, 2))).otherwise(turns)
+
+    # Bit 0 of an effect says that the line leads into quotes, and bit 1 that it leads out of them.
+    effects = lines.select(
+        *_LINE,
+        (opens.cast("int") + 2 * (~stays).cast("int")).alias("effect"),
+        F.when(~line.isin("", "\r"), number).alias("filled"),
+    )
+    events = F.sort_array(F.collect_list(F.when(effect > 0, 4 * number + effect)))
+    return effects.groupBy("file_id", F.shiftright(number, _STRETCH_BITS)).agg(
+        F.max(number).alias("last_line"),
+        F.min("filled").alias("first_filled"),
+        F.aggregate(events, F.array().cast("array<long>"), follow).alias("from_outside"),
+        F.aggregate(events, F.array(F.min(number)), follow).alias("from_inside"),
     )
-    carried = {}
-    for _, splits in groupby(sorted(summaries.collect()), key=lambda row: row["file_path"]):
-        inside, began_in = False, 0
-        for file_path, split, state, flipped, never_closes in splits:
-            if inside:
-                carried[file_path, split] = began_in
-            if not (inside and never_closes):
-                began_in = split
-            inside = (inside if state is None else state) != flipped
-    return carried
-
-
-def _joined(lines: Iterable[tuple], carried: Carried) -> Iterator[tuple]:
-    """The records of each split. Those that may be only a part tell the split that they ``began_in``."""
-    for (file_path, modified, split), own_lines in groupby(lines, key=lambda line: line[:3]):
-        began_in = carried.get((file_path, split))
-        inside, number, held = began_in is not None, split, []
-        for *_, line, opens, stays in own_lines:
-            held.append(line)
-            inside = stays if inside else opens
-            if not inside:
-                if record := "\n".join(held).removesuffix("\r"):
-                    yield file_path, modified, number, record, began_in
-                    number += 1
-                began_in, held = None, []
-        if held:
-            yield file_path, modified, number, "\n".join(held), split if began_in is None else began_in
-
-
-def read_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Every record of the files at ``path``, which may have LF or CRLF line ends.
-
-    Each has its ``file_path`` and ``modified_at``, its raw ``record`` text, its ``fields``, and a
-    ``record_no`` that is 0 for the header and ascends, with gaps. Empty lines are no records, and a
-    quote that is never closed runs to the end of its file.
+
+
+def _marks(lines: DataFrame, separator: str) -> DataFrame:
+    """The marked lines: whether each ``is_part`` of a record, and its first line, or 0, as ``record_no``.
+
+    A stretch that ends on the same side however it began settles the side for those after it, and
+    each later one that always ends on the other side flips it.
     """
-    lines = _lines(spark, path, separator)
-    carried = _carried_records(lines)
+    before = Window.partitionBy("file_id").orderBy("last_line").rowsBetween(Window.unboundedPreceding, -1)
+    enters, stays = (_is_odd(F.size(turns)) for turns in ("from_outside", "from_inside"))
+    flipped, inside, turns, place, start = map(F.col, ("flipped", "inside", "turns", "place", "start"))
+    settled = F.last(F.when(enters == stays, enters != flipped), ignorenulls=True).over(before)
+    header = F.when(F.min("first_filled").over(before).isNull(), F.col("first_filled"))
+    begun_here = F.when(_is_odd(F.size(turns)) & (~inside | (F.size(turns) > 1)), F.element_at(turns, -1))
+    lone_header = F.when(~F.array_contains(turns, F.col("header")), F.col("header"))
+    first_line = F.when(inside & (place == 0), F.col("begun")).otherwise(start)
+    return (
+        _stretches(lines, separator)
+        .withColumns({"flipped": _is_odd(F.count_if(enters & ~stays).over(before)), "header": header})
+        .withColumn("inside", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("turns", F.when(inside, F.col("from_inside")).otherwise(F.col("from_outside")))
+        .select(
+            "file_id",
+            "last_line",
+            inside,
+            lone_header.alias("lone_header"),
+            F.last(begun_here, ignorenulls=True).over(before).alias("begun"),
+            F.coalesce("header", F.min("header").over(before)).alias("header_line"),
+            F.concat(F.array_compact(F.array_repeat(lone_header, 2)), turns).alias("bounds"),
+        )
+        .select("*", F.posexplode("bounds").alias("place", "start"))
+        .where(~_is_odd(place))
+        .select(
+            "file_id",
+            F.when(first_line == F.col("header_line"), 0).otherwise(first_line).alias("record_no"),
+            (~start.eqNullSafe(F.col("lone_header"))).alias("is_part"),
+            F.explode(F.sequence(start, F.coalesce(F.get("bounds", place + 1), "last_line"))).alias("line_no"),
+        )
+    )
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for parts in batched(_joined(rows, carried), _RECORDS_PER_ARROW_BATCH):
-            yield pa.record_batch(list(zip(*parts)), _PARTS)
 
-    records = lines.drop("is_split").mapInArrow(
-        join_lines, "file_path string, modified long, record_no long, record string, began_in long"
+def read_record_texts(
+    spark: SparkSession, path: str, separator: str = ",", keep_order: bool = False
+) -> DataFrame:
+    """Every record of the files at ``path``, which may have LF or CRLF line ends. Nothing is stored.
+
+    Each has its ``file_path`` and ``modified_at``, its raw ``record`` text, and a ``record_no`` that is
+    0 for the header and ascends, with gaps. Empty lines are no records, and a quote that is never
+    closed runs to the end of its file. If there are too many marks to broadcast, all lines are shuffled.
+
+    Records with line breaks come last. With ``keep_order`` they stay among their neighbours, which
+    takes a sort if there are any.
+    """
+    lines, has_parts = _lines(spark, path), True
+    marks = _marks(lines, separator)
+    if len(few := marks.limit(MAX_BROADCAST_MARKS + 1).toArrow()) <= MAX_BROADCAST_MARKS:
+        marks, has_parts = F.broadcast(spark.createDataFrame(few)), few["is_part"].to_numpy().any()
+    record, origin = F.col("record"), ["file_path", "modified_at"]
+    records = (
+        lines.join(marks, _LINE, "left")
+        .where(~F.col("is_part").eqNullSafe(True) & ~record.isin("", "\r"))
+        .select(*origin, F.coalesce("record_no", "line_no").alias("record_no"), record)
     )
-    if carried:
-        in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
-        mended = (
-            records.where(F.col("began_in").isNotNull())
-            .groupBy("file_path", "modified", "began_in")
-            .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "\n").alias("record"))
-        )
-        records = records.where(F.col("began_in").isNull()).unionByName(mended)
-    modified_at = in_utc(F.timestamp_micros("modified")).alias("modified_at")
-    records = records.select("file_path", modified_at, "record_no", "record")
-    return with_present(records, "fields", csv_fields(F.col("record"), separator))
+    if has_parts:
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", record)))["record"], "\n")
+        parts = lines.join(marks.where("is_part"), _LINE)
+        records = records.union(parts.groupBy(*origin, "record_no").agg(whole))
+        if keep_order:
+            records = records.orderBy("file_path", "record_no")
+    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.withColumn("record", without_cr)
+
+
+def read_records(spark: SparkSession, path: str, separator: str = ",", keep_order: bool = False) -> DataFrame:
+    """The same with each record's ``fields``, null where empty."""
+    texts = read_record_texts(spark, path, separator, keep_order)
+    return with_present(texts, "fields", csv_fields(F.col("record"), separator))
+
+
+def _line(fields: Column, separator: str) -> Column:
+    lone_empty_field = fields == F.array(F.lit(None).cast("string"))
+    return F.when(lone_empty_field, '""').otherwise(join_fields(fields, separator))
+
+
+def _constant(fields: Sequence[str | None]) -> Column:
+    return F.lit(list(fields)).cast("array<string>")
 
 
 def write_records(
@@ -141,15 +169,10 @@ def write_records(
     of a file with its header. With ``partition_by``, the rows must be sorted by those columns, and
     each group must begin with such a row. Sorted rows follow the file names.
     """
-
-    def line(name: str) -> Column:
-        lone_empty_field = F.col(name) == F.array(F.lit(None).cast("string"))
-        return F.when(lone_empty_field, '""').otherwise(join_fields(F.col(name), separator))
-
-    has_fields = F.col("fields").isNotNull()
-    # The lower 33 bits of a generated ID count the rows of its partition.
+    header, fields = F.col("header"), F.col("fields")
+    has_fields = fields.isNotNull()
     begins_file = (F.monotonically_increasing_id() % (1 << 33) == 0) | (~has_fields & bool(partition_by))
-    lines = F.when(F.col("begins_file"), line("header")), F.when(has_fields, line("fields"))
+    lines = F.when(F.col("begins_file"), _line(header, separator)), F.when(has_fields, _line(fields, separator))
     (
         records.withColumn("begins_file", begins_file)
         .where(F.col("begins_file") | has_fields)
@@ -161,14 +184,34 @@ def write_records(
     )
 
 
+def write_record_file(
+    records: DataFrame, header: Sequence[str | None], path: str, separator: str = ","
+) -> None:
+    """Write the rows' ``fields``, in their order and under one ``header``, as the one file ``path``."""
+    (first_line,) = records.sparkSession.range(1, numPartitions=1).select(_line(_constant(header), separator)).first()
+    write_single_file(records.select(_line(F.col("fields"), separator)), path, first_line)
+
+
+def only_header(headers: DataFrame) -> list[str | None]:
+    """The one value in a column of headers, which is empty if there is none."""
+    found = [header for (header,) in headers.distinct().take(2)]
+    if len(found) > 1:
+        raise ValueError(f"The files have different headers: {found[0]} and {found[1]}")
+    return found[0] if found else []
+
+
 def transcode(
-    spark: SparkSession, source: str, target: str, from_separator: str, to_separator: str
+    spark: SparkSession, source: str, target: str, from_separator: str, to_separator: str, one_file: bool = False
 ) -> None:
-    """Rewrite files that share a header with another separator, keeping it and every field."""
-    records, is_header = read_records(spark, source, from_separator), F.col("record_no") == 0
-    headers = [row["fields"] for row in records.where(is_header).select("fields").distinct().take(2)]
-    if len(headers) > 1:
-        raise ValueError(f"The files have different headers: {headers[0]} and {headers[1]}")
-    header = F.lit(headers[0] if headers else []).cast("array<string>")
-    rows = records.select(header.alias("header"), F.when(~is_header, F.col("fields")).alias("fields"))
-    write_records(rows, target, to_separator)
+    """Rewrite files that share a header with another separator, keeping it and every field.
+
+    With ``one_file``, the records follow the names of their files and their order within them.
+    """
+    records = read_records(spark, source, from_separator, keep_order=not one_file)
+    is_header = F.col("record_no") == 0
+    header = only_header(records.where(is_header).select("fields"))
+    if one_file:
+        write_record_file(records.where(~is_header).orderBy("file_path", "record_no"), header, target, to_separator)
+    else:
+        fields = F.when(~is_header, F.col("fields")).alias("fields")
+        write_records(records.select(_constant(header).alias("header"), fields), target, to_separator)
