@@ -15,7 +15,7 @@ from reelstock.workspace import scratch_path
 
 def flat_folder_contents(spark: SparkSession, path: str) -> DataFrame:
     """Every item and every failure in a flat folder, with its ``file_name``."""
-    items = items_of(read_flat_files(spark, path).select("file_name", "content"), PRODUCT_FIELDS)
+    items = items_of(read_flat_files(spark, path).drop("file_id", "folder"), PRODUCT_FIELDS)
     failures = failed_ids(read_failure_log(spark, f"{path}/{FAILURE_FILE}")).select(
         F.lit(FAILURE_FILE).alias("file_name"), F.col("pid").alias("id"), "status"
     )

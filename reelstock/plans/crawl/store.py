@@ -13,6 +13,7 @@ from reelstock.operators.batching import assign_batches
 from reelstock.operators.ordering import following, previous, scan_in_order
 from reelstock.operators.selection import latest_per_key
 from reelstock.sources.batch_files import (
+    earlier_items,
     items_of,
     named_batches,
     read_batches,
@@ -34,7 +35,7 @@ def resume_points(raw_files: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
     batch, length, last = F.col("batch"), F.col("length"), F.col("last")
     return (
         raw_files.withColumn("batch", batch_number(F.col("file_name")))
-        .withColumn("length", F.when(batch > 0, array_length(F.col("content"))))
+        .withColumn("length", F.when(batch > 0, earlier_items(raw_files) + array_length(F.col("content"))))
         .groupBy("folder")
         .agg(F.max(F.when(length.isNotNull(), F.struct(batch, "file_id", length))).alias("last"))
         .select(
@@ -89,7 +90,7 @@ def compact_store(stored_products: DataFrame, path: str, batch_size: int = BATCH
     old_order = ["batch", "slot"]
     kept = latest_per_key(stored_products.where(F.col("id").isNotNull()), ["id"], old_order)
     with temporary_tables(kept.sparkSession):
-        write_batches(assign_batches(kept, old_order, size=batch_size), path, replace_all=True)
+        write_batches(assign_batches(kept, old_order, size=batch_size), path)
 
 
 def merge_folders(raw_files: DataFrame) -> DataFrame:

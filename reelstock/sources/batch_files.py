@@ -1,15 +1,15 @@
 """Product batches: files that each hold one JSON array.
 
-Batches are written as ``<path>/batch=N/``, one file per folder, because Spark's commit protocol
-can replace such a folder safely when tasks fail or run twice. Flat folders of
-``products_NNN.json`` files can be read as well.
+Batches are written as ``<path>/batch=N/``, one file per folder, and can be read from any depth below a
+path. Flat folders of ``products_NNN.json`` files can be read as well. A table of files has each one's
+``content``; a file that was too large for one task has several rows, which tell their ``earlier`` items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstock.functions.batches import (
@@ -21,16 +21,17 @@ from reelstock.functions.batches import (
 from reelstock.functions.products import ITEM_FIELDS, batch_items
 from reelstock.functions.strict_json import array_length
 from reelstock.sources import files
-from reelstock.sources.tables import SCHEMAS, empty_table
+from reelstock.sources.json_arrays import read_arrays
 
 FLAT_FILE_GLOB = f"{BATCH_FILE_PREFIX}*{BATCH_FILE_SUFFIX}"
 
 
-def write_batches(items: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write each ``batch`` of ``items`` as a UTF-8 JSON array in ``slot`` order, nulls included.
+def write_batches(items: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with each ``batch`` of ``items`` as a UTF-8 JSON array in ``slot`` order, nulls included.
 
-    Other batches at ``path`` stay as they are unless ``replace_all`` is set. Each item becomes one
-    line that carries its own bracket or comma, so no batch is ever gathered in memory.
+    Each item becomes one line that carries its own bracket or comma, so no batch is ever gathered in
+    memory. Each task puts its own files in place, rather than leaving all renames to the end of the job.
+    One that runs again writes the same files.
     """
     in_batch = Window.partitionBy("batch").orderBy("slot")
     fields = [name for name in items.columns if name not in ("batch", "slot")]
@@ -44,59 +45,52 @@ def write_batches(items: DataFrame, path: str, replace_all: bool = False) -> Non
         .sortWithinPartitions("batch", "slot")
         .select("batch", "value")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("batch")
         .text(path)
     )
 
 
+def earlier_items(raw_files: DataFrame) -> Column:
+    """How many items of its file come before a row's ``content``."""
+    return F.col("earlier") if "earlier" in raw_files.columns else F.lit(0)
+
+
 def items_of(batches: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """One row per item, empty ones too, with its ``slot``, in place of each readable ``content``."""
-    origin = [name for name in batches.columns if name != "content"]
+    origin = [name for name in batches.columns if name not in ("content", "earlier")]
     exploded = F.posexplode(batch_items(F.col("content"), fields)).alias("place", "item")
-    return batches.select(*origin, exploded).select(
-        *origin, (F.col("place") + 1).alias("slot"), "item.*"
-    )
+    slot = (earlier_items(batches) + F.col("place") + 1).alias("slot")
+    return batches.select("*", exploded).select(*origin, slot, "item.*")
 
 
-def read_batch_texts(spark: SparkSession, path: str, only: Sequence[int] = ()) -> DataFrame:
-    """The ``content`` of each ``batch`` that ``write_batches`` stored, if any, or of ``only`` some."""
-    schema = "content string, batch bigint"
-    if not files.has_subfolder(spark, path, "batch"):
-        return empty_table(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.text([f"{path}/batch={batch}" for batch in only] or path, wholetext=True)
+def folder_batch(file_path: Column) -> Column:
+    """The number of the batch in whose folder a file lies, or null."""
+    return F.regexp_extract(file_path, r"/batch=(-?[0-9]+)/[^/]+\z", 1).try_cast("long")
 
 
-def batch_times(spark: SparkSession, path: str) -> DataFrame:
-    """When each stored ``batch`` was ``modified_at`` last, from the listing alone."""
-    if not files.has_subfolder(spark, path, "batch"):
-        return empty_table(spark, "batch bigint, modified_at timestamp")
-    listing = spark.read.format("binaryFile").load(path)
-    return listing.groupBy(F.col("batch").cast("long").alias("batch")).agg(
-        F.max("modificationTime").alias("modified_at")
-    )
+def read_batch_texts(spark: SparkSession, *paths: str) -> DataFrame:
+    """``read_arrays`` of whatever ``write_batches`` stored below ``paths``, with each file's ``batch``."""
+    arrays = read_arrays(spark, [path for path in paths if files.exists(spark, path)])
+    return arrays.withColumn("batch", folder_batch(F.col("file_path"))).where(F.col("batch").isNotNull())
 
 
-def read_batches(
-    spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS, only: Sequence[int] = ()
-) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """The items of those batches. Only ``fields`` are parsed."""
-    return items_of(read_batch_texts(spark, path, only), fields)
+    return items_of(read_batch_texts(spark, path).select("batch", "earlier", "content"), fields)
 
 
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``products_*.json`` files in the folders that ``path`` matches, as a table of files."""
-    if not files.any_match(spark, f"{path}/{FLAT_FILE_GLOB}"):
-        return empty_table(spark, SCHEMAS["batch_files"])
-    file_path = F.col("_metadata.file_path")
-    return spark.read.text(f"{path}/{FLAT_FILE_GLOB}", wholetext=True).select(
+    pattern, file_path = f"{path}/{FLAT_FILE_GLOB}", F.col("file_path")
+    name = F.url_decode(F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return read_arrays(spark, [pattern] if files.any_match(spark, pattern) else []).select(
         F.xxhash64(file_path).alias("file_id"),
         F.regexp_replace(file_path, r"/[^/]*\z", "").alias("folder"),
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(
-            "file_name"
-        ),
-        F.col("value").alias("content"),
+        name.alias("file_name"),
+        "content",
+        "earlier",
     )
 
 
