@@ -21,6 +21,9 @@ OK = "OK"
 NOT_FOUND = "404"
 FAILED = "FAIL"
 
+# A queue of retries. The reason is the class of the last attempt.
+QUEUE_SCHEMA = "pid bigint, run_id bigint, next_attempt int, reason string, due_at timestamp_ntz"
+
 
 def exception_of(http_status: Column, error_type: Column, body: Column) -> Column:
     """What a request raised: its transport error, or the error of reading a 200 as an object."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ SHORT_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 YEAR_PIVOT = 25
 
 _LONGEST_SHORT_DATE = len("12/31/99")
+_CALENDAR_SECONDS = 10_000 * 366 * 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -58,6 +60,11 @@ def calendar_date(key: Column) -> Column:
     return key.try_cast("date")
 
 
+def utc_now() -> datetime:
+    """The present moment in the zoneless UTC that all logs use."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def in_utc(instant: Column) -> Column:
     """An instant as the zoneless UTC timestamp that the tables use."""
     return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
@@ -73,6 +80,13 @@ def minus_milliseconds(moment: Column, milliseconds: Column) -> Column:
     return moment - milliseconds * F.expr("INTERVAL '0.001' SECOND")
 
 
+def plus_seconds(moment: Column, seconds: Column) -> Column:
+    """``moment`` after ``seconds``, rounded to milliseconds with halves up; null outside the years 1 to 9999."""
+    milliseconds = F.when(F.abs(seconds) < _CALENDAR_SECONDS, F.floor(1000 * seconds + 0.5))
+    later = F.try_add(moment, milliseconds * F.expr("INTERVAL '0.001' SECOND"))
+    return F.when(F.year(later).between(1, 9999), later)
+
+
 def interval_number(moment: Column, seconds: int) -> Column:
     """Which interval of the given length holds ``moment``, whatever the session's time zone."""
     return F.floor(seconds_between(F.expr(_EPOCH), moment, 6) / seconds).cast("long")

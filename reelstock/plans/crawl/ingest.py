@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import replace
 
@@ -9,30 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
-from reelstock.functions.attempts import FAILED, MAX_ATTEMPTS, NOT_FOUND, OK
+from reelstock.functions.attempts import FAILED, MAX_ATTEMPTS, NOT_FOUND, QUEUE_SCHEMA
 from reelstock.functions.batches import BATCH_SIZE, batch_file_name
+from reelstock.functions.dates import utc_now
 from reelstock.functions.ids import parse_id
 from reelstock.functions.products import PRODUCT_FIELDS
 from reelstock.operators.batching import ResumePoint, blocks_of, piece_count
 from reelstock.operators.skew import salted_join
-from reelstock.plans.crawl.run import APPEND, OVERWRITE, Run, RunHeader, utc_now
+from reelstock.plans.crawl.run import APPEND, OVERWRITE, Run, RunHeader
 from reelstock.sources import files
 from reelstock.sources.crawl_folder import INHERITED_RUN, CrawlFolder
+from reelstock.sources.crawl_index import PRODUCTS
 from reelstock.sources.failure_log import FAILURE_FILE, failed_ids
 from reelstock.sources.id_list import listed_ids
-from reelstock.sources.service import ProductService, RecordedService, look_up
+from reelstock.sources.service import CHUNK_SIZE, ProductService, RecordedService, look_up
 from reelstock.sources.tables import empty_table, load_table
-from reelstock.workspace import materialize, materialize_counted, scratch_path, store_table, temporary_tables
+from reelstock.workspace import materialize, materialize_counted, scratch_path, temporary_tables
 
 _RUNS_PER_CHECKPOINT = 16
 
+_log = logging.getLogger(__name__)
+
 
 class Crawl:
     """A crawl folder, opened for writing.
 
-    Opening finishes a run that was interrupted and then reads the folder's index, to learn which IDs
-    are completed and where the batches continue. Later runs keep both up to date without reading
-    it again. IDs in a batch that has become unreadable count as pending.
+    Opening finishes a run that was interrupted and then brings the folder's index up to date, to learn
+    which IDs are completed and where the batches continue. The folder may be a copy or come from a
+    backup. A batch file that is unreadable counts as absent: its IDs are pending again, and filling goes
+    on from the highest readable batch. With ``reread``, no file is taken on trust from the index.
     """
 
     def __init__(
@@ -41,9 +47,10 @@ class Crawl:
         service: ProductService,
         batch_size: int = BATCH_SIZE,
         max_attempts: int = MAX_ATTEMPTS,
+        reread: bool = False,
     ):
-        if batch_size < 1:
-            raise ValueError("A batch must hold at least one product.")
+        if batch_size < 1 or max_attempts < 1:
+            raise ValueError("A batch must hold at least one product, and a lookup needs at least one attempt.")
         self.folder = folder
         self.service = service
         self.batch_size = batch_size
@@ -53,41 +60,41 @@ class Crawl:
         self.last_run_id = max(run_ids, default=INHERITED_RUN)
         if self.last_run_id != INHERITED_RUN and not self._last_run():
             self.last_run_id -= 1
-        if not run_ids:
+        if not run_ids and not folder.last_published_run():
             folder.inherit_flat_files()
         elif (run := self._last_run()) and not run.is_finished():
-            run.ask(self._look_up)
+            run.ask(service, max_attempts)
             run.publish()
-        self.completed, self.completed_count, self.resume_point = self._take_stock()
+        # A folder that was restored without its journal must not give a run's number again.
+        self.last_run_id = max(self.last_run_id, folder.last_published_run())
+
+        self.index = folder.index()
+        self.index.refresh(reread)
+        self.completed_count, self.resume_point, self._last_batch = 0, ResumePoint(), None
+        if self.index.table.exists():
+            self._take_stock()
 
     def _last_run(self) -> Run | None:
         return Run.journaled(self.folder, self.last_run_id)
 
-    def _look_up(self, ids: DataFrame) -> DataFrame:
-        return look_up(ids, self.service, self.max_attempts)
-
-    def _take_stock(self) -> tuple[DataFrame, int, ResumePoint]:
-        spark = self.folder.spark
-        if not files.exists(spark, self.folder.path):
-            return empty_table(spark, "pid bigint, stored boolean"), 0, ResumePoint()
-        stored = self.folder.stored_ids()
-        ids = (
-            stored.unionByName(failed_ids(self.folder.failure_log()).select("pid"), allowMissingColumns=True)
-            .where(F.col("pid").isNotNull())
-            .groupBy("pid")
-            .agg((F.count("batch") > 0).alias("stored"))
-        )
-        (completed, count), last_batch = run_together(
-            spark,
-            lambda: materialize_counted(ids, "completed-ids"),
-            lambda: stored.groupBy("batch").count().orderBy(F.desc("batch")).first(),
+    def _take_stock(self) -> None:
+        self.completed_count, (last, unreadable) = run_together(
+            self.folder.spark, self.index.completed_count, self.index.survey_batches
         )
-        point = ResumePoint.after(*last_batch, self.batch_size) if last_batch else ResumePoint()
-        return completed, count, point
+        if last:
+            self.resume_point = ResumePoint.after(last.batch, last.items, self.batch_size)
+            self._last_batch = last.folder
+        if unreadable:
+            listed = ", ".join(row["file"] for row in self.unreadable_batches().orderBy("batch").take(10))
+            _log.warning("%d batch files are unreadable and count as absent, first of all %s", unreadable, listed)
+
+    def unreadable_batches(self) -> DataFrame:
+        """The ``batch`` and the ``file``, within the folder, of each that counts as absent."""
+        return self.index.batch_files().where(F.col("items") == 0).drop("items")
 
     def pending(self, ids: DataFrame) -> tuple[DataFrame, int]:
         """Those of the distinct ``ids`` that are not completed, and their number."""
-        return materialize_counted(ids.join(self.completed, "pid", "left_anti"), "pending-ids")
+        return materialize_counted(self.index.unfinished(ids), "pending-ids")
 
     def fetch(
         self,
@@ -95,6 +102,7 @@ class Crawl:
         keep_history: bool = False,
         kept_failures: DataFrame | None = None,
         more_blocks_follow: bool = False,
+        queue: DataFrame | None = None,
     ) -> Run:
         """Look up a block of IDs and journal the answers. The caller publishes the run.
 
@@ -105,7 +113,12 @@ class Crawl:
         last = self._last_run()
         if last and not last.is_finished():
             raise RuntimeError(f"Run {self.last_run_id} must be published before the next begins.")
+        if last and self.last_run_id % _RUNS_PER_CHECKPOINT == 0:
+            self.index.compact(self.completed_count)
         point, chunk_size = self.resume_point, self.service.chunk_size
+        if queue is not None:
+            block, queue = block.join(queue, "pid", "left_anti"), queue.join(block, "pid", "left_semi")
+            chunk_size = chunk_size or CHUNK_SIZE
         appends = point.batch > 1 or (last and (keep_history or last.header.more_blocks_follow))
         header = RunHeader(
             run_id=self.last_run_id + 1,
@@ -116,39 +129,53 @@ class Crawl:
             batch_size=self.batch_size,
             write_mode=APPEND if appends else OVERWRITE,
             rewrites_failure_log=kept_failures is not None,
-            chunks=1 if chunk_size is None else max(1, piece_count(block.count(), chunk_size)),
+            chunks=0 if chunk_size is None else max(1, piece_count(block.count(), chunk_size)),
             more_blocks_follow=more_blocks_follow,
+            short_batch=self._last_batch if point.carried_rows else None,
         )
         run = Run(self.folder, header)
         run.begin(block, chunk_size, kept_failures)
-        run.ask(self._look_up, block)
+        run.ask(self.service, self.max_attempts, block, queue)
         self._account_for(run)
         return run
 
     def _account_for(self, run: Run) -> None:
-        self.last_run_id = run.header.run_id
+        header = run.header
+        self.last_run_id = header.run_id
         self.resume_point = self.resume_point.advanced(run.totals["ok"], self.batch_size)
-        if not run.header.rewrites_failure_log:
+        if not header.short_batch or self.resume_point.batch > header.start_batch:
+            self._last_batch = f"{PRODUCTS}/run={header.run_id}/batch={self.resume_point.batch}"
+        if not header.rewrites_failure_log:
             self.completed_count += run.totals["processed"]
-        self.completed = self.completed.union(run.answers.select("pid", F.col("status") == OK))
-        if self.last_run_id % _RUNS_PER_CHECKPOINT == 0:
-            # Stored by path, since it must outlive the temporary tables of a micro-batch.
-            self.completed = store_table(self.completed, scratch_path(run.spark, "completed-ids"))
 
     def ingest(
-        self, ids: DataFrame, block_size: int | None = None, keep_history: bool = False
+        self,
+        ids: DataFrame,
+        block_size: int | None = None,
+        keep_history: bool = False,
+        queue: DataFrame | None = None,
     ) -> list[int]:
         """Look up all pending ``ids``, at most ``block_size`` per run; return the runs' numbers.
 
-        Nothing is written if nothing is pending. Earlier failures are not tried again.
+        Nothing is written if nothing is pending. Earlier failures are not tried again. An ID that has an
+        entry in ``queue`` goes on with its ``next_attempt``, and not before its ``due_at``; if that is
+        null it stays pending.
         """
+        if queue is not None:
+            ids = ids.join(queue.where(F.col("due_at").isNull()), "pid", "left_anti")
         runs = []
         with temporary_tables(self.folder.spark):
             for block, more_follow in blocks_of(*self.pending(ids), block_size):
-                self.fetch(block, keep_history, more_blocks_follow=more_follow).publish()
+                self.fetch(block, keep_history, more_blocks_follow=more_follow, queue=queue).publish()
                 runs.append(self.last_run_id)
         return runs
 
+    def finish(self, ids: DataFrame) -> DataFrame:
+        """Look up all pending ``ids`` in one run, and read the outcomes that this added back from the folder."""
+        start, last_run_id = self.resume_point, self.last_run_id
+        self.ingest(ids)
+        return self.folder.outcomes(start, last_run_id)
+
     def retry_failures(self) -> DataFrame:
         """Look up again the IDs that failed for another reason than a 404 and are not stored.
 
@@ -156,7 +183,7 @@ class Crawl:
         of log rows they had, as ``old_entries``.
         """
         log, status = self.folder.failure_log(), F.col("status")
-        retried, count = materialize_counted(
+        failed = (
             failed_ids(log)
             .groupBy("pid")
             .agg(
@@ -165,10 +192,9 @@ class Crawl:
                 F.count_if(status == NOT_FOUND).alias("not_founds"),
             )
             .where((F.col("failures") > 0) & (F.col("not_founds") == 0))
-            .join(self.completed.where("stored"), "pid", "left_anti")
-            .select("pid", "old_entries"),
-            "retried-ids",
+            .select("pid", "old_entries")
         )
+        retried, count = materialize_counted(self.index.unstored(failed), "retried-ids")
         if count:
             ids = retried.select("pid")
             entries = log.withColumn("pid", parse_id(F.col("pid_text")))
@@ -177,6 +203,13 @@ class Crawl:
         return retried
 
 
+def waiting_retries(folder: CrawlFolder) -> DataFrame:
+    """The queue of retries that a running or stopped crawl saved last. This writes nothing."""
+    run_id = max(files.numbered_folders(folder.spark, folder.journal_path, "run"), default=INHERITED_RUN)
+    run = Run.journaled(folder, run_id)
+    return run.queue() if run else empty_table(folder.spark, QUEUE_SCHEMA)
+
+
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     """The stand-in service that answers from a data folder's request log."""
     return RecordedService(load_table(spark, data_dir, "fetch_log"))
@@ -231,11 +264,8 @@ def product_ingest_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the older crawl and read back the outcomes that this added."""
-    folder = unfinished_folder(spark, data_dir)
-    crawl = Crawl(folder, recorded_service(spark, data_dir))
-    start = crawl.resume_point
-    crawl.ingest(_listed_ids(spark, data_dir))
-    added = folder.outcomes(start.batch)
+    crawl = Crawl(unfinished_folder(spark, data_dir), recorded_service(spark, data_dir))
+    added = crawl.finish(_listed_ids(spark, data_dir))
     return added.select("pid", "status", "batch", "slot", "id", "name", "price")
 
 
@@ -266,6 +296,6 @@ def failed_id_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(folder, recorded_service(spark, data_dir))
     start = crawl.resume_point
     retried = crawl.retry_failures()
-    return retried.join(folder.outcomes(start.batch), "pid").select(
+    return retried.join(folder.outcomes(start), "pid").select(
         "pid", "old_entries", "status", "name", "price"
     )

@@ -1,35 +1,33 @@
 """One run of a crawl: look up a block of IDs, then publish products, failures and a report.
 
-A run first journals where it starts and the rows it will rewrite, and then its answers, chunk by
-chunk. All outputs are derived from that journal alone, and each write replaces its own earlier
-result. A run that stops anywhere can therefore be finished without a lost or doubled row, and asks
-again for at most the chunk that it was in.
+A run first journals where it starts and the rows it will rewrite, and then its answers, in turns if
+the service has chunks. All outputs are derived from that journal alone, and each write replaces its own
+earlier result. A run that stops anywhere can therefore be finished without a lost or doubled row, and
+asks again for at most the turn that it was in.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
+from reelstock.functions.attempts import attempt_class, exception_of
+from reelstock.functions.dates import utc_now
 from reelstock.functions.products import ITEM_FIELDS
-from reelstock.operators.batching import (
-    ResumePoint,
-    assign_batches,
-    batch_statistics,
-    read_piece,
-    store_pieces,
-)
+from reelstock.operators.batching import ResumePoint, assign_batches, batch_statistics
 from reelstock.operators.lookups import outcome_counts, route
+from reelstock.plans.crawl.turns import Turns
 from reelstock.sources import files
 from reelstock.sources.crawl_folder import CrawlFolder
+from reelstock.sources.crawl_index import FAILURES, PRODUCTS
 from reelstock.sources.failure_log import append_failures, replace_failures
+from reelstock.sources.service import ProductService, decided, look_up
 from reelstock.workspace import temporary_tables
 
 # How a run's report enters the history.
@@ -37,14 +35,12 @@ APPEND = "APPEND"
 OVERWRITE = "OVERWRITE"
 
 
-def utc_now() -> datetime:
-    """The present moment in the zoneless UTC that all logs use."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class RunHeader:
-    """What a run found when it started, which its outputs depend on."""
+    """What a run found when it started, which its outputs depend on.
+
+    ``chunks`` is 0 if it asks for all its IDs at once, and ``short_batch`` the folder of its carried rows.
+    """
 
     run_id: int
     started_at: str
@@ -54,8 +50,9 @@ class RunHeader:
     batch_size: int
     write_mode: str
     rewrites_failure_log: bool
-    chunks: int = 1
+    chunks: int = 0
     more_blocks_follow: bool = False
+    short_batch: str | None = None
 
 
 class Run:
@@ -66,12 +63,13 @@ class Run:
         self.header = header
         self.spark = folder.spark
         self.journal = f"{folder.journal_path}/run={header.run_id}"
+        self.turns = Turns(self.spark, self.journal, header.chunks)
 
     @classmethod
     def journaled(cls, folder: CrawlFolder, run_id: int) -> Run | None:
         """The run with this number, if it counts, which it does once it has saved any answers."""
         spark, journal = folder.spark, f"{folder.journal_path}/run={run_id}"
-        if not files.is_committed(spark, f"{journal}/answers"):
+        if not (files.is_committed(spark, f"{journal}/answers") or Turns(spark, journal).has_begun()):
             return None
         return cls(folder, RunHeader(**json.loads(files.read_text(spark, f"{journal}/header.json"))))
 
@@ -79,33 +77,49 @@ class Run:
         """Whether the run was published to the end."""
         return files.exists(self.spark, f"{self.journal}/finished")
 
-    def begin(self, block: DataFrame, chunk_size: int | None, kept_failures: DataFrame | None) -> None:
+    def begin(self, ids: DataFrame, chunk_size: int | None, kept_failures: DataFrame | None) -> None:
         """Journal all that finishing the run will need but its answers."""
         files.write_text(self.spark, f"{self.journal}/header.json", json.dumps(asdict(self.header)))
-        if self.header.carried_rows:
-            carried = self.folder.products(only=[self.header.start_batch])
+        if self.header.short_batch:
+            carried = self.folder.products(within=self.header.short_batch)
             files.marked_writer(carried).parquet(f"{self.journal}/carried")
         if kept_failures is not None:
             files.marked_writer(kept_failures).parquet(f"{self.journal}/kept_failures")
-        if self.header.chunks > 1:
-            store_pieces(block, chunk_size, f"{self.journal}/chunks")
-
-    def _answer_paths(self) -> list[str]:
-        later = (f"{self.journal}/answers-{chunk}" for chunk in range(2, self.header.chunks + 1))
-        return [f"{self.journal}/answers", *later]
-
-    def ask(self, look_up: Callable[[DataFrame], DataFrame], block: DataFrame | None = None) -> None:
-        """Look up and save each chunk that is not saved yet. A run of one chunk takes its ``block``."""
-        for chunk, path in enumerate(self._answer_paths(), 1):
-            if not files.is_committed(self.spark, path):
-                if self.header.chunks > 1:
-                    block = read_piece(self.spark, f"{self.journal}/chunks", chunk)
-                files.marked_writer(look_up(block)).parquet(path)
+        self.turns.deal(ids, chunk_size)
+
+    def ask(
+        self,
+        service: ProductService,
+        max_attempts: int,
+        ids: DataFrame | None = None,
+        queue: DataFrame | None = None,
+    ) -> None:
+        """Look up whatever is not saved yet. A run that has saved anything needs no ``ids`` or ``queue``."""
+        if files.is_committed(self.spark, path := f"{self.journal}/answers"):
+            return
+        if self.header.chunks:
+            lookups = decided(self.turns.take_all(service, max_attempts, ids, queue))
+            lookups = lookups.withColumn("attempts", F.transform("attempts", lambda one: one.dropFields("body")))
+        else:
+            lookups = look_up(ids, service, max_attempts)
+        files.marked_writer(lookups).parquet(path)
+
+    def queue(self) -> DataFrame:
+        """The saved retries: each ``pid`` with its ``run_id``, ``next_attempt``, ``reason`` and ``due_at``."""
+        last = F.element_at("answers", -1)
+        raised = exception_of(last["http_status"], last["error_type"], last["body"])
+        return self.turns.waiting().select(
+            "pid",
+            F.lit(self.header.run_id).cast("long").alias("run_id"),
+            (F.size("answers") + 1).alias("next_attempt"),
+            F.when(last["fetched_at"].isNotNull(), attempt_class(last["http_status"], raised)).alias("reason"),
+            "due_at",
+        )
 
     @cached_property
     def answers(self) -> DataFrame:
-        """The journaled lookups, with every attempt and body."""
-        return self.spark.read.parquet(*self._answer_paths())
+        """The journaled lookups, with every attempt. The bodies are here, or else with the turns."""
+        return self.spark.read.parquet(f"{self.journal}/answers")
 
     @cached_property
     def totals(self) -> dict[str, int]:
@@ -137,11 +151,16 @@ class Run:
             append_failures(failures, self.folder.failures_path, self.header.run_id)
 
     def publish(self) -> None:
-        """Write all outputs, the totals last, and mark the run as finished. Safe to repeat."""
+        """Write all outputs, then the totals and the index, and mark the run as finished. Safe to repeat."""
         run_together(self.spark, self.publish_products, self.publish_failures)
-        self._write_report("runs", self._summary())
+        run_together(self.spark, self._index_outputs, lambda: self._write_report("runs", self._summary()))
         files.write_text(self.spark, f"{self.journal}/finished", "")
 
+    def _index_outputs(self) -> None:
+        header, own = self.header, f"run={self.header.run_id}"
+        written = [f"{PRODUCTS}/{own}", FAILURES if header.rewrites_failure_log else f"{FAILURES}/{own}"]
+        self.folder.index().add([*written, header.short_batch] if header.short_batch else written)
+
     def _write_batches(self, placed: DataFrame) -> None:
         """Top up the short batch, old rows first, and add the batches that follow."""
         if not self.totals["ok"]:
@@ -150,7 +169,7 @@ class Run:
         if self.header.carried_rows:
             carried = self.spark.read.schema(items.schema).parquet(f"{self.journal}/carried")
             items = items.union(carried)
-        self.folder.store(items, self.header.run_id)
+        self.folder.store(items, self.header.run_id, self.header.short_batch)
 
     def _write_report(self, kind: str, lines: DataFrame) -> None:
         self.folder.write_report(kind, lines, replace_history=self.header.write_mode == OVERWRITE)

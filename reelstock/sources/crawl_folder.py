@@ -2,43 +2,49 @@
 
 ::
 
-    products/batch=N/          one JSON array per batch
-    index/run=K/               the IDs in the batches that a run wrote
+    products/run=K/batch=N/    one JSON array for each batch that a run began
     failures/run=K/            the failure log
+    index/                     the IDs in the files of both
     reports/runs/run_id=K/     a run's totals
     reports/batches/run_id=K/  one line per batch that it filled
-    journal/run=K/             its starting point and every answer it received
+    journal/run=K/             its starting point, every answer it received, and its queue of retries
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.functions.attempts import OK
 from reelstock.functions.products import ITEM_FIELDS
+from reelstock.functions.strict_json import array_length
+from reelstock.operators.batching import ResumePoint
 from reelstock.operators.ordering import row_number, scan_in_order
 from reelstock.sources import files
 from reelstock.sources.batch_files import (
     FLAT_FILE_GLOB,
-    batch_times,
     items_of,
     named_batches,
+    read_batch_texts,
     read_batches,
     read_flat_files,
     write_batches,
 )
+from reelstock.sources.crawl_index import FAILURES, PRODUCTS, CrawlIndex
 from reelstock.sources.failure_log import (
     FAILURE_FILE,
     append_failures,
     failed_ids,
     read_failure_log,
 )
-from reelstock.sources.tables import SCHEMAS, empty_table
+from reelstock.sources.tables import empty_table
+from reelstock.workspace import temporary_tables
 
 _REPORT_SCHEMAS = {
     "runs": (
@@ -48,14 +54,10 @@ _REPORT_SCHEMAS = {
     "batches": "run_id bigint, batch bigint, ok_total bigint, ok_new bigint, seconds decimal(18,2)",
 }
 INHERITED_RUN = 0
+UNFINISHED_EXPORT = "_UNFINISHED_EXPORT"
 _UNNUMBERED_BATCH = 0
 
 
-def _completed_id(items: DataFrame) -> Column:
-    """A fetched product completes the ID that was asked for, an inherited one its own."""
-    return F.coalesce(*(name for name in ("pid", "id") if name in items.columns)).alias("pid")
-
-
 @dataclass(frozen=True)
 class CrawlFolder:
     """Reads and writes the outputs of one crawl. One process may write to it at a time."""
@@ -65,63 +67,63 @@ class CrawlFolder:
 
     @property
     def products_path(self) -> str:
-        return f"{self.path}/products"
+        return f"{self.path}/{PRODUCTS}"
 
     @property
     def failures_path(self) -> str:
-        return f"{self.path}/failures"
+        return f"{self.path}/{FAILURES}"
 
     @property
     def journal_path(self) -> str:
         return f"{self.path}/journal"
 
-    def products(self, fields: Sequence[str] = ITEM_FIELDS, only: Sequence[int] = ()) -> DataFrame:
-        """The stored items by ``batch`` and ``slot``. ``pid`` is null in inherited ones."""
-        return read_batches(self.spark, self.products_path, fields, only)
+    def last_published_run(self) -> int:
+        """The highest number of a run that has products or failures here."""
+        paths = self.products_path, self.failures_path
+        runs = (run for path in paths for run in files.numbered_folders(self.spark, path, "run"))
+        return max(runs, default=INHERITED_RUN)
+
+    def index(self) -> CrawlIndex:
+        """The index, as it was left. Refresh it before asking it anything."""
+        return CrawlIndex(self.spark, self.path)
+
+    def products(self, fields: Sequence[str] = ITEM_FIELDS, within: str = PRODUCTS) -> DataFrame:
+        """The items of all readable batches by ``batch`` and ``slot``. ``pid`` is null in inherited ones."""
+        return read_batches(self.spark, f"{self.path}/{within}", fields)
 
-    def store(self, items: DataFrame, run_id: int) -> None:
-        """Write whole batches of items, and after them the index of their IDs."""
-        write_batches(items, self.products_path)
-        ids = items.select(F.col("batch").cast("long"), _completed_id(items))
-        files.marked_writer(ids).parquet(f"{self.path}/index/run={run_id}")
+    def unreadable_batches(self) -> DataFrame:
+        """The ``batch``, ``file_path`` and ``length`` of each file that is no JSON array. All are parsed."""
+        texts = read_batch_texts(self.spark, self.products_path)
+        return texts.where(array_length(F.col("content")).isNull()).select("batch", "file_path", "length")
 
-    def stored_ids(self) -> DataFrame:
-        """The ``batch`` and the completed ``pid``, or null, of every item in a readable batch.
+    def store(self, items: DataFrame, run_id: int, topped_up: str | None = None) -> None:
+        """Write whole batches of items into a run's own folder.
 
-        The index answers for a batch whose file is no newer than its entries. Only the other files
-        are parsed; their numbers are collected, which are no more than the listing of the files.
+        The only earlier file that changes is that in the batch folder ``topped_up``. Its new version
+        takes its place by one rename, and then its own name back, so that no two share an identity.
         """
-        times = batch_times(self.spark, self.products_path)
-        schema = "batch bigint, pid bigint"
-        indexed = empty_table(self.spark, schema)
-        if files.exists(self.spark, f"{self.path}/index"):
-            indexed = (
-                self.spark.read.schema(schema)
-                .parquet(f"{self.path}/index")
-                .withColumn("indexed_at", F.col("_metadata.file_modification_time"))
-                .join(times, "batch")
-                .where(F.col("modified_at") <= F.col("indexed_at"))
-                .select("batch", "pid")
-            )
-        changed = times.join(indexed.select("batch").distinct(), "batch", "left_anti").collect()
-        if not changed:
-            return indexed
-        parsed = self.products(["pid", "id"], only=[row["batch"] for row in changed])
-        return indexed.union(parsed.select("batch", _completed_id(parsed)))
+        write_batches(items, own_folder := f"{self.products_path}/run={run_id}")
+        if topped_up:
+            (new,) = files.data_files(self.spark, f"{own_folder}/{basename(topped_up)}")
+            old = files.data_files(self.spark, folder := f"{self.path}/{topped_up}")
+            for source, target in pairwise([new, *old[:1], f"{folder}/{basename(new)}"]):
+                files.replace_file(self.spark, source, target)
 
     def failure_log(self) -> DataFrame:
         """The rows of the failure log as they were written."""
         return read_failure_log(self.spark, self.failures_path)
 
-    def outcomes(self, first_batch: int | None = None) -> DataFrame:
+    def outcomes(self, start: ResumePoint | None = None, after_run: int = INHERITED_RUN) -> DataFrame:
         """Each ``pid`` that this folder's runs asked for: its ``status`` and any stored product.
 
-        Naming the batch at which the first run began saves reading the inherited ones before it.
+        For only the runs after one, name that and the point at which they started. Earlier batches are
+        then not read.
         """
         found = self.products().where(F.col("pid").isNotNull()).withColumn("status", F.lit(OK))
-        if first_batch is not None:
-            found = found.where(F.col("batch") >= first_batch)
-        failed = failed_ids(self.failure_log()).where(F.col("run") != INHERITED_RUN).drop("run")
+        if start:
+            carried = (F.col("batch") == start.batch) & (F.col("slot") <= start.carried_rows)
+            found = found.where((F.col("batch") >= start.batch) & ~carried)
+        failed = failed_ids(self.failure_log()).where(F.col("run") > after_run).drop("run")
         return found.unionByName(failed, allowMissingColumns=True)
 
     def report(self, kind: str) -> DataFrame:
@@ -155,17 +157,17 @@ class CrawlFolder:
         They are left in place, and the journal notes that they were taken. Items of files without
         a batch number go to batch 0.
         """
+        if files.exists(self.spark, f"{self.path}/{UNFINISHED_EXPORT}"):
+            raise ValueError(f"The export to {self.path} did not finish. Run it again first.")
         batches, failures = f"{self.path}/{FLAT_FILE_GLOB}", f"{self.path}/{FAILURE_FILE}"
-        if files.any_match(self.spark, batches):
+        if not (files.any_match(self.spark, batches) or files.exists(self.spark, failures)):
+            return
+        with temporary_tables(self.spark):
             items = (
                 items_of(named_batches(read_flat_files(self.spark, self.path)))
                 .fillna({"batch": _UNNUMBERED_BATCH})
                 .withColumnRenamed("slot", "place")
             )
             items = scan_in_order(items, ["file_name", "place"], ["batch"], slot=row_number())
-        elif files.exists(self.spark, failures):
-            items = empty_table(self.spark, SCHEMAS["stored_products"])
-        else:
-            return
-        self.inherit(items, read_failure_log(self.spark, failures))
-        files.make_folder(self.spark, f"{self.journal_path}/run={INHERITED_RUN}")
+            self.inherit(items, read_failure_log(self.spark, failures))
+        files.write_text(self.spark, f"{self.journal_path}/run={INHERITED_RUN}/finished", "")

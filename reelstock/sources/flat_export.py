@@ -2,68 +2,51 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import groupby
-from posixpath import dirname
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstock.concurrency import run_together
 from reelstock.functions.batches import batch_file_name
-from reelstock.functions.delimited import join_fields
+from reelstock.functions.strict_json import array_length
 from reelstock.sources import files
 from reelstock.sources.batch_files import FLAT_FILE_GLOB, read_batch_texts
-from reelstock.sources.crawl_folder import CrawlFolder
+from reelstock.sources.crawl_folder import UNFINISHED_EXPORT, CrawlFolder
+from reelstock.sources.delimited import write_csv_file
 from reelstock.sources.failure_log import FAILURE_FILE, FAILURE_HEADER, failed_ids
+from reelstock.sources.named_files import write_named_files
 
 
-def write_named_files(parts: DataFrame, output: str, preamble: str = "") -> None:
-    """Write each ``content`` to the file with its ``name`` below ``output``, after ``preamble``.
+def _doubled_batch(texts: DataFrame) -> int | None:
+    doubled = texts.where(F.col("earlier") == 0).groupBy("batch").count().where(F.col("count") > 1).first()
+    return doubled and doubled["batch"]
 
-    The parts of a file must follow each other in one partition. Spark's writers cannot name files,
-    so the tasks write through Arrow, which must be able to reach ``output``. A task that runs again
-    writes its files anew.
-    """
-    folder_uri = re.sub(r"^s3[an]:", "s3:", files.make_folder(parts.sparkSession, output))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(folder_uri)
-        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
-        for name, own_rows in groupby(rows, key=lambda row: row[0]):
-            if subfolder := dirname(name):
-                system.create_dir(f"{folder}/{subfolder}")
-            with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 16) as file:
-                file.write(preamble.encode())
-                for _, content in own_rows:
-                    file.write(content.as_buffer() or b"")
-            yield pa.record_batch({"name": [name]})
+def _export_batches(folder: CrawlFolder, output: str) -> None:
+    stored = read_batch_texts(folder.spark, folder.products_path)
+    readable = stored.where(F.col("earlier") + array_length(F.col("content")) > 0)
+    # A number is given again when its file is unreadable, and that file may since have been repaired.
+    if _doubled_batch(stored) is not None and (batch := _doubled_batch(readable)) is not None:
+        raise ValueError(f"Batch {batch} of {folder.path} has two readable files.")
+    name = batch_file_name(F.col("batch")).alias("name")
+    write_named_files(readable.select(name, "earlier", F.col("text").alias("content")), output, ["earlier"])
+
 
-    written = parts.select("name", "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+def _export_failures(folder: CrawlFolder, output: str) -> None:
+    failures = failed_ids(folder.failure_log()).select("pid", "status")
+    if not failures.isEmpty():
+        write_csv_file(failures.toDF(*FAILURE_HEADER), f"{output}/{FAILURE_FILE}")
 
 
 def export_flat_files(folder: CrawlFolder, output: str) -> None:
-    """Copy each batch to its own file in ``output``, and every failure that has an ID to one CSV file.
+    """Copy each readable batch to its own file in ``output``, and every failure that has an ID to one CSV file.
 
     Without failures there is no such file. Files of an earlier export would mix with these, so a
-    folder that has any is refused.
+    folder that has any is refused, unless that was an export of this crawl which did not finish. Until
+    it has, a marker file says so and keeps crawls from continuing there.
     """
-    spark = folder.spark
-    if files.any_match(spark, f"{output}/{{{FLAT_FILE_GLOB},{FAILURE_FILE}}}"):
+    spark, marker = folder.spark, f"{output}/{UNFINISHED_EXPORT}"
+    is_redone = files.exists(spark, marker) and files.read_text(spark, marker) == folder.path
+    if not is_redone and files.any_match(spark, f"{output}/{{{FLAT_FILE_GLOB},{FAILURE_FILE}}}"):
         raise FileExistsError(f"{output} already holds an exported crawl.")
-    batches = read_batch_texts(spark, folder.products_path).withColumn(
-        "name", batch_file_name(F.col("batch"))
-    )
-    line = F.concat(join_fields(F.array(F.col("pid").cast("string"), "status"), ","), F.lit("\n"))
-    failures = failed_ids(folder.failure_log()).select(
-        F.lit(FAILURE_FILE).alias("name"), line.alias("content")
-    )
-    run_together(
-        spark,
-        lambda: write_named_files(batches, output),
-        lambda: write_named_files(failures.repartition(1), output, ",".join(FAILURE_HEADER) + "\n"),
-    )
+    with files.marked_unfinished(spark, marker, folder.path):
+        run_together(spark, lambda: _export_batches(folder, output), lambda: _export_failures(folder, output))

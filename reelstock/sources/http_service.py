@@ -7,10 +7,12 @@ import math
 import random
 import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import timedelta
+from heapq import heappop, heappush
 from itertools import batched
 from typing import Any
 
@@ -23,12 +25,13 @@ from pyspark.sql.types import StructType
 
 import reelstock
 from reelstock.functions.attempts import BACKOFF_BASE, CONCURRENCY, PAUSE_SECONDS, TIMEOUT_SECONDS
+from reelstock.functions.dates import utc_now
 from reelstock.functions.ids import request_url
-from reelstock.sources.service import ANSWERS_SCHEMA
-
-CHUNK_SIZE = 1000
+from reelstock.sources.service import ANSWERS_SCHEMA, CHUNK_SIZE, TURN_SCHEMA
 
 _LOOKUPS_PER_ARROW_BATCH = 256
+# A longer wait than these thirty years might end beyond the calendar.
+_FOREVER_SECONDS = 1e9
 
 # Sends one GET for (url, headers, timeout) and returns (status, Retry-After header, body).
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None, str | None]]
@@ -103,14 +106,54 @@ def _map_unordered(work: Callable, items: Iterable, threads: int) -> Iterator:
         yield from (future.result() for future in as_completed(running))
 
 
+class _Agenda:
+    """The lookups of one task in one turn: new IDs in ascending order, and retries by their due time."""
+
+    def __init__(self, lookups: Iterable[dict], retries: int, patient: bool):
+        self.new, self.waiting, self.retries, self.patient = deque(), [], retries, patient
+        for lookup in lookups:
+            self.add(lookup)
+
+    def add(self, lookup: dict) -> None:
+        if lookup["due_at"]:
+            heappush(self.waiting, (lookup["due_at"], lookup["pid"], lookup))
+        else:
+            self.new.append(lookup)
+
+    def next(self) -> dict | None:
+        """A retry that is due, else a new ID, else the earliest retry if the turn may wait for it."""
+        if self.waiting and self.retries and (self.waiting[0][0] <= utc_now() or (self.patient and not self.new)):
+            self.retries -= 1
+            return heappop(self.waiting)[-1]
+        return self.new.popleft() if self.new else None
+
+    def work_off(self, attempt: Callable[[dict], dict], threads: int) -> Iterator[dict]:
+        """The lookups as they end, and then those that still wait."""
+        with ThreadPoolExecutor(threads) as pool:
+            running: set[Future] = set()
+            while True:
+                while len(running) < threads and (lookup := self.next()):
+                    running.add(pool.submit(attempt, lookup))
+                if not running:
+                    break
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                for lookup in (future.result() for future in done):
+                    if lookup["due_at"]:
+                        self.add(lookup)
+                    else:
+                        yield lookup
+        yield from (entry[-1] for entry in self.waiting)
+
+
 @dataclass(frozen=True)
 class HttpService:
     """Sends one GET per attempt, with backoff, within a limit on simultaneous requests.
 
     The limit is shared out among a fixed number of tasks, so it holds on a cluster of any size.
-    A task that is lost asks for its IDs again. A Retry-After is waited out in full. A crawl saves
-    the answers after every ``chunk_size`` IDs. ``connect`` is called once per thread and is the
-    place to add authentication or a proxy.
+    A task that is lost asks for its IDs again. A Retry-After is honoured in full. A crawl saves the
+    answers after every ``chunk_size`` new IDs, and sends about as many retries at most in between.
+    ``connect`` is called once per thread and is the place to add authentication or a proxy. A service
+    that wants to be told each attempt's number gets it in the header ``attempt_header``.
     """
 
     url_template: str
@@ -120,52 +163,73 @@ class HttpService:
     chunk_size: int | None = CHUNK_SIZE
     connect: Callable[[], Transport] = open_transport
     sleep: Callable[[float], None] = time.sleep
-
-    def _answers(self, transport: Transport, url: str, max_attempts: int) -> Iterator[dict]:
-        delay: float | None = random.uniform(*PAUSE_SECONDS)
-        for attempt in range(1, max_attempts + 1):
-            self.sleep(delay)
-            status = retry_after = body = error_type = None
-            try:
-                status, retry_after, body = transport(url, self.headers, self.timeout)
-            except Exception as error:
-                error_type = type(error).__name__
-            answer = {
-                "http_status": status,
-                "error_type": error_type,
-                "retry_after": retry_after,
-                "body": body,
-                "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-            }
-            yield answer
-            delay = wait_after(answer, attempt, jitter=1 + random.random())
-            if delay is None:
-                return
-
-    def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
-        spark = ids.sparkSession
+    attempt_header: str | None = None
+
+    def _attempt(self, own: threading.local, lookup: dict, delay: float | None) -> float | None:
+        """Add one answer to a lookup, after ``delay`` or a short pause, and return the wait that it calls for."""
+        if not hasattr(own, "transport"):
+            own.transport = self.connect()
+        answers = lookup["answers"] = lookup.get("answers") or []
+        numbered = {self.attempt_header: str(len(answers) + 1)} if self.attempt_header else {}
+        self.sleep(random.uniform(*PAUSE_SECONDS) if delay is None else delay)
+        status = retry_after = body = error_type = None
+        try:
+            status, retry_after, body = own.transport(lookup["url"], {**self.headers, **numbered}, self.timeout)
+        except Exception as error:
+            error_type = type(error).__name__
+        answer = {"http_status": status, "error_type": error_type, "retry_after": retry_after, "body": body}
+        answers.append(answer | {"fetched_at": utc_now()})
+        return wait_after(answer, len(answers), jitter=1 + random.random())
+
+    def _in_tasks(self, lookups: DataFrame, schema: str, work: Callable[[Iterator, int], Iterator]) -> DataFrame:
+        """Deal the lookups to tasks, each of which does ``work`` on its own with its share of the threads."""
+        spark = lookups.sparkSession
         if self.concurrency < 1:
             raise ValueError("The concurrency must be at least 1.")
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("Turn spark.speculation off: copies of tasks would exceed the limit.")
         tasks = min(self.concurrency, spark.sparkContext.defaultParallelism)
-        arrow_schema = to_arrow_schema(StructType.fromDDL(ANSWERS_SCHEMA))
+        row_type = StructType.fromDDL(schema)
+        arrow_schema = to_arrow_schema(row_type)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = threading.local()
-
-            def lookup(target: dict) -> dict:
-                if not hasattr(own, "transport"):
-                    own.transport = self.connect()
-                answers = self._answers(own.transport, target["url"], max_attempts)
-                return {**target, "answers": list(answers)}
-
             threads = len(range(TaskContext.get().partitionId(), self.concurrency, tasks))
-            targets = (target for batch in batches for target in batch.to_pylist())
-            for rows in batched(_map_unordered(lookup, targets, threads), _LOOKUPS_PER_ARROW_BATCH):
+            own_lookups = (lookup for batch in batches for lookup in batch.to_pylist())
+            for rows in batched(work(own_lookups, threads), _LOOKUPS_PER_ARROW_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-        url = request_url(F.col("pid"), self.url_template).alias("url")
         # Batches are filled in order of ID, so asking in that order completes them one after another.
-        ascending = ids.repartition(tasks, "pid").sortWithinPartitions("pid")
-        return ascending.select("pid", url).mapInArrow(ask, ANSWERS_SCHEMA)
+        ascending = lookups.repartition(tasks, "pid").sortWithinPartitions("pid")
+        return ascending.withColumn("url", request_url(F.col("pid"), self.url_template)).mapInArrow(ask, row_type)
+
+    def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
+        def work(lookups: Iterator[dict], threads: int) -> Iterator[dict]:
+            own = threading.local()
+
+            def to_the_end(lookup: dict) -> dict:
+                delay = self._attempt(own, lookup, None)
+                while delay is not None and len(lookup["answers"]) < max_attempts:
+                    delay = self._attempt(own, lookup, delay)
+                return lookup
+
+            return _map_unordered(to_the_end, lookups, threads)
+
+        return self._in_tasks(ids.select("pid"), ANSWERS_SCHEMA, work)
+
+    def take_turn(self, lookups: DataFrame, max_attempts: int, patient: bool) -> DataFrame:
+        def work(own_lookups: Iterator[dict], threads: int) -> Iterator[dict]:
+            own = threading.local()
+
+            def once(lookup: dict) -> dict:
+                delay = None
+                if len(lookup["answers"] or ()) < max_attempts:
+                    left = lookup["due_at"] and max(0.0, (lookup["due_at"] - utc_now()).total_seconds())
+                    delay = self._attempt(own, lookup, left)
+                if delay is None or len(lookup["answers"]) >= max_attempts:
+                    return lookup | {"due_at": None}
+                return lookup | {"due_at": utc_now() + timedelta(seconds=min(delay, _FOREVER_SECONDS))}
+
+            retries = math.ceil((self.chunk_size or CHUNK_SIZE) * threads / self.concurrency)
+            return _Agenda(own_lookups, retries, patient).work_off(once, threads)
+
+        return self._in_tasks(lookups, TURN_SCHEMA, work)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,10 @@ from reelstock.functions.products import product_of
 from reelstock.session import shuffle_tasks
 from reelstock.workspace import scratch_path, store_table
 
-ANSWERS_SCHEMA = (
-    "pid bigint, url string, answers array<struct<http_status:int,error_type:string,"
-    "retry_after:string,body:string,fetched_at:timestamp_ntz>>"
-)
+CHUNK_SIZE = 1000
+ANSWER_TYPE = "struct<http_status:int,error_type:string,retry_after:string,body:string,fetched_at:timestamp_ntz>"
+ANSWERS_SCHEMA = f"pid bigint, url string, answers array<{ANSWER_TYPE}>"
+TURN_SCHEMA = f"{ANSWERS_SCHEMA}, due_at timestamp_ntz"
 _ANSWER_TEXTS = ("error_type", "retry_after", "body")
 _MIN_IDS_PER_TASK = 2000
 _MAX_BROADCAST_IDS = 500_000
@@ -40,6 +40,18 @@ class ProductService(Protocol):
         """
 
 
+@runtime_checkable
+class PacedService(ProductService, Protocol):
+    """A service whose retries take time, and which can hand them back instead of waiting for them."""
+
+    def take_turn(self, lookups: DataFrame, max_attempts: int, patient: bool) -> DataFrame:
+        """Advance rows of ``pid``, ``answers`` and ``due_at``, the last two null for an ID that is new.
+
+        Every row comes back in ``TURN_SCHEMA``, with a null ``due_at`` if its lookup has ended. No
+        retry is sent before it is due, and only a ``patient`` turn waits for that.
+        """
+
+
 def _came_with(answer: Column, http_status: int) -> Column:
     return answer["error_type"].isNull() & answer["http_status"].eqNullSafe(http_status)
 
@@ -47,11 +59,15 @@ def _came_with(answer: Column, http_status: int) -> Column:
 def look_up(ids: DataFrame, service: ProductService, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Each distinct ``pid`` with its ``url``, classified ``attempts``, ``product`` and ``status``.
 
-    A good body is parsed once, which both proves it good and gives the product. Every evaluation
-    asks the service again, so store the result before using it.
+    Every evaluation asks the service again, so store the result before using it.
     """
     if max_attempts < 1:
         raise ValueError("A lookup needs at least one attempt.")
+    return decided(service.request(ids, max_attempts))
+
+
+def decided(answered: DataFrame) -> DataFrame:
+    """The same from rows with their ``answers``. A good body is parsed once, to prove it and for its product."""
     answers, decided_at = F.col("answers"), F.col("decided_at")
 
     def product(answer: Column) -> Column:
@@ -72,8 +88,7 @@ def look_up(ids: DataFrame, service: ProductService, max_attempts: int = MAX_ATT
     first_final = F.array_position(F.zip_with(answers, "products", ends_retries), True)
     received = F.when(decided_at > 0, F.slice(answers, 1, decided_at)).otherwise(answers)
     return (
-        service.request(ids, max_attempts)
-        .withColumn("products", F.transform(answers, product))
+        answered.withColumn("products", F.transform(answers, product))
         .withColumn("decided_at", first_final.cast("int"))
         .select(
             "pid",
