@@ -15,8 +15,8 @@ from reelstock.functions.attempts import CONCURRENCY, TIMEOUT_SECONDS
 from reelstock.jobs import all_jobs
 from reelstock.session import build_session
 from reelstock.sources.catalog import Layout
-from reelstock.sources.http_service import CHUNK_SIZE, HttpService
-from reelstock.sources.service import ProductService, RecordedService
+from reelstock.sources.http_service import HttpService
+from reelstock.sources.service import CHUNK_SIZE, ProductService, RecordedService
 from reelstock.sources.tables import read_table
 
 _COMMANDS = (
@@ -29,12 +29,16 @@ _COMMANDS = (
     commands.genre_counts,
     commands.all_reports,
     commands.merge,
+    commands.consolidate,
     commands.transcode,
     commands.feed,
     commands.crawl,
     commands.crawl_arrivals,
     commands.retry_failed,
     commands.crawl_report,
+    commands.waiting,
+    commands.queue_retries,
+    commands.unreadable,
     commands.export,
     commands.compact,
     commands.page,
@@ -60,6 +64,9 @@ _HELP = {
     "block_size": "IDs per block",
     "offset": "lines to skip",
     "keep_watching": "wait for more files instead of stopping",
+    "one_file": "write OUTPUT as one file with one header, not as a folder of parts",
+    "queue": "the output of 'queue-retries', whose IDs go on with their next attempt when it is due",
+    "reread": "parse every stored file again instead of trusting those whose name and length are known",
     "by_batch": "one line per batch instead of per run",
 }
 

@@ -9,22 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelstock.concurrency import run_together
 from reelstock.functions.attempts import MAX_ATTEMPTS
 from reelstock.functions.batches import BATCH_SIZE
 from reelstock.functions.dates import YEAR_PIVOT
 from reelstock.jobs import all_jobs
 from reelstock.plans.catalog import exports, reports
-from reelstock.plans.catalog.deliveries import merge_deliveries
+from reelstock.plans.catalog.deliveries import consolidate_records, merge_deliveries
 from reelstock.plans.catalog.terms import HIGH_RATING, TOP_PROFIT_PLACES
-from reelstock.plans.crawl.ingest import Crawl
+from reelstock.plans.crawl.ingest import Crawl, waiting_retries
 from reelstock.plans.crawl.store import compact_store
 from reelstock.plans.crawl.worklist import BLOCK_SIZE, id_block, summarize_failures
 from reelstock.sources import delimited, files, records
 from reelstock.sources.catalog import (
     Layout,
+    catalog_rows,
+    check_widths,
     load_valid,
     read_as_delivered,
     read_catalog,
+    read_deliveries,
     read_merged_catalog,
     stream_deliveries,
 )
@@ -33,9 +37,10 @@ from reelstock.sources.failure_log import read_failure_log
 from reelstock.sources.flat_export import export_flat_files
 from reelstock.sources.id_list import read_id_lines, read_ids, stream_id_lines
 from reelstock.sources.service import ProductService
-from reelstock.sources.tables import MOVIE_COLUMNS
+from reelstock.sources.tables import MOVIE_COLUMNS, SCHEMAS
 from reelstock.streaming.catalog import HighRatedFeed
 from reelstock.streaming.id_feed import crawl_job
+from reelstock.streaming.request_log import RetryQueue
 from reelstock.streaming.runner import run_available, start
 from reelstock.workspace import store_table, temporary_tables
 
@@ -50,61 +55,93 @@ def _run_stream(spark: SparkSession, job: DataStreamWriter, keep_watching: bool)
 
 
 def _export(
-    spark: SparkSession, source: str, output: str, layout: Layout, of_table: Transform, of_files: Transform
+    spark: SparkSession,
+    source: str,
+    output: str,
+    layout: Layout,
+    one_file: bool,
+    of_table: Transform,
+    of_files: Transform,
 ) -> None:
     files.require_apart(spark, source, output)
     with temporary_tables(spark):
         if files.is_parquet(spark, source):
-            delimited.write_csv(of_table(read_catalog(spark, source)), output, layout.separator)
+            write = delimited.write_csv_file if one_file else delimited.write_csv
+            write(of_table(read_catalog(spark, source)), output, layout.separator)
         else:
+            write = exports.write_export_file if one_file else exports.write_export
             delivered = read_as_delivered(spark, source, layout)
-            exports.write_export(delivered, of_files(delivered), output, layout.separator)
+            write(delivered, of_files(delivered), output, layout.separator)
+
+
+def _report(spark: SparkSession, source: str, layout: Layout, report: Transform, *columns: str) -> DataFrame:
+    """A report to print. That on CSV files is made at once, while the widths of their records are checked."""
+    if files.is_parquet(spark, source):
+        return report(read_catalog(spark, source))
+    texts = records.read_record_texts(spark, source, layout.separator)
+    with temporary_tables(spark):
+        lines, _ = run_together(
+            spark, lambda: report(catalog_rows(texts, layout, columns)).toArrow(), lambda: check_widths(texts, layout)
+        )
+    return spark.createDataFrame(lines)
 
 
 def sort_movies(
-    spark: SparkSession, source: str, output: str, pivot: int = YEAR_PIVOT, layout: Layout = Layout()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    pivot: int = YEAR_PIVOT,
+    layout: Layout = Layout(),
+    one_file: bool = False,
 ) -> None:
     """Write the catalog as CSV, newest release first."""
     of_table, of_files = (
         partial(sort, pivot=pivot) for sort in (reports.sort_by_release, exports.newest_first)
     )
-    _export(spark, source, output, layout, of_table, of_files)
+    _export(spark, source, output, layout, one_file, of_table, of_files)
 
 
 def high_rated(
-    spark: SparkSession, source: str, output: str, threshold: float = HIGH_RATING, layout: Layout = Layout()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    threshold: float = HIGH_RATING,
+    layout: Layout = Layout(),
+    one_file: bool = False,
 ) -> None:
     """Write the records rated above a threshold as CSV."""
     of_files = partial(exports.high_rated, threshold=threshold, layout=layout)
-    _export(spark, source, output, layout, partial(reports.rated_above, threshold=threshold), of_files)
+    _export(spark, source, output, layout, one_file, partial(reports.rated_above, threshold=threshold), of_files)
 
 
-def revenue_extremes(spark: SparkSession, source: str, output: str, layout: Layout = Layout()) -> None:
+def revenue_extremes(
+    spark: SparkSession, source: str, output: str, layout: Layout = Layout(), one_file: bool = False
+) -> None:
     """Write the records with the lowest and the highest revenue as CSV."""
     of_table, _ = reports.REPORTS["revenue_extremes"]
-    _export(spark, source, output, layout, of_table, partial(exports.lowest_and_highest, layout=layout))
+    _export(spark, source, output, layout, one_file, of_table, partial(exports.lowest_and_highest, layout=layout))
 
 
 def total_revenue(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report the total revenue."""
-    return reports.total_revenue(read_catalog(spark, source, layout))
+    return _report(spark, source, layout, reports.total_revenue, "revenue")
 
 
 def top_profit(
     spark: SparkSession, source: str, places: int = TOP_PROFIT_PLACES, layout: Layout = Layout()
 ) -> DataFrame:
     """Report the most profitable movies."""
-    return reports.top_profit(read_catalog(spark, source, layout), places)
+    return _report(spark, source, layout, partial(reports.top_profit, places=places), "title", "budget", "revenue")
 
 
 def top_people(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report the most credited director and actor."""
-    return reports.top_people(read_catalog(spark, source, layout)).orderBy(F.desc("role"))
+    return _report(spark, source, layout, reports.top_people, "director", "cast_list").orderBy(F.desc("role"))
 
 
 def genre_counts(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
     """Report all genres, most frequent first."""
-    return reports.genre_counts(read_catalog(spark, source, layout)).orderBy("rank_no")
+    return _report(spark, source, layout, reports.genre_counts, "genres").orderBy("rank_no")
 
 
 def all_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -127,12 +164,25 @@ def merge(spark: SparkSession, source: str, deliveries: str, output: str) -> Non
     store_table(merge_deliveries(catalog, delivered), f"{output}/catalog")
 
 
+def consolidate(spark: SparkSession, deliveries: str, output: str) -> None:
+    """Join delivered CSV files into one with a single header, and quarantine bad records beside it."""
+    quarantine = f"{output}.quarantine"
+    for path in (output, quarantine):
+        files.require_apart(spark, deliveries, path)
+    consolidate_records(read_deliveries(spark, deliveries), output, quarantine)
+
+
 def transcode(
-    spark: SparkSession, source: str, output: str, from_separator: str = ",", to_separator: str = "\t"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    from_separator: str = ",",
+    to_separator: str = "\t",
+    one_file: bool = False,
 ) -> None:
     """Rewrite delimited files with another separator."""
     files.require_apart(spark, source, output)
-    records.transcode(spark, source, output, from_separator, to_separator)
+    records.transcode(spark, source, output, from_separator, to_separator, one_file)
 
 
 def feed(
@@ -155,10 +205,13 @@ def crawl(
     batch_size: int = BATCH_SIZE,
     max_attempts: int = MAX_ATTEMPTS,
     block_size: int = BLOCK_SIZE,
+    queue: str = "",
+    reread: bool = False,
 ) -> DataFrame:
     """Crawl an ID list block by block until nothing is pending. Run it again to resume."""
-    ids = read_ids(spark, id_list)
-    Crawl(CrawlFolder(spark, folder), service, batch_size, max_attempts).ingest(ids, block_size)
+    ids, retries = read_ids(spark, id_list), RetryQueue(spark, queue).table.read() if queue else None
+    opened = Crawl(CrawlFolder(spark, folder), service, batch_size, max_attempts, reread)
+    opened.ingest(ids, block_size, queue=retries)
     return crawl_report(spark, folder)
 
 
@@ -197,6 +250,24 @@ def crawl_report(spark: SparkSession, folder: str, by_batch: bool = False) -> Da
     return CrawlFolder(spark, folder).report("runs").orderBy("run_id")
 
 
+def waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the retries that a running or stopped crawl has still to send."""
+    return waiting_retries(CrawlFolder(spark, folder)).orderBy("due_at", "pid")
+
+
+def queue_retries(
+    spark: SparkSession, inbox: str, output: str, max_attempts: int = MAX_ATTEMPTS, keep_watching: bool = False
+) -> None:
+    """Update a queue of retries from newly arrived Parquet files of a request log."""
+    log = spark.readStream.schema(SCHEMAS["fetch_log"]).parquet(inbox)
+    _run_stream(spark, RetryQueue(spark, output, max_attempts).job(log), keep_watching)
+
+
+def unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse all of a crawl's batch files and report those that are broken."""
+    return CrawlFolder(spark, folder).unreadable_batches().orderBy("batch", "file_path")
+
+
 def export(spark: SparkSession, folder: str, output: str) -> None:
     """Write a crawl as flat files, products_NNN.json and fail_ids.csv, from which it can be continued."""
     export_flat_files(CrawlFolder(spark, folder), output)

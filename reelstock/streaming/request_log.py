@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelstock.functions.dates import interval_number, interval_start, seconds_between
+from reelstock.functions.attempts import MAX_ATTEMPTS, QUEUE_SCHEMA, backoff_seconds
+from reelstock.functions.dates import interval_number, interval_start, plus_seconds, seconds_between
 from reelstock.functions.products import PRODUCT_SCHEMA
 from reelstock.operators.lookups import (
     ANSWER_ORDER,
@@ -57,6 +58,54 @@ class LookupOutcomes:
         return each_arrival(outcomes, self.output, self.table.upsert)
 
 
+class RetryQueue:
+    """Keeps in ``table`` the IDs that wait for another attempt, and when it is due.
+
+    Only an ID's lookup in its highest run counts. It waits if no attempt was a final answer and its
+    highest is below the limit, and stays however long it is overdue. ``due_at`` is null if the wait
+    ends outside the calendar. The state is one small entry per ID and attempt number, so a lookup that
+    has ended is remembered when earlier attempts come late. ``Crawl.ingest`` can work from the queue.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, max_attempts: int = MAX_ATTEMPTS):
+        self.output = output
+        self.max_attempts = max_attempts
+        self.table = KeyedTable(spark, f"{output}/queue", QUEUE_SCHEMA, key=["pid"])
+
+    def job(self, log: DataFrame) -> DataStreamWriter:
+        """The job for a stream of log rows."""
+        attempt, reason, entries = F.col("attempt"), F.col("attempt_class"), F.col("entries")
+        wait = backoff_seconds(reason, attempt, F.col("retry_after"), F.col("jitter"), self.max_attempts)
+        # Of the entries with one number, the highest is the earliest record of the latest run.
+        entry = F.struct(
+            "run_id",
+            (attempt + 1).alias("next_attempt"),
+            F.bitwise_not("log_id").alias("earliness"),
+            "is_final",
+            reason.alias("reason"),
+            plus_seconds(F.col("fetched_at"), F.col("wait")).alias("due_at"),
+        )
+        standing = (F.max(F.when(attempt == n, F.col("entry"))) for n in range(1, self.max_attempts + 1))
+        last = F.array_max(entries)
+        is_decided = F.exists(entries, lambda one: one["is_final"] & (one["run_id"] == last["run_id"]))
+        has_ended = is_decided | (last["next_attempt"] > self.max_attempts)
+        lookups = (
+            classify(log.where(attempt.between(1, self.max_attempts)))
+            .withColumn("wait", wait)
+            .withColumn("entry", entry)
+            .groupBy("pid")
+            .agg(F.array_compact(F.array(*standing)).alias("entries"))
+            .select("pid", F.inline(F.array(last.dropFields("earliness", "is_final"))), has_ended.alias(DELETED))
+        )
+        return each_arrival(lookups, self.output, self._apply)
+
+    def _apply(self, changed: DataFrame, arrival: int) -> None:
+        """Most lookups end without ever waiting, and leave no trace in the table."""
+        queued = self.table.read(before=arrival).select("pid", F.lit(True).alias("was_queued"))
+        changes = changed.join(queued, "pid", "left").where(~F.col(DELETED) | F.col("was_queued"))
+        self.table.upsert(changes.drop("was_queued"), arrival)
+
+
 class LatestProducts:
     """Keeps each ID's latest product in ``table``; a 404 deletes it.
 
@@ -220,6 +269,13 @@ def stream_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.table.read()
 
 
+def stream_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the request log into a queue of the retries that are still to be sent, and read it back."""
+    queue = RetryQueue(spark, scratch_path(spark, "retry-queue"))
+    _replay_log(spark, data_dir, queue.job)
+    return queue.table.read()
+
+
 def stream_latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log into the live product table and read it back."""
     products = LatestProducts(spark, scratch_path(spark, "latest-products"))

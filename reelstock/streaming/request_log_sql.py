@@ -9,6 +9,15 @@ SELECT run_id, pid, status, lookups.attempt AS last_attempt,
 FROM lookups JOIN attempts USING (run_id, pid) WHERE attempts.attempt <= lookups.attempt
 GROUP BY ALL"""
 
+RETRY_QUEUE_SQL = f"""WITH {LOOKUPS},
+latest AS (
+    SELECT *, fetched_at + to_microseconds(1000 * CASE WHEN abs(wait_seconds) < 1e12
+        THEN CAST(floor(1000 * wait_seconds + 0.5) AS BIGINT) END) AS wait_ends
+    FROM lookups QUALIFY row_number() OVER (PARTITION BY pid ORDER BY run_id DESC) = 1)
+SELECT pid, run_id, attempt + 1 AS next_attempt, attempt_class AS reason,
+    CASE WHEN year(wait_ends) BETWEEN 1 AND 9999 THEN wait_ends END AS due_at
+FROM latest WHERE NOT is_final AND attempt < 7"""
+
 LATEST_PRODUCTS_SQL = f"""WITH {REQUESTS}
 SELECT pid, fetched_at, id, name, price, images_url FROM requests WHERE is_final
 QUALIFY row_number() OVER (PARTITION BY pid ORDER BY fetched_at DESC, log_id DESC) = 1 AND is_good"""

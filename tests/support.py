@@ -82,6 +82,15 @@ def like_large_data(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def splits_of(spark: SparkSession, size: int) -> Iterator[None]:
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -100,9 +109,10 @@ def csv_rows(folder: Path, header: Iterable[str], separator: str = ",") -> list[
 def stored_batches(folder: Path) -> dict[int, list]:
     """The written batches by number, as Python reads them. Each must be a single file."""
     batches = {}
-    for batch in folder.glob("batch=*"):
-        (part,) = batch.glob("part-*")
-        batches[int(batch.name.removeprefix("batch="))] = json.loads(part.read_bytes())
+    for part in folder.glob("**/batch=*/part-*"):
+        number = int(part.parent.name.removeprefix("batch="))
+        assert number not in batches
+        batches[number] = json.loads(part.read_bytes())
     return batches
 
 

@@ -71,6 +71,30 @@ def test_exports_hold_whole_records_in_order(run, source, tmp_path, command, opt
     ) == expected
 
 
+@pytest.mark.parametrize(("command", "ids"), [("sort-movies", "215473"), ("high-rated", "237"), ("revenue-extremes", "53")])
+def test_an_export_can_be_one_named_file(many_tasks, run, source, tmp_path, command, ids):
+    run(command, source, tmp_path / "out" / "result.csv", "--one-file")
+    with open(tmp_path / "out" / "result.csv", newline="", encoding="utf-8") as file:
+        header, *records = csv.reader(file)
+    assert header == (["any", "header"] if isinstance(source, Path) else list(MOVIE_COLUMNS))
+    assert records == [[n, *(MOVIES[int(n) - 1].get(name) or "" for name in MOVIE_COLUMNS[1:])] for n in ids]
+    assert os.listdir(tmp_path / "out") == ["result.csv"]
+
+
+def test_consolidating_follows_the_deliveries_and_replaces_its_file(spark, run, tmp_path):
+    write_catalog(tmp_path / "in" / "a.csv", [], tail="8,too,short\r\n")
+    header, rest = ",".join(MOVIE_COLUMNS) + "\n", "," * 15 + "\n"
+    run("consolidate", tmp_path / "in", tmp_path / "all.csv")
+    assert (tmp_path / "all.csv").read_text() == header
+    (bad,) = spark.read.parquet(f"{tmp_path}/all.csv.quarantine").collect()
+    assert bad.record == "8,too,short" and bad.file_id and bad.file_path.endswith("a.csv")
+
+    write_catalog(tmp_path / "in" / "a.csv", [{"movie_id": "007", "title": ' a"\r'}] * 2)
+    os.utime(write_catalog(tmp_path / "in" / "b.csv", [{"movie_id": 9, "title": " é "}]), (0, 0))
+    run("consolidate", tmp_path / "in", tmp_path / "all.csv")
+    assert (tmp_path / "all.csv").read_bytes().decode() == f"{header}9,,,,, é {rest}" + f'007,,,,," a""\r"{rest}' * 2
+
+
 def test_a_wider_catalog_with_text_ids_loses_nothing(run, tmp_path, caplog):
     header = ["ref", "ref", *MOVIE_COLUMNS[1:]]
     rows = [(f"tt{movie['movie_id']}", "extra", *map(movie.get, MOVIE_COLUMNS[1:])) for movie in MOVIES]
@@ -97,6 +121,8 @@ def test_page_failures_and_transcode(spark, run, tmp_path):
     run("transcode", tmp_path / "log.csv", tmp_path / "tabs")
     (part,) = (tmp_path / "tabs").glob("part-*")
     assert part.read_text() == "pid\tstatus/error\n7\t404\n07\tFAIL (a,b)\nx\t404\n8\n"
+    run("transcode", tmp_path / "log.csv", tmp_path / "log.tsv", "--one-file")
+    assert (tmp_path / "log.tsv").read_text() == part.read_text()
 
 
 def test_printed_reports(run, source):

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import time
 from pathlib import Path
 from random import Random
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstock import commands
+from reelstock.operators.batching import ResumePoint
 from reelstock.plans.crawl.ingest import Crawl
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.http_service import HttpService
 from reelstock.sources.service import RecordedService
-from tests.support import answer, csv_rows, frame, stored_batches, tuples
+from tests.support import answer, csv_rows, frame, physical_plan, stored_batches, tuples
 
 BATCH_SIZE = 3
 LOG = [
@@ -67,17 +69,28 @@ def contents(folder: CrawlFolder) -> tuple[dict, list]:
     )
 
 
-def modified_times(path: str) -> dict[Path, int]:
+def batch_file(folder: CrawlFolder, batch: int) -> Path:
+    (part,) = Path(folder.products_path).glob(f"*/batch={batch}/part-*")
+    return part
+
+
+def overwrite_keeping_time(file: Path, content: bytes) -> None:
+    written_at = file.stat().st_mtime_ns
+    file.write_bytes(content)
+    os.utime(file, ns=(written_at, written_at))
+
+
+def modified_times(path: str | Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*")}
 
 
 def test_resuming_asks_only_for_pending_ids_and_then_rests(spark, folder, service):
     crawl = Crawl(folder, service, BATCH_SIZE)
-    full_batch = modified_times(f"{folder.products_path}/batch=1")
+    full_batch = modified_times(batch_file(folder, 1).parent)
     assert crawl.ingest(ids_up_to(spark, 12)) == [1]
     assert service.asked == [6, 7, 8, 9, 10, 11, 12]
     assert contents(folder) == (FINISHED_BATCHES, FINISHED_FAILURES)
-    assert modified_times(f"{folder.products_path}/batch=1") == full_batch
+    assert modified_times(batch_file(folder, 1).parent) == full_batch
     assert tuples(folder.report("runs").drop("seconds")) == [(1, "APPEND", 5, 7, 5, 1, 1)]
     assert sorted(tuples(folder.report("batches").drop("seconds"))) == [(1, 2, 3, 2), (1, 3, 3, 3)]
 
@@ -99,7 +112,7 @@ def test_flat_files_are_taken_over_once(folder, service, missing):
 
 def lose_the_short_batch(run):
     """What a crash in the middle of replacing a batch can leave: an empty file."""
-    next(Path(run.folder.products_path, "batch=2").glob("part-*")).write_text("")
+    batch_file(run.folder, 2).write_text("")
 
 
 @pytest.mark.parametrize(
@@ -205,20 +218,60 @@ def test_a_shuffled_list_gives_even_batch_times(spark, tmp_path):
 
 def test_reopening_parses_only_the_batches_that_changed(spark, folder, service):
     Crawl(folder, service, BATCH_SIZE).ingest(ids_up_to(spark, 12))
-    part = next(Path(folder.products_path, "batch=3").glob("part-*"))
-    written_at = part.stat().st_mtime_ns
-    part.write_text("[{")
-    part.with_name(f".{part.name}.crc").unlink()
-    # Damage that keeps the file's time can go unnoticed only if the file is not read.
-    os.utime(part, ns=(written_at, written_at))
+    part = batch_file(folder, 3)
+    # Damage that keeps the file's length can go unnoticed only if the file is not read.
+    part.write_bytes(b"?" * part.stat().st_size)
     assert Crawl(folder, service, BATCH_SIZE).completed_count == 12
+    assert [row.batch for row in commands.unreadable(spark, folder.path).collect()] == [3]
+    assert Crawl(folder, service, BATCH_SIZE, reread=True).completed_count == 9
 
-    part.touch()
+    overwrite_keeping_time(part, b"[{")
     service.asked.clear()
     Crawl(folder, service, BATCH_SIZE).ingest(ids_up_to(spark, 12))
+    part.unlink()
     assert service.asked == [8, 9, 12] and contents(folder) == (FINISHED_BATCHES, FINISHED_FAILURES)
 
 
+def test_a_copy_resumes_like_the_original_whatever_its_file_times(spark, tmp_path, service):
+    original = CrawlFolder(spark, f"{tmp_path}/original")
+    Crawl(original, service, batch_size=10).ingest(ids_up_to(spark, 6), block_size=3)
+    untouched = modified_times(original.path)
+    copy = CrawlFolder(spark, str(shutil.copytree(original.path, tmp_path / "it's a copy")))
+    for file in Path(copy.path).rglob("*"):
+        os.utime(file, (0, Random(str(file)).randrange(10**9)))
+    crawl = Crawl(copy, service, batch_size=10)
+    assert (crawl.resume_point, crawl.completed_count) == (ResumePoint(1, 6), 6)
+    crawl.ingest(ids_up_to(spark, 12))
+    assert service.asked == [*range(1, 13)] and contents(copy)[0] == {1: [*range(1, 10), 12]}
+    assert max(tuples(copy.report("batches").drop("seconds"))) == (3, 1, 10, 4)
+    assert modified_times(original.path) == untouched
+
+
+def test_a_partly_restored_folder_gets_back_what_it_lost_and_keeps_the_rest(spark, folder, service, caplog):
+    Crawl(folder, service, BATCH_SIZE).ingest(ids_up_to(spark, 9))
+    left_out = shutil.ignore_patterns("journal", "part-00003-*.parquet", "part-00005-*.parquet")
+    copy = CrawlFolder(spark, str(shutil.copytree(folder.path, f"{folder.path}-restored", ignore=left_out)))
+    cut, kept = batch_file(copy, 1), modified_times(batch_file(copy, 2).parent)
+    overwrite_keeping_time(cut, cut.read_bytes()[:100])
+
+    service.asked.clear()
+    crawl = Crawl(copy, service, BATCH_SIZE)
+    assert tuples(crawl.unreadable_batches()) == [(1, str(cut.relative_to(copy.path)))] and cut.name in caplog.text
+    added = crawl.finish(ids_up_to(spark, 9)).select("pid", "batch", "slot")
+    assert service.asked == [1, 2, 3] and sorted(tuples(added)) == [(1, 3, 3), (2, 4, 1), (3, 4, 2)]
+    assert modified_times(batch_file(copy, 2).parent) == kept
+    assert [batch_file(copy, batch).parents[1].name for batch in (2, 3, 4)] == ["run=0", "run=1", "run=2"]
+    assert Crawl(copy, service, BATCH_SIZE).ingest(ids_up_to(spark, 9)) == []
+
+
+def test_finding_what_is_pending_shuffles_only_the_arrival(many_tasks, folder, service):
+    arrival = ids_up_to(many_tasks, 7).repartition(50, "pid")
+    pending = Crawl(folder, service, BATCH_SIZE).index.unfinished(arrival)
+    join, _, completed = physical_plan(pending).partition("Range")
+    assert "SortMergeJoin" in join and "Bucketed: true" in completed and "Exchange" not in completed
+    assert sorted(tuples(pending)) == [(6,), (7,)]
+
+
 def test_the_attempt_limit_applies(spark, tmp_path, service):
     folder = CrawlFolder(spark, str(tmp_path))
     Crawl(folder, service, max_attempts=1).ingest(frame(spark, [(8,)], "pid bigint"))

@@ -172,6 +172,8 @@ JOBS = {
     exports.movie_exports_as_delivered: exports_sql.DELIVERED_EXPORTS_SQL,
     handover.crawl_folder_export: handover_sql.EXPORTED_CRAWL_SQL,
     price_index.shop_price_index: price_index_sql.PRICE_INDEX_SQL,
+    deliveries.movie_files_consolidate: deliveries_sql.CONSOLIDATED_FILE_SQL,
+    request_log.stream_retry_queue: request_log_sql.RETRY_QUEUE_SQL,
 }
 
 

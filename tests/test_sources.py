@@ -4,7 +4,9 @@ import csv
 import io
 import json
 import os
-from contextlib import contextmanager
+import re
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,14 +14,24 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from reelstock import commands
 from reelstock.concurrency import run_together
 from reelstock.plans.crawl.store import products_in, resume_points
 from reelstock.sources import batch_files, catalog, delimited, failure_log, id_list
 from reelstock.sources.keyed_table import DELETED, KeyedTable
-from reelstock.sources.records import read_records, transcode
+from reelstock.sources.records import read_record_texts, read_records, transcode
 from reelstock.sources.tables import load_table
 from reelstock.workspace import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
-from tests.support import assert_same_rows, csv_rows, frame, stored_batches, table_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    frame,
+    physical_plan,
+    splits_of,
+    stored_batches,
+    table_rows,
+    tuples,
+)
 
 TEXT_TABLE = "a string, b string, c string"
 
@@ -41,15 +53,6 @@ def test_written_fields_come_back_unchanged(spark, tmp_path, separator):
     assert_same_rows(tuples(delimited.read_csv(spark, str(tmp_path), TEXT_TABLE, separator)), rows)
 
 
-@contextmanager
-def splits_of(spark, size: int):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_transcoding_there_and_back_changes_no_field(spark, tmp_path, line_end):
     header, rows = ["a", "a", "", "b"], [*troublesome_rows(), ("1", "5\r"), (None,), tuple("abcdef")]
@@ -80,6 +83,35 @@ def test_one_file_is_read_by_many_tasks_even_within_quoted_line_breaks(spark, tm
     assert records[0].record_no == 0 and len({record.task for record in records}) > 10
 
 
+@pytest.mark.parametrize("max_marks", [1_000_000, 0], ids=["broadcast", "shuffled"])
+def test_records_end_where_python_ends_them_however_the_quotes_fall(spark, tmp_path, monkeypatch, max_marks):
+    monkeypatch.setattr("reelstock.sources.records.MAX_BROADCAST_MARKS", max_marks)
+    monkeypatch.setattr("reelstock.sources.records._STRETCH_BITS", 2)
+    random, expected = Random(1), {}
+    for number in range(12):
+        text = "".join(random.choices(['"', '""', ",", "a", "\n", "\r\n"], [2, 1, 3, 4, 3, 1], k=3 * number**3))
+        (tmp_path / f"{number}.csv").write_bytes((text := f'{text}x",x'.encode()))
+        lines = text.decode().split("\n")
+        reader = csv.reader(f"{line}\n" for line in lines)
+        texts = ("\n".join(lines[a:b]) for a, b in pairwise([0, *(reader.line_num for _ in reader)]))
+        expected[f"{number}.csv"] = [record for text in texts if (record := text.removesuffix("\r"))]
+    with splits_of(spark, 700):
+        records = sorted(read_record_texts(spark, str(tmp_path)).collect())
+    found = {name: [row for row in records if row.file_path.endswith(f"/{name}")] for name in expected}
+    assert {name: [row.record for row in rows] for name, rows in found.items()} == expected
+    assert all(rows[0].record_no == 0 for rows in found.values())
+
+
+def test_a_report_on_files_runs_no_python_and_stores_nothing(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("header\n" + f'1,"a\nb"{"," * 12}War{"," * 7}5\n' * 3)
+    assert not re.search("Python|Arrow|Pandas", physical_plan(catalog.read_catalog(spark, str(tmp_path))))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    tables = set(shared.glob("*/*"))
+    assert tuples(commands.total_revenue(spark, str(tmp_path))) == [(15, 3)]
+    assert tuples(commands.genre_counts(spark, str(tmp_path))) == [("War", 3, 1)]
+    assert set(shared.glob("*/*")) == tables
+
+
 def test_a_record_of_any_width_is_read(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id\n" + "1," * 600_000)
     assert sorted(tuples(read_records(spark, str(tmp_path)).select(F.size("fields")))) == [(1,), (600_001,)]
@@ -164,6 +196,33 @@ def test_flat_batch_files_are_read_around_broken_ones(spark, tmp_path):
     assert tuples(resume_points(raw_files).drop("folder")) == [(1, 1, 3, "products_001.json")]
 
 
+def test_large_arrays_are_read_in_splits_and_broken_ones_are_skipped_whole(spark, tmp_path):
+    names = ["}", '"}', "\\", '\\"},{"id":0}', "[{", "]", "🎁\n"]
+    items = [{"id": n, "name": names[n % 7], "more": [{"id": -1}, {}]} for n in range(120)]
+    for place, odd in {0: None, 9: 3, 10: "}]", 50: [{"id": -2}], 119: None}.items():
+        items[place] = odd
+    compact, indented = json.dumps(items, separators=(",", ":"), ensure_ascii=False), json.dumps(items, indent=1)
+    whole = [compact, f" {indented}\n", json.dumps(items[:3]), f"[{' ' * 5000}]"]
+    broken = [compact[:-1], compact[:4000], compact + "}", compact * 2, f'{{"all":{compact}}}\n']
+    broken += [compact.replace(',{"id":70,', flaw) for flaw in ('{"id":70,', ',,{"id":70,', ',{"id:70,', ",{id:70,")]
+    for number, content in enumerate([*whole, *broken], 1):
+        (tmp_path / f"products_{number}.json").write_text(content, encoding="utf-8")
+    assert "parquet" not in physical_plan(batch_files.read_flat_files(spark, str(tmp_path)))
+    with splits_of(spark, 3000):
+        raw_files = materialize(batch_files.read_flat_files(spark, str(tmp_path)), "pieces")
+    assert raw_files.where("file_name = 'products_1.json'").count() > 100
+
+    found = batch_files.items_of(batch_files.named_batches(raw_files)).select("batch", "slot", "id", "name")
+    assert sorted(tuples(found)) == [
+        (batch, slot, *((item["id"], item["name"]) if isinstance(item, dict) else (None, None)))
+        for batch, content in enumerate(whole, 1)
+        for slot, item in enumerate(json.loads(content), 1)
+    ]
+    assert sorted(row.batch for row in batch_files.unreadable_batches(raw_files).collect()) == [*range(5, 14)]
+    last = resume_points(raw_files.where("file_name < 'products_3'")).drop("folder")
+    assert tuples(last) == [(2, 2, 120, "products_002.json")]
+
+
 def test_keyed_table_through_replays_deletes_late_rows_and_snapshots(spark, tmp_path):
     schema = "key string, seen int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["seen"], snapshot_every=2)
