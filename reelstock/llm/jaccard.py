@@ -9,12 +9,16 @@
 4. In a tile, each original is a T-occurrence query against the inverted lists of the larger ones.
    Links leave it only as counts and a spanning forest, never as pairs.
 
+Where only the groups are wanted, a few tiles of each large cell go first. What they connect is not
+compared again, so a group of near copies costs work in proportion to its size.
+
 Shingles and tokens are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -40,7 +44,7 @@ from reelstock.llm.crowding import among, crowded_keys
 from reelstock.llm.divide_skip import InvertedLists
 from reelstock.llm.tokens import tokenize
 from reelstock.operators.components import connected_components
-from reelstock.operators.skew import find_hot_keys, salted_join
+from reelstock.operators.skew import PAIRING_ROWS_PER_LANE, find_hot_keys, salted_join
 from reelstock.session import shuffle_tasks
 from reelstock.workspace import materialize, materialize_counted, materialize_measured
 
@@ -195,33 +199,40 @@ def _candidates(postings: DataFrame, originals: DataFrame, percent: int) -> Data
     )
 
 
-def _tiles(candidates: DataFrame, count: int, tile_documents: int) -> DataFrame:
-    """Deal the candidates to cells, and each cell's parts to tiles of one asking and one listed part."""
+def _in_cells(candidates: DataFrame, count: int, tile_documents: int) -> DataFrame:
+    """Each candidate once for every ``cell`` in which it is listed."""
     cells = 1 + 4 * count // tile_documents
 
     def cells_of(anchors: str) -> Column:
         return F.transform(anchors, lambda anchor: F.pmod(F.xxhash64(anchor), F.lit(cells)))
 
-    placed = (
+    return (
         candidates.withColumn("asks_at", cells_of("asks_at"))
         .withColumn("cell", F.explode(F.array_distinct(cells_of("listed_at"))))
         .drop("listed_at")
     )
-    load = F.greatest(F.count("*") / tile_documents, F.sum(F.size("tokens")) / _TILE_TOKENS)
-    parts = placed.groupBy("cell").agg(F.ceil(load).alias("parts"))
+
+
+def _load(tile_documents: int) -> Column:
+    """Aggregate: how many parts some candidates fill."""
+    return F.greatest(F.count("*") / tile_documents, F.sum(F.size("tokens")) / _TILE_TOKENS)
+
+
+def _forests(parted: DataFrame, asked_by: Column, asks: Column, percent: int) -> DataFrame:
+    """Link the tiles in which each candidate's ``part`` is ``asked_by`` some parts and ``asks`` others."""
 
     def tile(asking: Column, listed: Column) -> Column:
         return F.struct(asking.alias("asking"), listed.alias("listed"))
 
-    part, others = F.col("part"), F.sequence(F.lit(0), F.col("parts") - 1)
-    as_listed = F.transform(others, lambda other: tile(other, part))
-    as_both = F.array_union(as_listed, F.transform(others, lambda other: tile(part, other)))
+    part = F.col("part")
+    as_listed = F.transform(asked_by, lambda other: tile(other, part))
+    as_both = F.array_union(as_listed, F.transform(asks, lambda other: tile(part, other)))
     asks_here = F.array_contains("asks_at", F.col("cell"))
-    return (
-        salted_join(placed, parts, "cell", hot=find_hot_keys(placed, "cell", count))
-        .withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
-        .select("*", F.inline(F.when(asks_here, as_both).otherwise(as_listed)))
+    tiles = parted.select("*", F.inline(F.when(asks_here, as_both).otherwise(as_listed)))
+    linked = tiles.groupBy("cell", "asking", "listed").applyInArrow(
+        lambda rows: _link_tile(rows, percent), "node long, other long, links long"
     )
+    return materialize(linked, "link-forests")
 
 
 def _link_tile(rows: pa.Table, percent: int) -> pa.Table:
@@ -256,21 +267,63 @@ def _link_tile(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": doc_ids, "other": roots, "links": links}).filter(links > 0)
 
 
-def jaccard_join(
-    docs: DataFrame,
-    width: int = 5,
-    percent: int = 80,
-    crowded_documents: int = CROWDED_DOCUMENTS,
-    tile_documents: int = TILE_DOCUMENTS,
-) -> DataFrame:
-    """Link the documents whose sets of ``width``-word shingles are at least ``percent`` similar.
+def _counted_links(parted: DataFrame, percent: int, tile_documents: int) -> DataFrame:
+    """Each linked ``node`` with its ``component`` and its number of ``links``, from all tiles."""
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    forests = _forests(parted, every_part, every_part, percent)
+    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
+    return connected_components(forests, forests).join(links, "node")
+
+
+def _components(parted: DataFrame, percent: int, tile_documents: int) -> DataFrame:
+    """Each linked ``node`` with its ``component``.
+
+    Each part first asks itself and the next, which is everything in a cell of one or two parts.
+    """
+    part, parts = F.col("part"), F.col("parts")
+    asked_by, asks = (F.array_distinct(F.array(part, F.pmod(part + step, parts))) for step in (-1, 1))
+    forests = _forests(parted, asked_by, asks, percent)
+    known = materialize(connected_components(forests, forests).drop("component_size"), "known-components")
 
-    Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words is
-    one shingle; a null or blank one has none and no links. One row per document (see
-    ``one_per_id``): ``doc_id``, ``n_shingles``, ``component_id``, the lowest ID that links lead to,
-    and ``n_links``, the other documents that it is linked with. The last two parameters only steer
-    the work. Equal sets cost linear work, and distinct near copies are compared with each other.
+    members = parted.where(parts > 2).drop("part", "parts").join(known.toDF("doc_id", "known"), "doc_id", "left")
+    further = _links_across(members.withColumn("known", F.coalesce("known", "doc_id")), percent, tile_documents)
+    if further is None or further.isEmpty():
+        return known
+    links = known.toDF("node", "other").union(further.drop("links"))
+    return connected_components(links, links)
+
+
+def _links_across(members: DataFrame, percent: int, tile_documents: int) -> DataFrame | None:
+    """The forests of all tiles that can join two ``known`` components, or null if no cell has two.
+
+    A large component gets parts of its own, which do not ask each other. The small ones share theirs.
     """
+    in_cell, load, key = Window.partitionBy("cell"), F.col("load"), ["cell", "known"]
+    loads = members.groupBy(key).agg(_load(tile_documents).alias("load"))
+    loads = materialize(loads.withColumn("own", F.array(F.when(load >= 0.5, F.col("known")))), "cell-loads")
+    sections, count = materialize_counted(
+        loads.groupBy("cell", "own")
+        .agg(F.ceil(F.sum(load)).alias("own_parts"))
+        .withColumn("end", F.sum("own_parts").over(in_cell.orderBy("own")))
+        .withColumn("parts", F.sum("own_parts").over(in_cell))
+        .where(F.col("own")[0].isNull() | (F.col("own_parts") < F.col("parts"))),
+        "cell-sections",
+    )
+    if not count:
+        return None
+    first, every_part = F.col("end") - F.col("own_parts"), F.sequence(F.lit(0), F.col("parts") - 1)
+    foreign = F.array_except(every_part, F.sequence(first, F.col("end") - 1))
+    others = F.when(F.col("own")[0].isNull(), every_part).otherwise(foreign)
+    hot = find_hot_keys(members, "cell", rows_per_lane=PAIRING_ROWS_PER_LANE)
+    placed = salted_join(members, salted_join(loads, sections, ["cell", "own"], hot=hot), key, hot=hot)
+    parted = placed.withColumn("part", first + F.pmod(F.hash("doc_id"), "own_parts"))
+    return _forests(parted, others, others, percent)
+
+
+def _grouped(
+    docs: DataFrame, link: Callable, width: int, percent: int, crowded_documents: int, tile_documents: int
+) -> DataFrame:
+    """Each document with its set's ``size`` and ``copies``, and what ``link`` tells of its original."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity 1 to 100 percent.")
     docs = one_per_id(docs)
@@ -282,33 +335,57 @@ def jaccard_join(
     )
     postings = _shared_postings(docs, width, totals["shingles"] or 0, crowded_documents)
     candidates, count = materialize_counted(_candidates(postings, originals, percent), "link-candidates")
-    forests = materialize(
-        _tiles(candidates, count, tile_documents)
-        .groupBy("cell", "asking", "listed")
-        .applyInArrow(lambda rows: _link_tile(rows, percent), "node long, other long, links long"),
-        "link-forests",
-    )
-    linked = connected_components(forests, forests).join(
-        forests.groupBy("node").agg(F.sum("links").alias("links")), "node"
-    )
+    placed = _in_cells(candidates, count, tile_documents)
+    parts = materialize(placed.groupBy("cell").agg(F.ceil(_load(tile_documents)).alias("parts")), "cell-parts")
+    parted = salted_join(placed, parts, "cell", hot=find_hot_keys(placed, "cell", count))
+    linked = link(parted.withColumn("part", F.pmod(F.hash("doc_id"), "parts")), percent, tile_documents)
     classes = (
         originals.where(F.col("size") > 0)
         .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component", "doc_id").alias("component"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-        )
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .drop("doc_id", "size")
     )
-    hot = find_hot_keys(sets, "digest", totals["documents"])
-    return salted_join(sets, classes, "digest", "left", hot).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.zeroifnull("links").alias("n_links"),
+    hot = find_hot_keys(sets, "digest", totals["documents"], PAIRING_ROWS_PER_LANE)
+    return salted_join(sets, classes, "digest", "left", hot).withColumns(
+        {"n_shingles": F.col("size"), "component_id": F.coalesce("component", "doc_id")}
     )
 
 
+def jaccard_groups(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    crowded_documents: int = CROWDED_DOCUMENTS,
+    tile_documents: int = TILE_DOCUMENTS,
+) -> DataFrame:
+    """Link the documents whose sets of ``width``-word shingles are at least ``percent`` similar.
+
+    Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words is one
+    shingle, a null or blank one has none and no links, and a long one counts in full. One row per
+    document (see ``one_per_id``), and none for an empty table: ``doc_id``, ``n_shingles``, and
+    ``component_id``, the lowest ID that links lead to. Other columns are ignored. The last two
+    parameters only steer the work.
+    """
+    grouped = _grouped(docs, _components, width, percent, crowded_documents, tile_documents)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def jaccard_join(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    crowded_documents: int = CROWDED_DOCUMENTS,
+    tile_documents: int = TILE_DOCUMENTS,
+) -> DataFrame:
+    """The same with ``n_links``, the other documents that each is linked with.
+
+    To count them, different near copies are all compared with each other.
+    """
+    grouped = _grouped(docs, _counted_links, width, percent, crowded_documents, tile_documents)
+    links = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
+    return grouped.select("doc_id", "n_shingles", "component_id", links.alias("n_links"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that chains of 80% similar five-word shingle sets connect."""
-    return jaccard_join(load_corpus_table(spark, data_dir))
+    return jaccard_groups(load_corpus_table(spark, data_dir))

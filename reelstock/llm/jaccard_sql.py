@@ -23,6 +23,5 @@ reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = target)
 SELECT doc_id, n_shingles,
-    (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes"""

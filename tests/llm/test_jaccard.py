@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelstock.llm.divide_skip import InvertedLists, merge_skip
-from reelstock.llm.jaccard import jaccard_join
+from reelstock.llm.jaccard import jaccard_groups, jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import tuples
 
@@ -56,6 +56,12 @@ def test_components_and_link_counts_are_exact(many_tasks, width, percent, steeri
     assert sorted(tuples(joined)) == all_pairs(texts, width, percent)
 
 
+def test_groups_are_exact_although_large_ones_are_not_compared_within(spark):
+    texts = near_copies()
+    grouped = jaccard_groups(documents(spark, texts), tile_documents=6)
+    assert sorted(tuples(grouped)) == [row[:3] for row in all_pairs(texts, 5, 80)]
+
+
 def test_the_threshold_itself_links(spark):
     def run_of(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(shingles + 4))
