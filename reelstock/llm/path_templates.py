@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from reelstock.functions.binding import let
 from reelstock.operators.skew import HotKeys, find_hot_keys, salted_join
-from reelstock.workspace import materialize, materialize_counted, materialize_measured
+from reelstock.workspace import materialize, materialize_counted
 
 WILDCARD = "*"
 
 _HEX_ID = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![0-9a-z])"
 _UNLABELLED, _THINLY_LABELLED = -2, -1
+_LEVELS_PER_PLAN = 8
 _COUNTS = ("urls", "labelled", "bad")
 _EDGE = ["host", "template", "segment"]
 
@@ -32,14 +33,15 @@ _EDGE = ["host", "template", "segment"]
 class TreeSettings:
     """How paths are generalized, and when a template is rejected.
 
-    A segment keeps its name if it has ``min_urls`` URLs. The last of ``max_levels`` levels takes all
-    the rest of a path as its segment. Branches differ if their chi-squared statistic exceeds
+    A segment keeps its name if it has ``min_urls`` URLs. The tree grows for as long as any node can
+    still branch, and its last level takes all the rest of a path as its segment; ``max_levels`` ends
+    it earlier on request. Branches differ if their chi-squared statistic exceeds
     ``critical_value``, by default that for 1%. The purity of a template is its share of bad labels
     after adding ``prior_labels`` made-up ones, of which the share ``prior_purity`` is bad.
     """
 
     min_urls: int = 5
-    max_levels: int = 6
+    max_levels: int | None = None
     critical_value: float = 6.635
     prior_labels: float = 2.0
     prior_purity: float = 0.2
@@ -50,13 +52,21 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
 
 
-def _at_level(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Add each path's ``segment`` at a level, counted from 1. It is null where the path has ended."""
-    return paths.withColumn("segment", F.get(F.split("shape", "/", settings.max_levels + 1), level))
+def _segment(level: int, is_last: bool) -> Column:
+    """A path's segment at a level, counted from 1, or all its rest. It is null where the path has ended."""
+    return F.get(F.split("shape", "/", level + (1 if is_last else 2)), level)
 
 
-def _descend(paths: DataFrame, branch: Column) -> DataFrame:
-    step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce(branch, F.lit(WILDCARD))))
+def _can_branch(paths: DataFrame, level: int, settings: TreeSettings) -> bool:
+    """Whether any node has enough URLs to name a child, and paths that differ and go on below this level."""
+    rest = _segment(level, is_last=True)
+    is_open = (F.sum("urls") >= settings.min_urls) & (F.min(rest) < F.max(rest)) & F.bool_or(rest.contains("/"))
+    return not paths.groupBy(_EDGE[:2]).agg(is_open.alias("is_open")).where("is_open").isEmpty()
+
+
+def _descend(paths: DataFrame) -> DataFrame:
+    wildcards = F.concat(F.lit(WILDCARD), F.repeat(F.lit(f"/{WILDCARD}"), F.regexp_count("segment", F.lit("/"))))
+    step = F.concat(F.lit("/"), F.coalesce("branch", wildcards))
     return paths.withColumn("template", F.concat_ws("", "template", step)).drop("segment", "branch")
 
 
@@ -157,13 +167,11 @@ class TemplateTree:
         rows = urls.drop("template", "purity", "rejected")
         rows = rows.select("host", _shape(F.col("path")).alias("shape"), F.struct("*").alias("row"))
         paths = rows.select("host", "shape", F.lit("").alias("template")).distinct()
-        for level in range(1, settings.max_levels + 1):
-            paths = _at_level(paths, level, settings)
-            if level <= len(self.levels):
-                edges, hot = self.levels[level - 1]
-                paths = _descend(salted_join(paths, edges, _EDGE, "left", hot), F.col("branch"))
-            else:
-                paths = _descend(paths, F.lit(WILDCARD))
+        for level, (edges, hot) in enumerate(self.levels, 1):
+            paths = paths.withColumn("segment", _segment(level, level == len(self.levels)))
+            paths = _descend(salted_join(paths, edges, _EDGE, "left", hot))
+            if level % _LEVELS_PER_PLAN == 0:
+                paths = materialize(paths, "templated-paths")
         purity = (F.zeroifnull("bad") + settings.prior_labels * settings.prior_purity) / (
             F.zeroifnull("labelled") + settings.prior_labels
         )
@@ -179,17 +187,16 @@ def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> Templ
         F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
     paths = shapes.withColumn("template", F.lit(""))
-    levels, ended = [], []
-    while True:
-        paths, going_on = materialize_measured(
-            _at_level(paths, len(levels) + 1, settings), "path-level", count=F.count("segment")
-        )
-        ended.append(paths.where(F.col("segment").isNull()))
-        if not going_on["count"]:
-            templates = _summed(reduce(DataFrame.unionByName, ended), "host", "template")
-            return TemplateTree(tuple(levels), templates, settings)
+    levels, ended, is_last = [], [], False
+    while not is_last:
+        paths, count = materialize_counted(paths, "path-level")
+        level = len(levels) + 1
+        is_last = level == settings.max_levels or not _can_branch(paths, level, settings)
+        paths = paths.withColumn("segment", _segment(level, is_last))
+        ended.append(paths.where(F.col("segment").isNull()).drop("segment"))
         paths = paths.where(F.col("segment").isNotNull())
-        edges = materialize(_edges(paths, settings), "template-edges")
-        hot = find_hot_keys(paths, _EDGE, going_on["count"])
+        edges, hot = materialize(_edges(paths, settings), "template-edges"), find_hot_keys(paths, _EDGE, count)
         levels.append((edges, hot))
-        paths = _descend(salted_join(paths, edges, _EDGE, "left", hot), F.col("branch"))
+        paths = _descend(salted_join(paths, edges, _EDGE, "left", hot))
+    templates = _summed(reduce(DataFrame.unionByName, [*ended, paths]), "host", "template")
+    return TemplateTree(tuple(levels), templates, settings)

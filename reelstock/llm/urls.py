@@ -73,7 +73,9 @@ def filter_urls(
 
     ``bad`` labels the rows, and may be null or wrong for many: a template pools the labels of its
     URLs. The result has ``page_id``, ``host``, ``path``, the ``rule`` that fits or null, the
-    ``verdict`` of that rule or else of the template, and the ``template`` with its ``purity``.
+    ``verdict`` of that rule or else of the template, and the ``template`` with its ``purity``. Of equally
+    long rules the first counts. Addresses of any length are judged whole, and null has an empty host and
+    path. Other columns are ignored, and an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     urls = materialize(
