@@ -1,8 +1,8 @@
 """Finding credentials in text: known shapes, and strings too random to be language.
 
 Every long run of key characters is a candidate. Within it, each character class has its own window
-and threshold, since 24 random hexadecimal digits carry fewer bits than 24 of Base64. The scan is
-one pass over the rows and shuffles nothing.
+and threshold, since 24 random hexadecimal digits carry fewer bits than 24 of Base64. A run that is
+shorter than its window is scored whole. The scan is one pass over the rows and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,16 +22,19 @@ from reelstock.llm.corpus import load_corpus_table
 from reelstock.llm.spans import SPAN_FIELDS, SPAN_TYPE, Detector, detect, in_order, scan_texts, span_summary
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
-DETECTORS = (
+CREDENTIALS = (
     Detector(
         "assign",
         re.compile(rf"""({_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE),
         lambda match: len(match[2]) >= 12,
     ),
     Detector("access", re.compile("AKIA[A-Z0-9]{14,}")),
-    Detector("hex", re.compile("[0-9a-f]{16,}")),
 )
-_CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}")
+DETECTORS = (*CREDENTIALS, Detector("hex", re.compile("[0-9a-f]{16,}")))
+# Below this length, entropy cannot tell a key from a word.
+SHORTEST_KEY = 16
+_CANDIDATE = re.compile(f"[A-Za-z0-9+/_-]{{{SHORTEST_KEY},}}")
+_PATH_WORD = re.compile("(?<![^/])[a-z_-]*+/")
 
 
 class CharacterClass(NamedTuple):
@@ -79,16 +83,32 @@ def peak_entropy(run: str, window: int) -> float:
     return (term[window] - lowest) / window
 
 
+@cache
+def _mean_entropy(alphabet: str, length: int) -> float:
+    """The mean entropy of random strings over a class of ASCII characters."""
+    size = len(re.findall(f"[{alphabet}]", bytes(range(128)).decode()))
+    chances = {n: math.comb(length, n) * (size - 1) ** (length - n) / size**length for n in range(1, length + 1)}
+    return size * sum(chance * n / length * math.log2(length / n) for n, chance in chances.items())
+
+
+def threshold(characters: CharacterClass, length: int) -> float:
+    """The bits that a window of ``length`` needs: as far below a random one's as for the class's own."""
+    _, alphabet, _, window, min_bits = characters
+    return min_bits - (_mean_entropy(alphabet, window) - _mean_entropy(alphabet, length))
+
+
 def _random_runs(candidate: re.Match, classes: Sequence[CharacterClass]) -> Iterator[dict]:
     """The runs of a candidate that hold a random window, each under the narrowest class it meets."""
     reported = set()
-    for name, alphabet, parts, window, min_bits in classes:
-        for run in re.compile(f"[{alphabet}]{{{window},}}").finditer(candidate.string, *candidate.span()):
-            if run.span() in reported or not all(re.search(f"[{part}]", run[0]) for part in parts):
+    for characters in classes:
+        runs = re.compile(f"[{characters.alphabet}]{{{min(SHORTEST_KEY, characters.window)},}}")
+        for run in runs.finditer(candidate.string, *candidate.span()):
+            if run.span() in reported or not all(re.search(f"[{part}]", run[0]) for part in characters.parts):
                 continue
-            if (bits := peak_entropy(run[0], window)) >= min_bits:
+            window = min(characters.window, len(run[0]))
+            if (bits := peak_entropy(run[0], window)) >= threshold(characters, window):
                 reported.add(run.span())
-                yield {"kind": f"entropy_{name}", "start": run.start(), "end": run.end(), "bits": bits}
+                yield {"kind": f"entropy_{characters.name}", "start": run.start(), "end": run.end(), "bits": bits}
 
 
 def find_secrets(
@@ -97,8 +117,11 @@ def find_secrets(
     """``doc_id``, ``text`` and ``spans`` for every row, repeats and null IDs included.
 
     The kinds are those of ``DETECTORS``, whose spans are whole matches, and ``entropy_<class>``,
-    whose spans also have ``bits``. A candidate in which a pattern of ``allow_list`` is found gets
-    no entropy span; the detectors still apply to it. Null and empty texts have no spans.
+    whose spans also have ``bits``. A key in which a pattern of ``allow_list`` is found gets no
+    entropy span, though the detectors still apply to it. The plain words of a path before it, as in
+    ``example/keys/``, are no part of the key. Texts of any length are scanned whole, and null and empty
+    ones have no spans. Spans that start together follow the order of their kinds. Other columns are
+    ignored, and an empty table gives no rows.
     """
     allowed = [re.compile(pattern) for pattern in allow_list]
 
@@ -106,7 +129,7 @@ def find_secrets(
         spans = detect(text, DETECTORS)
         for candidate in _CANDIDATE.finditer(text):
             runs = list(_random_runs(candidate, classes))
-            if runs and not any(pattern.search(candidate[0]) for pattern in allowed):
+            if runs and not any(pattern.search(_PATH_WORD.sub("", candidate[0])) for pattern in allowed):
                 spans += runs
         return spans
 

@@ -1,6 +1,7 @@
 """The secret scan. All credentials here are made up by a seeded generator."""
 
 import math
+import re
 import string
 from collections import Counter
 from random import Random
@@ -9,7 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelstock.llm.secret_scan import ALLOW_LIST, find_secrets, peak_entropy, secret_report
+from reelstock.llm.secret_scan import (
+    ALLOW_LIST,
+    CLASSES,
+    find_secrets,
+    peak_entropy,
+    secret_report,
+    threshold,
+)
 from tests.llm.support import documents, sample_texts, summary_of
 
 PLAIN_DETECTORS = {
@@ -71,3 +79,39 @@ def test_padding_hides_no_key_and_the_allow_list_hides_only_entropy(spark):
         string.ascii_letters + string.digits: [],
     }
     assert kinds_found(spark, cases, allow_list=[*ALLOW_LIST, "^public_"]) == list(cases.values())
+
+
+def test_keys_shorter_than_their_window_are_found(spark):
+    random = Random(7)
+    keys = ["".join(random.sample(letters, 16) * 2)[:size] for letters in ALPHABETS.values() for size in range(16, 24)]
+    keys += ["".join(random.choices(ALPHABETS["base64"], k=size)) for size in range(16, 24) for _ in range(30)]
+    keys = [key for key in keys if re.search("[0-9]", key)]
+    assert sum(map(bool, kinds_found(spark, keys))) >= 0.93 * len(keys) > 200
+
+
+def test_a_listed_word_in_the_path_before_a_key_hides_nothing(spark):
+    key = "".join(Random(6).choices(ALPHABETS["base64"], k=40))
+    texts = [f"https://api.example/v1/{key}", f"https://api.shop/v1/{key}example"]
+    assert kinds_found(spark, texts) == [["entropy_base64"], []]
+
+
+def test_added_spans_are_those_of_scoring_every_window_anew(spark):
+    random = Random(8)
+    alphabets = [letters[-size:] + "0aA"[: size % 4] for letters in ALPHABETS.values() for size in (9, 16, 23, 64)]
+    texts = ["".join(random.choices(random.choice(alphabets), k=random.randint(12, 60))) for _ in range(300)]
+
+    def spans_of(text: str) -> set:
+        kinds = {}
+        for characters in CLASSES:
+            for run in re.finditer(f"[{characters.alphabet}]{{16,}}", text):
+                size = min(characters.window, len(run[0]))
+                windows = (Counter(run[0][n : n + size]).values() for n in range(len(run[0]) - size + 1))
+                bits = max(sum(n / size * math.log2(size / n) for n in counts) for counts in windows)
+                has_parts = all(re.search(f"[{part}]", run[0]) for part in characters.parts)
+                if has_parts and bits >= threshold(characters, size):
+                    kinds.setdefault(run.span(), f"entropy_{characters.name}")
+        return {(kind, *span) for span, kind in kinds.items()}
+
+    rows = sorted(find_secrets(documents(spark, texts), allow_list=[]).collect())
+    found = [{span[:3] for span in row.spans if span.bits} for row in rows]
+    assert found == list(map(spans_of, texts)) and 50 < sum(map(bool, found)) < 250
