@@ -9,6 +9,7 @@ stands before anything at all stays weak.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ class Bootstrap:
     Its confidence counts ``smoothing`` unknown instances besides its own, so by default it takes
     five different seeds and no stranger to reach ``min_confidence``. A discovered instance is worth
     ``damping`` of what its patterns say, which keeps each iteration's evidence below the last's.
+    Unless ``iterations`` are limited, they go on until one adds nothing.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.7
     smoothing: float = 2.0
     damping: float = 0.95
@@ -46,7 +48,7 @@ def discover(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap = Boo
     """The ``instance``, ``kind`` and ``confidence`` of all that trusted patterns find, but the seeds.
 
     ``occurrences`` has ``pattern`` and ``instance``, and ``seeds`` has ``instance`` and ``kind``.
-    Both may hold repeats, which count once. It ends early when an iteration finds nothing new.
+    Both may hold repeats, which count once.
     """
     edges, edge_count = materialize_counted(occurrences.select("pattern", "instance").distinct(), "contexts")
     hot_patterns, hot_instances = (find_hot_keys(edges, end, edge_count) for end in ("pattern", "instance"))
@@ -54,7 +56,7 @@ def discover(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap = Boo
     seeds = _likeliest_kind(seeds, "instance", F.lit(1.0))
 
     found, found_count = seeds.limit(0), 0
-    for _ in range(settings.iterations):
+    for _ in islice(count(), settings.iterations):
         support = (
             salted_join(edges, seeds.unionByName(found), "instance", hot=hot_instances)
             .groupBy("pattern", "kind")
@@ -71,6 +73,6 @@ def discover(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap = Boo
         instances = _likeliest_kind(doubts, "instance", settings.damping * (1 - F.exp("log_doubt")))
         earlier_count = found_count
         found, found_count = materialize_counted(instances.join(seeds, "instance", "left_anti"), "instances")
-        if found_count == earlier_count:
+        if found_count <= earlier_count:
             break
     return found

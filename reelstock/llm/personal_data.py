@@ -2,13 +2,16 @@
 
 Exact detectors find e-mail and IP addresses, card numbers and phone numbers. These are the seeds of
 a bootstrap over the words around them, which finds identifiers of shapes that no detector knows,
-such as ``jo(at)example.org`` after "write to". Only identifiers and their contexts are shuffled.
+such as ``jo(at)example.org`` after "write to". An identifier is any word, of any length, that is not
+spelled like prose: it has a digit or an at sign, joins words as a handle does, or is capitalized
+within a sentence. Only identifiers and their contexts are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,33 +58,41 @@ DETECTORS = (
 
 _WORD = re.compile(r"\S+")
 _MARKED = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_HANDLE_OR_NAME = "[A-Za-z][._][A-Za-z]|[a-z] ?[A-Z][a-z]"
+# The same places, each as one character, so that no match takes in the start of the next.
+_UNLIKE_PROSE = re.compile(
+    f"{_MARKED.pattern}|[._](?<=[A-Za-z].)(?=[A-Za-z])|[A-Z](?:(?<=[a-z].)|(?<=[a-z] .))(?=[a-z])"
+)
+_NAME = re.compile("[A-Z][a-z]++ [A-Z][a-z]++[.,;:!?]*")
 _NUMERIC = re.compile(r"[0-9()+/-]+[.,;:!?]*")
 _OUTER_PUNCTUATION = "\"'.,;:!?<>[]{}()*#$%&|"
-_MIN_IDENTIFIER_LENGTH = 6
 # How many words before and after an instance make each of its patterns.
 _CONTEXTS = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
 _MENTION_TYPE = pa.struct([*SPAN_TYPE, ("instance", pa.string()), ("patterns", pa.list_(pa.string()))])
 
 
 def _identifiers(text: str, starts: list[int], ends: list[int], taken: set[int]) -> list[dict]:
-    """The words not ``taken`` that hold a digit or an at sign. Groups of digits count as one word."""
+    """The words not ``taken`` that are unlike prose. Groups of digits count as one, and so do full names."""
     groups: list[list[int]] = []
-    for word in sorted({bisect_right(ends, mark.start()) for mark in _MARKED.finditer(text)} - taken):
+    for word in sorted({bisect_right(ends, mark.start()) for mark in _UNLIKE_PROSE.finditer(text)} - taken):
         follows = groups and groups[-1][-1] == word - 1 and text[ends[word - 1] : starts[word]] == " "
-        if follows and all(_NUMERIC.fullmatch(text, starts[n], ends[n]) for n in (word - 1, word)):
+        if follows and (
+            all(_NUMERIC.fullmatch(text, starts[n], ends[n]) for n in (word - 1, word))
+            or _NAME.fullmatch(text, starts[word - 1], ends[word])
+        ):
             groups[-1].append(word)
         else:
             groups.append([word])
     spans = []
     for group in groups:
         written = text[starts[group[0]] : ends[group[-1]]]
-        if len(core := written.strip(_OUTER_PUNCTUATION)) >= _MIN_IDENTIFIER_LENGTH:
+        if core := written.strip(_OUTER_PUNCTUATION):
             start = starts[group[0]] + written.index(core)
             spans.append({"kind": None, "start": start, "end": start + len(core)})
     return spans
 
 
-def _mentions(text: str) -> list[dict]:
+def _mentions(text: str, further: Sequence[Detector]) -> list[dict]:
     """The detectors' spans and, with a null kind, all other identifiers, each with its patterns."""
     starts, ends = map(list, zip(*(word.span() for word in _WORD.finditer(text))))
 
@@ -91,11 +102,11 @@ def _mentions(text: str) -> list[dict]:
     def context(word: int) -> str:
         if not 0 <= word < len(starts):
             return "<edge>"
-        if ends[word] - starts[word] > 64 or _MARKED.search(text, starts[word], ends[word]):
+        if _MARKED.search(text, starts[word], ends[word]):
             return "<code>"
         return text[starts[word] : ends[word]].lower()
 
-    spans = detect(text, DETECTORS if "@" in text else DETECTORS[1:])
+    spans = detect(text, [*(DETECTORS if "@" in text else DETECTORS[1:]), *further])
     spans += _identifiers(text, starts, ends, {word for span in spans for word in words_of(span)})
     for span in spans:
         own = words_of(span)
@@ -106,12 +117,13 @@ def _mentions(text: str) -> list[dict]:
     return spans
 
 
-def _spans_by_document(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+def _spans_by_document(docs: DataFrame, settings: Bootstrap, further: Sequence[Detector] = ()) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that have any."""
+    hint = "|".join([_MARKED.pattern, _HANDLE_OR_NAME, *(f"(?i:{one.pattern.pattern})" for one in further)])
 
     @F.arrow_udf(f"array<struct<{SPAN_FIELDS}, instance: string, patterns: array<string>>>")
     def mentions_in(texts: pa.Array) -> pa.Array:
-        return scan_texts(texts, _MARKED.pattern, _mentions, _MENTION_TYPE)
+        return scan_texts(texts, hint, lambda text: _mentions(text, further), _MENTION_TYPE)
 
     mentions, count = materialize_counted(docs.select("doc_id", F.inline(mentions_in("text"))), "mentions")
     seeds, others = mentions.where(F.col("kind").isNotNull()), mentions.where(F.col("kind").isNull())
@@ -136,17 +148,24 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     """``doc_id``, ``text`` and ``spans`` of every document (see ``one_per_id``).
 
     The kinds are those of ``DETECTORS``, and ``likely_<kind>`` for what the bootstrap discovers. A
-    discovered identifier is reported wherever it occurs. Null and empty texts have no spans.
+    discovered identifier is reported wherever it occurs. Null and empty texts have no spans, and long
+    ones are read whole. Of equally likely kinds the last in the alphabet wins. Other columns are
+    ignored, and an empty table gives no rows.
     """
     docs = one_per_id(docs)
     found = docs.join(_spans_by_document(docs, settings), "doc_id", "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def mask_personal_data(docs: DataFrame, *columns: str, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """Every document with further ``columns`` (see ``one_per_id``), and markers in place of its spans."""
+def mask_personal_data(
+    docs: DataFrame, *columns: str, settings: Bootstrap = Bootstrap(), further: Sequence[Detector] = ()
+) -> DataFrame:
+    """Every document with more ``columns`` (see ``one_per_id``), and markers in place of its spans.
+
+    ``further`` detectors, whose patterns RE2 must accept, add spans and seeds of other kinds.
+    """
     docs = one_per_id(docs, *columns)
-    found = _spans_by_document(docs, settings)
+    found = _spans_by_document(docs, settings, further)
     masked = redact(docs["text"], found["spans"]).alias("text")
     return docs.join(found, "doc_id", "left").select("doc_id", masked, *(docs[name] for name in columns))
 

@@ -83,6 +83,13 @@ def test_contexts_of_seeds_reveal_unseen_identifiers(many_tasks):
     assert sum("model-" in text for text in masked.values()) == 12
 
 
+def test_short_identifiers_and_those_of_letters_are_found_after_words_of_any_length(spark):
+    cue, unseen = "long" * 20, ["jo_doe", "Jo Al Doe", "u4711"]
+    texts = [f"{cue} {thing} now" for thing in [*unseen, "everyone", *(f"u{n}@mail.test" for n in range(20))]]
+    masked = dict(tuples(mask_personal_data(documents(spark, texts))))
+    assert [masked[n] for n in range(4)] == [*[f"{cue} [LIKELY_EMAIL] now"] * 3, texts[3]]
+
+
 def test_discovered_instances_induce_further_patterns(spark):
     seeds = [(f"seed{n}", "email") for n in range(40)]
     contexts = [("first", name) for name, _ in seeds]
