@@ -164,15 +164,17 @@ def apply_quality_rules(
     Lines are compared in lower case, with every digit as 0 and without ASCII spaces and punctuation.
     One row per document (see ``one_per_id``): ``doc_id``; the ``MEASURES`` of the given text;
     ``base_failed``, if it is too short or too repetitive; ``removed_lines``, counted from 0, and
-    their ``removed_words``; and the remaining ``text``. A document is kept unless it failed or lost
-    more than ``removed_percent`` of its words. Null is a host like any other. Null and empty texts
-    fail and stay as they are.
+    their ``removed_words``; and the remaining ``text``. A document is kept unless it failed or is
+    depleted: it lost more than ``removed_percent`` of its words, or has under ``min_words`` left. Null
+    is a host like any other. Null and empty texts fail and stay as they are, and long ones are read
+    whole. A value that equals a limit passes. Other columns are ignored, and an empty table gives no rows.
     """
     named = one_per_id(docs.select("doc_id", "text", F.col(host).alias("host")), "host")
     hosted = named.withColumn("host", F.xxhash64("host"))
     measured = hosted.select("doc_id", "text", text_measures(F.col("text")).alias("measures"))
     words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.repeat_percent * words)
+    depleted = (100 * removed > limits.removed_percent * words) | (words - removed < limits.min_words)
     places = F.coalesce("removed_lines", F.array())
     return (
         measured.select("doc_id", "text", "measures.*")
@@ -181,7 +183,7 @@ def apply_quality_rules(
             "doc_id",
             *MEASURES,
             failed.alias("base_failed"),
-            (~failed & (100 * removed <= limits.removed_percent * words)).alias("kept"),
+            (~failed & ~depleted).alias("kept"),
             places.alias("removed_lines"),
             removed.alias("removed_words"),
             _without_lines(F.col("text"), places).alias("text"),

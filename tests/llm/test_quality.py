@@ -1,6 +1,7 @@
 """Quality rules and importance resampling. The junk texts are made up."""
 
 import math
+from collections import Counter
 from random import Random
 
 import pytest
@@ -41,6 +42,23 @@ def test_both_limits_apply_only_above_their_value(spark):
     assert {row.text for row in judged.collect()} == {"", "five", "two"}
 
 
+def test_removed_lines_and_verdicts_are_those_of_counting_in_plain_python(spark):
+    random = Random(12)
+    shared = [prose(random, random.randint(1, 30)) for _ in range(25)]
+    rows = [
+        (n, [prose(random, random.randint(30, 70)), *random.choices(shared, k=n % 4)], "ab"[n % 2]) for n in range(150)
+    ]
+    holders = Counter((host, line) for _, lines, host in rows for line in set(lines))
+    docs = frame(spark, [(n, "\n".join(lines), host) for n, lines, host in rows], "doc_id bigint, text string, source string")
+    judged, depleted = sorted(apply_quality_rules(docs).collect()), 0
+    for (_, lines, host), row in zip(rows, judged, strict=True):
+        rest = "\n".join(line for line in lines if holders[host, line] < 5)
+        enough = len(rest.split()) >= max(50, row.n_words / 2)
+        assert (row.text, row.kept) == (rest, enough and not row.base_failed)
+        depleted += not row.base_failed and row.n_words / 2 <= len(rest.split()) < 50
+    assert depleted > 3
+
+
 def test_the_report_shuffles_no_text(spark, sample_dir):
     assert "without_lines" not in physical_plan(quality_rule_report(spark, sample_dir))
 
