@@ -7,7 +7,8 @@ them, and the k highest log weights after Gumbel noise are a weighted sample wit
 
 A bag of n-grams cannot tell a phrase said a hundred times from a hundred phrases, so one further
 bucket stands for every 4-gram that its text uses more than twice. The paper weighs examples of one
-length; here a longer document weighs as an example that has the mean ratio of all its n-grams.
+length. Here the log ratio of a document with n n-grams is tempered by 1 / (1 + n / 512), whatever n is,
+so that the noise of the target model does not add up against long ones.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def _log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             features, text_of = _features(batch["text"], len(ratios))
             sums = np.bincount(text_of, ratios[features], len(batch))
             counts = np.bincount(text_of, minlength=len(batch))
-            weights = pa.array(sums / np.maximum(1, counts / _EXAMPLE_NGRAMS), mask=counts == 0)
+            weights = pa.array(sums / (1 + counts / _EXAMPLE_NGRAMS), mask=counts == 0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
     return docs.mapInArrow(weigh, "doc_id long, log_weight double")
@@ -110,7 +111,8 @@ def resample_by_importance(
     One row per document (see ``one_per_id``): ``doc_id``, ``log_weight``, its place ``draw_no`` in
     the draw, and ``kept``. The noise depends only on ``seed`` and the ID, which also breaks ties.
     Documents without a token have no weight, come last and are never kept. Without any target
-    text, all others weigh 1.
+    text, all others weigh 1. Long texts are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     docs = one_per_id(docs)
     noise = F.xxhash64("doc_id", F.lit(seed))
