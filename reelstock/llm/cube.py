@@ -5,12 +5,12 @@ The method is that of Deville and Tillé, "Efficient balanced sampling: the cube
 constraints, the expected number of units and their expected total size, until at most two units
 are undecided. As in Chauvet's stratified variant (Survey Methodology 2009), blocks fly by
 themselves and pool what they leave undecided, so a stratum of any size shrinks 128-fold per level.
+Its last flight stops at sixteen units, all of whose roundings the landing weighs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from reelstock.workspace import materialize_measured
 
 BLOCK_UNITS = 256
+LANDING_UNITS = 16
+_LANDING_SLACK = 0.01
 _TOLERANCE = 1e-9
 
 
@@ -35,13 +37,13 @@ def _null_direction(sizes: np.ndarray) -> np.ndarray | None:
     return None
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Drive all but at most two ``chances`` to 0 or 1, keeping each one's mean and both totals.
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = 0) -> np.ndarray:
+    """Drive all ``chances`` but two, or ``leave``, to 0 or 1, keeping each one's mean and both totals.
 
     Earlier units are decided first, so the largest should lead and leave small ones to the landing.
     """
     chances = chances.copy()
-    while len(live := np.flatnonzero((chances > _TOLERANCE) & (chances < 1 - _TOLERANCE))):
+    while len(live := np.flatnonzero((chances > _TOLERANCE) & (chances < 1 - _TOLERANCE))) > leave:
         if (direction := _null_direction(sizes[live])) is None:
             break
         now, speed = chances[live], np.abs(direction)
@@ -54,13 +56,25 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return decided
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the few undecided ``chances`` so as to miss the size least, and then the count."""
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
+    """Round the few undecided ``chances``, by a draw among the roundings that keep both totals best.
+
+    Those miss the count by less than two, and the size by at most 1% of the undecided size or else as
+    little as any. Each is as likely as under independent draws. Balance thus goes before fairness
+    here: a unit too large for any balanced rounding is not drawn, whatever its chance.
+    """
     live = np.flatnonzero(chances % 1)
-    moves = np.array(list(product((0.0, 1.0), repeat=len(live)))) - chances[live]
+    # One row per rounding, whose number has a bit for each unit: its misses and its log probability.
+    outcomes = np.zeros((1, 3))
+    for chance, size in zip(chances[live], sizes[live]):
+        down, up = ([move, move * size, np.log1p(-abs(move))] for move in (-chance, 1 - chance))
+        outcomes = np.concatenate([outcomes + down, outcomes + up])
+    misses = np.where(abs(outcomes[:, 0]) < 2 - 1e-6, abs(outcomes[:, 1]), np.inf)
+    (balanced,) = (misses <= max(misses.min(), _LANDING_SLACK * chances[live] @ sizes[live]) + 1e-6).nonzero()
+    noise = np.random.default_rng(random).gumbel(size=len(balanced))
     landed = chances.copy()
-    landed[live] += min(moves, key=lambda move: (abs(move @ sizes[live]), abs(move.sum())))
-    return landed.round()
+    landed[live] = balanced[np.argmax(outcomes[balanced, 2] + noise)] >> np.arange(len(live)) & 1
+    return landed
 
 
 def balanced_sample(units: DataFrame, seed: int = 0, block_units: int = BLOCK_UNITS) -> DataFrame:
@@ -77,9 +91,9 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_units: int = BLOCK_UN
         block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
         sizes, blocks = block["size"].to_numpy().astype(float), block["_blocks"][0].as_py()
         random = np.random.default_rng([seed % 2**64, blocks, block["doc_id"][0].as_py() % 2**64])
-        chances = fly(block["chance"].to_numpy(), sizes, random)
+        chances = fly(block["chance"].to_numpy(), sizes, random, LANDING_UNITS if blocks == 1 else 0)
         if blocks == 1:
-            chances = land(chances, sizes)
+            chances = land(chances, sizes, random)
         return block.set_column(block.column_names.index("chance"), "chance", [chances])
 
     undecided = F.col("chance") % 1 != 0

@@ -82,7 +82,8 @@ def mix_sources(
     (see ``one_per_id``): ``doc_id``, ``source``, its ``size`` in words, its source's ``source_size``
     and ``target``, ``copies``, at most ``max_epochs``, and the words ``taken``. Documents are taken
     whole, so a source misses its target by at most half of one document. Null is a source like any
-    other, and a document without words is not taken.
+    other, and a document without words is not taken. Long texts count in full, equal sizes are ordered
+    by ID, other columns are ignored, and an empty table gives no rows.
     """
     sizes = materialize(
         one_per_id(docs, "source").mapInArrow(_sizes, "doc_id long, source string, size long"), "sizes"

@@ -45,6 +45,25 @@ def test_the_sample_sources_come_near_their_targets(spark, sample_dir, awkward_c
         assert_balanced(source_mix(spark, data_dir).collect())
 
 
+def test_small_sources_come_as_near_as_trying_every_subset(spark, data_root):
+    by_source = defaultdict(list)
+    for row in source_mix(spark, f"{data_root}/sf0.001").collect():
+        by_source[row.source].append(row)
+    for docs in by_source.values():
+        target, total = docs[0].target, docs[0].source_size
+        reachable = {target // total * total}
+        for row in docs:
+            reachable |= {words + row.size for words in reachable}
+        least_miss = min(abs(words - target) for words in reachable)
+        assert abs(sum(row.taken for row in docs) - target) <= max(0.05 * target, least_miss + 1e-6)
+
+
+def test_the_landing_is_fair_among_units_of_like_size():
+    random, sizes = np.random.default_rng(1), np.arange(100.0, 110)
+    landed = np.array([land(np.full(10, 0.3), sizes, random) for _ in range(2000)])
+    assert np.abs(landed.mean(axis=0) - 0.3).max() < 0.06
+
+
 def test_a_hot_source_is_balanced_through_several_levels_however_it_is_partitioned(many_tasks):
     random = Random(8)
     rows = [
