@@ -3,6 +3,9 @@
 A word's substrings are exploded and joined to the piece table, which gives the edges of its
 lattice. The edges are grouped by word, and a higher-order aggregate runs Viterbi over them.
 Costs are relative to spelling a word byte by byte, so single bytes need no edges.
+
+A long word is folded stretch by stretch. After each, whatever all paths that can still be extended have
+in common is final and is set aside, so the paths stay short however long the word is.
 """
 
 from __future__ import annotations
@@ -15,13 +18,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstock.llm.piece_model import LONGEST_WORD, PieceModel
+from reelstock.functions.binding import let
+from reelstock.llm.piece_model import GAP_BITS, PieceModel
 from reelstock.session import shuffle_tasks
 
+SHORT_WORD_BYTES = 1 << GAP_BITS
+
 _WORDS_PER_TASK = 40_000
+_STRETCH_BYTES = 64
 # More than there are pieces or ranks in any model.
 _ID_RANGE = 1 << 23
-_FIRST_PIECE = _ID_RANGE * LONGEST_WORD
+
+
+class _Entries(NamedTuple):
+    """Merges and pieces as numbers of one ``kind``: a rank, followed by a place in so many ``bits``."""
+
+    kind: str
+    bits: int
+
+    def of(self, rank: Column, place: Column | int = 0) -> Column:
+        return F.shiftleft(rank.cast(self.kind), self.bits) + place
+
+    def rank(self, entry: Column) -> Column:
+        return F.shiftright(entry, self.bits)
+
+    def place(self, entry: Column) -> Column:
+        return entry % (1 << self.bits)
+
+
+_SHORT, _LONG = _Entries("int", GAP_BITS), _Entries("long", 32)
 
 
 class _Paths(NamedTuple):
@@ -34,91 +59,163 @@ class _Paths(NamedTuple):
     empty: Column
     extend: Callable[[Column, Column], Column]
     entries: Callable[[Column], Column]
+    without: Callable[[Column, Column], Column]
 
 
 def _with_edge(entries: Column, edge: Column) -> Column:
     return F.sort_array(F.concat(entries, F.transform(edge["entries"], lambda entry: entry + edge["start"])))
 
 
-def _bpe_paths() -> _Paths:
+def _bpe_paths(numbers: _Entries) -> _Paths:
     """A last entry above all others makes any merge better than none."""
-    last = 2**31 - 1
-    return _Paths(F.array(F.lit(last)), _with_edge, lambda path: F.array_remove(path, last))
+    last = (2 * _ID_RANGE << numbers.bits) - 1
+    return _Paths(F.array(F.lit(last)), _with_edge, lambda path: F.array_remove(path, last), F.array_except)
 
 
-def _unigram_paths() -> _Paths:
+def _unigram_paths(numbers: _Entries) -> _Paths:
     def extend(path: Column, edge: Column) -> Column:
         loss = path["loss"] + edge["loss"]
         return F.struct(loss.alias("loss"), _with_edge(path["entries"], edge).alias("entries"))
 
-    empty = F.struct(F.lit(0.0), F.array()).cast("struct<loss: double, entries: array<int>>")
-    return _Paths(empty, extend, lambda path: path["entries"])
+    def without(path: Column, entries: Column) -> Column:
+        return F.struct(path["loss"].alias("loss"), F.array_except(path["entries"], entries).alias("entries"))
 
+    empty = F.struct(F.lit(0.0), F.array()).cast(f"struct<loss: double, entries: array<{numbers.kind}>>")
+    return _Paths(empty, extend, lambda path: path["entries"], without)
 
-def _viterbi(edges: Column, paths: _Paths, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` of the entries of the best path through edges that are sorted by their end.
 
-    The state holds the best path to each place that is ``settled``, and the ``leading`` one, which
-    also reaches every later place by single bytes.
+def _frontier(settled: Column, leading: Column) -> Column:
+    """The best path to each place that is ``settled``, and the ``leading`` one.
+
+    That also reaches every later place by single bytes.
     """
+    return F.struct(settled.alias("settled"), leading.alias("leading"))
+
 
-    def state_of(settled: Column, leading: Column) -> Column:
-        return F.struct(settled.alias("settled"), leading.alias("leading"))
+def _viterbi(edges: Column, paths: _Paths, frontier: Column, first_place: Column) -> Column:
+    """A frontier that begins at ``first_place``, after more edges, which are sorted by their end."""
 
     def relax(state: Column, edge: Column) -> Column:
         settled, leading = state["settled"], state["leading"]
-        passed = edge["end"] - F.size(settled)
-        return state_of(
+        passed = edge["end"] - first_place - F.size(settled)
+        before_edge = F.coalesce(F.get(settled, edge["start"] - first_place), leading)
+        return _frontier(
             F.when(passed > 0, F.concat(settled, F.array_repeat(leading, passed))).otherwise(settled),
-            F.least(leading, paths.extend(F.coalesce(F.get(settled, edge["start"]), leading), edge)),
+            F.least(leading, paths.extend(before_edge, edge)),
         )
 
-    initial = state_of(F.array(paths.empty), paths.empty)
-    return F.aggregate(edges, initial, relax, lambda state: finish(paths.entries(state["leading"])))
+    return F.aggregate(edges, frontier, relax)
+
+
+def _viterbi_in_stretches(stretches: Column, paths: _Paths, longest_piece: int) -> Column:
+    """The entries of the best path through an array of arrays of edges."""
+
+    def state_of(frontier: Column, first_place: Column, final: Column) -> Column:
+        return F.struct(frontier.alias("frontier"), first_place.alias("first_place"), final.alias("final"))
+
+    def advance(state: Column, edges: Column) -> Column:
+        def set_aside(frontier: Column) -> Column:
+            out_of_reach = F.greatest(F.size(frontier["settled"]) - longest_piece, F.lit(0))
+            live, leading = F.slice(frontier["settled"], out_of_reach + 1, longest_piece), frontier["leading"]
+
+            def without(common: Column) -> Column:
+                rest = F.transform(live, lambda path: paths.without(path, common))
+                return state_of(
+                    _frontier(rest, paths.without(leading, common)),
+                    state["first_place"] + out_of_reach,
+                    F.array_append(state["final"], common),
+                )
+
+            def shared(common: Column, path: Column) -> Column:
+                return F.array_intersect(common, paths.entries(path))
+
+            return F.aggregate(live, paths.entries(leading), shared, without)
 
+        return let(_viterbi(edges, paths, state["frontier"], state["first_place"]), set_aside)
 
-def _ids(word: Column, entries: Column, byte_ids: list[int]) -> Column:
+    def finish(state: Column) -> Column:
+        return F.concat(F.flatten(state["final"]), paths.entries(state["frontier"]["leading"]))
+
+    nothing = F.array().cast("array<array<long>>")
+    initial = state_of(_frontier(F.array(paths.empty), paths.empty), F.lit(0), nothing)
+    return F.aggregate(stretches, initial, advance, finish)
+
+
+def _ids(word: Column, entries: Column, numbers: _Entries, byte_ids: list[int]) -> Column:
     """The IDs of a path's pieces and of the bytes between them, in order."""
 
     def placed_piece(entry: Column) -> Column:
-        return entry % LONGEST_WORD * _ID_RANGE + ((entry - _FIRST_PIECE) / LONGEST_WORD).cast("int")
+        return (numbers.place(entry) - 1) * _ID_RANGE + numbers.rank(entry)
 
     def placed_byte(place: Column) -> Column:
-        byte = F.conv(F.hex(F.substring(word, place + 1, 1)), 16, 10).cast("int")
+        byte = F.conv(F.hex(F.substring(word, place.cast("int") + 1, 1)), 16, 10).cast("int")
         return place * _ID_RANGE + F.lit(byte_ids)[byte]
 
-    covered = F.transform(entries, lambda entry: entry % LONGEST_WORD)
-    lone_bytes = F.array_except(F.sequence(F.lit(0), F.length(word) - 1), covered)
-    pieces = F.filter(entries, lambda entry: entry >= _FIRST_PIECE)
+    places = F.sequence(F.lit(0).cast(numbers.kind), F.length(word).cast(numbers.kind) - 1)
+    lone_bytes = F.array_except(places, F.transform(entries, numbers.place))
+    pieces = F.filter(entries, lambda entry: numbers.rank(entry) >= _ID_RANGE)
     placed = F.concat(F.transform(pieces, placed_piece), F.transform(lone_bytes, placed_byte))
-    return F.transform(F.sort_array(placed), lambda entry: entry % _ID_RANGE)
+    return F.transform(F.sort_array(placed), lambda entry: (entry % _ID_RANGE).cast("int"))
 
 
-def segment_words(words: DataFrame, model: PieceModel, word_count: int) -> DataFrame:
-    """Add ``ids`` to rows with a distinct binary ``word`` of 1 to ``LONGEST_WORD`` bytes.
+def _longest_piece(model: PieceModel) -> int:
+    return pc.max(pc.binary_length(model.pieces["piece"])).as_py() or 2
 
-    The words are dealt to tasks once, by their number ``word_count``, and sorted there. Their edges
-    are thus made in the order in which they are grouped, and none is shuffled.
-    """
-    spark = words.sparkSession
-    entries = F.array_append("merges", _FIRST_PIECE + F.col("id") * LONGEST_WORD)
+
+def _edges(rows: DataFrame, ends: Column, skipped: Column, model: PieceModel, numbers: _Entries) -> DataFrame:
+    """A row per piece that ends at one of ``ends``. The ``word`` may lack its first, ``skipped`` bytes."""
+    spark, start, end = rows.sparkSession, F.col("start"), F.col("end")
+    merges = F.transform("merges", lambda merge: numbers.of(_SHORT.rank(merge), _SHORT.place(merge)))
+    entries = F.array_append(merges, numbers.of(_ID_RANGE + F.col("id")))
     pieces = spark.createDataFrame(model.pieces).select("piece", "loss", entries.alias("entries"))
     # The empty substring after a word's first byte is an edge that changes nothing but keeps the word.
     pieces = pieces.union(spark.range(1).select(F.lit(b""), F.lit(0.0), F.array()))
-    longest_piece = pc.max(pc.binary_length(model.pieces["piece"])).as_py() or 2
-
-    word, start, end = F.col("word"), F.col("start"), F.col("end")
-    earliest = F.greatest(end - longest_piece, F.lit(0))
-    starts = F.when(end > 1, F.sequence(earliest, end - 2)).otherwise(F.array(end))
-    paths, costs = (_bpe_paths(), []) if model.is_bpe else (_unigram_paths(), ["loss"])
-    edges = F.sort_array(F.collect_list(F.struct(end, start, "entries", *costs)))
+    earliest = F.greatest(end - _longest_piece(model), F.lit(0))
     return (
-        words.repartition(max(shuffle_tasks(spark), math.ceil(word_count / _WORDS_PER_TASK)), word)
-        .sortWithinPartitions(word)
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
-        .withColumn("start", F.explode(starts))
-        .withColumn("piece", F.substring(word, start + 1, end - start))
+        rows.withColumn("end", F.explode(ends))
+        .withColumn("start", F.explode(F.when(end > 1, F.sequence(earliest, end - 2)).otherwise(F.array(end))))
+        .withColumn("piece", F.substring("word", start - skipped + 1, end - start))
         .join(F.broadcast(pieces), "piece")
-        .groupBy(words.columns)
-        .agg(_viterbi(edges, paths, lambda entries: _ids(word, entries, model.byte_ids)).alias("ids"))
     )
+
+
+def _sorted_edges(model: PieceModel) -> Column:
+    costs = [] if model.is_bpe else ["loss"]
+    return F.sort_array(F.collect_list(F.struct("end", "start", "entries", *costs)))
+
+
+def segment_words(words: DataFrame, model: PieceModel, word_count: int) -> DataFrame:
+    """Add ``ids`` to rows with a distinct binary ``word`` of 1 to ``SHORT_WORD_BYTES`` bytes.
+
+    The words are dealt to tasks once, by their number ``word_count``, and sorted there. Their edges
+    are thus made in the order in which they are grouped, and none is shuffled.
+    """
+    word, paths = F.col("word"), (_bpe_paths if model.is_bpe else _unigram_paths)(_SHORT)
+    tasks = max(shuffle_tasks(words.sparkSession), math.ceil(word_count / _WORDS_PER_TASK))
+    dealt = words.repartition(tasks, word).sortWithinPartitions(word)
+    reached = _viterbi(_sorted_edges(model), paths, _frontier(F.array(paths.empty), paths.empty), F.lit(0))
+    ids = let(paths.entries(reached["leading"]), lambda entries: _ids(word, entries, _SHORT, model.byte_ids))
+    edges = _edges(dealt, F.sequence(F.lit(1), F.length(word)), F.lit(0), model, _SHORT)
+    return edges.groupBy(words.columns).agg(ids.alias("ids"))
+
+
+def segment_long_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The same for words of any length. An edge carries only the hash of its word."""
+    word, paths = F.col("word"), (_bpe_paths if model.is_bpe else _unigram_paths)(_LONG)
+    first_end, size, longest_piece = F.col("first_end"), F.col("size"), _longest_piece(model)
+    skipped = F.greatest(first_end - longest_piece, F.lit(0))
+    keyed = words.withColumns({"key": F.xxhash64(word), "size": F.length(word)})
+    dealt = keyed.repartition(shuffle_tasks(words.sparkSession), "key")
+    stretches = dealt.withColumn("first_end", F.explode(F.sequence(F.lit(1), size, F.lit(_STRETCH_BYTES))))
+    stretches = stretches.withColumn("word", F.substring(word, skipped + 1, longest_piece + _STRETCH_BYTES))
+    ends = F.sequence(first_end, F.least(first_end + _STRETCH_BYTES - 1, size))
+    in_order = F.sort_array(F.collect_list(F.struct(first_end, "edges")))["edges"]
+    best = (
+        _edges(stretches, ends, skipped, model, _LONG)
+        .groupBy("key", first_end)
+        .agg(_sorted_edges(model).alias("edges"))
+        .groupBy("key")
+        .agg(_viterbi_in_stretches(in_order, paths, longest_piece).alias("best"))
+    )
+    ids = let(word, lambda whole: _ids(whole, F.col("best"), _LONG, model.byte_ids))
+    return dealt.join(best, "key").select(*words.columns, ids.alias("ids"))

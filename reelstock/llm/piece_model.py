@@ -22,8 +22,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE_MARK = "▁"
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
-# A merge is one number: its rank times this, plus the place in the word of the gap that it closes.
-LONGEST_WORD = 128
+# A merge is one number: its rank, and then in so many bits the place of the gap that it closes.
+GAP_BITS = 7
 
 _Kind = ModelProto.SentencePiece
 _UNKNOWN_PENALTY = 10.0
@@ -39,7 +39,6 @@ class PieceModel:
     ``pieces`` lists those of two or more bytes that text can become, with their costs less those of
     their bytes, which have the ``byte_ids``. ``surfaces`` holds the bytes of every ID. ``joined``
     tells for each pair of bytes whether any piece holds it; elsewhere a text may be cut into words.
-    ``word_model`` is the model file without the space that it puts before a text.
     """
 
     is_bpe: bool
@@ -48,7 +47,6 @@ class PieceModel:
     surfaces: pa.Array
     joined: np.ndarray
     adds_space: bool
-    word_model: bytes
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
@@ -61,9 +59,9 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         if not options:
             return None
         rank, at = min(options)
-        merges.append(rank * LONGEST_WORD + places.pop(at + 1))
+        merges.append((rank << GAP_BITS) + places.pop(at + 1))
         symbols[at] += symbols.pop(at + 1)
-    if merges != sorted(merges, key=lambda merge: merge // LONGEST_WORD):
+    if merges != sorted(merges, key=lambda merge: merge >> GAP_BITS):
         raise ValueError(f"The piece {piece!r} ranks before one of its parts, which BPE training never does.")
     return merges
 
@@ -94,6 +92,8 @@ def _surface(entry: ModelProto.SentencePiece, unknown: str) -> bytes:
 
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a model file, by default the 32,000-piece one in the folder that ``TOKENIZER_DIR`` names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL_FILE}.")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     proto = ModelProto.FromString(file.read_bytes())
     _check_supported(proto)
@@ -119,7 +119,6 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     joined[:, 0x80:0xC0] = True
     for pair in {pair for piece in costs for pair in pairwise(piece)}:
         joined[pair] = True
-    adds_space, proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.add_dummy_prefix, False
     byte_ids, byte_losses, _ = zip(*(costs.pop(bytes([byte])) for byte in range(256)))
     pieces = [
         {
@@ -136,6 +135,5 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         byte_ids=list(byte_ids),
         surfaces=pa.array(surfaces),
         joined=joined.ravel(),
-        adds_space=adds_space,
-        word_model=proto.SerializeToString(),
+        adds_space=proto.normalizer_spec.add_dummy_prefix,
     )

@@ -17,16 +17,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
 from reelstock.llm.arrays import Batches, binary_array, flat_bytes, flat_lists, list_array, text_slices
 from reelstock.llm.corpus import load_corpus_table
-from reelstock.llm.lattice import segment_words
-from reelstock.llm.piece_model import LONGEST_WORD, SPACE_MARK, PieceModel, load_piece_model
+from reelstock.llm.lattice import SHORT_WORD_BYTES, segment_long_words, segment_words
+from reelstock.llm.piece_model import SPACE_MARK, PieceModel, load_piece_model
 from reelstock.llm.tokens import Tokens
 from reelstock.operators.skew import find_hot_keys, salted_join
-from reelstock.workspace import materialize, materialize_counted
+from reelstock.workspace import materialize, materialize_measured
 
 BROADCAST_BYTES = 128 << 20
 
@@ -60,13 +59,22 @@ def _word_counts(rows: DataFrame, splitter: _Splitter) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, _COUNTED_BYTES):
             words = splitter.split(batch["text"])
-            counted = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-            yield counted.filter(pc.less_equal(pc.binary_length(words.vocabulary), LONGEST_WORD))
+            yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
     counted = rows.select("text").mapInArrow(count, "word binary, uses long")
     return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
+def _lexicon(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The words with their ``ids``."""
+    is_long = F.length("word") > SHORT_WORD_BYTES
+    words, counts = materialize_measured(words, "words", short=F.count_if(~is_long), long=F.count_if(is_long))
+    lexicon = segment_words(words.where(~is_long), model, counts["short"])
+    if counts["long"]:
+        lexicon = lexicon.union(segment_long_words(words.where(is_long), model))
+    return materialize(lexicon, "lexicon")
+
+
 def _broadcast_frequent(lexicon: DataFrame, model: PieceModel, limit: int) -> tuple[
     Broadcast, DataFrame | None
 ]:
@@ -105,8 +113,7 @@ def _rare_words(text: Column, splitter: _Splitter, frequent: Broadcast) -> Colum
         found = []
         for part in text_slices([pa.record_batch({"text": texts})]):
             words = splitter.split(part["text"])
-            in_lattice = pc.less_equal(pc.binary_length(words.vocabulary), LONGEST_WORD)
-            is_rare = pc.and_(_places(words.vocabulary, frequent.value[0]).is_null(), in_lattice)
+            is_rare = _places(words.vocabulary, frequent.value[0]).is_null()
             (rare,) = is_rare.to_numpy(zero_copy_only=False)[words.codes].nonzero()
             found.append(
                 list_array(words.vocabulary.take(words.codes[rare]), rare.searchsorted(words.bounds))
@@ -118,18 +125,12 @@ def _rare_words(text: Column, splitter: _Splitter, frequent: Broadcast) -> Colum
 
 def _assembler(model: PieceModel, frequent: Broadcast) -> Callable[[pa.RecordBatch], pa.Array]:
     """What strings together each text's words, whose IDs are broadcast or in its ``fetched`` list."""
-    splitter, word_model = _Splitter(model.joined, model.adds_space), model.word_model
+    splitter = _Splitter(model.joined, model.adds_space)
 
     def assemble(batch: pa.RecordBatch) -> pa.Array:
         hashes, frequent_ids = frequent.value
         fetched_words, fetched_ids = batch["fetched"].flatten().flatten()
         words = splitter.split(batch["text"])
-        is_overlong = pc.greater(pc.binary_length(words.vocabulary), LONGEST_WORD)
-        if len(overlong := words.vocabulary.filter(is_overlong)):
-            library = SentencePieceProcessor(model_proto=word_model)
-            overlong_ids = [library.encode(word.decode()) for word in overlong.to_pylist()]
-            fetched_words = pa.concat_arrays([fetched_words, overlong])
-            fetched_ids = pa.concat_arrays([fetched_ids, pa.array(overlong_ids, fetched_ids.type)])
         by_word = pc.coalesce(
             fetched_ids.take(pc.index_in(words.vocabulary, fetched_words)).cast(_IDS),
             frequent_ids.take(_places(words.vocabulary, hashes)).cast(_IDS),
@@ -174,14 +175,13 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
     """Encode every row, repeats and null IDs included: ``doc_id``, ``n_tokens``, ``ids`` and ``round_trips``.
 
     The IDs are those of the SentencePiece library, without start and end marks, and ``round_trips``
-    tells whether they decode to the text. Null and empty texts have no IDs. A fold's cost grows
-    faster than its word, so the library itself segments the rare runs of more than ``LONGEST_WORD``
-    bytes in which no cut is safe.
+    tells whether they decode to the text. Null and empty texts have no IDs. Texts and words of any
+    length go through the lattice; of equally good paths, that with the earliest merges wins. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     splitter = _Splitter(model.joined, model.adds_space)
-    words, word_count = materialize_counted(_word_counts(rows, splitter), "words")
-    lexicon = materialize(segment_words(words, model, word_count), "lexicon")
+    lexicon = _lexicon(_word_counts(rows, splitter), model)
     frequent, rare = _broadcast_frequent(lexicon, model, broadcast_bytes)
     assemble, decoded = _assembler(model, frequent), _decoder(model)
 

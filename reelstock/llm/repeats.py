@@ -194,7 +194,8 @@ def remove_repeats(
     All occurrences go, in the same document or another, overlapping or not. One row per document
     (see ``one_per_id``): ``doc_id``, ``n_bytes``, the longest removed ``spans`` in bytes with their
     ends excluded, and the ``kept`` bytes, where a span may have cut a character. Null counts as
-    empty. ``crowded_fragments`` only steers the work: a key with more is split window by window.
+    empty, texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows. ``crowded_fragments`` only steers the work: a key with more is split window by window.
     """
     if not 2 <= window <= 1 << 20:
         raise ValueError("The window must be from 2 bytes to 1 MiB long.")
