@@ -4,6 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 folder and read back as the next stage's ``docs``, so a lost executor costs at most one stage's work.
 All stages but the last return the columns of ``documents`` and ignore any others. Up to the mix,
 rows without a ``doc_id`` go and rows that share one count as one document; empty in is empty out.
+Every stage reads texts of any length whole.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from reelstock.llm.corpus import DOCUMENT_COLUMNS, keep_documents, load_corpus_table, one_per_id
 from reelstock.llm.importance import resample_by_importance, well_rated
-from reelstock.llm.jaccard import jaccard_join
+from reelstock.llm.jaccard import jaccard_groups
 from reelstock.llm.mixing import mix_sources, repeat_documents
 from reelstock.llm.personal_data import mask_personal_data
 from reelstock.llm.piece_model import load_piece_model
 from reelstock.llm.pieces import encode
+from reelstock.llm.secret_scan import CREDENTIALS
 from reelstock.session import build_session
-from reelstock.workspace import materialize
+from reelstock.workspace import store_table, table_folder, temporary_tables
 
 _DETAILS = DOCUMENT_COLUMNS[2:]
 
@@ -37,12 +39,16 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest ID of each group of linked documents. Blank texts link with nothing and stay."""
     docs = one_per_id(docs, *_DETAILS)
-    return keep_documents(docs, jaccard_join(docs).where(F.col("doc_id") == F.col("component_id")))
+    return keep_documents(docs, jaccard_groups(docs).where(F.col("doc_id") == F.col("component_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as ``[EMAIL]`` and count ``n_chars`` anew. Null stays null."""
-    return mask_personal_data(docs, *_DETAILS).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and credentials by markers such as ``[EMAIL]``, and count ``n_chars`` anew.
+
+    Null stays null, and findings that overlap share the first one's marker.
+    """
+    masked = mask_personal_data(docs, *_DETAILS, further=CREDENTIALS)
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
-    docs = load_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the ``documents`` of a data folder. Only the last one's table stays."""
+    # A missing model should fail now, not after four stages.
+    load_piece_model()
+    docs, result = load_corpus_table(spark, sf_dir), table_folder(spark, "training-mix")
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            path = result if name == STAGES[-1][0] else table_folder(spark, name)
+            with temporary_tables(spark):
+                docs = store_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
