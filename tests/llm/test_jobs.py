@@ -140,9 +140,10 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, sample_dir):
     assert sum((row["doc_id"] in kept) == row["quality"] for row in labels) >= 0.98 * len(labels)
     assert ids_of(unique) == sorted({row.component_id for row in jaccard.jaccard_join(tables[1]).collect()})
     assert len(unique) < len(selected) and ids_of(masked) == ids_of(unique)
+    detectors = (*personal_data.DETECTORS, *secret_scan.CREDENTIALS)
     for before, after in zip(sorted(unique), sorted(masked)):
-        assert not detect(after.text, personal_data.DETECTORS) and after.n_chars == len(after.text)
-        assert (before == after) != bool(detect(before.text, personal_data.DETECTORS))
+        assert not detect(after.text, detectors) and after.n_chars == len(after.text)
+        assert (before == after) != bool(detect(before.text, detectors))
     words_before, words_after = (sum(len(row.text.split()) for row in rows) for rows in (masked, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.01) and set(mixed) <= set(masked)
     decoded = tables[-1].select("doc_id", pieces.decode(F.col("ids"), load_piece_model()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+import corpus_pipeline
 from reelstock.llm.lattice import segment_words
 from reelstock.llm.piece_model import DEFAULT_MODEL_FILE, load_piece_model
 from reelstock.llm.pieces import BROADCAST_BYTES, decode, encode, piece_ids
@@ -36,7 +37,8 @@ def hard_texts(library) -> list:
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, len(library))]
     return [
         *ODD_TEXTS,
-        *("<s> <unk> <0x41> a▁b ▁", "ab" * 40_000, " " * 300 + "x", "é" * 70),
+        *("<s> <unk> <0x41> a▁b ▁", "ab" * 40_000, " " * 300 + "x", "é" * 70, "=" * 200, "🜁" * 99 + "é"),
+        *("".join(random.choices(letters, k=size)) for letters in ("ACGT", "aeht") for size in (127, 128, 3000)),
         *(character * length + end for character in " a=-." for length in range(1, 40) for end in ("", "b")),
         *("".join(random.choices(pieces, k=8)) for _ in range(600)),
         *("".join(random.choices("aaeehtn   \n\r\t.;é中🜁\x00", k=30)) for _ in range(600)),
@@ -84,6 +86,12 @@ def test_a_model_that_normalizes_is_refused(model_file, tmp_path):
         load_piece_model(f"{tmp_path}/lossy.model")
 
 
+def test_a_missing_model_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(None, "unread")
+
+
 def test_decoding_odd_ids(spark, model, library):
     word = library.encode("word")
     lists = [None, [], [1, *word, 2], [None, -5, 99_999, *word], [library.piece_to_id("<0xC3>")]]
