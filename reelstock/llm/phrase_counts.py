@@ -39,8 +39,8 @@ from reelstock.session import shuffle_tasks
 from reelstock.workspace import materialize, materialize_measured, table_folder
 
 UNKNOWN_LANGUAGE = "und"
-STRETCH_BYTES = 8 << 20
-BUCKET_WORDS = 4_000_000
+STRETCH_BYTES = 3 << 20
+BUCKET_WORDS = 1_500_000
 MAX_BITMAP_BITS = 1 << 29
 
 _BITS_PER_FINGERPRINT = 32
