@@ -36,7 +36,9 @@ class ImpactLists:
     They are made from lists in order of number, whose entries have these ``bounds``.
     """
 
-    def __init__(self, doc_ids: np.ndarray, bounds: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
+    def __init__(
+        self, doc_ids: np.ndarray, bounds: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ) -> None:
         list_of = owners(bounds)
         self.doc_ids, self.sizes = doc_ids, np.diff(bounds)
         self.starts = bounds[:-1] + np.arange(len(self.sizes))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -267,7 +268,7 @@ def _link_tile(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": doc_ids, "other": roots, "links": links}).filter(links > 0)
 
 
-def _counted_links(parted: DataFrame, percent: int, tile_documents: int) -> DataFrame:
+def _counted_links(parted: DataFrame, percent: int) -> DataFrame:
     """Each linked ``node`` with its ``component`` and its number of ``links``, from all tiles."""
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     forests = _forests(parted, every_part, every_part, percent)
@@ -285,8 +286,13 @@ def _components(parted: DataFrame, percent: int, tile_documents: int) -> DataFra
     forests = _forests(parted, asked_by, asks, percent)
     known = materialize(connected_components(forests, forests).drop("component_size"), "known-components")
 
-    members = parted.where(parts > 2).drop("part", "parts").join(known.toDF("doc_id", "known"), "doc_id", "left")
-    further = _links_across(members.withColumn("known", F.coalesce("known", "doc_id")), percent, tile_documents)
+    members = (
+        parted.where(parts > 2)
+        .drop("part", "parts")
+        .join(known.toDF("doc_id", "known"), "doc_id", "left")
+        .withColumn("known", F.coalesce("known", "doc_id"))
+    )
+    further = _links_across(members, percent, tile_documents)
     if further is None or further.isEmpty():
         return known
     links = known.toDF("node", "other").union(further.drop("links"))
@@ -336,9 +342,11 @@ def _grouped(
     postings = _shared_postings(docs, width, totals["shingles"] or 0, crowded_documents)
     candidates, count = materialize_counted(_candidates(postings, originals, percent), "link-candidates")
     placed = _in_cells(candidates, count, tile_documents)
-    parts = materialize(placed.groupBy("cell").agg(F.ceil(_load(tile_documents)).alias("parts")), "cell-parts")
+    parts = materialize(
+        placed.groupBy("cell").agg(F.ceil(_load(tile_documents)).alias("parts")), "cell-parts"
+    )
     parted = salted_join(placed, parts, "cell", hot=find_hot_keys(placed, "cell", count))
-    linked = link(parted.withColumn("part", F.pmod(F.hash("doc_id"), "parts")), percent, tile_documents)
+    linked = link(parted.withColumn("part", F.pmod(F.hash("doc_id"), "parts")), percent)
     classes = (
         originals.where(F.col("size") > 0)
         .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -366,7 +374,8 @@ def jaccard_groups(
     ``component_id``, the lowest ID that links lead to. Other columns are ignored. The last two
     parameters only steer the work.
     """
-    grouped = _grouped(docs, _components, width, percent, crowded_documents, tile_documents)
+    link = partial(_components, tile_documents=tile_documents)
+    grouped = _grouped(docs, link, width, percent, crowded_documents, tile_documents)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 

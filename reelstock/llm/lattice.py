@@ -173,7 +173,9 @@ def _edges(rows: DataFrame, ends: Column, skipped: Column, model: PieceModel, nu
     earliest = F.greatest(end - _longest_piece(model), F.lit(0))
     return (
         rows.withColumn("end", F.explode(ends))
-        .withColumn("start", F.explode(F.when(end > 1, F.sequence(earliest, end - 2)).otherwise(F.array(end))))
+        .withColumn(
+            "start", F.explode(F.when(end > 1, F.sequence(earliest, end - 2)).otherwise(F.array(end)))
+        )
         .withColumn("piece", F.substring("word", start - skipped + 1, end - start))
         .join(F.broadcast(pieces), "piece")
     )

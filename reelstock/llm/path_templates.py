@@ -60,12 +60,15 @@ def _segment(level: int, is_last: bool) -> Column:
 def _can_branch(paths: DataFrame, level: int, settings: TreeSettings) -> bool:
     """Whether any node has enough URLs to name a child, and paths that differ and go on below this level."""
     rest = _segment(level, is_last=True)
-    is_open = (F.sum("urls") >= settings.min_urls) & (F.min(rest) < F.max(rest)) & F.bool_or(rest.contains("/"))
+    differ, go_on = F.min(rest) < F.max(rest), F.bool_or(rest.contains("/"))
+    is_open = (F.sum("urls") >= settings.min_urls) & differ & go_on
     return not paths.groupBy(_EDGE[:2]).agg(is_open.alias("is_open")).where("is_open").isEmpty()
 
 
 def _descend(paths: DataFrame) -> DataFrame:
-    wildcards = F.concat(F.lit(WILDCARD), F.repeat(F.lit(f"/{WILDCARD}"), F.regexp_count("segment", F.lit("/"))))
+    wildcards = F.concat(
+        F.lit(WILDCARD), F.repeat(F.lit(f"/{WILDCARD}"), F.regexp_count("segment", F.lit("/")))
+    )
     step = F.concat(F.lit("/"), F.coalesce("branch", wildcards))
     return paths.withColumn("template", F.concat_ws("", "template", step)).drop("segment", "branch")
 
@@ -195,7 +198,8 @@ def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> Templ
         paths = paths.withColumn("segment", _segment(level, is_last))
         ended.append(paths.where(F.col("segment").isNull()).drop("segment"))
         paths = paths.where(F.col("segment").isNotNull())
-        edges, hot = materialize(_edges(paths, settings), "template-edges"), find_hot_keys(paths, _EDGE, count)
+        edges = materialize(_edges(paths, settings), "template-edges")
+        hot = find_hot_keys(paths, _EDGE, count)
         levels.append((edges, hot))
         paths = _descend(salted_join(paths, edges, _EDGE, "left", hot))
     templates = _summed(reduce(DataFrame.unionByName, [*ended, paths]), "host", "template")

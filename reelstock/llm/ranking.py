@@ -125,7 +125,8 @@ def build_list_index(docs: DataFrame, path: str | None = None, shard_bytes: int
     """
 
     def invert(batches: Batches) -> Batches:
-        for shard, part in enumerate(text_slices(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+        first_shard = TaskContext.get().partitionId() << 32
+        for shard, part in enumerate(text_slices(batches, shard_bytes), first_shard):
             yield from _invert(part, shard)
 
     path = path or table_folder(docs.sparkSession, "inverted-lists")
@@ -173,7 +174,8 @@ def _shard_hits(index: ListIndex, lists: DataFrame, asked: DataFrame, k: int, sc
         hits = [np.empty((3, 0), np.int64)]
         if len(own_lists) and len(request):
             rows, shard = whole_batch(own_lists), whole_batch(request)
-            (docs, bounds), (counts, _) = flat_numbers(rows["docs"], np.uint16), flat_numbers(rows["counts"], np.uint32)
+            docs, bounds = flat_numbers(rows["docs"], np.uint16)
+            counts, _ = flat_numbers(rows["counts"], np.uint32)
             doc_ids, lengths = (flat_numbers(shard[name], np.int64)[0] for name in ("doc_ids", "lengths"))
             impacts = scoring.impacts(counts, scoring.stretches(lengths, documents, total_length)[docs])
             impact_lists = ImpactLists(doc_ids, bounds, docs, impacts)
@@ -242,9 +244,13 @@ def rank_documents(
         packed = floored.groupBy("block").agg(
             F.collect_list(F.struct("query_id", "floor", "terms")).alias("queries")
         )
-        visits = index.shards.where(chosen).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        visits = index.shards.where(chosen).withColumn(
+            "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        )
         hot = find_hot_keys(visits, "block", index.shard_count, _SHARDS_PER_TASK)
-        lists = with_terms(index.lists.where(chosen).drop("holders"), terms.select("term", "block").distinct())
+        lists = with_terms(
+            index.lists.where(chosen).drop("holders"), terms.select("term", "block").distinct()
+        )
         return _shard_hits(index, lists, salted_join(visits, packed, "block", hot=hot), k, scoring)
 
     def best_of(hits: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def peak_entropy(run: str, window: int) -> float:
 def _mean_entropy(alphabet: str, length: int) -> float:
     """The mean entropy of random strings over a class of ASCII characters."""
     size = len(re.findall(f"[{alphabet}]", bytes(range(128)).decode()))
-    chances = {n: math.comb(length, n) * (size - 1) ** (length - n) / size**length for n in range(1, length + 1)}
+    chances = {
+        n: math.comb(length, n) * (size - 1) ** (length - n) / size**length for n in range(1, length + 1)
+    }
     return size * sum(chance * n / length * math.log2(length / n) for n, chance in chances.items())
 
 
@@ -108,7 +110,9 @@ def _random_runs(candidate: re.Match, classes: Sequence[CharacterClass]) -> Iter
             window = min(characters.window, len(run[0]))
             if (bits := peak_entropy(run[0], window)) >= threshold(characters, window):
                 reported.add(run.span())
-                yield {"kind": f"entropy_{characters.name}", "start": run.start(), "end": run.end(), "bits": bits}
+                yield {
+                    "kind": f"entropy_{characters.name}", "start": run.start(), "end": run.end(), "bits": bits
+                }
 
 
 def find_secrets(

@@ -51,14 +51,17 @@ def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
 def _with_shard(placed: DataFrame, matrix: DataFrame, shards: int) -> DataFrame:
     """Cut each partition by its line of the matrix: a binary search for a place among the line's sums."""
     start = F.array(F.lit(0).cast("long"))
-    cuts = F.aggregate("counts", start, lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more))
+    cuts = F.aggregate(
+        "counts", start, lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
+    )
     place, shard = F.col("place"), F.col("shard")
     was_counted = place < F.element_at("cuts", -1)
     rows = placed.join(matrix.select("partition", cuts.alias("cuts")), "partition", "left").withColumn(
         "shard", F.when(was_counted, 0).otherwise(F.raise_error("The table changed while it was sharded."))
     )
     for step in (1 << bit for bit in reversed(range((shards - 1).bit_length()))):
-        rows = rows.withColumn("shard", shard + F.when(F.get("cuts", shard + step) <= place, step).otherwise(0))
+        lies_beyond = F.get("cuts", shard + step) <= place
+        rows = rows.withColumn("shard", shard + F.when(lies_beyond, step).otherwise(0))
     return rows.drop("cuts")
 
 

@@ -51,8 +51,12 @@ def rank_all(rows: list[tuple], min_count: int, max_words: int, percent: int) ->
 
 def odd_rows() -> list[tuple]:
     random = Random(3)
-    texts = [prose(random, 60, 12).replace("wa ", random.choice(["wa, ", "WA\t ", "wa\r"])) for _ in range(150)]
-    texts += [*ODD_TEXTS, "New York City. new york", "la " * 9, "～ a;🎞 a", "É É\xa0é", "a b c d e f g", "?!"] * 16
+    texts = [
+        prose(random, 60, 12).replace("wa ", random.choice(["wa, ", "WA\t ", "wa\r"])) for _ in range(150)
+    ]
+    texts += [
+        *ODD_TEXTS, "New York City. new york", "la " * 9, "～ a;🎞 a", "É É\xa0é", "a b c d e f g", "?!"
+    ] * 16
     rows = [(("en", "de", None, "und", "")[n % 5], text) for n, text in enumerate(texts)]
     return [*rows, ("en", prose(random, 80_000, 40)), ("xx", "."), ("yy", "lone")]
 
@@ -72,7 +76,9 @@ def test_counts_are_exact(many_tasks, monkeypatch, steering):
 
 @pytest.mark.parametrize(("min_count", "max_words", "percent"), [(3, 5, 100), (6, 3, 60)])
 def test_ranks_scores_and_ties_are_exact(many_tasks, min_count, max_words, percent):
-    mined = mine_collocations(frame(many_tasks, odd_rows(), SCHEMA).coalesce(3), min_count, max_words, percent)
+    mined = mine_collocations(
+        frame(many_tasks, odd_rows(), SCHEMA).coalesce(3), min_count, max_words, percent
+    )
     assert sorted(tuples(mined)) == rank_all(odd_rows(), min_count, max_words, percent)
 
 
@@ -94,4 +100,6 @@ def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**13 + 1, 10**13 + 7, 3 * 10**13 + 3, 3 * 10**14 + 209 + n) for n in range(3)]
     table = frame(spark, rows, "a bigint, l bigint, r bigint, n bigint")
     scores = tuples(table.select(cohesion(*map(F.col, table.columns))))
-    assert sorted(scores) == [(1000 * a * n // (x * y),) for a, x, y, n in rows] == [(9999,), *[(10_000,)] * 2]
+    assert sorted(scores) == [
+        (1000 * a * n // (x * y),) for a, x, y, n in rows
+    ] == [(9999,), *[(10_000,)] * 2]

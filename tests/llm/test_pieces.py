@@ -38,7 +38,9 @@ def hard_texts(library) -> list:
     return [
         *ODD_TEXTS,
         *("<s> <unk> <0x41> a▁b ▁", "ab" * 40_000, " " * 300 + "x", "é" * 70, "=" * 200, "🜁" * 99 + "é"),
-        *("".join(random.choices(letters, k=size)) for letters in ("ACGT", "aeht") for size in (127, 128, 3000)),
+        *("".join(
+            random.choices(letters, k=size)
+        ) for letters in ("ACGT", "aeht") for size in (127, 128, 3000)),
         *(character * length + end for character in " a=-." for length in range(1, 40) for end in ("", "b")),
         *("".join(random.choices(pieces, k=8)) for _ in range(600)),
         *("".join(random.choices("aaeehtn   \n\r\t.;é中🜁\x00", k=30)) for _ in range(600)),

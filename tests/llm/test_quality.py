@@ -46,10 +46,14 @@ def test_removed_lines_and_verdicts_are_those_of_counting_in_plain_python(spark)
     random = Random(12)
     shared = [prose(random, random.randint(1, 30)) for _ in range(25)]
     rows = [
-        (n, [prose(random, random.randint(30, 70)), *random.choices(shared, k=n % 4)], "ab"[n % 2]) for n in range(150)
+        (
+            n, [prose(random, random.randint(30, 70)), *random.choices(shared, k=n % 4)], "ab"[n % 2]
+        ) for n in range(150)
     ]
     holders = Counter((host, line) for _, lines, host in rows for line in set(lines))
-    docs = frame(spark, [(n, "\n".join(lines), host) for n, lines, host in rows], "doc_id bigint, text string, source string")
+    docs = frame(spark, [
+        (n, "\n".join(lines), host) for n, lines, host in rows
+    ], "doc_id bigint, text string, source string")
     judged, depleted = sorted(apply_quality_rules(docs).collect()), 0
     for (_, lines, host), row in zip(rows, judged, strict=True):
         rest = "\n".join(line for line in lines if holders[host, line] < 5)

@@ -33,7 +33,9 @@ def exhaustive(texts: list, queries: dict, k: int) -> list[tuple]:
         asked, scored = terms(query).keys(), []
         for doc_id, tf in counts.items():
             m = 50 + 50 * tf.total() * size // total
-            if score := sum(weight[t] * (10**9 * tf[t] // (1000 * tf[t] + 20 * m)) for t in asked & tf.keys()):
+            if score := sum(
+                weight[t] * (10**9 * tf[t] // (1000 * tf[t] + 20 * m)) for t in asked & tf.keys()
+            ):
                 scored.append((-score, doc_id))
         hits += [(query_id, rank, doc, -loss) for rank, (loss, doc) in enumerate(sorted(scored)[:k], 1)]
     return hits
@@ -86,8 +88,11 @@ def test_a_stored_index_is_reopened_and_a_term_of_all_documents_finds_none(spark
     texts = [*["all"] * 600, "all but one"]
     build_list_index(documents(spark, texts), path := f"{tmp_path}/index")
     queries = {1: "all", 2: "all one"}
-    hits = rank_documents(open_list_index(spark, path), frame(spark, queries.items(), "query_id bigint, text string"))
-    assert tuples(hits) == exhaustive(texts, queries, 50) and [hit[:3] for hit in tuples(hits)] == [(2, 1, 600)]
+    hits = rank_documents(
+        open_list_index(spark, path), frame(spark, queries.items(), "query_id bigint, text string")
+    )
+    assert tuples(hits) == exhaustive(texts, queries, 50)
+    assert [hit[:3] for hit in tuples(hits)] == [(2, 1, 600)]
 
 
 def test_an_index_without_terms_has_no_hits(spark):

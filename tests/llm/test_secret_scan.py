@@ -83,8 +83,12 @@ def test_padding_hides_no_key_and_the_allow_list_hides_only_entropy(spark):
 
 def test_keys_shorter_than_their_window_are_found(spark):
     random = Random(7)
-    keys = ["".join(random.sample(letters, 16) * 2)[:size] for letters in ALPHABETS.values() for size in range(16, 24)]
-    keys += ["".join(random.choices(ALPHABETS["base64"], k=size)) for size in range(16, 24) for _ in range(30)]
+    keys = ["".join(
+        random.sample(letters, 16) * 2
+    )[:size] for letters in ALPHABETS.values() for size in range(16, 24)]
+    keys += [
+        "".join(random.choices(ALPHABETS["base64"], k=size)) for size in range(16, 24) for _ in range(30)
+    ]
     keys = [key for key in keys if re.search("[0-9]", key)]
     assert sum(map(bool, kinds_found(spark, keys))) >= 0.93 * len(keys) > 200
 
@@ -97,7 +101,9 @@ def test_a_listed_word_in_the_path_before_a_key_hides_nothing(spark):
 
 def test_added_spans_are_those_of_scoring_every_window_anew(spark):
     random = Random(8)
-    alphabets = [letters[-size:] + "0aA"[: size % 4] for letters in ALPHABETS.values() for size in (9, 16, 23, 64)]
+    alphabets = [
+        letters[-size:] + "0aA"[: size % 4] for letters in ALPHABETS.values() for size in (9, 16, 23, 64)
+    ]
     texts = ["".join(random.choices(random.choice(alphabets), k=random.randint(12, 60))) for _ in range(300)]
 
     def spans_of(text: str) -> set:

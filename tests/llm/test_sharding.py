@@ -38,7 +38,9 @@ def big(number: int):
 
 
 @pytest.mark.parametrize(
-    ("marked", "population", "drawn"), [(5, 12, 7), (400, 1000, 300), (2990, 3000, 1500), (0, 0, 0), (3, 9, 9)]
+    ("marked", "population", "drawn"), [
+        (5, 12, 7), (400, 1000, 300), (2990, 3000, 1500), (0, 0, 0), (3, 9, 9)
+    ]
 )
 def test_a_draw_has_the_hypergeometric_law(spark, marked, population, drawn):
     observed = draws(spark, hypergeometric(big(marked), big(population), big(drawn), F.col("id")), 8000)
@@ -66,12 +68,18 @@ def test_the_matrix_has_the_given_sums_and_the_spread_of_a_uniform_permutation(s
     rows = [(3 * n, 100 + 5 * n) for n in range(150)]
     total = sum(count for _, count in rows)
     targets = shard_sizes(total, 7)
-    matrix = dict(tuples(communication_matrix(frame(spark, rows, "partition int, count bigint"), 150, targets, 0)))
+    matrix = dict(
+        tuples(communication_matrix(frame(spark, rows, "partition int, count bigint"), 150, targets, 0))
+    )
     assert {partition: sum(counts) for partition, counts in matrix.items()} == dict(rows)
     assert list(map(sum, zip(*matrix.values()))) == targets
-    cells = ((found, count * target / total) for n, count in rows for found, target in zip(matrix[n], targets))
+    cells = (
+        (found, count * target / total) for n, count in rows for found, target in zip(matrix[n], targets)
+    )
     freedom = 149 * 6
-    assert abs(sum((found - mean) ** 2 / mean for found, mean in cells) - freedom) < 4 * math.sqrt(2 * freedom)
+    assert abs(
+        sum((found - mean) ** 2 / mean for found, mean in cells) - freedom
+    ) < 4 * math.sqrt(2 * freedom)
 
 
 def test_every_part_of_the_input_reaches_every_part_of_every_shard(spark):
@@ -104,7 +112,8 @@ def test_odd_rows_make_the_round_trip_through_files(spark, tmp_path, shards):
     ]
     places = [(row[0], row[-1]) for row in stored]
     assert_gapless(places, shards)
-    assert places == sorted(places) and Counter(row[1:4] for row in stored) == Counter(row[:3] for row in rows)
+    assert places == sorted(places)
+    assert Counter(row[1:4] for row in stored) == Counter(row[:3] for row in rows)
 
 
 def test_the_job_reports_every_document_once(spark, sample_dir, awkward_corpus):

@@ -74,7 +74,9 @@ def test_the_last_level_takes_the_whole_rest_of_a_path(spark):
 
 
 def test_sections_are_told_apart_at_any_depth(spark):
-    rows = [("a.test", f"/a/b/c/d/e/f/g/{slug(n)}/{end}", end == "likes") for end in ("likes", "posts") for n in range(40)]
+    rows = [(
+        "a.test", f"/a/b/c/d/e/f/g/{slug(n)}/{end}", end == "likes"
+    ) for end in ("likes", "posts") for n in range(40)]
     urls = frame(spark, [*rows, *[("b.test", "/deep" * 500, False)] * 9], LABELLED)
     assert sorted(tuples(grow_tree(urls).judge(urls).groupBy("template", "rejected").count())) == [
         ("/a/b/c/d/e/f/g/*/likes", True, 40), ("/a/b/c/d/e/f/g/*/posts", False, 40), ("/deep" * 500, False, 9)
@@ -83,7 +85,9 @@ def test_sections_are_told_apart_at_any_depth(spark):
 
 def test_the_first_of_equally_long_rules_counts(spark):
     rules = [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "test", "/go")]
-    verdicts = (longest_rule(F.lit("a.test"), F.lit("/go"), order)["verdict"] for order in (rules, rules[::-1]))
+    verdicts = (
+        longest_rule(F.lit("a.test"), F.lit("/go"), order)["verdict"] for order in (rules, rules[::-1])
+    )
     assert tuples(spark.range(1).select(*verdicts)) == [(BLOCK, ALLOW)]
 
 
