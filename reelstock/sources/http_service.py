@@ -30,6 +30,8 @@ from reelstock.functions.ids import request_url
 from reelstock.sources.service import ANSWERS_SCHEMA, CHUNK_SIZE, TURN_SCHEMA
 
 _LOOKUPS_PER_ARROW_BATCH = 256
+# A turn is short and mostly waits for the network, so a few tasks with many threads start it soonest.
+_THREADS_PER_TURN_TASK = 25
 # A longer wait than these thirty years might end beyond the calendar.
 _FOREVER_SECONDS = 1e9
 
@@ -122,7 +124,8 @@ class _Agenda:
 
     def next(self) -> dict | None:
         """A retry that is due, else a new ID, else the earliest retry if the turn may wait for it."""
-        if self.waiting and self.retries and (self.waiting[0][0] <= utc_now() or (self.patient and not self.new)):
+        may_wait = self.patient and not self.new
+        if self.waiting and self.retries and (may_wait or self.waiting[0][0] <= utc_now()):
             self.retries -= 1
             return heappop(self.waiting)[-1]
         return self.new.popleft() if self.new else None
@@ -166,7 +169,7 @@ class HttpService:
     attempt_header: str | None = None
 
     def _attempt(self, own: threading.local, lookup: dict, delay: float | None) -> float | None:
-        """Add one answer to a lookup, after ``delay`` or a short pause, and return the wait that it calls for."""
+        """Add one answer to a lookup, after ``delay`` or a short pause, and return the wait due."""
         if not hasattr(own, "transport"):
             own.transport = self.connect()
         answers = lookup["answers"] = lookup.get("answers") or []
@@ -174,33 +177,38 @@ class HttpService:
         self.sleep(random.uniform(*PAUSE_SECONDS) if delay is None else delay)
         status = retry_after = body = error_type = None
         try:
-            status, retry_after, body = own.transport(lookup["url"], {**self.headers, **numbered}, self.timeout)
+            status, retry_after, body = own.transport(
+                lookup["url"], {**self.headers, **numbered}, self.timeout
+            )
         except Exception as error:
             error_type = type(error).__name__
         answer = {"http_status": status, "error_type": error_type, "retry_after": retry_after, "body": body}
         answers.append(answer | {"fetched_at": utc_now()})
         return wait_after(answer, len(answers), jitter=1 + random.random())
 
-    def _in_tasks(self, lookups: DataFrame, schema: str, work: Callable[[Iterator, int], Iterator]) -> DataFrame:
-        """Deal the lookups to tasks, each of which does ``work`` on its own with its share of the threads."""
+    def _in_tasks(
+        self, lookups: DataFrame, schema: str, work: Callable[[Iterator, int], Iterator], threads: int = 1
+    ) -> DataFrame:
+        """Deal the lookups to tasks, which do ``work`` with about so many ``threads``, or more, each."""
         spark = lookups.sparkSession
         if self.concurrency < 1:
             raise ValueError("The concurrency must be at least 1.")
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("Turn spark.speculation off: copies of tasks would exceed the limit.")
-        tasks = min(self.concurrency, spark.sparkContext.defaultParallelism)
+        tasks = min(math.ceil(self.concurrency / threads), spark.sparkContext.defaultParallelism)
         row_type = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(row_type)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            threads = len(range(TaskContext.get().partitionId(), self.concurrency, tasks))
+            share = len(range(TaskContext.get().partitionId(), self.concurrency, tasks))
             own_lookups = (lookup for batch in batches for lookup in batch.to_pylist())
-            for rows in batched(work(own_lookups, threads), _LOOKUPS_PER_ARROW_BATCH):
+            for rows in batched(work(own_lookups, share), _LOOKUPS_PER_ARROW_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
         # Batches are filled in order of ID, so asking in that order completes them one after another.
         ascending = lookups.repartition(tasks, "pid").sortWithinPartitions("pid")
-        return ascending.withColumn("url", request_url(F.col("pid"), self.url_template)).mapInArrow(ask, row_type)
+        url = request_url(F.col("pid"), self.url_template)
+        return ascending.withColumn("url", url).mapInArrow(ask, row_type)
 
     def request(self, ids: DataFrame, max_attempts: int) -> DataFrame:
         def work(lookups: Iterator[dict], threads: int) -> Iterator[dict]:
@@ -232,4 +240,4 @@ class HttpService:
             retries = math.ceil((self.chunk_size or CHUNK_SIZE) * threads / self.concurrency)
             return _Agenda(own_lookups, retries, patient).work_off(once, threads)
 
-        return self._in_tasks(lookups, TURN_SCHEMA, work)
+        return self._in_tasks(lookups, TURN_SCHEMA, work, _THREADS_PER_TURN_TASK)
