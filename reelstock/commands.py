@@ -81,7 +81,9 @@ def _report(spark: SparkSession, source: str, layout: Layout, report: Transform,
     texts = records.read_record_texts(spark, source, layout.separator)
     with temporary_tables(spark):
         lines, _ = run_together(
-            spark, lambda: report(catalog_rows(texts, layout, columns)).toArrow(), lambda: check_widths(texts, layout)
+            spark, lambda: report(
+                catalog_rows(texts, layout, columns)
+            ).toArrow(), lambda: check_widths(texts, layout)
         )
     return spark.createDataFrame(lines)
 
@@ -111,7 +113,9 @@ def high_rated(
 ) -> None:
     """Write the records rated above a threshold as CSV."""
     of_files = partial(exports.high_rated, threshold=threshold, layout=layout)
-    _export(spark, source, output, layout, one_file, partial(reports.rated_above, threshold=threshold), of_files)
+    _export(
+        spark, source, output, layout, one_file, partial(reports.rated_above, threshold=threshold), of_files
+    )
 
 
 def revenue_extremes(
@@ -119,7 +123,9 @@ def revenue_extremes(
 ) -> None:
     """Write the records with the lowest and the highest revenue as CSV."""
     of_table, _ = reports.REPORTS["revenue_extremes"]
-    _export(spark, source, output, layout, one_file, of_table, partial(exports.lowest_and_highest, layout=layout))
+    _export(
+        spark, source, output, layout, one_file, of_table, partial(exports.lowest_and_highest, layout=layout)
+    )
 
 
 def total_revenue(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
@@ -131,7 +137,9 @@ def top_profit(
     spark: SparkSession, source: str, places: int = TOP_PROFIT_PLACES, layout: Layout = Layout()
 ) -> DataFrame:
     """Report the most profitable movies."""
-    return _report(spark, source, layout, partial(reports.top_profit, places=places), "title", "budget", "revenue")
+    return _report(
+        spark, source, layout, partial(reports.top_profit, places=places), "title", "budget", "revenue"
+    )
 
 
 def top_people(spark: SparkSession, source: str, layout: Layout = Layout()) -> DataFrame:
@@ -256,7 +264,11 @@ def waiting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def queue_retries(
-    spark: SparkSession, inbox: str, output: str, max_attempts: int = MAX_ATTEMPTS, keep_watching: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    max_attempts: int = MAX_ATTEMPTS,
+    keep_watching: bool = False,
 ) -> None:
     """Update a queue of retries from newly arrived Parquet files of a request log."""
     log = spark.readStream.schema(SCHEMAS["fetch_log"]).parquet(inbox)

@@ -81,7 +81,7 @@ def minus_milliseconds(moment: Column, milliseconds: Column) -> Column:
 
 
 def plus_seconds(moment: Column, seconds: Column) -> Column:
-    """``moment`` after ``seconds``, rounded to milliseconds with halves up; null outside the years 1 to 9999."""
+    """``moment`` after ``seconds``, in whole milliseconds, halves up; null outside the years 1 to 9999."""
     milliseconds = F.when(F.abs(seconds) < _CALENDAR_SECONDS, F.floor(1000 * seconds + 0.5))
     later = F.try_add(moment, milliseconds * F.expr("INTERVAL '0.001' SECOND"))
     return F.when(F.year(later).between(1, 9999), later)

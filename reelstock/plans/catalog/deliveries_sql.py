@@ -22,8 +22,8 @@ written AS (
         FOR field IN fields], ',') AS csv_record
     FROM delivered)
 SELECT row_number() OVER in_file AS record_no,
-    CAST({len(','.join(MOVIE_COLUMNS))} + sum(strlen(csv_record) + 1) OVER in_file - strlen(csv_record) AS BIGINT)
-        AS byte_offset,
+    CAST({len(','.join(MOVIE_COLUMNS))} + sum(strlen(csv_record) + 1) OVER in_file - strlen(csv_record)
+        AS BIGINT) AS byte_offset,
     movie_id, csv_record
 FROM written WINDOW in_file AS (ORDER BY delivered_at, file_id, place)"""
 

@@ -50,7 +50,7 @@ class Crawl:
         reread: bool = False,
     ):
         if batch_size < 1 or max_attempts < 1:
-            raise ValueError("A batch must hold at least one product, and a lookup needs at least one attempt.")
+            raise ValueError("A batch must hold at least one product, and a lookup needs an attempt.")
         self.folder = folder
         self.service = service
         self.batch_size = batch_size
@@ -86,7 +86,9 @@ class Crawl:
             self._last_batch = last.folder
         if unreadable:
             listed = ", ".join(row["file"] for row in self.unreadable_batches().orderBy("batch").take(10))
-            _log.warning("%d batch files are unreadable and count as absent, first of all %s", unreadable, listed)
+            _log.warning(
+                "%d batch files are unreadable and count as absent, first of all %s", unreadable, listed
+            )
 
     def unreadable_batches(self) -> DataFrame:
         """The ``batch`` and the ``file``, within the folder, of each that counts as absent."""
@@ -171,7 +173,7 @@ class Crawl:
         return runs
 
     def finish(self, ids: DataFrame) -> DataFrame:
-        """Look up all pending ``ids`` in one run, and read the outcomes that this added back from the folder."""
+        """Look up all pending ``ids`` in one run, and read back the outcomes that this added."""
         start, last_run_id = self.resume_point, self.last_run_id
         self.ingest(ids)
         return self.folder.outcomes(start, last_run_id)

@@ -99,20 +99,24 @@ class Run:
             return
         if self.header.chunks:
             lookups = decided(self.turns.take_all(service, max_attempts, ids, queue))
-            lookups = lookups.withColumn("attempts", F.transform("attempts", lambda one: one.dropFields("body")))
+            lookups = lookups.withColumn(
+                "attempts", F.transform("attempts", lambda one: one.dropFields("body"))
+            )
         else:
             lookups = look_up(ids, service, max_attempts)
         files.marked_writer(lookups).parquet(path)
 
     def queue(self) -> DataFrame:
-        """The saved retries: each ``pid`` with its ``run_id``, ``next_attempt``, ``reason`` and ``due_at``."""
+        """The saved retries, in ``QUEUE_SCHEMA``."""
         last = F.element_at("answers", -1)
         raised = exception_of(last["http_status"], last["error_type"], last["body"])
         return self.turns.waiting().select(
             "pid",
             F.lit(self.header.run_id).cast("long").alias("run_id"),
             (F.size("answers") + 1).alias("next_attempt"),
-            F.when(last["fetched_at"].isNotNull(), attempt_class(last["http_status"], raised)).alias("reason"),
+            F.when(
+                last["fetched_at"].isNotNull(), attempt_class(last["http_status"], raised)
+            ).alias("reason"),
             "due_at",
         )
 

@@ -39,7 +39,7 @@ def _take_turn(service: ProductService, lookups: DataFrame, max_attempts: int, p
 
 @dataclass(frozen=True)
 class Turns:
-    """The turns of one run, saved as ``chunk=C/turn=T``. A chunk's turns after its first have only retries."""
+    """The turns of one run, saved as ``chunk=C/turn=T``. Only a chunk's first has new IDs."""
 
     spark: SparkSession
     path: str

@@ -27,7 +27,7 @@ FLAT_FILE_GLOB = f"{BATCH_FILE_PREFIX}*{BATCH_FILE_SUFFIX}"
 
 
 def write_batches(items: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with each ``batch`` of ``items`` as a UTF-8 JSON array in ``slot`` order, nulls included.
+    """Overwrite ``path`` with each ``batch`` of ``items`` as a UTF-8 JSON array in ``slot`` order.
 
     Each item becomes one line that carries its own bracket or comma, so no batch is ever gathered in
     memory. Each task puts its own files in place, rather than leaving all renames to the end of the job.

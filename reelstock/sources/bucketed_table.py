@@ -55,7 +55,8 @@ class BucketedTable:
         """Those of ``rows`` whose key no stored row has that meets a condition. Only they are shuffled."""
         if not (version := self._version()):
             return rows
-        return rows.repartition(version.buckets, self.key).join(self.read().where(among), self.key, "left_anti")
+        dealt = rows.repartition(version.buckets, self.key)
+        return dealt.join(self.read().where(among), self.key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, as at most one file to each bucket."""

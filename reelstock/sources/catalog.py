@@ -180,7 +180,9 @@ def check_widths(texts: DataFrame, layout: Layout = Layout()) -> None:
     _log_ragged(*widths.where(F.col("first") > 0).agg(F.sum("records"), F.min("file_path")).first())
 
 
-def catalog_rows(texts: DataFrame, layout: Layout = Layout(), columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+def catalog_rows(
+    texts: DataFrame, layout: Layout = Layout(), columns: Sequence[str] = MOVIE_COLUMNS
+) -> DataFrame:
     """The records from ``read_record_texts``, but the headers, as these ``columns`` of the catalog.
 
     Fields that a record lacks are null, and so is a ``movie_id`` that is no ID.
@@ -188,7 +190,9 @@ def catalog_rows(texts: DataFrame, layout: Layout = Layout(), columns: Sequence[
     fields = written_fields(F.col("record"), layout.separator)
     records = with_present(texts.where(F.col("record_no") > 0), "fields", fields)
     values = {name: unquoted(layout.column(name)) for name in columns}
-    return records.select([(parse_id(text) if name == "movie_id" else text).alias(name) for name, text in values.items()])
+    if "movie_id" in values:
+        values["movie_id"] = parse_id(values["movie_id"])
+    return records.select([value.alias(name) for name, value in values.items()])
 
 
 def read_catalog(spark: SparkSession, path: str, layout: Layout = Layout()) -> DataFrame:

@@ -95,7 +95,7 @@ class CrawlIndex:
         return self._entries().agg(F.count_distinct("pid")).first()[0]
 
     def batch_files(self) -> DataFrame:
-        """Each batch ``file`` with its ``batch`` and its number of ``items``, which is 0 if it is unreadable."""
+        """Each batch ``file`` with its ``batch`` and its number of ``items``, 0 if it is unreadable."""
         entered = self._entries().where(F.col("pid").isNull() & F.col("stored"))
         return entered.select(folder_batch(F.col("file")).alias("batch"), "items", "file").distinct()
 
@@ -123,18 +123,19 @@ class CrawlIndex:
         )
         if logs := self._present(folders, FAILURES):
             reader = files.tolerant_reader(self.spark).schema(SCHEMAS["failure_log"]).options(**FILE_OPTIONS)
-            lines, origin = reader.csv(logs, header=False), ("_metadata.file_path", "_metadata.file_size")
-            rows = rows.union(_identified(lines, *origin, parse_id(F.col("pid_text")), F.lit(None)))
+            lines, file = reader.csv(logs, header=False), ("_metadata.file_path", "_metadata.file_size")
+            rows = rows.union(_identified(lines, *file, parse_id(F.col("pid_text")), F.lit(None)))
+        origin = "identity", "stored"
         return (
             rows.withColumn("stored", F.col("file").startswith(PRODUCTS))
-            .groupingSets([["identity", "stored", "pid"], ["identity", "stored", "file"]], "pid", "identity", "stored", "file")
+            .groupingSets([[*origin, "pid"], [*origin, "file"]], "pid", *origin, "file")
             .agg(F.count("pos").alias("items"), F.count("pid").alias("ids"))
             .where(F.col("pid").isNotNull() | F.col("file").isNotNull())
             .withColumn("reading", F.lit(secrets.randbits(63)).cast("long"))
         )
 
     def _changes(self) -> DataFrame:
-        """Each listed ``file`` that no whole reading covers, and without a file each ``identity`` that is gone."""
+        """Each listed ``file`` that no whole reading covers, and each ``identity`` whose file is gone."""
         listing = empty_table(self.spark, "path string, length bigint")
         if paths := self._present([PRODUCTS, FAILURES]):
             listing = files.tolerant_reader(self.spark).format("binaryFile").load(paths)

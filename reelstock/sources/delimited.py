@@ -37,7 +37,7 @@ def write_csv(
 
 
 def write_csv_file(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write the rows, in their order, as the one file ``path`` with one header, in place of an earlier one."""
+    """Write the rows, in their order, as the one file ``path`` with one header, replacing an earlier one."""
     fields = F.array(*(rows[place].cast("string") for place in range(len(rows.columns))))
     write_record_file(rows.select(fields.alias("fields")), rows.columns, path, separator)
 

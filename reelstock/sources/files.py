@@ -96,7 +96,9 @@ def tolerant_reader(spark: SparkSession) -> DataFrameReader:
 
     It ignores the checksums that Hadoop keeps beside local files, as one that is out of date fails a job.
     """
-    unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    unchecked = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"
+    }
     return spark.read.options(**unchecked, recursiveFileLookup="true")
 
 
@@ -141,7 +143,8 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files in a folder that are not hidden. Those that Spark wrote follow the order of their tasks."""
     system, location = locate(spark, folder)
-    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    listed = system.listStatus(location) if system.exists(location) else []
+    names = [status.getPath().getName() for status in listed]
     in_order = sorted(names, key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
     return [f"{folder}/{name}" for name in in_order if not name.startswith(("_", "."))]
 

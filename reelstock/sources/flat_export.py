@@ -38,7 +38,7 @@ def _export_failures(folder: CrawlFolder, output: str) -> None:
 
 
 def export_flat_files(folder: CrawlFolder, output: str) -> None:
-    """Copy each readable batch to its own file in ``output``, and every failure that has an ID to one CSV file.
+    """Copy each readable batch to its own file in ``output``, and the failures with an ID to one CSV file.
 
     Without failures there is no such file. Files of an earlier export would mix with these, so a
     folder that has any is refused, unless that was an export of this crawl which did not finish. Until

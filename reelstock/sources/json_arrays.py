@@ -42,19 +42,25 @@ def _pieces(fragments: DataFrame) -> DataFrame:
     quotes = F.regexp_count(signs, F.lit('"'))
     placed = fragments.withColumn("signs", F.regexp_replace(text, r'[^"\\\[\]{]++|\\(?s:.)?', ""))
     counted = scan_in_order(
-        placed, ["place"], ["file_path"], quotes=running_sum(quotes), end=running_sum(F.octet_length(text) + 1)
+        placed, ["place"], ["file_path"], quotes=running_sum(quotes), end=running_sum(
+            F.octet_length(text) + 1
+        )
     )
 
     is_last, ends_in_string = F.col("end") > F.col("length"), F.col("quotes") % 2 == 1
     begins_in_string = (F.col("quotes") - quotes) % 2 == 1
-    brackets = F.regexp_replace(F.concat(_only(begins_in_string, '"'), signs, _only(~is_last, "}")), '"[^"]*+"?', "")
+    brackets = F.regexp_replace(
+        F.concat(_only(begins_in_string, '"'), signs, _only(~is_last, "}")), '"[^"]*+"?', ""
+    )
     deeper = 2 * F.regexp_count(brackets, F.lit(r"[\[{]")) - F.length(brackets)
     nested = scan_in_order(counted, ["end"], ["file_path"], depth=running_sum(deeper))
 
     ends_item = (~ends_in_string & (depth == 1)).cast("int")
     numbered = scan_in_order(nested, ["end"], ["file_path"], items_ended=running_sum(ends_item))
     closed_files = numbered.where(is_last & ~ends_in_string & (depth == 0)).select("file_path")
-    in_order = F.sort_array(F.collect_list(F.struct("end", F.concat(text, _only(~is_last, "}")).alias("text"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("end", F.concat(text, _only(~is_last, "}")).alias("text")))
+    )
     return (
         numbered.join(F.broadcast(closed_files), "file_path")
         .groupBy("file_path", (F.col("items_ended") - ends_item).alias("piece"))
@@ -63,13 +69,15 @@ def _pieces(fragments: DataFrame) -> DataFrame:
 
 
 def _split_arrays(fragments: DataFrame) -> DataFrame:
-    """The rows of the large files, in order. Tables with a row per such file are as small as their listing."""
+    """The rows of the large files, in order. What is broadcast is no larger than their listing."""
     text, goes_on, closing = F.col("text"), F.col("piece") > 0, _only(~F.col("is_last"), "]")
     # An empty object stands in for all that came before a piece.
     items = array_length(F.concat(_only(goes_on, "[{}"), text, closing)) - goes_on.cast("int")
     pieces = materialize(_pieces(fragments).withColumn("items", items), "array-pieces")
     valid = pieces.groupBy("file_path").agg(F.every(F.col("items").isNotNull()).alias("valid")).where("valid")
-    large_files = materialize(fragments.select(_FILE).distinct().join(valid, "file_path", "left"), "large-files")
+    large_files = materialize(
+        fragments.select(_FILE).distinct().join(valid, "file_path", "left"), "large-files"
+    )
 
     content = F.concat(_only(goes_on, "["), F.regexp_replace(text, r"\A\s*+,", ""), closing)
     readable = (
@@ -91,9 +99,13 @@ def read_arrays(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return empty_table(spark, _SCHEMA)
     is_large = F.col("length") > min(MAX_WHOLE_BYTES, split_bytes(spark))
     whole = _texts(spark, paths, wholetext=True)
-    arrays = whole.where(~is_large).select(*_FILE, F.lit(0).alias("earlier"), F.col("text").alias("content"), "text")
+    arrays = whole.where(~is_large).select(
+        *_FILE, F.lit(0).alias("earlier"), F.col("text").alias("content"), "text"
+    )
     # A filter on the length is applied to the listing, so this reads nothing.
     if not whole.where(is_large).rdd.getNumPartitions():
         return arrays
     place = F.struct("split", F.monotonically_increasing_id())
-    return arrays.union(_split_arrays(_texts(spark, paths, lineSep="}").where(is_large).withColumn("place", place)))
+    return arrays.union(
+        _split_arrays(_texts(spark, paths, lineSep="}").where(is_large).withColumn("place", place))
+    )

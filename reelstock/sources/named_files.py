@@ -80,5 +80,6 @@ def write_named_files(parts: DataFrame, output: str, order: Sequence[str] = ())
             folder = f"{staging}/parts/name={escaped_name}"
             _publish(spark, folder, files.data_files(spark, folder), f"{output}/{unquote(escaped_name)}")
 
-        for names in batched(files.subfolder_values(spark, f"{staging}/parts", "name"), 100 * _RENAMES_AT_ONCE):
+        written = files.subfolder_values(spark, f"{staging}/parts", "name")
+        for names in batched(written, 100 * _RENAMES_AT_ONCE):
             list(pool.map(publish, names))

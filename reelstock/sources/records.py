@@ -108,7 +108,9 @@ def _marks(lines: DataFrame, separator: str) -> DataFrame:
             "file_id",
             F.when(first_line == F.col("header_line"), 0).otherwise(first_line).alias("record_no"),
             (~start.eqNullSafe(F.col("lone_header"))).alias("is_part"),
-            F.explode(F.sequence(start, F.coalesce(F.get("bounds", place + 1), "last_line"))).alias("line_no"),
+            F.explode(
+                F.sequence(start, F.coalesce(F.get("bounds", place + 1), "last_line"))
+            ).alias("line_no"),
         )
     )
 
@@ -172,7 +174,8 @@ def write_records(
     header, fields = F.col("header"), F.col("fields")
     has_fields = fields.isNotNull()
     begins_file = (F.monotonically_increasing_id() % (1 << 33) == 0) | (~has_fields & bool(partition_by))
-    lines = F.when(F.col("begins_file"), _line(header, separator)), F.when(has_fields, _line(fields, separator))
+    header_line = F.when(F.col("begins_file"), _line(header, separator))
+    lines = header_line, F.when(has_fields, _line(fields, separator))
     (
         records.withColumn("begins_file", begins_file)
         .where(F.col("begins_file") | has_fields)
@@ -188,7 +191,8 @@ def write_record_file(
     records: DataFrame, header: Sequence[str | None], path: str, separator: str = ","
 ) -> None:
     """Write the rows' ``fields``, in their order and under one ``header``, as the one file ``path``."""
-    (first_line,) = records.sparkSession.range(1, numPartitions=1).select(_line(_constant(header), separator)).first()
+    one_row = records.sparkSession.range(1, numPartitions=1)
+    (first_line,) = one_row.select(_line(_constant(header), separator)).first()
     write_single_file(records.select(_line(F.col("fields"), separator)), path, first_line)
 
 
@@ -201,7 +205,12 @@ def only_header(headers: DataFrame) -> list[str | None]:
 
 
 def transcode(
-    spark: SparkSession, source: str, target: str, from_separator: str, to_separator: str, one_file: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    from_separator: str,
+    to_separator: str,
+    one_file: bool = False,
 ) -> None:
     """Rewrite files that share a header with another separator, keeping it and every field.
 
@@ -211,7 +220,9 @@ def transcode(
     is_header = F.col("record_no") == 0
     header = only_header(records.where(is_header).select("fields"))
     if one_file:
-        write_record_file(records.where(~is_header).orderBy("file_path", "record_no"), header, target, to_separator)
+        write_record_file(
+            records.where(~is_header).orderBy("file_path", "record_no"), header, target, to_separator
+        )
     else:
         fields = F.when(~is_header, F.col("fields")).alias("fields")
         write_records(records.select(_constant(header).alias("header"), fields), target, to_separator)

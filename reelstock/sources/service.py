@@ -17,7 +17,9 @@ from reelstock.session import shuffle_tasks
 from reelstock.workspace import scratch_path, store_table
 
 CHUNK_SIZE = 1000
-ANSWER_TYPE = "struct<http_status:int,error_type:string,retry_after:string,body:string,fetched_at:timestamp_ntz>"
+ANSWER_TYPE = (
+    "struct<http_status:int,error_type:string,retry_after:string,body:string,fetched_at:timestamp_ntz>"
+)
 ANSWERS_SCHEMA = f"pid bigint, url string, answers array<{ANSWER_TYPE}>"
 TURN_SCHEMA = f"{ANSWERS_SCHEMA}, due_at timestamp_ntz"
 _ANSWER_TEXTS = ("error_type", "retry_after", "body")
@@ -67,7 +69,7 @@ def look_up(ids: DataFrame, service: ProductService, max_attempts: int = MAX_ATT
 
 
 def decided(answered: DataFrame) -> DataFrame:
-    """The same from rows with their ``answers``. A good body is parsed once, to prove it and for its product."""
+    """The same from rows with their ``answers``. A good body is parsed once, as proof and as product."""
     answers, decided_at = F.col("answers"), F.col("decided_at")
 
     def product(answer: Column) -> Column:

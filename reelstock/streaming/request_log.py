@@ -95,7 +95,8 @@ class RetryQueue:
             .withColumn("entry", entry)
             .groupBy("pid")
             .agg(F.array_compact(F.array(*standing)).alias("entries"))
-            .select("pid", F.inline(F.array(last.dropFields("earliness", "is_final"))), has_ended.alias(DELETED))
+            .select("pid", F.inline(F.array(last)), has_ended.alias(DELETED))
+            .drop("earliness", "is_final")
         )
         return each_arrival(lookups, self.output, self._apply)
 

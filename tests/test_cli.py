@@ -71,7 +71,9 @@ def test_exports_hold_whole_records_in_order(run, source, tmp_path, command, opt
     ) == expected
 
 
-@pytest.mark.parametrize(("command", "ids"), [("sort-movies", "215473"), ("high-rated", "237"), ("revenue-extremes", "53")])
+@pytest.mark.parametrize(
+    ("command", "ids"), [("sort-movies", "215473"), ("high-rated", "237"), ("revenue-extremes", "53")]
+)
 def test_an_export_can_be_one_named_file(many_tasks, run, source, tmp_path, command, ids):
     run(command, source, tmp_path / "out" / "result.csv", "--one-file")
     with open(tmp_path / "out" / "result.csv", newline="", encoding="utf-8") as file:
@@ -92,7 +94,9 @@ def test_consolidating_follows_the_deliveries_and_replaces_its_file(spark, run,
     write_catalog(tmp_path / "in" / "a.csv", [{"movie_id": "007", "title": ' a"\r'}] * 2)
     os.utime(write_catalog(tmp_path / "in" / "b.csv", [{"movie_id": 9, "title": " é "}]), (0, 0))
     run("consolidate", tmp_path / "in", tmp_path / "all.csv")
-    assert (tmp_path / "all.csv").read_bytes().decode() == f"{header}9,,,,, é {rest}" + f'007,,,,," a""\r"{rest}' * 2
+    assert (
+        tmp_path / "all.csv"
+    ).read_bytes().decode() == f"{header}9,,,,, é {rest}" + f'007,,,,," a""\r"{rest}' * 2
 
 
 def test_a_wider_catalog_with_text_ids_loses_nothing(run, tmp_path, caplog):

@@ -256,7 +256,8 @@ def test_a_partly_restored_folder_gets_back_what_it_lost_and_keeps_the_rest(spar
 
     service.asked.clear()
     crawl = Crawl(copy, service, BATCH_SIZE)
-    assert tuples(crawl.unreadable_batches()) == [(1, str(cut.relative_to(copy.path)))] and cut.name in caplog.text
+    assert tuples(crawl.unreadable_batches()) == [(1, str(cut.relative_to(copy.path)))]
+    assert cut.name in caplog.text
     added = crawl.finish(ids_up_to(spark, 9)).select("pid", "batch", "slot")
     assert service.asked == [1, 2, 3] and sorted(tuples(added)) == [(1, 3, 3), (2, 4, 1), (3, 4, 2)]
     assert modified_times(batch_file(copy, 2).parent) == kept

@@ -27,16 +27,22 @@ def mounted(spark, tmp_path) -> str:
 def crawl(spark, mounted) -> CrawlFolder:
     folder = CrawlFolder(spark, f"{mounted}/crawl")
     items = [(batch, slot, n) for batch, ids in BATCHES.items() for slot, n in enumerate(ids)]
-    folder.inherit(frame(spark, items, "stored_products"), frame(spark, [("07", "FAIL (a,b)")], "failure_log"))
+    folder.inherit(
+        frame(spark, items, "stored_products"), frame(spark, [("07", "FAIL (a,b)")], "failure_log")
+    )
     return folder
 
 
 def exported(folder) -> dict:
-    return {int(file.stem[9:]): [item["id"] for item in json.loads(file.read_bytes())] for file in folder.glob("*.json")}
+    return {int(file.stem[9:]): [
+        item["id"] for item in json.loads(file.read_bytes())
+    ] for file in folder.glob("*.json")}
 
 
 def test_parts_are_sorted_side_by_side_and_joined_in_order(many_tasks, tmp_path, mounted):
-    lines = many_tasks.range(5000).orderBy(F.desc("id")).select(F.concat_ws(" ", "id", F.spark_partition_id()))
+    lines = many_tasks.range(5000).orderBy(F.desc("id")).select(
+        F.concat_ws(" ", "id", F.spark_partition_id())
+    )
     for path in (f"{mounted}/out/a file.txt", f"{tmp_path}/out/a file.txt", f"{mounted}/out/a file.txt"):
         write_single_file(lines, path, header=path)
         header, *rest = files.read_text(many_tasks, f"{tmp_path}/out/a file.txt").splitlines()
@@ -66,7 +72,9 @@ def test_a_failed_write_leaves_the_earlier_file_and_no_folder_is_replaced(spark,
         write_single_file(lines.limit(0), f"{tmp_path}/folder")
 
 
-def test_an_export_that_crashes_shows_only_whole_files_and_can_be_run_again(spark, crawl, tmp_path, mounted, monkeypatch):
+def test_a_crashed_export_has_only_whole_files_and_can_be_redone(
+    spark, crawl, tmp_path, mounted, monkeypatch
+):
     def dies_at_the_second_batch(spark, source, target, replace_file=files.replace_file):
         if target.endswith("002.json"):
             raise ConnectionError

@@ -66,7 +66,9 @@ def test_other_ids_go_on_while_one_backs_off_and_a_crash_keeps_its_due_time(spar
     assert Crawl(folder, service, batch_size=5).ingest(ids_below(spark, 13)) == []
     steps = [entry[0] for entry in noted(journal)]
     assert [step for step in steps if step != 3] == [1, 2, *range(4, 13), "wait", 2] and steps.count(3) == 7
-    outcomes = {pid: rest for pid, *rest in tuples(folder.outcomes().select("pid", "status", "batch", "slot"))}
+    outcomes = {
+        pid: rest for pid, *rest in tuples(folder.outcomes().select("pid", "status", "batch", "slot"))
+    }
     assert outcomes[2] == ["OK", 1, 2] and outcomes[3][0] == "FAIL (JSONDecodeError)" and len(outcomes) == 12
     assert commands.waiting(spark, folder.path).isEmpty()
 
@@ -75,17 +77,25 @@ def test_a_crawl_works_from_a_queue_and_sends_no_retry_early(spark, tmp_path):
     folder, journal = CrawlFolder(spark, f"{tmp_path}/crawl"), tmp_path / "requests"
     soon, overdue = utc_now() + timedelta(seconds=8), utc_now() - timedelta(days=9)
     entries = {1: (3, soon), 2: (7, overdue), 3: (2, None), 99: (2, overdue)}
-    queue = frame(spark, [(pid, 1, attempt, "throttled", due) for pid, (attempt, due) in entries.items()], QUEUE_SCHEMA)
-    Crawl(folder, shop(journal, {2: [(500, None, None)] * 7}, waits=True)).ingest(ids_below(spark, 6), queue=queue)
+    queue = frame(
+        spark, [(pid, 1, attempt, "throttled", due) for pid, (attempt, due) in entries.items()], QUEUE_SCHEMA
+    )
+    Crawl(
+        folder, shop(journal, {2: [(500, None, None)] * 7}, waits=True)
+    ).ingest(ids_below(spark, 6), queue=queue)
     sent_at = {(pid, attempt): moment for pid, attempt, moment in noted(journal)}
     assert sorted(sent_at) == [(1, 3), (2, 7), (4, 1), (5, 1)] and len(noted(journal)) == 4
     assert sent_at[1, 3] >= soon.replace(tzinfo=UTC).timestamp()
-    assert dict(tuples(folder.outcomes().select("pid", "status"))) == {1: "OK", 2: "FAIL (Unknown)", 4: "OK", 5: "OK"}
+    assert dict(
+        tuples(folder.outcomes().select("pid", "status"))
+    ) == {1: "OK", 2: "FAIL (Unknown)", 4: "OK", 5: "OK"}
 
 
 def test_no_new_id_is_sent_while_the_service_puts_off_very_many(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(turns, "MAX_WAITING", 1)
     monkeypatch.setattr(turns, "_CHUNKS_PER_COUNT", 1)
-    service = shop(journal := tmp_path / "requests", dict.fromkeys((1, 2), [(429, "900", None)]), chunk_size=2)
+    service = shop(
+        journal := tmp_path / "requests", dict.fromkeys((1, 2), [(429, "900", None)]), chunk_size=2
+    )
     Crawl(CrawlFolder(spark, f"{tmp_path}/crawl"), service).fetch(ids_below(spark, 4))
     assert [entry[0] for entry in noted(journal)] == [1, 2, "wait", 1, "wait", 2, 3]

@@ -89,7 +89,9 @@ def test_records_end_where_python_ends_them_however_the_quotes_fall(spark, tmp_p
     monkeypatch.setattr("reelstock.sources.records._STRETCH_BITS", 2)
     random, expected = Random(1), {}
     for number in range(12):
-        text = "".join(random.choices(['"', '""', ",", "a", "\n", "\r\n"], [2, 1, 3, 4, 3, 1], k=3 * number**3))
+        text = "".join(
+            random.choices(['"', '""', ",", "a", "\n", "\r\n"], [2, 1, 3, 4, 3, 1], k=3 * number**3)
+        )
         (tmp_path / f"{number}.csv").write_bytes((text := f'{text}x",x'.encode()))
         lines = text.decode().split("\n")
         reader = csv.reader(f"{line}\n" for line in lines)
@@ -201,10 +203,14 @@ def test_large_arrays_are_read_in_splits_and_broken_ones_are_skipped_whole(spark
     items = [{"id": n, "name": names[n % 7], "more": [{"id": -1}, {}]} for n in range(120)]
     for place, odd in {0: None, 9: 3, 10: "}]", 50: [{"id": -2}], 119: None}.items():
         items[place] = odd
-    compact, indented = json.dumps(items, separators=(",", ":"), ensure_ascii=False), json.dumps(items, indent=1)
+    compact, indented = json.dumps(
+        items, separators=(",", ":"), ensure_ascii=False
+    ), json.dumps(items, indent=1)
     whole = [compact, f" {indented}\n", json.dumps(items[:3]), f"[{' ' * 5000}]"]
     broken = [compact[:-1], compact[:4000], compact + "}", compact * 2, f'{{"all":{compact}}}\n']
-    broken += [compact.replace(',{"id":70,', flaw) for flaw in ('{"id":70,', ',,{"id":70,', ',{"id:70,', ",{id:70,")]
+    broken += [
+        compact.replace(',{"id":70,', flaw) for flaw in ('{"id":70,', ',,{"id":70,', ',{"id:70,', ",{id:70,")
+    ]
     for number, content in enumerate([*whole, *broken], 1):
         (tmp_path / f"products_{number}.json").write_text(content, encoding="utf-8")
     assert "parquet" not in physical_plan(batch_files.read_flat_files(spark, str(tmp_path)))

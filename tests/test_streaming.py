@@ -69,7 +69,9 @@ def test_the_retry_queue_through_late_rows_and_newer_runs(spark, tmp_path, deliv
         answer(3, attempt=7, http_status=500),
         answer(4, error_type="TimeoutError", jitter=1.03125),
         answer(5, http_status=429, retry_after="3e11"),
-    ) == {1: (1, 2, "http_error", "02.000000"), 4: (1, 2, "exception", "02.063000"), 5: (1, 2, "throttled", None)}
+    ) == {1: (
+        1, 2, "http_error", "02.000000"
+    ), 4: (1, 2, "exception", "02.063000"), 5: (1, 2, "throttled", None)}
     assert queue(
         answer(1, attempt=4, second=9, http_status=429, retry_after="2.9"),
         answer(2, attempt=4, http_status=500),
@@ -78,7 +80,9 @@ def test_the_retry_queue_through_late_rows_and_newer_runs(spark, tmp_path, deliv
         answer(5, run_id=0),
         answer(6, run_id=1),
         answer(6, second=1, run_id=2, http_status=503),
-    ) == {1: (1, 5, "throttled", "11.000000"), 5: (1, 2, "throttled", None), 6: (2, 2, "http_error", "03.000000")}
+    ) == {1: (1, 5, "throttled", "11.000000"), 5: (1, 2, "throttled", None), 6: (
+        2, 2, "http_error", "03.000000"
+    )}
 
 
 def test_health_counts_a_repeated_row_once(spark, tmp_path, deliver):
