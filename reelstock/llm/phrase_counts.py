@@ -4,8 +4,9 @@
 2. For each length, every stretch tallies its n-grams by Rabin-Karp fingerprint. A tally travels as
    twelve bytes: 32 bits of the fingerprint, whose other bits choose its bucket, a count, and a
    pointer to one occurrence. Each bucket adds up its fingerprints and keeps the frequent ones' tallies.
-3. Those pointers return to their stretches, which spell the phrases out. The counts are added up again
-   by text, which takes apart whatever shared a fingerprint.
+3. Those pointers return to their stretches, which spell the phrases out. Neighbouring stretches add up
+   equal texts and send them, packed, to the buckets. These count by text, which takes apart whatever
+   shared a fingerprint.
 
 A phrase is no more frequent than its parts, so a bitmap of one length's frequent fingerprints spares
 most tallies of the next. The bitmap has a largest size; a crowded one only lets more through.
@@ -20,15 +21,18 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelstock.llm.arrays import (
     Batches,
     binary_array,
     flat_numbers,
     list_array,
+    owners,
     run_bounds,
     scramble,
     text_slices,
@@ -44,6 +48,10 @@ BUCKET_WORDS = 1_500_000
 MAX_BITMAP_BITS = 1 << 29
 
 _BITS_PER_FINGERPRINT = 32
+_NEIGHBOUR_BITS = 2
+_SPELLED = pa.schema(
+    {"bucket": pa.int32(), "lang": pa.string(), "phrases": pa.binary(), "counts": pa.binary()}
+)
 _STRETCH_SCHEMA = "stretch long, lang string, size long, vocabulary array<binary>, words binary"
 _TALLY_SCHEMA = "bucket int, stretch long, keys binary, pointers binary, counts binary"
 # Parquet expects small rows and would buffer a hundred stretches before it first looks at their size.
@@ -87,7 +95,8 @@ def _as_row(stretch: Stretch, number: int) -> pa.RecordBatch:
 
 def _each_stretch(batches: Batches) -> Iterator[tuple[int, Stretch]]:
     for batch in batches:
-        for number, lang, _, vocabulary, words in zip(*batch.columns):
+        rows = zip(*batch.select(["stretch", "lang", "vocabulary", "words"]).columns)
+        for number, lang, vocabulary, words in rows:
             yield number.as_py(), Stretch.unpacked(lang.as_py(), vocabulary.values, words.as_buffer())
 
 
@@ -117,6 +126,10 @@ def _bitmap(frequent: DataFrame, fingerprints: int) -> np.ndarray:
     return bitmap
 
 
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    return rows.repartitionById(min(buckets, shuffle_tasks(rows.sparkSession)), "bucket").groupBy("bucket")
+
+
 def _frequent_tallies(
     stretches: DataFrame, length: int, min_count: int, shorter: Broadcast | None, buckets: int, key_bits: int
 ) -> DataFrame:
@@ -151,6 +164,7 @@ def _frequent_tallies(
         bounds = kept.searchsorted(bounds)
         return pa.table(
             {
+                "bucket": rows["bucket"],
                 "stretch": rows["stretch"],
                 "pointers": binary_array(pointers[kept], bounds),
                 "counts": binary_array(counts[kept], bounds),
@@ -158,32 +172,61 @@ def _frequent_tallies(
             }
         ).filter(np.diff(bounds) > 0)
 
-    return (
-        stretches.mapInArrow(tally, _TALLY_SCHEMA)
-        .repartitionById(min(buckets, shuffle_tasks(stretches.sparkSession)), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(keep_frequent, "stretch long, pointers binary, counts binary, marks array<long>")
+    return _by_bucket(stretches.mapInArrow(tally, _TALLY_SCHEMA), buckets).applyInArrow(
+        keep_frequent, "bucket int, stretch long, pointers binary, counts binary, marks array<long>"
     )
 
 
-def _spell_out(stretch_row: pa.Table, tallies: pa.Table) -> pa.Table:
-    """The phrases that the tallies of one stretch point to, with their counts."""
-    ((_, stretch),) = _each_stretch(stretch_row.to_batches())
-    phrases, counts = [pa.array([], pa.binary())], [np.empty(0, np.int64)]
-    for length in tallies["length"].unique().to_pylist():
-        rows = whole_batch(tallies.filter(tallies["length"].to_numpy() == length))
-        phrases.append(stretch.phrases(flat_numbers(rows["pointers"], np.uint32)[0], length))
-        counts.append(flat_numbers(rows["counts"], np.uint32)[0])
-    counted = np.concatenate(counts)
+def _summed(phrases: pa.Table, *keys: str) -> pa.Table:
+    sums = phrases.group_by(list(keys), use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
+
+
+def _spell_out(stretch_rows: pa.Table, tallies: pa.Table) -> pa.Table:
+    """By bucket and language, the distinct ``phrases`` that the tallies point to, with ``counts``."""
+    if not len(tallies):
+        return _SPELLED.empty_table()
+    stretches, spelled = dict(_each_stretch(stretch_rows.to_batches())), []
+    rows = whole_batch(tallies.sort_by([("stretch", "ascending"), ("length", "ascending")]))
+    for first, end in pairwise(_runs_of(rows, "stretch", "length")):
+        own = rows[first:end]
+        stretch, length = stretches[own["stretch"][0].as_py()], own["length"][0].as_py()
+        pointers, bounds = flat_numbers(own["pointers"], np.uint32)
+        columns = {
+            "bucket": own["bucket"].to_numpy().repeat(np.diff(bounds)),
+            "lang": pa.repeat(stretch.lang, len(pointers)),
+            "phrase": stretch.phrases(pointers, length),
+            "count": flat_numbers(own["counts"], np.uint32)[0],
+        }
+        spelled.append(pa.table(columns))
+    sums = _summed(pa.concat_tables(spelled), "bucket", "lang", "phrase")
+    sums = whole_batch(sums.sort_by([("bucket", "ascending"), ("lang", "ascending")]))
+    bounds = _runs_of(sums, "bucket", "lang")
+    phrases = pc.binary_join(list_array(sums["phrase"], bounds), b"\n")
+    counts = binary_array(sums["count"].to_numpy().astype(np.uint32), bounds)
     return pa.table(
-        {"lang": pa.repeat(stretch.lang, len(counted)), "phrase": pa.concat_arrays(phrases), "count": counted}
+        [*sums.select(["bucket", "lang"]).take(bounds[:-1]).columns, phrases, counts], schema=_SPELLED
     )
 
 
+def _runs_of(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in all ``keys``."""
+    return reduce(np.union1d, (run_bounds(rows[key].dictionary_encode().indices.to_numpy()) for key in keys))
+
+
+def _verify(bucket: pa.Table, min_count: int) -> pa.Table:
+    """The phrases of a bucket that are frequent by their text."""
+    rows = whole_batch(bucket)
+    counts, bounds = flat_numbers(rows["counts"], np.uint32)
+    phrases = pc.split_pattern(rows["phrases"], "\n").flatten()
+    spelled = {"lang": rows["lang"].take(owners(bounds)), "phrase": phrases, "count": counts.astype(np.int64)}
+    return _summed(pa.table(spelled), "lang", "phrase").filter(pc.field("count") >= min_count)
+
+
 def frequent_phrases(
     docs: DataFrame, min_count: int, max_words: int, stretch_bytes: int = STRETCH_BYTES, key_bits: int = 32
 ) -> tuple[DataFrame, DataFrame]:
-    """The phrases of 1 to ``max_words`` words that a ``lang`` has ``min_count`` times, and its ``total`` words.
+    """Each language's phrases of up to ``max_words`` that occur ``min_count`` times, and ``total`` words.
 
     A phrase has ``lang``, ``phrase`` and ``count``. It lies within a piece of a text, between any of
     ``.,;:!?`` and line breaks; its words are separated by spaces and tabs, with A to Z in lower case.
@@ -206,19 +249,24 @@ def frequent_phrases(
             "frequent-tallies",
             fingerprints=F.sum(F.size("marks")),
         )
-        levels.append(frequent.select("stretch", F.lit(length).alias("length"), "pointers", "counts"))
+        levels.append(frequent.drop("marks").withColumn("length", F.lit(length)))
         if shorter:
             shorter.destroy()
         if length == max_words or not found["fingerprints"]:
             break
         shorter = spark.sparkContext.broadcast(_bitmap(frequent, found["fingerprints"]))
 
+    def by_neighbourhood(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("group", F.shiftright("stretch", _NEIGHBOUR_BITS)).groupBy("group")
+
+    spelled = (
+        by_neighbourhood(stretches)
+        .cogroup(by_neighbourhood(reduce(DataFrame.union, levels)))
+        .applyInArrow(_spell_out, from_arrow_schema(_SPELLED))
+    )
     verified = (
-        stretches.groupBy("stretch")
-        .cogroup(reduce(DataFrame.union, levels).groupBy("stretch"))
-        .applyInArrow(_spell_out, "lang string, phrase binary, count long")
-        .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
+        _by_bucket(spelled, buckets)
+        .applyInArrow(lambda bucket: _verify(bucket, min_count), "lang string, phrase binary, count long")
+        .withColumn("phrase", F.col("phrase").cast("string"))
     )
     return materialize(verified, "frequent-phrases"), totals
