@@ -11,7 +11,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -83,7 +82,6 @@ def peak_entropy(run: str, window: int) -> float:
     return (term[window] - lowest) / window
 
 
-@cache
 def _mean_entropy(alphabet: str, length: int) -> float:
     """The mean entropy of random strings over a class of ASCII characters."""
     size = len(re.findall(f"[{alphabet}]", bytes(range(128)).decode()))
@@ -96,6 +94,8 @@ def _mean_entropy(alphabet: str, length: int) -> float:
 def threshold(characters: CharacterClass, length: int) -> float:
     """The bits that a window of ``length`` needs: as far below a random one's as for the class's own."""
     _, alphabet, _, window, min_bits = characters
+    if length == window:
+        return min_bits
     return min_bits - (_mean_entropy(alphabet, window) - _mean_entropy(alphabet, length))
 
 
