@@ -52,6 +52,14 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _hottest(demand: DataFrame, width: int) -> HotKeys:
+    """The hashes that need the most ``lanes``, if more than one."""
+    tasks = shuffle_tasks(demand.sparkSession)
+    hottest = demand.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).take(_HOT_KEYS_PER_TASK * tasks)
+    lanes = {digest: min(2 ** math.ceil(math.log2(needed)), 4 * tasks) for digest, needed in hottest}
+    return HotKeys(lanes, width)
+
+
 def find_hot_keys(
     rows: DataFrame,
     on: str | Sequence[str],
@@ -65,19 +73,21 @@ def find_hot_keys(
     rows_per_lane = rows_per_lane or ROWS_PER_LANE
     if row_count is not None and row_count <= rows_per_lane:
         return HotKeys()
-    keys, tasks = _as_list(on), shuffle_tasks(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS_PER_LANE / rows_per_lane)
-    hottest = (
+    keys, fraction = _as_list(on), min(1.0, _SIGHTINGS_PER_LANE / rows_per_lane)
+    demand = (
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(fraction, seed=0)
         .groupBy("hash")
         .agg((F.count("*") / (fraction * rows_per_lane)).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"))
-        .take(_HOT_KEYS_PER_TASK * tasks)
     )
-    lanes = {digest: min(2 ** math.ceil(math.log2(needed)), 4 * tasks) for digest, needed in hottest}
-    return HotKeys(lanes, len(keys))
+    return _hottest(demand, len(keys))
+
+
+def counted_hot_keys(counts: DataFrame, on: str | Sequence[str], count: Column) -> HotKeys:
+    """The hot keys by a table that already has each key once, with its ``count`` of rows or a bound on it."""
+    keys = _as_list(on)
+    demand = counts.select(F.xxhash64(*keys).alias("hash"), (count / ROWS_PER_LANE).alias("lanes"))
+    return _hottest(demand, len(keys))
 
 
 def salted_join(

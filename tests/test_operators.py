@@ -16,7 +16,7 @@ from reelstock.operators.memberships import Memberships
 from reelstock.operators.pairs import candidate_pairs, repeated_pairs
 from reelstock.operators.pointers import follow_pointers
 from reelstock.operators.similarity import similar_groups
-from reelstock.operators.skew import find_hot_keys, salted_join
+from reelstock.operators.skew import counted_hot_keys, find_hot_keys, salted_join
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -181,3 +181,9 @@ def test_similar_groups_equal_comparing_all_pairs(many_tasks, threshold, min_sha
         if len(one & other) >= max(min_shared, threshold * len(one | other))
     ]
     assert_same_rows(tuples(similar_groups(sized(many_tasks, groups), threshold, min_shared)), expected)
+
+
+def test_known_counts_give_the_lanes_without_a_pass_over_the_rows(spark):
+    counts = frame(spark, [("cold", 20_000), ("warm", 20_001), ("hot", 100_000)], "key string, uses bigint")
+    lanes = counted_hot_keys(counts, "key", F.col("uses")).lanes_of(["key"])
+    assert dict(tuples(counts.select("key", lanes))) == {"cold": 1, "warm": 2, "hot": 8}
