@@ -56,6 +56,13 @@ def written_fields(record: Column, separator: str = ",") -> Column:
     return F.when(record.contains('"'), matched).otherwise(split_fields(record, separator))
 
 
+def field_count(record: Column, separator: str = ",") -> Column:
+    """How many ``written_fields`` a record has, found by jumping from quote to quote."""
+    quoted = rf'"(?<![^{separator_pattern(separator)}]"){_QUOTED_TEXT}"'
+    plain = F.when(record.contains('"'), F.regexp_replace(record, quoted, "")).otherwise(record)
+    return F.size(split_fields(plain, separator))
+
+
 def unquoted(field: Column) -> Column:
     """The text of one of the ``written_fields``, or null if it is empty."""
     quote = F.lit('"')

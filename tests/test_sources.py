@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstock import commands
 from reelstock.concurrency import run_together
+from reelstock.functions.delimited import field_count, written_fields
 from reelstock.plans.crawl.store import products_in, resume_points
 from reelstock.sources import batch_files, catalog, delimited, failure_log, id_list
 from reelstock.sources.keyed_table import DELETED, KeyedTable
@@ -114,6 +115,15 @@ def test_a_report_on_files_runs_no_python_and_stores_nothing(spark, tmp_path):
     assert set(shared.glob("*/*")) == tables
 
 
+@pytest.mark.parametrize("separator", [",", "|"])
+def test_fields_are_counted_as_they_are_cut_however_the_quotes_fall(spark, separator):
+    random, record = Random(5), F.col("record")
+    texts = ["".join(random.choices(f'a""{separator}\r', k=random.randint(0, 12))) for _ in range(3000)]
+    records = frame(spark, [(text,) for text in [*texts, f'"a\n{separator}"{separator}b']], "record string")
+    differs = field_count(record, separator) != F.size(written_fields(record, separator))
+    assert records.where(differs).collect() == []
+
+
 def test_a_record_of_any_width_is_read(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id\n" + "1," * 600_000)
     assert sorted(tuples(read_records(spark, str(tmp_path)).select(F.size("fields")))) == [(1,), (600_001,)]
