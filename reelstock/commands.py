@@ -30,7 +30,7 @@ from reelstock.sources.catalog import (
     read_catalog,
     read_deliveries,
     read_merged_catalog,
-    stream_deliveries,
+    stream_file_paths,
 )
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.failure_log import read_failure_log
@@ -81,9 +81,9 @@ def _report(spark: SparkSession, source: str, layout: Layout, report: Transform,
     texts = records.read_record_texts(spark, source, layout.separator)
     with temporary_tables(spark):
         lines, _ = run_together(
-            spark, lambda: report(
-                catalog_rows(texts, layout, columns)
-            ).toArrow(), lambda: check_widths(texts, layout)
+            spark,
+            lambda: report(catalog_rows(texts, layout, columns)).toArrow(),
+            lambda: check_widths(texts, layout),
         )
     return spark.createDataFrame(lines)
 
@@ -201,8 +201,8 @@ def feed(
     keep_watching: bool = False,
 ) -> None:
     """Append the high-rated records of newly arrived CSV files to a feed."""
-    arriving = stream_deliveries(spark, inbox)
-    _run_stream(spark, HighRatedFeed(spark, output, threshold).job(arriving), keep_watching)
+    arriving = stream_file_paths(spark, inbox)
+    _run_stream(spark, HighRatedFeed(spark, output, threshold).job_for_files(arriving), keep_watching)
 
 
 def crawl(

@@ -8,6 +8,7 @@ a record must be valid; such *records* have their place in the delivery order, t
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstock.functions.dates import in_utc
-from reelstock.functions.delimited import csv_fields, csv_records, unquoted, written_fields
+from reelstock.functions.delimited import csv_fields, csv_records, field_count, unquoted, written_fields
 from reelstock.functions.ids import parse_id
 from reelstock.operators.selection import with_present
 from reelstock.operators.skew import find_hot_keys, salted_join
 from reelstock.sources.files import is_parquet
-from reelstock.sources.records import read_record_texts, read_records
-from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, read_table
+from reelstock.sources.records import Paths, read_record_texts, read_records
+from reelstock.sources.tables import MOVIE_COLUMNS, MOVIE_TEXT_COLUMNS, SCHEMAS, empty_table, read_table
 from reelstock.workspace import materialize, materialize_counted, store_table
 
 _log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ _log = logging.getLogger(__name__)
 DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
 _ORIGIN_SCHEMA = "delivered_at timestamp_ntz, file_id bigint, record_no bigint"
 
+FILES_PER_ARRIVAL = 1000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,7 +62,7 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     return with_present(texts, "fields", csv_fields(F.col("record")))
 
 
-def filed_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def filed_records(spark: SparkSession, path: Paths, separator: str = ",") -> DataFrame:
     """The same from files on disk. A file's ID is the hash of its path, and it came when last modified."""
     records = read_records(spark, path, separator).withColumnRenamed("modified_at", "delivered_at")
     return records.select(F.xxhash64("file_path").alias("file_id"), "*")
@@ -80,17 +85,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return _validated(delivered_records(deliveries))
 
 
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The records of CSV files as they arrive. Each file is read whole."""
-    file = F.col("_metadata")
-    return parse_deliveries(
-        spark.readStream.text(inbox, wholetext=True).select(
-            F.xxhash64(file["file_path"]).alias("file_id"),
-            file["file_path"].alias("file_path"),
-            in_utc(file["file_modification_time"]).alias("delivered_at"),
-            F.col("value").alias("content"),
-        )
-    )
+def stream_file_paths(spark: SparkSession, inbox: str, max_files: int = FILES_PER_ARRIVAL) -> DataFrame:
+    """The ``path`` of each file that arrives, ``max_files`` to a micro-batch. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.option("maxFilesPerTrigger", max_files).load(inbox).select("path")
+
+
+def read_arrived(arrived: DataFrame) -> DataFrame:
+    """The records in one micro-batch of ``stream_file_paths``. A large file is read by many tasks."""
+    spark = arrived.sparkSession
+    if paths := [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in arrived.collect()]:
+        return _validated(filed_records(spark, paths))
+    return parse_deliveries(empty_table(spark, SCHEMAS["movie_files"]))
 
 
 def in_catalogs(records: DataFrame) -> DataFrame:
@@ -174,7 +180,7 @@ def read_as_delivered(spark: SparkSession, path: str, layout: Layout = Layout())
 
 def check_widths(texts: DataFrame, layout: Layout = Layout()) -> None:
     """Log how many of the records from ``read_record_texts`` are not as wide as their file's header."""
-    widths = texts.groupBy("file_path", F.size(written_fields(F.col("record"), layout.separator))).agg(
+    widths = texts.groupBy("file_path", field_count(F.col("record"), layout.separator)).agg(
         F.count("*").alias("records"), F.min("record_no").alias("first")
     )
     _log_ragged(*widths.where(F.col("first") > 0).agg(F.sum("records"), F.min("file_path")).first())

@@ -21,13 +21,15 @@ from reelstock.sources.named_files import write_single_file
 
 MAX_BROADCAST_MARKS = 1_000_000
 
+Paths = str | list[str]
+
 # A line's number is its place in its task, after this many numbers for each byte before its split.
 _NUMBERS_PER_BYTE = 1 << 16
 _STRETCH_BITS = 12
 _LINE = ["file_id", "line_no"]
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: Paths) -> DataFrame:
     """Each line with a ``line_no`` that ascends through its file, has no gap within a split, and is not 0."""
     pin_file_splits(spark)
     file = F.col("_metadata")
@@ -116,7 +118,7 @@ def _marks(lines: DataFrame, separator: str) -> DataFrame:
 
 
 def read_record_texts(
-    spark: SparkSession, path: str, separator: str = ",", keep_order: bool = False
+    spark: SparkSession, path: Paths, separator: str = ",", keep_order: bool = False
 ) -> DataFrame:
     """Every record of the files at ``path``, which may have LF or CRLF line ends. Nothing is stored.
 
@@ -147,7 +149,9 @@ def read_record_texts(
     return records.withColumn("record", without_cr)
 
 
-def read_records(spark: SparkSession, path: str, separator: str = ",", keep_order: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: Paths, separator: str = ",", keep_order: bool = False
+) -> DataFrame:
     """The same with each record's ``fields``, null where empty."""
     texts = read_record_texts(spark, path, separator, keep_order)
     return with_present(texts, "fields", csv_fields(F.col("record"), separator))

@@ -11,18 +11,19 @@ from reelstock.functions.numbers import exact, sum_or_zero
 from reelstock.operators.selection import latest_per_key, top_ranked, with_present
 from reelstock.plans.catalog import terms
 from reelstock.sources import files
-from reelstock.sources.catalog import DELIVERY_ORDER, movie_rows, parse_deliveries, valid_movies
+from reelstock.sources.catalog import DELIVERY_ORDER, movie_rows, parse_deliveries, read_arrived, valid_movies
 from reelstock.sources.keyed_table import KeyedTable
 from reelstock.sources.tables import SCHEMAS, empty_table, load_table
 from reelstock.streaming.runner import each_arrival, replay
-from reelstock.workspace import scratch_path
+from reelstock.workspace import scratch_path, store_table
 
 
 class HighRatedFeed:
     """Appends every arriving record with a high rating to a feed, and quarantines invalid ones.
 
-    One file sink writes both, to ``route=feed`` and ``route=quarantine``, so each file is parsed
-    once and each record lands exactly once.
+    One write stores both, as ``route=feed`` and ``route=quarantine``, and each record lands exactly once.
+    A stream of records goes through a file sink into ``records``. Files are read in splits, which takes
+    a batch job, so each of their micro-batches has a folder of its own in ``arrivals``.
     """
 
     def __init__(self, spark: SparkSession, output: str, threshold: float = terms.HIGH_RATING):
@@ -31,25 +32,36 @@ class HighRatedFeed:
         self.threshold = threshold
 
     def job(self, records: DataFrame) -> DataStreamWriter:
-        """The job for a stream from ``parse_deliveries`` or ``stream_deliveries``."""
-        route = F.when(~F.col("is_valid"), "quarantine").when(terms.rating() > self.threshold, "feed")
+        """The job for a stream from ``parse_deliveries``."""
         return (
-            with_present(movie_rows(records), "route", route)
-            .drop("is_valid")
+            self._routed(records)
             .writeStream.format("parquet")
             .partitionBy("route")
             .option("path", f"{self.output}/records")
             .option("checkpointLocation", f"{self.output}/checkpoint")
         )
 
+    def job_for_files(self, paths: DataFrame) -> DataStreamWriter:
+        """The job for CSV files of any size, from ``stream_file_paths``."""
+        return each_arrival(paths, self.output, self.add_files)
+
+    def add_files(self, paths: DataFrame, arrival: int) -> None:
+        """Store the records of an arrival's files, in place of any earlier attempt at it."""
+        store_table(self._routed(read_arrived(paths)), f"{self.output}/arrivals/arrival={arrival}", ["route"])
+
     def read(self, route: str = "feed") -> DataFrame:
         """The records of the ``feed`` or of the ``quarantine``."""
-        path = f"{self.output}/records"
         schema = f"file_id bigint, {SCHEMAS['movies']}, record string"
-        if not files.exists(self.spark, f"{path}/route={route}"):
-            return empty_table(self.spark, schema)
-        records = self.spark.read.schema(f"{schema}, route string").parquet(path)
-        return records.where(F.col("route") == route).drop("route")
+        found = empty_table(self.spark, schema)
+        for table, routes in (("records", "records"), ("arrivals", "arrivals/*")):
+            if files.any_match(self.spark, f"{self.output}/{routes}/route={route}"):
+                stored = self.spark.read.schema(f"{schema}, route string").parquet(f"{self.output}/{table}")
+                found = found.union(stored.where(F.col("route") == route).select(found.columns))
+        return found
+
+    def _routed(self, records: DataFrame) -> DataFrame:
+        route = F.when(~F.col("is_valid"), "quarantine").when(terms.rating() > self.threshold, "feed")
+        return with_present(movie_rows(records), "route", route).drop("is_valid")
 
 
 class GenreTotals:
