@@ -1,10 +1,11 @@
 """A tree of URL path templates for each host, judged by the labels of the URLs that they hold.
 
-The trees of all hosts grow together, one level at a time, over counts of distinct path shapes.
-Numbers and hexadecimal IDs in a segment become ``{n}`` and ``{id}``. Under each node, segments that
-few URLs share are variable and become ``*``. The others are pooled by their percentage of bad labels,
-and neighbouring pools that a chi-squared test cannot tell apart are merged into one branch, as in
-Kerber's ChiMerge (AAAI 1992). A node thus has about a hundred pools at most, however many children.
+The trees of all hosts grow together, one level at a time, over counts of distinct paths.
+Numbers and hexadecimal IDs in a segment become ``{n}`` and ``{id}``, unless the segment's labels set it
+apart from its siblings of the same shape. Under each node, segments that few URLs share are variable
+and become ``*``. The others are pooled by their percentage of bad labels, and neighbouring pools that
+a chi-squared test cannot tell apart are merged into one branch, as in Kerber's ChiMerge (AAAI 1992).
+A node thus has about a hundred pools at most, however many children.
 A template reads like ``/{en|fr}/*/{n}.html``; a branch of more names shows its first and last.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +50,13 @@ class TreeSettings:
     reject_purity: float = 0.7
 
 
-def _shape(path: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
+def _shape(segment: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(segment, _HEX_ID, "{id}"), "[0-9]+", "{n}")
 
 
 def _segment(level: int, is_last: bool) -> Column:
     """A path's segment at a level, counted from 1, or all its rest. It is null where the path has ended."""
-    return F.get(F.split("shape", "/", level + (1 if is_last else 2)), level)
+    return F.get(F.split("path", "/", level + (1 if is_last else 2)), level)
 
 
 def _can_branch(paths: DataFrame, level: int, settings: TreeSettings) -> bool:
@@ -84,6 +86,18 @@ def _alike(one: Column, other: Column, critical_value: float) -> Column:
     return ((n1 > 0) == (n2 > 0)) & ((n1 + n2) * F.pow(bad1 * n2 - bad2 * n1, 2) <= critical_value * scale)
 
 
+def _telling_numbers(paths: DataFrame, count: int, settings: TreeSettings) -> DataFrame:
+    """The numbered segments whose labels differ from those of their siblings of the same shape."""
+    family, segment = [*_EDGE[:2], "shape"], F.col("segment")
+    numbered = paths.withColumn("shape", _shape(segment)).where(F.col("shape") != segment)
+    members = _summed(numbered, *family, "segment").where(F.col("labelled") >= settings.min_urls)
+    families = _summed(numbered, *family).select(*family, F.struct(*_COUNTS).alias("all"))
+    siblings = F.struct(*((F.col("all")[name] - F.col(name)).alias(name) for name in _COUNTS))
+    differs = (siblings["labelled"] > 0) & ~_alike(F.struct(*_COUNTS), siblings, settings.critical_value)
+    compared = salted_join(members, families, family, hot=find_hot_keys(members, family, count))
+    return compared.where(differs).select(*_EDGE, segment.alias("name"))
+
+
 def _branch(pools: Column, labelled: Column, bad: Column) -> Column:
     return F.struct(pools.alias("pools"), labelled.alias("labelled"), bad.alias("bad"))
 
@@ -153,11 +167,30 @@ def _edges(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     return salted_join(children, branches, pool_key, hot=hot).select(*_EDGE, "branch")
 
 
+class _Lookup(NamedTuple):
+    """A stored table by node and segment, and those of its keys that many paths have."""
+
+    table: DataFrame
+    hot: HotKeys
+
+    def attach(self, paths: DataFrame) -> DataFrame:
+        """The paths with the table's further columns, which are null where it has no entry."""
+        return salted_join(paths, self.table, _EDGE, "left", self.hot)
+
+
+def _generalize(paths: DataFrame, numbers: _Lookup | None) -> DataFrame:
+    """Replace each segment by its shape, unless it is one of the telling ``numbers``."""
+    shape = _shape(F.col("segment"))
+    if numbers is None:
+        return paths.withColumn("segment", shape)
+    return numbers.attach(paths).withColumn("segment", F.coalesce("name", shape)).drop("name")
+
+
 @dataclass(frozen=True)
 class TemplateTree:
-    """The stored edges of each level with their hot keys, and the counts of each template."""
+    """Each level's telling numbers, if it has any, and its edges, and the counts of each template."""
 
-    levels: tuple[tuple[DataFrame, HotKeys], ...]
+    levels: tuple[tuple[_Lookup | None, _Lookup], ...]
     templates: DataFrame
     settings: TreeSettings
 
@@ -168,28 +201,28 @@ class TemplateTree:
         """
         settings = self.settings
         rows = urls.drop("template", "purity", "rejected")
-        rows = rows.select("host", _shape(F.col("path")).alias("shape"), F.struct("*").alias("row"))
-        paths = rows.select("host", "shape", F.lit("").alias("template")).distinct()
-        for level, (edges, hot) in enumerate(self.levels, 1):
+        rows = rows.select("host", "path", F.struct("*").alias("row"))
+        paths = rows.select("host", "path", F.lit("").alias("template")).distinct()
+        for level, (numbers, edges) in enumerate(self.levels, 1):
             paths = paths.withColumn("segment", _segment(level, level == len(self.levels)))
-            paths = _descend(salted_join(paths, edges, _EDGE, "left", hot))
+            paths = _descend(edges.attach(_generalize(paths, numbers)))
             if level % _LEVELS_PER_PLAN == 0:
                 paths = materialize(paths, "templated-paths")
         purity = (F.zeroifnull("bad") + settings.prior_labels * settings.prior_purity) / (
             F.zeroifnull("labelled") + settings.prior_labels
         )
         judged = salted_join(materialize(paths, "templated-paths"), self.templates, _EDGE[:2], "left")
-        return salted_join(rows, judged, ["host", "shape"]).select(
+        return salted_join(rows, judged, ["host", "path"]).select(
             "row.*", "template", purity.alias("purity"), (purity >= settings.reject_purity).alias("rejected")
         )
 
 
 def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
     """Learn the templates from every row of ``host``, ``path`` and ``bad``, which is null if unknown."""
-    shapes = urls.groupBy("host", _shape(F.col("path")).alias("shape")).agg(
+    counted = urls.groupBy("host", "path").agg(
         F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    paths = shapes.withColumn("template", F.lit(""))
+    paths = counted.withColumn("template", F.lit(""))
     levels, ended, is_last = [], [], False
     while not is_last:
         paths, count = materialize_counted(paths, "path-level")
@@ -198,9 +231,12 @@ def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> Templ
         paths = paths.withColumn("segment", _segment(level, is_last))
         ended.append(paths.where(F.col("segment").isNull()).drop("segment"))
         paths = paths.where(F.col("segment").isNotNull())
-        edges = materialize(_edges(paths, settings), "template-edges")
-        hot = find_hot_keys(paths, _EDGE, count)
-        levels.append((edges, hot))
-        paths = _descend(salted_join(paths, edges, _EDGE, "left", hot))
+        telling, found = materialize_counted(_telling_numbers(paths, count, settings), "telling-numbers")
+        numbers = _Lookup(telling, find_hot_keys(paths, _EDGE, count)) if found else None
+        paths = _generalize(paths, numbers)
+        branches = materialize(_edges(paths, settings), "template-edges")
+        edges = _Lookup(branches, find_hot_keys(paths, _EDGE, count))
+        levels.append((numbers, edges))
+        paths = _descend(edges.attach(paths))
     templates = _summed(reduce(DataFrame.unionByName, [*ended, paths]), "host", "template")
     return TemplateTree(tuple(levels), templates, settings)

@@ -1,5 +1,7 @@
 """URL rules and path templates, on made-up addresses."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,29 @@ def test_sections_are_told_apart_at_any_depth(spark):
     ]
 
 
+def test_a_number_keeps_its_name_only_where_its_labels_differ(many_tasks):
+    rows = [
+        (host, f"/forum/{forum}/{n}", (forum == 7) != ((forum + n) % 20 == 0))
+        for host, forums in (("a.test", (7, 8)), ("b.test", range(60)))
+        for forum in forums
+        for n in range(40)
+    ]
+
+    def template(host: str, path: str) -> str:
+        forum = path.split("/")[2]
+        return f"/forum/{forum if forum == '7' or host == 'a.test' else '{n}'}/{{n}}"
+
+    labels = Counter((host, template(host, path), bad) for host, path, bad in rows)
+    urls = frame(many_tasks, rows, LABELLED)
+    judged = grow_tree(urls).judge(urls).collect()
+    assert sorted(row[:3] for row in judged) == sorted(rows)
+    for row in judged:
+        bad, good = (labels[row.host, template(row.host, row.path), label] for label in (True, False))
+        assert row.template == template(row.host, row.path)
+        assert row.purity == pytest.approx((bad + 0.4) / (bad + good + 2))
+        assert row.rejected == row.path.startswith("/forum/7/")
+
+
 def test_the_first_of_equally_long_rules_counts(spark):
     rules = [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "test", "/go")]
     verdicts = (
