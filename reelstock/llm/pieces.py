@@ -24,7 +24,7 @@ from reelstock.llm.corpus import load_corpus_table
 from reelstock.llm.lattice import SHORT_WORD_BYTES, segment_long_words, segment_words
 from reelstock.llm.piece_model import SPACE_MARK, PieceModel, load_piece_model
 from reelstock.llm.tokens import Tokens
-from reelstock.operators.skew import find_hot_keys, salted_join
+from reelstock.operators.skew import counted_hot_keys, find_hot_keys, salted_join
 from reelstock.workspace import materialize, materialize_measured
 
 BROADCAST_BYTES = 128 << 20
@@ -162,9 +162,9 @@ def _with_rare_words(rows: DataFrame, rare: DataFrame | None, needed: Column) ->
         return rows.withColumn("fetched", F.lit(None).cast(kind))
     key = ["id_hash", "text_hash"]
     keyed = rows.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.hash("text")})
+    asked = keyed.select(*key, F.explode(needed).alias("word"))
     fetched = (
-        keyed.select(*key, F.explode(needed).alias("word"))
-        .join(rare, "word")
+        salted_join(asked, rare, "word", hot=counted_hot_keys(rare, "word", F.col("uses")))
         .groupBy(key)
         .agg(F.collect_set(F.struct(F.col("word").cast("string"), "ids")).cast(kind).alias("fetched"))
     )
