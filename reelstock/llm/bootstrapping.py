@@ -48,7 +48,7 @@ def discover(occurrences: DataFrame, seeds: DataFrame, settings: Bootstrap = Boo
     """The ``instance``, ``kind`` and ``confidence`` of all that trusted patterns find, but the seeds.
 
     ``occurrences`` has ``pattern`` and ``instance``, and ``seeds`` has ``instance`` and ``kind``.
-    Both may hold repeats, which count once.
+    Both may hold repeats, which count once. Of equally likely kinds, the last in the alphabet wins.
     """
     edges, edge_count = materialize_counted(occurrences.select("pattern", "instance").distinct(), "contexts")
     hot_patterns, hot_instances = (find_hot_keys(edges, end, edge_count) for end in ("pattern", "instance"))

@@ -72,6 +72,20 @@ OPERATORS = {
         ROW_IDS,
     ),
 }
+# For each operator, an expression over its result, and what that is for the odd documents.
+SPANS = "transform(spans, span -> concat_ws(':', span.kind, span.start, span.end))"
+VALUES = {
+    "jaccard": ("array(least(n_shingles, 2), component_id)", [[1, 1], [1, 2], [0, 3], [0, 4], [2, 5]]),
+    "repeats": ("array(least(n_bytes, 99), size(spans))", [[14, 0], [17, 0], [0, 0], [0, 0], [99, 0]]),
+    "personal data": (SPANS, [[], ["email:5:17"], [], [], []]),
+    "quality rules": ("n_words", [3, 2, 0, 0, 600_000]),
+    "importance": ("kept", [True, True, False, False, True]),
+    "mixing": ("array(size, taken)", [[3, 6], [2, 4], [0, 0], [0, 0], [600_000, 600_000]]),
+    "search": ("query_id", [1, 2, 5]),
+    "secrets": (SPANS, [[]] * 8),
+    "pieces": ("if(round_trips, least(n_tokens, 1), -1)", [1, 1, 1, 1, 1, 0, 0, 1]),
+    "urls": ("concat(host, path, verdict)", ["allow"] * 8),
+}
 
 
 @pytest.fixture
@@ -116,7 +130,10 @@ def test_rows_that_share_an_id_are_one_document(odd_docs):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operators_take_odd_rows(odd_docs, name):
     operator, expected = OPERATORS[name]
-    assert ids_of(operator(odd_docs).collect()) == expected
+    expression, values = VALUES[name]
+    rows = operator(odd_docs).withColumn("value", F.expr(expression)).collect()
+    assert ids_of(rows) == expected
+    assert [row.value for row in sorted(rows, key=lambda row: row.doc_id or 0)] == values
 
 
 def test_stages_take_odd_rows(spark, odd_docs, empty_corpus):

@@ -1,8 +1,11 @@
 """Detectors, the bootstrap and masking. Every address and number here is made up."""
 
+import math
 import re
+from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -105,6 +108,57 @@ def test_discovered_instances_induce_further_patterns(spark):
     assert {row.instance for row in discover(*graph).collect()} == near | {"far"}
 
 
+def plain_bootstrap(edges: set[tuple[str, str]], seeds: dict[str, str]) -> dict[str, tuple[float, str]]:
+    def likeliest(scores: dict[tuple[str, str], float]) -> dict[str, tuple[float, str]]:
+        ranked = sorted((score, kind, key) for (key, kind), score in scores.items())
+        return {key: (score, kind) for score, kind, key in ranked}
+
+    breadth, found = Counter(pattern for pattern, _ in edges), {}
+    while True:
+        known, support = found | {seed: (1.0, kind) for seed, kind in seeds.items()}, Counter()
+        for pattern, instance in edges:
+            if instance in known:
+                support[pattern, known[instance][1]] += known[instance][0]
+        precisions = {key: total / (breadth[key[0]] + 2) for key, total in support.items()}
+        trusted = likeliest({key: value for key, value in precisions.items() if value >= 0.7})
+        doubts = defaultdict(list)
+        for pattern, instance in edges:
+            if pattern in trusted and instance not in seeds:
+                doubts[instance, trusted[pattern][1]].append(1 - trusted[pattern][0])
+        earlier, found = found, likeliest({key: 0.95 * (1 - math.prod(each)) for key, each in doubts.items()})
+        if len(found) <= len(earlier):
+            return found
+
+
+def test_confidences_are_those_of_scoring_the_graph_in_plain_python(spark):
+    random = Random(4)
+    edges = {
+        (f"before {kind} {pattern}", f"{kind} {number}")
+        for kind in ("email", "phone")
+        for pattern in range(12)
+        for number in random.sample(range(40), random.randint(6, 17))
+    }
+    seeds = {f"{kind} {number}": kind for kind in ("email", "phone") for number in range(29)}
+    found = discover(
+        frame(spark, sorted(edges) * 2, "pattern string, instance string"),
+        frame(spark, seeds.items(), "instance string, kind string"),
+    )
+    expected = plain_bootstrap(edges, seeds)
+    assert len(expected) > 5
+    assert {row.instance: (pytest.approx(row.confidence), row.kind) for row in found.collect()} == expected
+
+
+def test_of_equally_likely_kinds_the_last_in_the_alphabet_wins(spark):
+    seeds = [(f"{kind} {number}", kind) for kind in ("email", "phone") for number in range(9)]
+    edges = [(kind, instance) for seed, kind in seeds for instance in (seed, "either")]
+    found = discover(
+        frame(spark, edges, "pattern string, instance string"),
+        frame(spark, seeds, "instance string, kind string"),
+        Bootstrap(iterations=1),
+    )
+    assert tuples(found.select("instance", "kind")) == [("either", "phone")]
+
+
 def test_overlapping_spans_are_masked_once_and_long_runs_stay_fast(spark):
     texts = [
         "🎞 +0000 0000 0000!", None, "", "@ " + "7" * 300_000, "a" * 300_000 + "@", "1." + "0" * 9000 + ".3.4"

@@ -1,11 +1,14 @@
 """Quality rules and importance resampling. The junk texts are made up."""
 
 import math
+import struct
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from reelstock.llm.corpus import load_corpus_table
 from reelstock.llm.importance import resample_by_importance, well_rated
@@ -95,6 +98,41 @@ def test_draws_follow_the_weights_and_depend_only_on_the_seed(many_tasks):
     assert draw(4, seed=0) == drawn != draw(1, seed=1)
 
 
+def plain_features(text: str, buckets: int) -> Counter:
+    words = text.split()
+    hashes = [xxh3_64_intdigest(word.encode()) for word in words]
+    hashes += [(first * 0x9E3779B97F4A7C15 + second) % 2**64 for first, second in pairwise(hashes)]
+    fourgrams = Counter(tuple(words[start : start + 4]) for start in range(len(words) - 3))
+    echoes = Counter({0: sum(count for count in fourgrams.values() if count > 2)})
+    return Counter(1 + (digest >> 32) * (buckets - 1) // 2**32 for digest in hashes) + echoes
+
+
+def plain_gumbel(doc_id: int, seed: int) -> float:
+    noise = xxh64_intdigest(struct.pack("<i", seed), xxh64_intdigest(struct.pack("<q", doc_id), 42))
+    return -math.log(-math.log(((noise >> 12) + 0.5) / 2**52))
+
+
+def test_weights_and_draw_are_those_of_plain_python_and_no_threshold(spark):
+    random = Random(13)
+    texts = [prose(random, random.randint(1, 900), 30 if n % 2 else 3000) for n in range(60)]
+    texts += [*[texts[0]] * 3, "wa we " * 40]
+    features = [plain_features(text, 64) for text in texts]
+    raw, target = sum(features, Counter()), sum(features[:40], Counter())
+    departure = {b: (target[b] + 50) / (target.total() * raw[b] / raw.total() + 50) for b in raw}
+    scale = sum(departure[b] * raw[b] for b in raw) / raw.total()
+    weights = [
+        sum(count * math.log(departure[b] / scale) for b, count in bag.items()) / (1 + bag.total() / 512)
+        for bag in features
+    ]
+    order = sorted(range(len(texts)), key=lambda n: -weights[n] - plain_gumbel(n, 3))
+
+    docs, targets = documents(spark, texts), spark.range(40).toDF("doc_id")
+    drawn = sorted(resample_by_importance(docs, targets, k=20, buckets=64, seed=3).collect())
+    assert [row.log_weight for row in drawn] == pytest.approx(weights)
+    assert [(drawn[n].draw_no, drawn[n].kept) for n in order] == [(n, n <= 20) for n in range(1, 65)]
+    assert min(weights[n] for n in order[:20]) < max(weights[n] for n in order[20:])
+
+
 def test_a_clean_corpus_is_kept_whole_however_long_its_documents(spark):
     random = Random(11)
     texts = [prose(random, length) for length in [300] * 400 + [60_000] * 3]
