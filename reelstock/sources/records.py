@@ -4,20 +4,26 @@ Spark's CSV reader needs a fixed width, cannot tell a quoted CR from a line end,
 whose fields may hold line breaks to a single task. Here files are read as lines, so every file can
 be split. A first pass follows the quotes and *marks* the headers and the parts of records with line
 breaks. Only those parts are shuffled and joined. Every other line is a record as it leaves the scan.
+
+Marks are broadcast up to a bound. Beyond it, the lines that do not look like whole records go to meet
+their marks, and only the marks left over, of headers and of parts that look whole, are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstock.functions.dates import in_utc
-from reelstock.functions.delimited import csv_fields, ends_within_quotes, join_fields
+from reelstock.functions.delimited import csv_fields, ends_within_quotes, field_count, join_fields
 from reelstock.operators.selection import with_present
 from reelstock.session import pin_file_splits
 from reelstock.sources.named_files import write_single_file
+from reelstock.workspace import materialize, temporary_tables
 
 MAX_BROADCAST_MARKS = 1_000_000
 
@@ -26,6 +32,7 @@ Paths = str | list[str]
 # A line's number is its place in its task, after this many numbers for each byte before its split.
 _NUMBERS_PER_BYTE = 1 << 16
 _STRETCH_BITS = 12
+_SAMPLED_LINES = 10_000
 _LINE = ["file_id", "line_no"]
 
 
@@ -117,32 +124,64 @@ def _marks(lines: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def _looks_whole(lines: DataFrame, separator: str) -> Column:
+    """Whether a line closes its quotes and is as wide as most of the first ones. This only steers the work."""
+    line = F.col("record")
+    width = F.when(~ends_within_quotes(line, separator), field_count(line, separator))
+    # The inner lines of a long text can outnumber the records, so each line votes with its separators.
+    votes = lines.limit(_SAMPLED_LINES).groupBy(width.alias("width")).count()
+    (usual,) = votes.agg(F.max_by("width", (F.col("width") - 1) * F.col("count"))).first()
+    return width.eqNullSafe(usual or 0)
+
+
+def _if_few(marks: DataFrame) -> pa.Table | None:
+    few = marks.limit(MAX_BROADCAST_MARKS + 1).toArrow()
+    return few if len(few) <= MAX_BROADCAST_MARKS else None
+
+
+def _marked_lines(lines: DataFrame, separator: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Tables that together hold every line with its mark, and tables that hold the parts, if any."""
+    marks, marked, parts = _marks(lines, separator), [], []
+    if (few := _if_few(marks)) is None:
+        looks_whole, has_line = _looks_whole(lines, separator), F.col("record").isNotNull()
+        met = materialize(lines.where(~looks_whole).join(marks, _LINE, "full"), "doubtful-lines")
+        marked.append(met.where(has_line))
+        parts.append(met.where(has_line & F.col("is_part")))
+        lines, marks = lines.where(looks_whole), met.where(~has_line).select(marks.columns)
+        few = _if_few(marks)
+    if few is not None:
+        marks = F.broadcast(lines.sparkSession.createDataFrame(few))
+    marked.append(lines.join(marks, _LINE, "left"))
+    if few is None or few["is_part"].to_numpy().any():
+        parts.append(lines.join(marks.where("is_part"), _LINE))
+    return marked, parts
+
+
 def read_record_texts(
     spark: SparkSession, path: Paths, separator: str = ",", keep_order: bool = False
 ) -> DataFrame:
-    """Every record of the files at ``path``, which may have LF or CRLF line ends. Nothing is stored.
+    """Every record of the files at ``path``, which may have LF or CRLF line ends.
 
     Each has its ``file_path`` and ``modified_at``, its raw ``record`` text, and a ``record_no`` that is
     0 for the header and ascends, with gaps. Empty lines are no records, and a quote that is never
-    closed runs to the end of its file. If there are too many marks to broadcast, all lines are shuffled.
+    closed runs to the end of its file.
+
+    Nothing is stored unless there are too many marks to broadcast, and then only the lines that do not
+    look whole. All lines are shuffled only if too many of the others are marked as well.
 
     Records with line breaks come last. With ``keep_order`` they stay among their neighbours, which
     takes a sort if there are any.
     """
-    lines, has_parts = _lines(spark, path), True
-    marks = _marks(lines, separator)
-    if len(few := marks.limit(MAX_BROADCAST_MARKS + 1).toArrow()) <= MAX_BROADCAST_MARKS:
-        marks, has_parts = F.broadcast(spark.createDataFrame(few)), few["is_part"].to_numpy().any()
+    marked, parts = _marked_lines(_lines(spark, path), separator)
     record, origin = F.col("record"), ["file_path", "modified_at"]
     records = (
-        lines.join(marks, _LINE, "left")
+        reduce(DataFrame.unionByName, marked)
         .where(~F.col("is_part").eqNullSafe(True) & ~record.isin("", "\r"))
         .select(*origin, F.coalesce("record_no", "line_no").alias("record_no"), record)
     )
-    if has_parts:
+    if parts:
         whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", record)))["record"], "\n")
-        parts = lines.join(marks.where("is_part"), _LINE)
-        records = records.union(parts.groupBy(*origin, "record_no").agg(whole))
+        records = records.union(reduce(DataFrame.unionByName, parts).groupBy(*origin, "record_no").agg(whole))
         if keep_order:
             records = records.orderBy("file_path", "record_no")
     without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -220,13 +259,14 @@ def transcode(
 
     With ``one_file``, the records follow the names of their files and their order within them.
     """
-    records = read_records(spark, source, from_separator, keep_order=not one_file)
-    is_header = F.col("record_no") == 0
-    header = only_header(records.where(is_header).select("fields"))
-    if one_file:
-        write_record_file(
-            records.where(~is_header).orderBy("file_path", "record_no"), header, target, to_separator
-        )
-    else:
-        fields = F.when(~is_header, F.col("fields")).alias("fields")
-        write_records(records.select(_constant(header).alias("header"), fields), target, to_separator)
+    with temporary_tables(spark):
+        records = read_records(spark, source, from_separator, keep_order=not one_file)
+        is_header = F.col("record_no") == 0
+        header = only_header(records.where(is_header).select("fields"))
+        if one_file:
+            write_record_file(
+                records.where(~is_header).orderBy("file_path", "record_no"), header, target, to_separator
+            )
+        else:
+            fields = F.when(~is_header, F.col("fields")).alias("fields")
+            write_records(records.select(_constant(header).alias("header"), fields), target, to_separator)

@@ -105,6 +105,35 @@ def test_records_end_where_python_ends_them_however_the_quotes_fall(spark, tmp_p
     assert all(rows[0].record_no == 0 for rows in found.values())
 
 
+@pytest.mark.parametrize("lookalikes", [0, 3, 40])
+def test_past_the_bound_on_marks_only_doubtful_lines_are_shuffled(
+    many_tasks, tmp_path, monkeypatch, lookalikes
+):
+    monkeypatch.setattr("reelstock.sources.records.MAX_BROADCAST_MARKS", 20)
+    rows = [("a", "b", "c"), ("short",), ("too", "wide", "by", "one")]
+    rows += [(str(n), "one\n\ntwo\nthree" if n % 3 == 0 else 'a "plain", field', "x") for n in range(150)]
+    rows += [(str(n), "first\nlooks,quite,whole\nlast", "y") for n in range(lookalikes)]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    with splits_of(many_tasks, 1000):
+        records = read_records(many_tasks, str(tmp_path))
+        shuffles_all = bool(re.search("SortMergeJoin|ShuffledHashJoin", physical_plan(records)))
+        found = sorted(records.collect(), key=lambda record: record.record_no)
+    assert [tuple(record.fields) for record in found] == rows
+    assert found[0].record_no == 0 and shuffles_all == (lookalikes > 20)
+
+
+def test_commands_leave_no_doubtful_lines_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelstock.sources.records.MAX_BROADCAST_MARKS", 2)
+    (source := tmp_path / "in.csv").write_text("header\n" + f'1,"a\nb"{"," * 19}5\n' * 3)
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    tables = set(shared.glob("*/*"))
+    assert tuples(commands.total_revenue(spark, str(source))) == [(15, 3)]
+    transcode(spark, str(source), f"{tmp_path}/out.csv", ",", ";", one_file=True)
+    assert (tmp_path / "out.csv").read_text() == source.read_text().replace(",", ";")
+    assert set(shared.glob("*/*")) == tables
+
+
 def test_a_report_on_files_runs_no_python_and_stores_nothing(spark, tmp_path):
     (tmp_path / "in.csv").write_text("header\n" + f'1,"a\nb"{"," * 12}War{"," * 7}5\n' * 3)
     assert not re.search("Python|Arrow|Pandas", physical_plan(catalog.read_catalog(spark, str(tmp_path))))
