@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakSet
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_known_distinct: WeakSet[DataFrame] = WeakSet()
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table of a data folder."""
@@ -28,13 +32,15 @@ def one_per_id(docs: DataFrame, *columns: str) -> DataFrame:
 
     A row without an ID cannot be referred to and is no document. Rows that share an ID are one
     document, whose text is the greatest of theirs. Texts are shuffled only if an ID does repeat.
+    A table that came from here is not checked again.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns)
     rows = rows.where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return rows
-    greatest = F.max(F.struct("text", *columns)).alias("row")
-    return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+    if docs not in _known_distinct and not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        greatest = F.max(F.struct("text", *columns)).alias("row")
+        rows = rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+    _known_distinct.add(rows)
+    return rows
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
