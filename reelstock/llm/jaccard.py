@@ -1,8 +1,9 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets of shingles become one *original* with a number of copies.
-2. All shingles are inverted. Those of a single document can add to no overlap and are dropped, and
-   those held by exactly the same documents become one weighted *token*.
+2. All shingles are inverted, except in the copies of the most copied originals. Those of a single
+   document can add to no overlap and are dropped, and those held by exactly the same documents become
+   one weighted *token*.
 3. With tokens ordered rarest first, similar documents share one among their leading tokens. Each
    original goes to the *cells* of those, and a pair belongs to the cell of its first shared token.
    Large cells are cut into tiles.
@@ -51,6 +52,7 @@ from reelstock.workspace import materialize, materialize_counted, materialize_me
 
 CROWDED_DOCUMENTS = 100_000
 TILE_DOCUMENTS = 512
+MAX_BROADCAST_ORIGINALS = 100_000
 
 _TILE_TOKENS = 1_000_000
 _BUCKET_POSTINGS = 2_000_000
@@ -79,39 +81,56 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], distinct.searchsorted(bounds)
 
 
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [xxh3_128_digest(shingles[first:end]) for first, end in pairwise(bounds.tolist())]
+
+
 def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
     def summarize(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             shingles, bounds = _shingle_sets(batch["text"], width)
-            digests = [xxh3_128_digest(shingles[first:end]) for first, end in pairwise(bounds.tolist())]
+            digests = _digests(shingles, bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(bounds), "digest": digests})
 
     return docs.mapInArrow(summarize, "doc_id long, size long, digest binary")
 
 
-def _postings(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle of each document, and that document's ID."""
+def _most_copied(originals: DataFrame) -> dict[bytes, int]:
+    """By digest, the IDs of a bounded number of originals: those whose copies hold the most shingles."""
+    spare = (F.col("copies") - 1) * F.col("size")
+    most = originals.where(spare > 0).orderBy(spare.desc()).limit(MAX_BROADCAST_ORIGINALS)
+    return {bytes(digest): doc_id for digest, doc_id in most.select("digest", "doc_id").collect()}
+
+
+def _postings(batch: pa.RecordBatch, width: int, copied: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle of each document, and that document's ID. Copies of the ``copied`` have none."""
     sets = [_shingle_sets(part["text"], width) for part in text_slices([batch])]
     sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
-    return np.concatenate([shingles for shingles, _ in sets]), batch["doc_id"].to_numpy().repeat(sizes)
+    doc_ids, digests = batch["doc_id"].to_numpy(), (digest for part in sets for digest in _digests(*part))
+    stands = doc_ids == np.array(list(map(copied.get, digests, doc_ids.tolist())), np.int64)
+    shingles = np.concatenate([shingles for shingles, _ in sets])
+    return shingles[stands.repeat(sizes)], doc_ids.repeat(sizes * stands)
 
 
-def _shared_postings(docs: DataFrame, width: int, total: int, crowded_documents: int) -> DataFrame:
+def _shared_postings(
+    docs: DataFrame, originals: DataFrame, width: int, total: int, crowded_documents: int
+) -> DataFrame:
     """A row per document and shared shingle, with the shingle's ``token``, ``holders`` and ``anchor``.
 
     The anchor is the first holder, which gives most shingles of a group of near copies the same
     cell. Postings travel packed by bucket. Those of a crowded shingle are spread over all buckets,
     and that shingle is a token by itself.
     """
+    spark = docs.sparkSession
+    copied = spark.sparkContext.broadcast(_most_copied(originals))
 
     def listed(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield pa.record_batch(list(_postings(batch, width)), ["key", "doc_id"])
+            yield pa.record_batch(list(_postings(batch, width, copied.value)), ["key", "doc_id"])
 
     def postings_of(sample: DataFrame) -> DataFrame:
         return sample.mapInArrow(listed, "key long, doc_id long")
 
-    spark = docs.sparkSession
     crowded = spark.sparkContext.broadcast(
         crowded_keys(docs, postings_of, crowded_documents, F.min("doc_id"))
     )
@@ -120,7 +139,7 @@ def _shared_postings(docs: DataFrame, width: int, total: int, crowded_documents:
 
     def pack(batches: Batches) -> Batches:
         for batch in text_slices(batches, _PACKED_BYTES):
-            shingles, doc_ids = _postings(batch, width)
+            shingles, doc_ids = _postings(batch, width, copied.value)
             salted = scramble(shingles + doc_ids * among(shingles, crowded.value[0]))
             bucket_of = ((salted >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
             order = bucket_of.argsort(kind="stable")
@@ -339,7 +358,7 @@ def _grouped(
     originals = sets.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("copies")
     )
-    postings = _shared_postings(docs, width, totals["shingles"] or 0, crowded_documents)
+    postings = _shared_postings(docs, originals, width, totals["shingles"] or 0, crowded_documents)
     candidates, count = materialize_counted(_candidates(postings, originals, percent), "link-candidates")
     placed = _in_cells(candidates, count, tile_documents)
     parts = materialize(
