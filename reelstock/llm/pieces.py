@@ -2,12 +2,14 @@
 
 Texts are cut into words wherever no piece can span the cut, and each distinct word is segmented
 once, by ``lattice.segment_words``. The most frequent words are broadcast, up to a limit in bytes.
-If there are more, the texts are shuffled once, to fetch the rarer ones by a join.
+If there are more, the texts are compressed and shuffled once, to fetch the rarer ones by a join.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
+from functools import partial
 from itertools import accumulate, repeat
 from typing import NamedTuple
 
@@ -155,6 +157,14 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     return decoded
 
 
+def _recoded(data: Column, recode: Callable[[bytes], bytes]) -> Column:
+    @F.arrow_udf("binary")
+    def recoded(values: pa.Array) -> pa.Array:
+        return pa.array([recode(value.as_py()) if value.is_valid else None for value in values], pa.binary())
+
+    return recoded(data.cast("binary"))
+
+
 def _with_rare_words(rows: DataFrame, rare: DataFrame | None, needed: Column) -> DataFrame:
     """Add ``fetched``, the ``rare`` words that a row needs, with their IDs."""
     kind = "array<struct<word: binary, ids: array<int>>>"
@@ -168,7 +178,10 @@ def _with_rare_words(rows: DataFrame, rare: DataFrame | None, needed: Column) ->
         .groupBy(key)
         .agg(F.collect_set(F.struct(F.col("word").cast("string"), "ids")).cast(kind).alias("fetched"))
     )
-    return salted_join(keyed, fetched, key, "left", find_hot_keys(keyed, "id_hash")).drop(*key)
+    # The shuffle's usual codec has no entropy coding and hardly shrinks prose.
+    packed = keyed.withColumn("text", _recoded(F.col("text"), partial(zlib.compress, level=1)))
+    joined = salted_join(packed, fetched, key, "left", find_hot_keys(keyed, "id_hash")).drop(*key)
+    return joined.withColumn("text", _recoded(F.col("text"), zlib.decompress).cast("string"))
 
 
 def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
