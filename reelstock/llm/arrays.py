@@ -19,10 +19,10 @@ MAX_SLICE_ROWS = 1 << 16
 Batches = Iterator[pa.RecordBatch]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
-    """The rows in runs of about ``size`` bytes of ``text``. No text is cut and no run is empty."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Batches:
+    """The rows in runs of about ``size`` bytes of ``column``. No text is cut and no run is empty."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         runs = starts // size + np.arange(len(batch)) // MAX_SLICE_ROWS
         for first, end in pairwise(run_bounds(runs)):
             yield batch.slice(first, end - first)

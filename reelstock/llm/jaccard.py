@@ -1,13 +1,14 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets of shingles become one *original* with a number of copies.
-2. All shingles are inverted, except in the copies of the most copied originals. Those of a single
-   document can add to no overlap and are dropped, and those held by exactly the same documents become
-   one weighted *token*.
-3. With tokens ordered rarest first, similar documents share one among their leading tokens. Each
+2. Similar sets share several of their lowest hashes, their *prefixes*. These are inverted first, and
+   only the originals with enough shared ones remain as *contenders*. No link is lost by that.
+3. All shingles of the contenders are inverted. Those of a single document can add to no overlap and
+   are dropped, and those held by exactly the same documents become one weighted *token*.
+4. With tokens ordered rarest first, similar documents share one among their leading tokens. Each
    original goes to the *cells* of those, and a pair belongs to the cell of its first shared token.
    Large cells are cut into tiles.
-4. In a tile, each original is a T-occurrence query against the inverted lists of the larger ones.
+5. In a tile, each original is a T-occurrence query against the inverted lists of the larger ones.
    Links leave it only as counts and a spanning forest, never as pairs.
 
 Where only the groups are wanted, a few tiles of each large cell go first. What they connect is not
@@ -19,13 +20,14 @@ Shingles and tokens are compared by 64-bit hashes, and whole sets by 128-bit one
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -33,9 +35,12 @@ from xxhash import xxh3_128_digest
 from reelstock.llm.arrays import (
     Batches,
     binary_array,
-    flat_bytes,
+    bounds_of,
     flat_lists,
+    flat_numbers,
+    list_array,
     owners,
+    ranges,
     run_bounds,
     scramble,
     text_slices,
@@ -57,6 +62,10 @@ MAX_BROADCAST_ORIGINALS = 100_000
 _TILE_TOKENS = 1_000_000
 _BUCKET_POSTINGS = 2_000_000
 _PACKED_BYTES = 4 << 20
+_LANE_HOLDERS = 64
+_MAX_FILTER_WORDS = 1 << 21
+# Stands in for a shingle that is already known to be shared.
+_SHARED = 0
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +94,35 @@ def _digests(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [xxh3_128_digest(shingles[first:end]) for first, end in pairwise(bounds.tolist())]
 
 
-def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
+def _margin(sizes: np.ndarray) -> np.ndarray:
+    """By how many shingles a prefix exceeds the most that a similar set can lack."""
+    return 4 + sizes // 10
+
+
+def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each set's ``size``, ``digest`` and ``prefix``, and how much of that is ``needed`` for a link.
+
+    A similar set is at least as large as the least overlap, so both margins are at least that
+    overlap's, and so many of the lowest common shingles lie in both prefixes.
+    """
+
     def summarize(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             shingles, bounds = _shingle_sets(batch["text"], width)
-            digests = _digests(shingles, bounds)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(bounds), "digest": digests})
+            sizes = np.diff(bounds)
+            overlap = -(-percent * sizes // 100)
+            lengths = np.minimum(sizes, sizes - overlap + _margin(sizes))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "size": sizes,
+                    "digest": _digests(shingles, bounds),
+                    "prefix": binary_array(shingles[ranges(bounds[:-1], lengths)], bounds_of(lengths)),
+                    "needed": np.minimum(overlap, _margin(overlap)),
+                }
+            )
 
-    return docs.mapInArrow(summarize, "doc_id long, size long, digest binary")
+    return docs.mapInArrow(summarize, "doc_id long, size long, digest binary, prefix binary, needed long")
 
 
 def _most_copied(originals: DataFrame) -> dict[bytes, int]:
@@ -102,30 +132,138 @@ def _most_copied(originals: DataFrame) -> dict[bytes, int]:
     return {bytes(digest): doc_id for digest, doc_id in most.select("digest", "doc_id").collect()}
 
 
+def _stands(batch: pa.RecordBatch, digests: Iterable[bytes], copied: dict[bytes, int]) -> np.ndarray:
+    """Whether each document is anything but a copy of one of the ``copied``."""
+    doc_ids = batch["doc_id"].to_numpy()
+    return doc_ids == np.array(list(map(copied.get, digests, doc_ids.tolist())), np.int64)
+
+
 def _postings(batch: pa.RecordBatch, width: int, copied: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Each shingle of each document, and that document's ID. Copies of the ``copied`` have none."""
     sets = [_shingle_sets(part["text"], width) for part in text_slices([batch])]
     sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
-    doc_ids, digests = batch["doc_id"].to_numpy(), (digest for part in sets for digest in _digests(*part))
-    stands = doc_ids == np.array(list(map(copied.get, digests, doc_ids.tolist())), np.int64)
+    stands = _stands(batch, (digest for part in sets for digest in _digests(*part)), copied)
     shingles = np.concatenate([shingles for shingles, _ in sets])
-    return shingles[stands.repeat(sizes)], doc_ids.repeat(sizes * stands)
+    return shingles[stands.repeat(sizes)], batch["doc_id"].to_numpy().repeat(sizes * stands)
+
+
+def _bucket_count(spark: SparkSession, postings: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(postings / _BUCKET_POSTINGS))
+
+
+def _packed_schema(*names: str) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _packed(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Columns of 64-bit integers as one row for each bucket that their ``keys`` fall into."""
+    bucket_of = ((scramble(keys) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order = bucket_of.argsort(kind="stable")
+    bounds = run_bounds(bucket_of[order])
+    packed = {name: binary_array(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket_of[order[bounds[:-1]]].astype(np.int32)} | packed)
+
+
+def _by_bucket(packed: DataFrame, buckets: int, work: Callable, schema: str) -> DataFrame:
+    """The batches that ``work`` makes of each whole bucket's columns."""
+    names = packed.columns[1:]
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        return pa.table(work(*(flat_numbers(bucket[name].combine_chunks(), np.int64)[0] for name in names)))
+
+    dealt = packed.repartitionById(min(buckets, shuffle_tasks(packed.sparkSession)), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(unpack, schema)
+
+
+def _repeated(ascending: np.ndarray) -> np.ndarray:
+    same = np.zeros(len(ascending) + 1, bool)
+    same[1:-1] = ascending[1:] == ascending[:-1]
+    return same[:-1] | same[1:]
+
+
+def _contenders(sets: DataFrame, originals: DataFrame, copied: Broadcast, postings: int) -> DataFrame:
+    """The originals that have as many shingles of their prefix in other prefixes as a link needs.
+
+    A slice sends a shingle to its bucket twice at most, which shows that it is shared. Further holders
+    go by their own ID, so a frequent shingle crowds no bucket.
+    """
+    buckets = _bucket_count(sets.sparkSession, postings)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in text_slices(batches, _PACKED_BYTES, "prefix"):
+            batch = batch.filter(_stands(batch, batch["digest"].to_pylist(), copied.value))
+            shingles, bounds = flat_numbers(batch["prefix"], np.int64)
+            order = shingles.argsort()
+            shingles, doc_ids = shingles[order], batch["doc_id"].to_numpy().repeat(np.diff(bounds))[order]
+            shingles[2:][shingles[2:] == shingles[:-2]] = _SHARED
+            keys = np.where(shingles == _SHARED, doc_ids, shingles)
+            yield _packed(keys, buckets, shingles=shingles, doc_ids=doc_ids)
+
+    def count(shingles: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+        order = shingles.argsort()
+        shingles = shingles[order]
+        sharing = doc_ids[order[_repeated(shingles) | (shingles == _SHARED)]]
+        return pa.record_batch(list(np.unique(sharing, return_counts=True)), ["doc_id", "shared"])
+
+    packed = sets.select("doc_id", "digest", "prefix").mapInArrow(pack, _packed_schema("shingles", "doc_ids"))
+    return (
+        _by_bucket(packed, buckets, count, "doc_id long, shared long")
+        .groupBy("doc_id")
+        .agg(F.sum("shared").alias("shared"))
+        .join(originals.hint("shuffle_hash"), "doc_id")
+        .where(F.col("shared") >= F.col("needed"))
+        .select("doc_id", "size", "copies")
+    )
+
+
+def _bloom_marks(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
+    """Each document's word in a Bloom filter, and its bits there."""
+    hashes = scramble(batch["doc_id"].to_numpy()).view(np.int64)
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in range(0, 30, 6)])
+    return [(hashes >> 32) % words, bits]
+
+
+def _screen(contenders: DataFrame, count: int) -> Callable[[Batches], Batches]:
+    """A filter that all contenders pass, so that no text is shuffled to find theirs.
+
+    It is a Bloom filter of bounded size. Any other document that passes only adds work.
+    """
+    words = min(1 + count // 4, _MAX_FILTER_WORDS)
+
+    def mark(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch(_bloom_marks(batch, words), ["word", "bits"])
+
+    marks = contenders.select("doc_id").mapInArrow(mark, "word long, bits long")
+    filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bloom = np.zeros(words, np.int64)
+    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared = contenders.sparkSession.sparkContext.broadcast(bloom)
+
+    def screen(batches: Batches) -> Batches:
+        for batch in batches:
+            word, bits = _bloom_marks(batch, words)
+            yield batch.filter((shared.value[word] & bits) == bits)
+
+    return screen
 
 
-def _shared_postings(
-    docs: DataFrame, originals: DataFrame, width: int, total: int, crowded_documents: int
+def _shared_tokens(
+    docs: DataFrame, screen: Callable, copied: Broadcast, width: int, total: int, crowded_documents: int
 ) -> DataFrame:
-    """A row per document and shared shingle, with the shingle's ``token``, ``holders`` and ``anchor``.
+    """For each document that passes the ``screen``, its shared ``tokens`` in order, rarest first.
 
-    The anchor is the first holder, which gives most shingles of a group of near copies the same
-    cell. Postings travel packed by bucket. Those of a crowded shingle are spread over all buckets,
-    and that shingle is a token by itself.
+    Beside them are their ``weights``, the weight from each ``onward``, and their ``anchors``. The anchor
+    is the first holder, which gives most shingles of a group of near copies the same cell.
+
+    Postings travel packed by bucket: by shingle to find the holders, by token to merge equal lists, and
+    then by document. Those of a crowded shingle are spread over all buckets, and that shingle is a token
+    by itself. A token with many holders is merged in several lanes.
     """
     spark = docs.sparkSession
-    copied = spark.sparkContext.broadcast(_most_copied(originals))
 
     def listed(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+        for batch in text_slices(screen(batches)):
             yield pa.record_batch(list(_postings(batch, width, copied.value)), ["key", "doc_id"])
 
     def postings_of(sample: DataFrame) -> DataFrame:
@@ -134,85 +272,82 @@ def _shared_postings(
     crowded = spark.sparkContext.broadcast(
         crowded_keys(docs, postings_of, crowded_documents, F.min("doc_id"))
     )
-    tasks = shuffle_tasks(spark)
-    buckets = tasks * max(1, math.ceil(total / (tasks * _BUCKET_POSTINGS)))
+    # With its token, a posting is twice as wide.
+    buckets = _bucket_count(spark, 2 * total)
 
     def pack(batches: Batches) -> Batches:
-        for batch in text_slices(batches, _PACKED_BYTES):
+        for batch in text_slices(screen(batches), _PACKED_BYTES):
             shingles, doc_ids = _postings(batch, width, copied.value)
-            salted = scramble(shingles + doc_ids * among(shingles, crowded.value[0]))
-            bucket_of = ((salted >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-            order = bucket_of.argsort(kind="stable")
-            bounds = run_bounds(bucket_of[order])
-            yield pa.record_batch(
-                {
-                    "bucket": bucket_of[order[bounds[:-1]]].astype(np.int32),
-                    "shingles": binary_array(shingles[order], bounds),
-                    "doc_ids": binary_array(doc_ids[order], bounds),
-                }
-            )
+            salted = shingles + doc_ids * among(shingles, crowded.value[0])
+            yield _packed(salted, buckets, shingles=shingles, doc_ids=doc_ids)
 
-    def invert(bucket: pa.Table) -> pa.Table:
-        shingles, doc_ids = (
-            flat_bytes(bucket[name].combine_chunks())[0].view(np.int64) for name in ("shingles", "doc_ids")
-        )
+    def invert(shingles: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
         order = shingles.argsort()
         shingles = shingles[order]
         keys, anchors = crowded.value
-        same = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
-        shared = same[:-1] | same[1:] | among(shingles, keys)
+        shared = _repeated(shingles) | among(shingles, keys)
         shingles, doc_ids = shingles[shared], doc_ids[order[shared]]
 
-        bounds = run_bounds(shingles)
+        bounds, hashes = run_bounds(shingles), scramble(doc_ids).view(np.int64)
         starts, sizes = bounds[:-1], np.diff(bounds)
         is_crowded = among(shingles[starts], keys)
-        token = np.where(
-            is_crowded, shingles[starts], np.add.reduceat(scramble(doc_ids), starts).view(np.int64)
-        )
+        token = np.where(is_crowded, shingles[starts], np.add.reduceat(hashes, starts))
         anchor = np.minimum.reduceat(doc_ids, starts)
         anchor[is_crowded] = anchors[keys.searchsorted(token[is_crowded])]
-        lists = {"token": token, "holders": np.where(is_crowded, total, sizes), "anchor": anchor}
-        return pa.table({"doc_id": doc_ids} | {name: values.repeat(sizes) for name, values in lists.items()})
-
-    return (
-        docs.mapInArrow(pack, "bucket int, shingles binary, doc_ids binary")
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(invert, "doc_id long, token long, holders long, anchor long")
-    )
-
-
-def _candidates(postings: DataFrame, originals: DataFrame, percent: int) -> DataFrame:
-    """The originals that share enough to have a link, with their tokens in order.
+        lists = {"tokens": token, "holders": np.where(is_crowded, total, sizes), "anchors": anchor}
+        columns = {name: values.repeat(sizes) for name, values in lists.items()}
+        lanes = hashes % (1 + columns["holders"] // _LANE_HOLDERS)
+        return _packed(columns["tokens"] + lanes, buckets, doc_ids=doc_ids, **columns)
+
+    def merge(
+        doc_ids: np.ndarray, tokens: np.ndarray, holders: np.ndarray, anchors: np.ndarray
+    ) -> pa.RecordBatch:
+        token_codes, doc_codes = (pc.dictionary_encode(ids).indices.to_numpy() for ids in (tokens, doc_ids))
+        pairs = token_codes.astype(np.int64) << 32 | doc_codes
+        _, firsts, weights = np.unique(pairs, return_index=True, return_counts=True)
+        columns = {"doc_ids": doc_ids, "tokens": tokens, "holders": holders, "anchors": anchors}
+        merged = {name: values[firsts] for name, values in columns.items()}
+        return _packed(merged["doc_ids"], buckets, **merged, weights=weights)
+
+    def gather(
+        doc_ids: np.ndarray, tokens: np.ndarray, holders: np.ndarray, anchors: np.ndarray, weights: np.ndarray
+    ) -> pa.RecordBatch:
+        order = np.lexsort((tokens, anchors, holders, doc_ids))
+        bounds, before = run_bounds(doc_ids[order]), bounds_of(weights[order])
+        onward = before[bounds[1:]].repeat(np.diff(bounds)) - before[:-1]
+        ordered = tokens[order], weights[order], anchors[order], onward
+        columns = [doc_ids[order[bounds[:-1]]], *(list_array(values, bounds) for values in ordered)]
+        return pa.record_batch(columns, ["doc_id", "tokens", "weights", "anchors", "onward"])
+
+    names = "doc_ids", "tokens", "holders", "anchors"
+    by_shingle = docs.mapInArrow(pack, _packed_schema("shingles", "doc_ids"))
+    by_token = _by_bucket(by_shingle, buckets, invert, _packed_schema(*names))
+    by_document = _by_bucket(by_token, buckets, merge, _packed_schema(*names, "weights"))
+    schema = "doc_id long, tokens array<long>, weights array<long>, anchors array<long>, onward array<long>"
+    return _by_bucket(by_document, buckets, gather, schema)
+
+
+def _candidates(shared: DataFrame, contenders: DataFrame, percent: int) -> DataFrame:
+    """The contenders that share enough to have a link, with their tokens in order.
 
     A pair's first shared token has the whole overlap at or after it. That overlap is ``percent`` of
     the larger set, which gives ``listed_at``, and more of the smaller one, which gives ``asks_at``.
     Both hold the anchors of those leading tokens.
     """
-    order = ["holders", "anchor", "token"]
-    last_first = Window.partitionBy("doc_id").orderBy(*map(F.desc, order))
-    onward = last_first.rowsBetween(Window.unboundedPreceding, 0)
 
     def leading_anchors(share: int, whole: int) -> Column:
-        return F.filter("shared", lambda token: whole * token["onward"] >= share * F.col("size"))["anchor"]
+        leading = F.filter("onward", lambda weight: whole * weight >= share * F.col("size"))
+        return F.slice("anchors", 1, F.size(leading))
 
     return (
-        postings.groupBy("doc_id", *order)
-        .agg(F.count("*").alias("weight"))
-        .withColumn("onward", F.sum("weight").over(onward))
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*order, "weight", "onward"))).alias("shared"),
-            F.sum("weight").alias("shared_weight"),
-        )
-        .join(originals, "doc_id")
-        .where(100 * F.col("shared_weight") >= percent * F.col("size"))
+        shared.join(contenders.hint("shuffle_hash"), "doc_id")
+        .where(100 * F.col("onward")[0] >= percent * F.col("size"))
         .select(
             "doc_id",
             "size",
             "copies",
-            F.col("shared.token").alias("tokens"),
-            F.col("shared.weight").alias("weights"),
+            "tokens",
+            "weights",
             F.array_distinct(leading_anchors(percent, 100)).alias("listed_at"),
             leading_anchors(2 * percent, 100 + percent).alias("asks_at"),
         )
@@ -353,13 +488,23 @@ def _grouped(
         raise ValueError("Shingles need at least one word, and the similarity 1 to 100 percent.")
     docs = one_per_id(docs)
     sets, totals = materialize_measured(
-        _fingerprints(docs, width), "shingle-sets", documents=F.count("*"), shingles=F.sum("size")
+        _fingerprints(docs, width, percent),
+        "shingle-sets",
+        documents=F.count("*"),
+        in_prefixes=F.sum(F.col("size") * (100 - percent) / 100 + F.col("needed")),
     )
-    originals = sets.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("copies")
+    lowest = (F.min(name).alias(name) for name in ("doc_id", "size", "needed"))
+    originals = materialize(sets.groupBy("digest").agg(*lowest, F.count("*").alias("copies")), "originals")
+    copied = docs.sparkSession.sparkContext.broadcast(_most_copied(originals))
+    contenders, left = materialize_measured(
+        _contenders(sets, originals, copied, int(totals["in_prefixes"] or 0)),
+        "link-contenders",
+        documents=F.count("*"),
+        shingles=F.sum("size"),
     )
-    postings = _shared_postings(docs, originals, width, totals["shingles"] or 0, crowded_documents)
-    candidates, count = materialize_counted(_candidates(postings, originals, percent), "link-candidates")
+    screen = _screen(contenders, left["documents"])
+    shared = _shared_tokens(docs, screen, copied, width, left["shingles"] or 0, crowded_documents)
+    candidates, count = materialize_counted(_candidates(shared, contenders, percent), "link-candidates")
     placed = _in_cells(candidates, count, tile_documents)
     parts = materialize(
         placed.groupBy("cell").agg(F.ceil(_load(tile_documents)).alias("parts")), "cell-parts"
@@ -370,8 +515,9 @@ def _grouped(
         originals.where(F.col("size") > 0)
         .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
-        .drop("doc_id", "size")
+        .drop("doc_id", "size", "needed")
     )
+    sets = sets.select("doc_id", "size", "digest")
     hot = find_hot_keys(sets, "digest", totals["documents"], PAIRING_ROWS_PER_LANE)
     return salted_join(sets, classes, "digest", "left", hot).withColumns(
         {"n_shingles": F.col("size"), "component_id": F.coalesce("component", "doc_id")}

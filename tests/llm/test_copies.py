@@ -34,3 +34,17 @@ def test_ids_are_checked_once_but_again_in_a_derived_table(spark, monkeypatch):
         patched.setattr(type(docs), "isEmpty", lambda _: pytest.fail("The IDs were checked again."))
         one_per_id(docs)
     assert sorted(tuples(one_per_id(docs.union(docs)))) == [(0, "a"), (1, "b")]
+
+
+def test_only_texts_that_may_have_a_link_are_inverted_in_full(spark, monkeypatch):
+    def counted(batch, width, copied, postings=jaccard._postings):
+        inverted.add(len(batch))
+        return postings(batch, width, copied)
+
+    inverted = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(jaccard, "_postings", counted)
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_ORIGINALS", 0)
+    lone = [prose(Random(seed), 80) for seed in range(200)]
+    grouped = jaccard.jaccard_groups(documents(spark, [*lone, f"{lone[0]} more", *[lone[1]] * 100]))
+    assert [row.component_id for row in grouped.orderBy("doc_id").collect()] == [*range(200), 0, *[1] * 100]
+    assert 2 <= inverted.value < 10

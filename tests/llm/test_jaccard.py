@@ -4,12 +4,13 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelstock.llm.divide_skip import InvertedLists, merge_skip
-from reelstock.llm.jaccard import jaccard_groups, jaccard_join
+from reelstock.llm.jaccard import _shingle_sets, jaccard_groups, jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import tuples
 
@@ -71,6 +72,17 @@ def test_the_threshold_itself_links(spark):
     assert sorted(tuples(joined)) == [(0, 100, 0, 1), (1, 80, 0, 1), (2, 100, 2, 0), (3, 79, 3, 0)]
 
 
+def test_a_link_is_found_although_all_differences_have_the_lowest_hashes(spark):
+    texts = []
+    for size in (5, 9, 10, 25, 49, 100, 333):
+        own = [f"w{size}x{n}" for n in range(size)]
+        by_hash = np.array(own)[_shingle_sets(pa.array(own), 1)[0].argsort()]
+        texts += [" ".join(by_hash), " ".join(by_hash[size // 5 :])]
+    expected = all_pairs(texts, 1, 80)
+    assert all(links == 1 for *_, links in expected)
+    assert sorted(tuples(jaccard_join(documents(spark, texts), 1))) == expected
+
+
 @settings(deadline=None)
 @given(
     st.lists(
