@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_FILE_SPLITS = "spark.sql.files.minPartitionNum"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,6 +60,20 @@ def pin_file_splits(spark: SparkSession) -> None:
         spark.conf.set(_MIN_FILE_SPLITS, spark.sparkContext.defaultParallelism)
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session, to read with, whose tasks each list and scan many small files.
+
+    By default Spark lists each path in a task of its own and counts each file as 4 MiB. Values that the
+    session sets itself are kept. Unlike ``newSession``, this leaves the active session as it is.
+    """
+    reading = copy(spark)
+    reading._jsparkSession = spark._jsparkSession.cloneSession()
+    settings = {_OPEN_COST: "32k", _LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
+    for key, value in settings.items():
+        reading._jsparkSession.conf().set(key, spark.conf.get(key, value))
+    return reading
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that the session gives to one task."""
     return spark._jconf.filesMaxPartitionBytes()

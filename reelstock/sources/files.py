@@ -25,6 +25,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or null if only Hadoop can open it."""
+    system, location = locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstock.functions.strict_json import array_length
 from reelstock.operators.ordering import running_sum, scan_in_order
-from reelstock.session import split_bytes
+from reelstock.session import for_small_files, split_bytes
 from reelstock.sources.files import tolerant_reader
 from reelstock.sources.tables import empty_table
 from reelstock.workspace import materialize
@@ -98,10 +98,10 @@ def read_arrays(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return empty_table(spark, _SCHEMA)
     is_large = F.col("length") > min(MAX_WHOLE_BYTES, split_bytes(spark))
-    whole = _texts(spark, paths, wholetext=True)
-    arrays = whole.where(~is_large).select(
-        *_FILE, F.lit(0).alias("earlier"), F.col("text").alias("content"), "text"
-    )
+    whole = _texts(for_small_files(spark), paths, wholetext=True)
+    small = whole.where(~is_large).select(*_FILE, F.lit(0), F.col("text").alias("content"), "text")
+    # The union belongs to the caller's session, while the scan keeps its own settings.
+    arrays = empty_table(spark, _SCHEMA).union(small)
     # A filter on the length is applied to the listing, so this reads nothing.
     if not whole.where(is_large).rdd.getNumPartitions():
         return arrays

@@ -3,24 +3,42 @@
 Spark's writers cannot name a file. So all tasks write parts, side by side, into a hidden folder next
 to the result. A file's parts are joined there in the order of their tasks, and only the whole file is
 renamed. A name thus shows the earlier file or the new one, never half of either.
+
+In a folder that is mounted on all machines, the tasks also do the joining and renaming. They cannot
+reach Hadoop's other file systems, where threads of the application do that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import shutil
+import uuid
+import zlib
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
+from pathlib import Path
 from posixpath import dirname
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import reelstock
 from reelstock.sources import files
+from reelstock.workspace import store_table
 
 _RENAMES_AT_ONCE = 32
 _COPY_BUFFER_BYTES = 1 << 20
+_BYTES_PER_CHECKSUM = 512
+
+# Send the code that tasks use along with them, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(reelstock)
 
 
 def join_parts(spark: SparkSession, system: JavaObject, parts: Sequence[str], path: str) -> None:
@@ -64,6 +82,73 @@ def write_single_file(lines: DataFrame, path: str, header: str = "") -> None:
         _publish(spark, folder, [f"{folder}/header", *parts], path)
 
 
+def _renew_checksum(content: str, checksum: Path) -> None:
+    """Hadoop refuses a local file beside which an earlier one's checksums lie, so write those anew."""
+    with open(content, "rb") as source, open(checksum, "wb") as sums:
+        sums.write(b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4))
+        while block := source.read(_BYTES_PER_CHECKSUM):
+            sums.write(zlib.crc32(block).to_bytes(4))
+
+
+def _put_in_place(parts: Sequence[str], target: Path) -> None:
+    """Make ``parts`` the file ``target``. A task that runs again may find that done."""
+    whole = parts[0]
+    if len(parts) > 1:
+        with open(whole := f"{whole}-{uuid.uuid4().hex}", "wb") as joined:
+            for part in parts:
+                with open(part, "rb") as source:
+                    shutil.copyfileobj(source, joined, _COPY_BUFFER_BYTES)
+    elif not os.path.exists(whole) and target.is_file():
+        return
+    target.parent.mkdir(parents=True, exist_ok=True)
+    if (checksum := target.with_name(f".{target.name}.crc")).exists():
+        _renew_checksum(whole, checksum)
+    os.replace(whole, target)
+
+
+def _write_from_tasks(in_order: DataFrame, staging: str, output: str) -> None:
+    """One job writes the parts and lists them, and a second puts the listed ones in place."""
+    spark = in_order.sparkSession
+    staged, root = (files.mounted_path(spark, path) for path in (staging, output))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            os.mkdir(folder := f"{staged}/{uuid.uuid4().hex}")
+            written = []
+            for name, rows in groupby(zip(batch["name"].to_pylist(), batch["content"]), itemgetter(0)):
+                with open(part := f"{folder}/{len(written)}", "wb") as file:
+                    file.writelines((content.as_py() or b"") + b"\n" for _, content in rows)
+                written.append({"name": name, "task": task, "number": number, "part": part})
+            if written:
+                yield pa.RecordBatch.from_pylist(written)
+
+    contents = in_order.withColumn("content", F.col("content").cast("binary"))
+    listed = contents.mapInArrow(write, "name string, task long, number long, part string")
+    (
+        store_table(listed, f"{staging}/listing")
+        .repartition(spark.sparkContext.defaultParallelism, "name")
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(F.struct("task", "number", "part")))["part"].alias("parts"))
+        .foreach(lambda file: _put_in_place(file["parts"], Path(f"{root}/{file['name']}")))
+    )
+
+
+def _write_through_hadoop(in_order: DataFrame, staging: str, output: str) -> None:
+    spark = in_order.sparkSession
+    writer = in_order.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy("name").text(f"{staging}/parts", compression="none", lineSep="\n")
+
+    def publish(escaped_name: str) -> None:
+        folder = f"{staging}/parts/name={escaped_name}"
+        _publish(spark, folder, files.data_files(spark, folder), f"{output}/{unquote(escaped_name)}")
+
+    written = files.subfolder_values(spark, f"{staging}/parts", "name")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for names in batched(written, 100 * _RENAMES_AT_ONCE):
+            list(pool.map(publish, names))
+
+
 def write_named_files(parts: DataFrame, output: str, order: Sequence[str] = ()) -> None:
     """Write each ``content``, and an LF, to the file with its ``name`` below ``output``.
 
@@ -71,15 +156,6 @@ def write_named_files(parts: DataFrame, output: str, order: Sequence[str] = ())
     names are replaced, and none is touched before all have been written.
     """
     spark = parts.sparkSession
-    with files.staging_folder(spark, output) as staging, ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        in_order = parts.sortWithinPartitions("name", *order).select("name", "content")
-        writer = in_order.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.partitionBy("name").text(f"{staging}/parts", compression="none", lineSep="\n")
-
-        def publish(escaped_name: str) -> None:
-            folder = f"{staging}/parts/name={escaped_name}"
-            _publish(spark, folder, files.data_files(spark, folder), f"{output}/{unquote(escaped_name)}")
-
-        written = files.subfolder_values(spark, f"{staging}/parts", "name")
-        for names in batched(written, 100 * _RENAMES_AT_ONCE):
-            list(pool.map(publish, names))
+    write = _write_from_tasks if files.mounted_path(spark, output) else _write_through_hadoop
+    with files.staging_folder(spark, output) as staging:
+        write(parts.sortWithinPartitions("name", *order).select("name", "content"), staging, output)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstock.sources import files
+from reelstock.sources.batch_files import read_flat_files
 from reelstock.sources.crawl_folder import CrawlFolder
 from reelstock.sources.flat_export import export_flat_files
-from reelstock.sources.named_files import join_parts, write_single_file
+from reelstock.sources.named_files import join_parts, write_named_files, write_single_file
 from tests.support import frame, splits_of
 
 BATCHES = {1: [1, 2], 2: list(range(3, 60)), 1000: [60]}
@@ -99,3 +100,27 @@ def test_an_oversize_batch_is_exported_from_its_pieces_and_a_broken_one_is_not(m
     with splits_of(many_tasks, 1000):
         export_flat_files(CrawlFolder(many_tasks, f"{tmp_path}/crawl"), f"{tmp_path}/flat")
     assert exported(tmp_path / "flat") == {2: BATCHES[2], 1000: BATCHES[1000]}
+
+
+def test_tasks_put_many_small_files_in_place_and_few_tasks_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "replace_file", lambda *_: pytest.fail("Renamed outside the tasks."))
+    cores = spark.sparkContext.defaultParallelism
+    named = spark.range(50 * cores).selectExpr(
+        "id || '/products_1.json' AS name", "'[' || id || ']' AS content"
+    )
+    write_named_files(named, str(tmp_path))
+    with splits_of(spark, 16 << 20):
+        read = read_flat_files(spark, f"{tmp_path}/*")
+        assert read.rdd.getNumPartitions() <= 2 * cores
+    assert sorted(row.content for row in read.collect()) == sorted(f"[{n}]\n" for n in range(50 * cores))
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None and not list(tmp_path.glob("_*"))
+
+
+def test_tasks_join_parts_in_order_and_replace_a_file_that_has_checksums(spark, tmp_path):
+    files.write_text(spark, path := f"{tmp_path}/a b/é%.txt", "earlier")
+    lines = spark.range(0, 600, numPartitions=3).selectExpr(
+        "'é%.txt' AS name", "-id AS place", "'é' || id AS content"
+    )
+    write_named_files(lines, f"{tmp_path}/a b", ["place"])
+    expected = [f"é{first + 199 - n}" for first in (0, 200, 400) for n in range(200)]
+    assert [row.value for row in spark.read.text(path).collect()] == expected
