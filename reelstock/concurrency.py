@@ -16,7 +16,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Each inherits the caller's context, job group and tags, and can be cancelled with them.
     """
-    inheriting = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the properties, in which Spark notes the query that it runs.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

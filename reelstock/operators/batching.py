@@ -52,9 +52,10 @@ def piece_count(count: int, size: int | None) -> int:
     return math.ceil(count / size) if size else min(count, 1)
 
 
-def store_pieces(ids: DataFrame, size: int, path: str) -> None:
-    """Store the IDs in ascending pieces, each of which can be read without the others."""
-    pieces = assign_batches(ids, ["pid"], size=size).select("pid", "batch")
+def store_pieces(ids: DataFrame, size: int, path: str, first_size: int | None = None) -> None:
+    """Store the IDs in ascending pieces that can be read one by one. The first may be smaller."""
+    start = ResumePoint(carried_rows=size - (first_size or size))
+    pieces = assign_batches(ids, ["pid"], start, size).select("pid", "batch")
     writer = pieces.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("batch").parquet(path)
 

@@ -15,9 +15,10 @@ from reelstock.functions.batches import BATCH_SIZE, batch_file_name
 from reelstock.functions.dates import utc_now
 from reelstock.functions.ids import parse_id
 from reelstock.functions.products import PRODUCT_FIELDS
-from reelstock.operators.batching import ResumePoint, blocks_of, piece_count
+from reelstock.operators.batching import ResumePoint, blocks_of
 from reelstock.operators.skew import salted_join
 from reelstock.plans.crawl.run import APPEND, OVERWRITE, Run, RunHeader
+from reelstock.plans.crawl.turns import plan_turns
 from reelstock.sources import files
 from reelstock.sources.crawl_folder import INHERITED_RUN, CrawlFolder
 from reelstock.sources.crawl_index import PRODUCTS
@@ -121,6 +122,10 @@ class Crawl:
         if queue is not None:
             block, queue = block.join(queue, "pid", "left_anti"), queue.join(block, "pid", "left_semi")
             chunk_size = chunk_size or CHUNK_SIZE
+        chunks, span = 0, 1
+        if chunk_size is not None:
+            spark, journal = self.folder.spark, self.folder.journal_path
+            chunks, span = plan_turns(spark, journal, self.service, block.count(), chunk_size)
         appends = point.batch > 1 or (last and (keep_history or last.header.more_blocks_follow))
         header = RunHeader(
             run_id=self.last_run_id + 1,
@@ -131,7 +136,8 @@ class Crawl:
             batch_size=self.batch_size,
             write_mode=APPEND if appends else OVERWRITE,
             rewrites_failure_log=kept_failures is not None,
-            chunks=0 if chunk_size is None else max(1, piece_count(block.count(), chunk_size)),
+            chunks=chunks,
+            span=span,
             more_blocks_follow=more_blocks_follow,
             short_batch=self._last_batch if point.carried_rows else None,
         )

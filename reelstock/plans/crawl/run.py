@@ -39,7 +39,8 @@ OVERWRITE = "OVERWRITE"
 class RunHeader:
     """What a run found when it started, which its outputs depend on.
 
-    ``chunks`` is 0 if it asks for all its IDs at once, and ``short_batch`` the folder of its carried rows.
+    ``chunks`` and ``span`` are those of its ``Turns``; ``chunks`` is 0 if it asks for all its IDs at once.
+    ``short_batch`` is the folder of its carried rows.
     """
 
     run_id: int
@@ -53,6 +54,7 @@ class RunHeader:
     chunks: int = 0
     more_blocks_follow: bool = False
     short_batch: str | None = None
+    span: int = 1
 
 
 class Run:
@@ -63,7 +65,7 @@ class Run:
         self.header = header
         self.spark = folder.spark
         self.journal = f"{folder.journal_path}/run={header.run_id}"
-        self.turns = Turns(self.spark, self.journal, header.chunks)
+        self.turns = Turns(self.spark, self.journal, header.chunks, header.span)
 
     @classmethod
     def journaled(cls, folder: CrawlFolder, run_id: int) -> Run | None:

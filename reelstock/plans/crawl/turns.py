@@ -5,6 +5,9 @@ that come due meanwhile, and waits for no other. One write then saves both its e
 queue, with every due time and all answers so far. A crash thus costs the requests of one turn.
 
 Only when no new ID is left, or when the service has put off very many, does a turn wait for due times.
+
+Each turn is a Spark job, which costs more than a fast service takes for a chunk. So where tasks can
+save the answers themselves, a large run takes *long* turns of many chunks after its first.
 """
 
 from __future__ import annotations
@@ -14,14 +17,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstock.operators.batching import read_piece, store_pieces
+from reelstock.operators.batching import piece_count, read_piece, store_pieces
 from reelstock.sources import files
-from reelstock.sources.service import ANSWER_TYPE, TURN_SCHEMA, PacedService, ProductService
+from reelstock.sources.service import (
+    ANSWER_TYPE,
+    TURN_SCHEMA,
+    LongTurn,
+    NotingService,
+    PacedService,
+    ProductService,
+)
 from reelstock.sources.tables import empty_table
+from reelstock.sources.turn_notes import read_notes
 
 MAX_WAITING = 10_000
 
 _CHUNKS_PER_COUNT = 8
+_FEW_CHUNKS = 4
+_CHUNKS_PER_LONG_TURN = 256
+
+
+def plan_turns(
+    spark: SparkSession, path: str, service: ProductService, id_count: int, chunk_size: int
+) -> tuple[int, int]:
+    """How many turns of a run at ``path`` take new IDs, and how many chunks each after the first spans."""
+    chunks = max(1, piece_count(id_count, chunk_size))
+    if chunks > _FEW_CHUNKS and isinstance(service, NotingService) and files.mounted_path(spark, path):
+        return 1 + piece_count(chunks - 1, _CHUNKS_PER_LONG_TURN), _CHUNKS_PER_LONG_TURN
+    return chunks, 1
 
 
 def _open_lookups(rows: DataFrame) -> DataFrame:
@@ -39,24 +62,34 @@ def _take_turn(service: ProductService, lookups: DataFrame, max_attempts: int, p
 
 @dataclass(frozen=True)
 class Turns:
-    """The turns of one run, saved as ``chunk=C/turn=T``. Only a chunk's first has new IDs."""
+    """The turns of one run, saved as ``chunk=C/turn=T``. Only a chunk's first has new IDs.
+
+    With a ``span`` above 1, every C but the first stands for that many chunks, and its turns are long.
+    """
 
     spark: SparkSession
     path: str
     chunks: int = 1
+    span: int = 1
 
     def deal(self, ids: DataFrame, chunk_size: int) -> None:
         """Store the new IDs as chunks, unless the first turn takes them all."""
         if self.chunks > 1:
-            store_pieces(ids, chunk_size, f"{self.path}/chunks")
+            store_pieces(ids, chunk_size * self.span, f"{self.path}/chunks", first_size=chunk_size)
 
     def has_begun(self) -> bool:
         """Whether the first turn was saved."""
         return files.is_committed(self.spark, self._folder(1, 0))
 
     def waiting(self) -> DataFrame:
-        """The queue as the last saved turn left it."""
-        return self._read(self._saved()[-1:]).where(F.col("due_at").isNotNull())
+        """The queue as the last saved turn, and any answers noted since, left it."""
+        saved, is_open = self._saved(), F.col("due_at").isNotNull()
+        queue = self._read(saved[-1:]).where(is_open)
+        if not files.exists(self.spark, notes := self._notes(len(saved) + 1)):
+            return queue
+        latest = F.max_by(F.struct(*queue.columns), F.size("answers")).alias("latest")
+        states = queue.unionByName(read_notes(self.spark, notes))
+        return states.groupBy("pid").agg(latest).select("latest.*").where(is_open)
 
     def take_all(
         self, service: ProductService, max_attempts: int, ids: DataFrame | None, queue: DataFrame | None
@@ -79,8 +112,30 @@ class Turns:
                 lookups = lookups.unionByName(new, allowMissingColumns=True)
             else:
                 return self._read(saved).where(F.col("due_at").isNull())
+            self._take_last(saved, service, lookups, max_attempts, patient)
+
+    def _take_last(
+        self,
+        turns: list[tuple[int, int]],
+        service: ProductService,
+        lookups: DataFrame,
+        max_attempts: int,
+        patient: bool,
+    ) -> None:
+        (chunk, turn), notes = turns[-1], self._notes(len(turns))
+        is_long = self.span > 1 and chunk > 1 and isinstance(service, NotingService)
+        if is_long and (mounted := files.mounted_path(self.spark, notes)):
+            with files.folder_until_done(self.spark, notes) as own:
+                long_turn = LongTurn(mounted, files.mounted_path(self.spark, own), MAX_WAITING)
+                patient = patient or chunk == self.chunks
+                answered = service.take_long_turn(lookups, max_attempts, patient, long_turn)
+                files.marked_writer(answered).parquet(self._folder(chunk, turn))
+        else:
             answered = _take_turn(service, lookups, max_attempts, patient)
-            files.marked_writer(answered).parquet(self._folder(*saved[-1]))
+            files.marked_writer(answered).parquet(self._folder(chunk, turn))
+
+    def _notes(self, number: int) -> str:
+        return f"{self.path}/notes/{number}"
 
     def _must_wait(self, chunk: int, waiting: DataFrame) -> bool:
         if chunk == self.chunks:

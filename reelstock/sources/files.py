@@ -168,6 +168,16 @@ def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new folder inside ``folder``, and remove it again only if the block ends without an error."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
+
+
 @contextmanager
 def marked_unfinished(spark: SparkSession, marker: str, text: str) -> Iterator[None]:
     """Write a marker file, and remove it again only if the block ends without an error."""

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 from heapq import heappop, heappush
 from itertools import batched
 from typing import Any
@@ -27,7 +28,8 @@ import reelstock
 from reelstock.functions.attempts import BACKOFF_BASE, CONCURRENCY, PAUSE_SECONDS, TIMEOUT_SECONDS
 from reelstock.functions.dates import utc_now
 from reelstock.functions.ids import request_url
-from reelstock.sources.service import ANSWERS_SCHEMA, CHUNK_SIZE, TURN_SCHEMA
+from reelstock.sources.service import ANSWERS_SCHEMA, CHUNK_SIZE, TURN_SCHEMA, LongTurn
+from reelstock.sources.turn_notes import catch_up, noting
 
 _LOOKUPS_PER_ARROW_BATCH = 256
 # A turn is short and mostly waits for the network, so a few tasks with many threads start it soonest.
@@ -111,8 +113,9 @@ def _map_unordered(work: Callable, items: Iterable, threads: int) -> Iterator:
 class _Agenda:
     """The lookups of one task in one turn: new IDs in ascending order, and retries by their due time."""
 
-    def __init__(self, lookups: Iterable[dict], retries: int, patient: bool):
+    def __init__(self, lookups: Iterable[dict], retries: float, patient: bool, max_waiting: float = math.inf):
         self.new, self.waiting, self.retries, self.patient = deque(), [], retries, patient
+        self.max_waiting = max_waiting
         for lookup in lookups:
             self.add(lookup)
 
@@ -124,27 +127,66 @@ class _Agenda:
 
     def next(self) -> dict | None:
         """A retry that is due, else a new ID, else the earliest retry if the turn may wait for it."""
-        may_wait = self.patient and not self.new
+        may_wait = (self.patient and not self.new) or len(self.waiting) > self.max_waiting
         if self.waiting and self.retries and (may_wait or self.waiting[0][0] <= utc_now()):
             self.retries -= 1
             return heappop(self.waiting)[-1]
         return self.new.popleft() if self.new else None
 
-    def work_off(self, attempt: Callable[[dict], dict], threads: int) -> Iterator[dict]:
-        """The lookups as they end, and then those that still wait."""
-        with ThreadPoolExecutor(threads) as pool:
-            running: set[Future] = set()
-            while True:
-                while len(running) < threads and (lookup := self.next()):
-                    running.add(pool.submit(attempt, lookup))
-                if not running:
-                    break
-                done, running = wait(running, return_when=FIRST_COMPLETED)
-                for lookup in (future.result() for future in done):
+    def work_off(
+        self, attempt: Callable[[dict], dict], threads: int, backlog: int, note: Callable | None = None
+    ) -> Iterator[dict]:
+        """The lookups as they end, and then those that still wait.
+
+        ``note`` is given the lookups that were answered since its last call. Threads help themselves to
+        the next one, but pause while ``backlog`` answers have not been noted.
+        """
+        changed, answered, running, stopped = threading.Condition(), [], threads, False
+
+        def take() -> dict | None:
+            with changed:
+                changed.wait_for(lambda: stopped or len(answered) < backlog)
+                return None if stopped else self.next()
+
+        def send() -> None:
+            while lookup := take():
+                lookup = attempt(lookup)
+                with changed:
+                    answered.append(lookup)
                     if lookup["due_at"]:
                         self.add(lookup)
-                    else:
-                        yield lookup
+                    if len(answered) == 1:
+                        changed.notify_all()
+
+        def leave(sender: Future) -> None:
+            nonlocal running, stopped
+            with changed:
+                running, stopped = running - 1, stopped or sender.exception() is not None
+                changed.notify_all()
+
+        with ThreadPoolExecutor(threads) as pool:
+            try:
+                senders = [pool.submit(send) for _ in range(threads)]
+                for sender in senders:
+                    sender.add_done_callback(leave)
+                while True:
+                    with changed:
+                        changed.wait_for(lambda: answered or not running)
+                        fresh = answered.copy()
+                    if not fresh:
+                        break
+                    if note:
+                        note(fresh)
+                    with changed:
+                        del answered[: len(fresh)]
+                        changed.notify_all()
+                    yield from (lookup for lookup in fresh if not lookup["due_at"])
+            finally:
+                with changed:
+                    stopped = True
+                    changed.notify_all()
+        for sender in senders:
+            sender.result()
         yield from (entry[-1] for entry in self.waiting)
 
 
@@ -155,6 +197,8 @@ class HttpService:
     The limit is shared out among a fixed number of tasks, so it holds on a cluster of any size.
     A task that is lost asks for its IDs again. A Retry-After is honoured in full. A crawl saves the
     answers after every ``chunk_size`` new IDs, and sends about as many retries at most in between.
+    In a long turn the tasks save answers as they come, a chunk behind at most, and a lost one goes on
+    from there.
     ``connect`` is called once per thread and is the place to add authentication or a proxy. A service
     that wants to be told each attempt's number gets it in the header ``attempt_header``.
     """
@@ -224,20 +268,39 @@ class HttpService:
 
         return self._in_tasks(ids.select("pid"), ANSWERS_SCHEMA, work)
 
-    def take_turn(self, lookups: DataFrame, max_attempts: int, patient: bool) -> DataFrame:
-        def work(own_lookups: Iterator[dict], threads: int) -> Iterator[dict]:
-            own = threading.local()
+    def _advance(self, own: threading.local, max_attempts: int, lookup: dict) -> dict:
+        """The lookup after one more attempt, which is not sent before it is due."""
+        lookup, delay = lookup | {"answers": list(lookup["answers"] or ())}, None
+        if len(lookup["answers"]) < max_attempts:
+            left = lookup["due_at"] and max(0.0, (lookup["due_at"] - utc_now()).total_seconds())
+            delay = self._attempt(own, lookup, left)
+        if delay is None or len(lookup["answers"]) >= max_attempts:
+            return lookup | {"due_at": None}
+        return lookup | {"due_at": utc_now() + timedelta(seconds=min(delay, _FOREVER_SECONDS))}
 
-            def once(lookup: dict) -> dict:
-                delay = None
-                if len(lookup["answers"] or ()) < max_attempts:
-                    left = lookup["due_at"] and max(0.0, (lookup["due_at"] - utc_now()).total_seconds())
-                    delay = self._attempt(own, lookup, left)
-                if delay is None or len(lookup["answers"]) >= max_attempts:
-                    return lookup | {"due_at": None}
-                return lookup | {"due_at": utc_now() + timedelta(seconds=min(delay, _FOREVER_SECONDS))}
+    def _chunk_share(self, threads: int) -> int:
+        return math.ceil((self.chunk_size or CHUNK_SIZE) * threads / self.concurrency)
 
-            retries = math.ceil((self.chunk_size or CHUNK_SIZE) * threads / self.concurrency)
-            return _Agenda(own_lookups, retries, patient).work_off(once, threads)
+    def take_turn(self, lookups: DataFrame, max_attempts: int, patient: bool) -> DataFrame:
+        def work(own_lookups: Iterator[dict], threads: int) -> Iterator[dict]:
+            once = partial(self._advance, threading.local(), max_attempts)
+            share = self._chunk_share(threads)
+            return _Agenda(own_lookups, share, patient).work_off(once, threads, share)
 
         return self._in_tasks(lookups, TURN_SCHEMA, work, _THREADS_PER_TURN_TASK)
+
+    def take_long_turn(
+        self, lookups: DataFrame, max_attempts: int, patient: bool, turn: LongTurn
+    ) -> DataFrame:
+        def work(own_lookups: Iterator[dict], threads: int) -> Iterator[dict]:
+            still_open = {lookup["pid"]: lookup for lookup in own_lookups}
+            yield from catch_up(still_open, turn.notes)
+            once = partial(self._advance, threading.local(), max_attempts)
+            max_waiting = turn.max_waiting * threads / self.concurrency
+            agenda = _Agenda(still_open.values(), math.inf, patient, max_waiting)
+            # Ended lookups must not be held here with their bodies.
+            still_open.clear()
+            with noting(turn.own_notes) as note:
+                yield from agenda.work_off(once, threads, self._chunk_share(threads), note)
+
+        return self._in_tasks(lookups, TURN_SCHEMA, work)

@@ -54,6 +54,29 @@ class PacedService(ProductService, Protocol):
         """
 
 
+@dataclass(frozen=True)
+class LongTurn:
+    """How tasks do for themselves what a crawl otherwise does between chunks.
+
+    They go on from whatever is noted below the folder ``notes``, and note each answer in its subfolder
+    ``own_notes``. They send no new ID while more than ``max_waiting`` lookups are put off.
+    """
+
+    notes: str
+    own_notes: str
+    max_waiting: int
+
+
+@runtime_checkable
+class NotingService(PacedService, Protocol):
+    """A paced service whose tasks can save answers as they come, so that one job may take many chunks."""
+
+    def take_long_turn(
+        self, lookups: DataFrame, max_attempts: int, patient: bool, turn: LongTurn
+    ) -> DataFrame:
+        """The rows of ``take_turn``, without repeating a request whose answer is noted."""
+
+
 def _came_with(answer: Column, http_status: int) -> Column:
     return answer["error_type"].isNull() & answer["http_status"].eqNullSafe(http_status)
 

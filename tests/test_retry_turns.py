@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 from datetime import UTC, timedelta
 from pathlib import Path
 
@@ -99,3 +100,39 @@ def test_no_new_id_is_sent_while_the_service_puts_off_very_many(spark, tmp_path,
     )
     Crawl(CrawlFolder(spark, f"{tmp_path}/crawl"), service).fetch(ids_below(spark, 4))
     assert [entry[0] for entry in noted(journal)] == [1, 2, "wait", 1, "wait", 2, 3]
+
+
+def test_many_chunks_share_a_job_and_its_crash_repeats_no_answered_request(spark, tmp_path):
+    folder, journal = CrawlFolder(spark, f"{tmp_path}/a crawl"), tmp_path / "requests"
+    refusals = {2: [(429, "3600", None)], 9: [(429, "7200", None)], 11: [(429, "0", None)] * 9}
+    service = shop(journal, refusals)
+
+    def dies_in_the_middle(seconds: float) -> None:
+        if journal.exists() and "[30," in journal.read_text():
+            raise ConnectionError
+
+    with pytest.raises(Exception, match="ConnectionError"):
+        Crawl(folder, replace(service, sleep=dies_in_the_middle)).ingest(ids_below(spark, 61))
+    (notes,) = tmp_path.glob("a crawl/journal/run=1/notes/*/*/*.json")
+    with open(notes, "a") as file:
+        # A made-up line that the crash cut off.
+        file.write('{"pid":9,"answers":[{"http_status":429},{"http_status":200}]')
+    queue = commands.waiting(spark, folder.path).orderBy("pid").collect()
+    assert [(row.pid, row.next_attempt) for row in queue] == [(2, 2), (9, 2)]
+    assert 7000 < (queue[1].due_at - utc_now()).total_seconds() < 7200
+
+    assert Crawl(folder, service).ingest(ids_below(spark, 61)) == []
+    steps = [entry[0] for entry in noted(journal)]
+    assert steps == [*range(1, 11), *[11] * 7, *range(12, 61), "wait", 2, "wait", 9]
+    statuses = sorted(tuples(folder.outcomes().select("pid", "status")))
+    assert statuses == [(pid, "FAIL (Unknown)" if pid == 11 else "OK") for pid in range(1, 61)]
+    assert len(list(tmp_path.glob("a crawl/journal/run=1/chunk=*/turn=*"))) == 2
+    assert commands.waiting(spark, folder.path).isEmpty()
+
+
+def test_a_long_turn_sends_no_new_id_either_while_very_many_are_put_off(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(turns, "MAX_WAITING", 1)
+    service = shop(journal := tmp_path / "requests", dict.fromkeys((6, 7), [(429, "900", None)]))
+    Crawl(CrawlFolder(spark, f"{tmp_path}/crawl"), service).fetch(ids_below(spark, 30))
+    assert [entry[0] for entry in noted(journal)] == [*range(1, 8), "wait", 6, *range(8, 30), "wait", 7]
+    assert not list(tmp_path.glob("crawl/journal/run=1/notes/*/*"))
