@@ -1,21 +1,43 @@
-"""Naive Bayes whose counts stay in a table, so neither classes nor tokens are limited in number."""
+"""Naive Bayes whose counts stay in a table, so neither classes nor tokens are limited in number.
+
+Common tokens are in most rows and have been seen in most classes, so a join would copy long lists to
+every row. Their evidence is broadcast instead, up to a bound, and rows are scored where they are read.
+Only the short lists of any rarer tokens are joined.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import reelstock
 from reelstock.operators.skew import find_hot_keys, salted_join
 from reelstock.workspace import materialize, materialize_counted, materialize_measured
 
+# Pairs of a token and a class that it was seen in.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 _SMOOTHING = 0.1
+# Gains are whole millionths, so that their sum does not depend on its order.
+_GAIN_UNITS = 1_000_000
+_SLICE_ENTRIES = 250_000
+
+# Send the code that tasks use along with them, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(reelstock)
 
 
 def _evidence(training: DataFrame) -> tuple[DataFrame, str | None]:
     """For each ``token``, the ``classes`` that it was seen in with their terms; and the commonest class.
 
     A row with n known tokens scores ``prior + n * floor`` in a class, plus the ``gain`` of each
-    token that the class has seen.
+    token that the class has seen. ``sightings`` sums the token's counts over all classes.
     """
     # The null token counts the examples themselves.
     tokens = F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string")))
@@ -31,36 +53,123 @@ def _evidence(training: DataFrame) -> tuple[DataFrame, str | None]:
     classes = counts.groupBy("label").agg(
         F.log(examples).alias("prior"), (-F.log(smoothed_total / _SMOOTHING)).alias("floor")
     )
-    seen = counts.where(F.col("token").isNotNull()).withColumn("gain", F.log1p(F.col("count") / _SMOOTHING))
+    gain = (F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8, 6)") * _GAIN_UNITS).cast("int")
+    seen = counts.where(F.col("token").isNotNull()).withColumn("gain", gain)
     evidence = (
         salted_join(seen, classes, "label", hot=find_hot_keys(seen, "label", sizes["entries"]))
         .groupBy("token")
-        .agg(F.collect_list(F.struct("label", "prior", "floor", "gain")).alias("classes"))
+        .agg(
+            F.collect_list(F.struct("label", "prior", "floor", "gain")).alias("classes"),
+            F.sum("count").alias("sightings"),
+        )
     )
     return materialize(evidence, "token-evidence"), sizes["commonest"]
 
 
-def predict_class(training: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with the ``prediction`` of a text ``label`` in place of their ``tokens``.
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each element, the place of its list."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
 
-    The classes that share a token with a row compete for it, and ties go to the lowest. A row with
-    no known token gets the commonest class, or null if there is nothing to learn from.
+
+def _coded(entries: pa.StructArray) -> tuple[np.ndarray, pa.StructArray]:
+    """Each entry's class as a number, in the order of the labels, and one entry for each class."""
+    ranks = pc.rank(entries.field("label"), tiebreaker="dense").to_numpy()
+    _, firsts, codes = np.unique(ranks, return_index=True, return_inverse=True)
+    return codes, entries.take(firsts)
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The evidence of the common tokens. Token i has the ``codes`` and ``gains`` from ``bounds[i]`` on."""
+
+    tokens: pa.Array
+    bounds: np.ndarray
+    codes: np.ndarray
+    gains: np.ndarray
+    classes: pa.StructArray
+
+    @classmethod
+    def of(cls, evidence: DataFrame) -> _Model:
+        tokens, lists = (column.combine_chunks() for column in evidence.select("token", "classes").toArrow())
+        entries = lists.flatten()
+        codes, classes = _coded(entries)
+        bounds = np.cumulative_sum(lists.value_lengths().to_numpy(), include_initial=True)
+        return cls(tokens, bounds, codes.astype(np.int32), entries.field("gain").to_numpy(), classes)
+
+    def predict(self, tokens: pa.Array, rare: pa.Array, rare_count: pa.Array) -> pa.Array:
+        """Each row's best label, or null. ``rare`` has the entries of its ``rare_count`` further tokens."""
+        places = pc.index_in(tokens.flatten(), self.tokens).fill_null(-1).to_numpy()
+        rows, places = _owners(tokens)[places >= 0], places[places >= 0]
+        starts, sizes = self.bounds[places], self.bounds[places + 1] - self.bounds[places]
+        joined, joined_rows = rare.flatten(), _owners(rare)
+        known = np.bincount(rows, minlength=len(tokens)) + rare_count.fill_null(0).to_numpy()
+        codes, classes = _coded(pa.concat_arrays([self.classes, joined.cast(self.classes.type)]))
+        recoded, joined_codes = np.split(codes, [len(self.classes)])
+        joined_gains = joined.field("gain").to_numpy()
+        priors, floors = (classes.field(name).to_numpy() for name in ("prior", "floor"))
+
+        best = np.full(len(tokens), -1)
+        slices = np.bincount(rows, sizes, len(tokens)).cumsum() // _SLICE_ENTRIES
+        for edges in pairwise([*np.unique(slices, return_index=True)[1], len(tokens)]):
+            own, more = slice(*rows.searchsorted(edges)), slice(*joined_rows.searchsorted(edges))
+            counts = sizes[own]
+            at = (starts[own] + counts - counts.cumsum()).repeat(counts) + np.arange(counts.sum())
+            row = np.concatenate([rows[own].repeat(counts), joined_rows[more]])
+            code = np.concatenate([recoded[self.codes[at]], joined_codes[more]])
+            pairs = pc.dictionary_encode(row * len(classes) + code)
+            gain = np.concatenate([self.gains[at], joined_gains[more]])
+            gains = np.bincount(pairs.indices.to_numpy(), gain)
+            row, code = np.divmod(pairs.dictionary.to_numpy(), len(classes))
+            scores = priors[code] + known[row] * floors[code] + gains / _GAIN_UNITS
+            order = np.lexsort((code, -scores, row))
+            scored, firsts = np.unique(row[order], return_index=True)
+            best[scored] = code[order[firsts]]
+        return classes.field("label").take(pa.array(best, mask=best < 0))
+
+
+def _rare_sightings(evidence: DataFrame) -> int:
+    """The sightings up to which tokens do not fit into the broadcast, or 0 if all do.
+
+    There is a row for each different number, so about the square root of all sightings at most.
     """
-    evidence, commonest = _evidence(training)
+    levels = sorted(evidence.groupBy("sightings").agg(F.sum(F.size("classes"))).collect(), reverse=True)
+    totals = accumulate(entries for _, entries in levels)
+    return next((level[0] for level, total in zip(levels, totals) if total > MAX_BROADCAST_ENTRIES), 0)
+
+
+def _with_rare_evidence(targets: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """``targets`` with the ``classes`` of their known rare tokens as ``_rare``, and ``_rare_count``."""
     keyed = targets.withColumn("_text", F.xxhash64("tokens"))
+    tokens = keyed.select("_text", F.explode("tokens").alias("token"))
     asked, count = materialize_counted(
-        keyed.select("_text", F.explode("tokens").alias("token")).distinct(), "tokens"
+        tokens.join(F.broadcast(common.select("token")), "token", "left_anti").distinct(), "tokens"
     )
-    score = F.col("prior") + F.col("known") * F.col("floor") + F.col("gains").cast("double")
-    best = (
-        salted_join(asked, evidence, "token", hot=find_hot_keys(asked, "token", count))
+    found = (
+        salted_join(asked, rare, "token", hot=find_hot_keys(asked, "token", count))
         .groupBy("_text")
-        .agg(F.count("*").alias("known"), F.flatten(F.collect_list("classes")).alias("classes"))
-        .select("_text", "known", F.inline("classes"))
-        .groupBy("_text", "known", "label", "prior", "floor")
-        .agg(F.sum(F.col("gain").cast("decimal(8, 6)")).alias("gains"))
-        .groupBy("_text")
-        .agg(F.min_by("label", F.struct(-score, "label")).alias("prediction"))
+        .agg(F.flatten(F.collect_list("classes")).alias("_rare"), F.count("*").alias("_rare_count"))
     )
-    predicted = salted_join(keyed.drop("tokens"), best, "_text", "left").drop("_text")
-    return predicted.withColumn("prediction", F.coalesce("prediction", F.lit(commonest)))
+    return salted_join(keyed, found, "_text", "left").drop("_text")
+
+
+def predict_class(training: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the ``prediction`` of a text ``label`` in place of their ``tokens``.
+
+    The classes that share a token with a row compete for it, and ties go to the lowest. A row with
+    no known token gets the commonest class, or null if there is nothing to learn from.
+    """
+    evidence, commonest = _evidence(training)
+    common = evidence.where(F.col("sightings") > (limit := _rare_sightings(evidence)))
+    if limit:
+        targets = _with_rare_evidence(targets, common, evidence.where(F.col("sightings") <= limit))
+    else:
+        nothing = F.array().cast(dict(evidence.dtypes)["classes"])
+        targets = targets.withColumns({"_rare": nothing, "_rare_count": F.lit(0)})
+    model = targets.sparkSession.sparkContext.broadcast(vars(_Model.of(common)))
+
+    @F.arrow_udf("string")
+    def best(tokens: pa.Array, rare: pa.Array, rare_count: pa.Array) -> pa.Array:
+        return _Model(**model.value).predict(tokens, rare, rare_count)
+
+    prediction = F.coalesce(best(F.array_distinct("tokens"), "_rare", "_rare_count"), F.lit(commonest))
+    return targets.withColumn("prediction", prediction).drop("tokens", "_rare", "_rare_count")
